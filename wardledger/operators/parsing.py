@@ -1,0 +1,33 @@
+"""Attach parsed JSON to lines, so that each line is parsed once."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wardledger.functions.json_text import typed_object, untyped_object
+
+
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `withColumn`, but later filters reuse the value.
+
+    Spark pushes a filter through a projection by copying the projected expression into it, once
+    for every mention. It does not push one through a generator.
+    """
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
+def with_typed_object(lines: DataFrame, name: str, schema: StructType) -> DataFrame:
+    """Add `line_text` as a struct; null unless the line is exactly one strict JSON object."""
+    _let_last_key_win(lines)
+    return with_costly_column(lines, name, typed_object(F.col("line_text"), schema))
+
+
+def with_untyped_object(lines: DataFrame, name: str) -> DataFrame:
+    """Add `line_text` as a VARIANT; null unless the line is exactly one strict JSON object."""
+    _let_last_key_win(lines)
+    return with_costly_column(lines, name, untyped_object(F.col("line_text")))
+
+
+def _let_last_key_win(lines: DataFrame) -> None:
+    # By default the VARIANT parser refuses a repeated key, and it takes no option per call.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
