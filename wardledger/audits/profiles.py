@@ -12,9 +12,9 @@ from wardledger.facilities.schema import RECORD
 from wardledger.functions.arrays import length_or_null
 from wardledger.functions.dates import leading_date, strict_date
 from wardledger.functions.file_keys import parent_folder
-from wardledger.functions.json_text import json_type
+from wardledger.functions.json_text import member_types
 from wardledger.functions.text import lookup, strip
-from wardledger.operators.parsing import with_untyped_object
+from wardledger.operators.projection import with_costly_column
 from wardledger.session import materialize
 
 _TEXT_FIELDS = {
@@ -90,13 +90,12 @@ def valid_until_format_audit(records: DataFrame) -> DataFrame:
 
 def json_schema_drift(lines: DataFrame) -> DataFrame:
     """The top-level keys and JSON types in each folder's raw lines, against the declared schema."""
-    members = F.posexplode_outer(F.col("document").cast("map<string, variant>"))
     tally = materialize(
-        with_untyped_object(lines, "document")
-        .where(F.col("document").isNotNull())
+        with_costly_column(lines, "members", member_types(F.col("line_text")))
+        .where(F.col("members").isNotNull())
         .withColumn("folder", parent_folder(F.col("source_key")))
-        .select("folder", members.alias("index", "json_key", "value"))
-        .groupBy("folder", "json_key", json_type(F.col("value")).alias("json_type"))
+        .select("folder", F.posexplode_outer("members").alias("index", "member"))
+        .groupBy("folder", "member.json_key", "member.json_type")
         .agg(
             F.count("*").alias("occurrences"),
             # Every object, even an empty one, has exactly one first row.

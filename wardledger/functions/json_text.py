@@ -1,20 +1,27 @@
-"""Strict JSON parsing with forgiving types.
+"""Strict JSON parsing with forgiving types, built on `from_json`.
 
-Spark's parsers stop after the first value and ignore what follows it. To notice trailing text,
-a line is parsed inside a list, next to a seal made from the line's own hash: the seal is found in
-its place only if the line was exactly one value.
+That function has three gaps, which are closed like this:
 
-Apply these through `operators.parsing`, which sets the session up for repeated keys.
+* It ignores whatever follows the first value. So a line is parsed inside a list, between two seals
+  made from its own hash. Both are found in their places only if the line was exactly one value.
+* It returns the number 5 and the string "5" alike. So where the type matters, every string is first
+  *tagged* with a leading space, with which no other JSON text can start.
+* It loses the siblings of a value that doesn't fit the schema. So such lines are read once more,
+  one level at a time.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from wardledger.functions.arrays import let
 
-_SEAL = StructField("_seal", StringType())
-_MISFIT = StructField("_misfit", StringType())
+_TEXT = StringType()
+_TAG = " "
+_SEAL = StructField("_seal", _TEXT)
+_MISFIT = StructField("_misfit", _TEXT)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -22,74 +29,111 @@ _STRICT = {
 }
 
 
-def untyped_object(text: Column) -> Column:
-    """The text as a VARIANT if it is exactly one RFC 8259 object; otherwise null."""
-    seal = F.xxhash64(text)
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-
-    def unframe(items: Column) -> Column:
-        sealed = F.try_variant_get(items, "$[1]", "bigint") == seal
-        return F.when(sealed, F.try_variant_get(items, "$[0]", "variant"))
-
-    return F.when(text.rlike(r"\A\s*\{"), let(framed, unframe))
+def is_object(text: Column) -> Column:
+    """Whether the text is exactly one RFC 8259 object, with nothing but white space around it."""
+    return _only_value(text, StructType([_SEAL])).isNotNull()
 
 
 def typed_object(text: Column, schema: StructType) -> Column:
-    """The text as a struct if it is exactly one RFC 8259 object; otherwise null.
+    """The text as a struct if `is_object`; otherwise null. Of a repeated key the last wins.
 
-    The leaves of `schema` must be strings, and other values in their place become JSON text. A
+    The leaves of `schema` must be strings, and other values in their place become compact JSON. A
     value that should be a list or an object but isn't makes only that field or element null.
-
-    Nearly all lines take one `from_json` pass. That parser loses a misfit's siblings, so the lines
-    on which it complains are read again field by field, at about five times the cost.
     """
-    seal = F.xxhash64(text).cast("string")
-    mark = F.concat(F.lit(f'{{"{_SEAL.name}":"'), seal, F.lit('"}'))
-    framed = F.concat(F.lit('{"items":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
-    frame = StructType([StructField("items", ArrayType(StructType([*schema, _SEAL]))), _MISFIT])
-
-    def unframe(parsed: Column) -> Column:
-        items = parsed["items"]
-        clean = parsed[_MISFIT.name].isNull() & (
-            items[_SEAL.name] == F.array(seal, F.lit(None), seal)
+    in_one_pass = _only_value(text, StructType([*schema, _SEAL]), lambda v: v.dropFields(_SEAL.name))
+    by_level = F.when(is_object(text), _read_object(_tagged(text), schema, _content))
+    return F.coalesce(in_one_pass, by_level)
+
+
+def leaf_types(text: Column, schema: StructType) -> Column:
+    """For a text that `is_object`, a struct like `typed_object` with the JSON type of each leaf."""
+    return _read_object(_tagged(text), schema, _type_name)
+
+
+def member_types(text: Column) -> Column:
+    """Each top-level `json_key` once, with its last value's `json_type`; null unless `is_object`."""
+
+    def describe(members: Column) -> Column:
+        keys = F.map_keys(members)
+        described = F.zip_with(
+            keys,
+            F.map_values(members),
+            lambda key, value: F.struct(
+                _content(key).alias("json_key"), _type_name(value).alias("json_type")
+            ),
         )
-        return F.when(clean, F.get(items, 1).dropFields(_SEAL.name)).otherwise(
-            _field_by_field(text, schema)
+        count = F.array_size(keys)
+        last_of_each = F.filter(
+            described, lambda _, index: ~F.array_contains(F.slice(keys, index + 2, count), keys[index])
         )
+        return F.when(F.array_size(F.array_distinct(keys)) == count, described).otherwise(last_of_each)
+
+    return _only_value(_tagged(text), MapType(_TEXT, _TEXT), describe)
+
+
+def json_line(*fields: Column | str) -> Column:
+    """The fields as one JSON object, with nulls written out and non-ASCII text unescaped."""
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
-    return let(F.from_json(framed, frame, _STRICT), unframe)
 
+def _only_value(
+    text: Column, kind: DataType, then: Callable[[Column], Column] = lambda value: value
+) -> Column:
+    """Apply `then` to the object in the text, if that is all it holds and all of it fits `kind`."""
+    frame = StructType([StructField("items", ArrayType(kind)), _MISFIT])
 
-def _field_by_field(text: Column, schema: StructType) -> Column:
-    def read(document: Column, field: StructField) -> Column:
-        mended = F.try_variant_get(document, f"$.{field.name}", field.dataType.simpleString())
-        return let(
-            F.from_json(text, StructType([field, _MISFIT]), _STRICT),
-            lambda alone: F.when(alone[_MISFIT.name].isNull(), alone[field.name]).otherwise(mended),
-        ).alias(field.name)
+    def parse(sealed: Column) -> Column:
+        mark = F.lit(f'{{"{_SEAL.name}":"'), sealed.seal, F.lit('"}')
+        comma = F.lit(",")
+        framed = F.concat(F.lit('{"items":['), *mark, comma, sealed.text, comma, *mark, F.lit("]}"))
 
-    def assemble(document: Column) -> Column:
-        return F.when(document.isNotNull(), F.struct(*(read(document, field) for field in schema)))
+        def unframe(parsed: Column) -> Column:
+            first, value, last = (F.get(parsed["items"], index) for index in range(3))
+            intact = (first[_SEAL.name] == sealed.seal) & (last[_SEAL.name] == sealed.seal)
+            return F.when(intact & parsed[_MISFIT.name].isNull(), then(value))
 
-    return let(untyped_object(text), assemble)
+        return let(F.from_json(framed, frame, _STRICT), unframe)
 
+    return let(F.struct(text.alias("text"), F.xxhash64(text).cast("string").alias("seal")), parse)
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a VARIANT: string, number, boolean, null, array or object."""
 
-    def name(spark_type: Column) -> Column:
-        return (
-            F.when(spark_type == "STRING", "string")
-            .when(spark_type.startswith("ARRAY"), "array")
-            .when(spark_type.startswith("OBJECT"), "object")
-            .when(spark_type == "BOOLEAN", "boolean")
-            .when(spark_type == "VOID", "null")
-            .when(spark_type.isNotNull(), "number")
+def _tagged(text: Column) -> Column:
+    """Put the tag behind every quote that opens or closes a string. Outside one it is harmless."""
+    for plain, tagged in (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', f'"{_TAG}')):
+        text = F.replace(text, F.lit(plain), F.lit(tagged))
+    return text
+
+
+def _read_object(tagged: Column, schema: StructType, leaf: Callable[[Column], Column]) -> Column:
+    def fields(members: Column) -> Column:
+        return F.struct(
+            *(_read(members[_TAG + field.name], field.dataType, leaf).alias(field.name) for field in schema)
         )
 
-    return let(F.schema_of_variant(value), name)
+    level = StructType([StructField(_TAG + name, _TEXT) for name in schema.names])
+    return let(F.from_json(tagged, level), fields)
 
 
-def json_line(*fields: Column | str) -> Column:
-    """The fields as one JSON object, with nulls written out and non-ASCII text unescaped."""
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+def _read(tagged: Column, kind: DataType, leaf: Callable[[Column], Column]) -> Column:
+    if isinstance(kind, StructType):
+        return F.when(tagged.startswith("{"), _read_object(tagged, kind, leaf))
+    if isinstance(kind, ArrayType):
+        elements = F.when(tagged.startswith("["), F.from_json(tagged, ArrayType(_TEXT)))
+        return F.transform(elements, lambda element: _read(element, kind.elementType, leaf))
+    return leaf(tagged)
+
+
+def _content(tagged: Column) -> Column:
+    untagged_json = F.regexp_replace(tagged, rf'"{_TAG}((?:[^"\\]++|\\.)*+)"', '"$1"')
+    return F.when(tagged.startswith(_TAG), F.substr(tagged, F.lit(2))).otherwise(untagged_json)
+
+
+def _type_name(tagged: Column) -> Column:
+    return (
+        F.when(tagged.startswith(_TAG), "string")
+        .when(tagged.startswith("["), "array")
+        .when(tagged.startswith("{"), "object")
+        .when(tagged.isin("true", "false"), "boolean")
+        .when(tagged.isNull(), "null")
+        .otherwise("number")
+    )

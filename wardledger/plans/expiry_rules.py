@@ -8,16 +8,17 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardledger.facilities.quality import BAD_NAME, ID_PREFIX
 from wardledger.functions.dates import days_between, leading_date, within_days
 from wardledger.functions.file_keys import batch_segment
-from wardledger.functions.json_text import json_type
+from wardledger.functions.json_text import leaf_types
 from wardledger.functions.text import strip, whole_number
 from wardledger.operators import rules
-from wardledger.operators.parsing import with_costly_column, with_typed_object
+from wardledger.operators.projection import with_costly_column
 from wardledger.operators.rules import Rule
-from wardledger.sources.bronze import text_schema
+from wardledger.sources.bronze import with_text_record
 
 # The sweep's reject reasons for a line, for a record (with `BAD_NAME`) and for an accreditation.
 BAD_JSON = "json_decode_error"
@@ -30,6 +31,9 @@ BAD_DATE = "invalid_or_missing_valid_until"
 SOURCE_ORDER = ("source_key", "source_line", "element_no")
 
 _FIELDS = ("facility_id", "facility_name", "location", "employee_count", "accreditations")
+_TYPE_CHECKED = (
+    "facility_name string, employee_count string, accreditations array<struct<valid_until: string>>"
+)
 _MAY_BE_NON_STRING = r'\A(?:["\[{]|(?:true|false|-?\d[\d.eE+-]*)\z)'
 
 
@@ -42,8 +46,7 @@ def judge_lines(lines: DataFrame, run_date: date, window_days: int) -> DataFrame
     """
     if window_days < 0:
         raise ValueError("window_days must not be negative")
-    parsed = with_typed_object(lines, "record", text_schema(_FIELDS))
-    typed = with_costly_column(parsed, "document", _document_if_types_are_in_doubt())
+    typed = with_costly_column(with_text_record(lines, _FIELDS), "types", _types_if_in_doubt())
     checked = (
         typed.withColumn("employee_count", _employee_count())
         .withColumn("reject_reason", rules.first_failure(_record_rules()))
@@ -107,36 +110,40 @@ def snapshot_label(run_date: date) -> Column:
     return F.coalesce(segment, F.lit(run_date.isoformat())).alias("snapshot_date")
 
 
-def _document_if_types_are_in_doubt() -> Column:
-    """The line as a VARIANT, for the few lines where the text `5` or `true` leaves a rule open."""
+def _types_if_in_doubt() -> Column:
+    """The JSON types of a record, for the few lines on which a text such as `5` leaves a rule open."""
     count = F.col("record.employee_count")
     in_doubt = (
         F.col("record.facility_name").rlike(_MAY_BE_NON_STRING)
         | (count.isNotNull() & whole_number(count).isNull())
         | F.exists("record.accreditations.valid_until", lambda text: F.octet_length(text) == 8)
     )
-    return F.when(in_doubt, F.try_parse_json("line_text"))
+    return F.when(in_doubt, leaf_types(F.col("line_text"), StructType.fromDDL(_TYPE_CHECKED)))
 
 
-def _is_non_string(path: Column | str) -> Column:
-    sent = F.try_variant_get("document", path, "variant")
-    return F.col("document").isNotNull() & (json_type(sent) != "string").eqNullSafe(True)
+def _is_string(json_type: Column) -> Column:
+    """A value whose type wasn't in doubt is a string, or is judged just as one would be."""
+    return json_type.isNull() | (json_type == "string")
 
 
 def _employee_count() -> Column:
     """An integer as a number or as text, a truncated fraction, or a boolean as 1 or 0."""
-    converted = F.try_variant_get("document", "$.employee_count", "bigint")
-    return F.when(_is_non_string("$.employee_count"), converted).otherwise(
-        whole_number(strip("record.employee_count"))
+    text, json_type = F.col("record.employee_count"), F.col("types.employee_count")
+    fraction = text.try_cast("double")
+    return F.coalesce(
+        whole_number(strip(text)),
+        F.when((json_type == "number") & (fraction < 2.0**63), fraction.try_cast("bigint")),
+        F.when(json_type == "boolean", (text == "true").cast("bigint")),
     )
 
 
 def _record_rules() -> list[Rule]:
     record = F.col("record")
+    named = rules.is_not_blank(record.facility_name) & _is_string(F.col("types.facility_name"))
     return [
         Rule(BAD_JSON, record.isNotNull()),
         Rule(BAD_ID, rules.has_prefix(record.facility_id, ID_PREFIX).eqNullSafe(True)),
-        Rule(BAD_NAME, rules.is_not_blank(record.facility_name) & ~_is_non_string("$.facility_name")),
+        Rule(BAD_NAME, named),
         Rule(BAD_EMPLOYEE_COUNT, rules.is_non_negative(F.col("employee_count"))),
         Rule(NO_ACCREDITATIONS, rules.is_non_empty(record.accreditations)),
     ]
@@ -144,13 +151,13 @@ def _record_rules() -> list[Rule]:
 
 def _terms() -> Column:
     def term(element: Column, index: Column) -> Column:
-        path = F.format_string("$.accreditations[%d].valid_until", index)
+        sent_as_string = _is_string(F.get("types.accreditations", index).valid_until)
         return F.struct(
             (index + 1).alias("element_no"),
             element.accreditation_body.alias("accreditation_body"),
             element.accreditation_id.alias("accreditation_id"),
             element.valid_until.alias("raw_valid_until"),
-            F.when(~_is_non_string(path), leading_date(element.valid_until)).alias("day"),
+            F.when(sent_as_string, leading_date(element.valid_until)).alias("day"),
         )
 
     return F.transform("record.accreditations", term)

@@ -11,8 +11,9 @@ from wardledger import storage
 from wardledger.facilities.schema import RECORD, RECORD_FIELDS
 from wardledger.functions.dates import strict_date, utc_today
 from wardledger.functions.file_keys import BATCH_FOLDER, batch_segment, key_under, parent_folder
+from wardledger.functions.json_text import is_object, typed_object
 from wardledger.functions.text import whole_number
-from wardledger.operators.parsing import with_typed_object, with_untyped_object
+from wardledger.operators.projection import with_costly_column
 from wardledger.sources.text_files import read_lines
 
 # Date folders before this day are not part of the partitioned table.
@@ -29,27 +30,26 @@ def text_schema(fields: Sequence[str]) -> StructType:
     )
 
 
+def with_text_record(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add `line_text` as a `record` in `text_schema`; null unless it is one strict JSON object."""
+    return with_costly_column(lines, "record", typed_object(F.col("line_text"), text_schema(fields)))
+
+
 def parse_records(lines: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """Replace `line_text` by typed record fields, skipping lines that aren't one JSON object.
 
     Keys match by exact case and the last of a repeated key wins. A value of the wrong type makes
     only its own field or list element null.
     """
-    parsed = with_typed_object(lines, "record", text_schema(fields))
+    parsed = with_text_record(lines, fields)
     others = [name for name in lines.columns if name != "line_text"]
-    return parsed.where(F.col("record").isNotNull()).select(*map(typed_field, fields), *others)
-
-
-def typed_field(name: str) -> Column:
-    """A field of the parsed `record` column in its declared type."""
-    value = F.col("record")[name]
-    return (_CONVERTERS[name](value) if name in _CONVERTERS else value).alias(name)
+    return parsed.where(F.col("record").isNotNull()).select(*map(_typed_field, fields), *others)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that `parse_records` skips, apart from those of length zero."""
-    parsed = with_untyped_object(lines.where(F.col("line_text") != ""), "document")
-    return parsed.where(F.col("document").isNull()).drop("document")
+    text = F.col("line_text")
+    return lines.where((text != "") & ~is_object(text))
 
 
 def read_bronze(
@@ -103,6 +103,11 @@ def read_snapshots(spark: SparkSession, name: str, first: date, last: date) -> D
     return spark.table(name).where(in_range)
 
 
+def _typed_field(name: str) -> Column:
+    value = F.col("record")[name]
+    return (_CONVERTERS[name](value) if name in _CONVERTERS else value).alias(name)
+
+
 def _snapshot_folders(spark: SparkSession, root: str, today: date) -> list[tuple[str, str, str]]:
     """The date, key and location of each folder with files. A partition has no subfolders."""
     batch = storage.join(root, BATCH_FOLDER)
