@@ -12,9 +12,8 @@ from wardledger.facilities.schema import RECORD
 from wardledger.functions.arrays import length_or_null
 from wardledger.functions.dates import leading_date, strict_date
 from wardledger.functions.file_keys import parent_folder
-from wardledger.functions.json_text import member_types
+from wardledger.functions.json_text import object_shape, shape_members
 from wardledger.functions.text import lookup, strip
-from wardledger.operators.projection import with_costly_column
 from wardledger.session import materialize
 
 _TEXT_FIELDS = {
@@ -90,19 +89,11 @@ def valid_until_format_audit(records: DataFrame) -> DataFrame:
 
 def json_schema_drift(lines: DataFrame) -> DataFrame:
     """The top-level keys and JSON types in each folder's raw lines, against the declared schema."""
-    tally = materialize(
-        with_costly_column(lines, "members", member_types(F.col("line_text")))
-        .where(F.col("members").isNotNull())
-        .withColumn("folder", parent_folder(F.col("source_key")))
-        .select("folder", F.posexplode_outer("members").alias("index", "member"))
-        .groupBy("folder", "member.json_key", "member.json_type")
-        .agg(
-            F.count("*").alias("occurrences"),
-            # Every object, even an empty one, has exactly one first row.
-            F.count_if(F.zeroifnull("index") == 0).alias("objects"),
-        )
-    )
-    folders = tally.groupBy("folder").agg(F.sum("objects").alias("folder_objects"))
+    folder = parent_folder(F.col("source_key")).alias("folder")
+    shapes = materialize(
+        lines.groupBy(folder, object_shape(F.col("line_text")).alias("shape")).count()
+    ).where(F.col("shape").isNotNull())
+    folders = shapes.groupBy("folder").agg(F.sum("count").alias("objects"))
     expected = lookup("json_key", _EXPECTED_TYPES)
     finding = (
         F.when(expected.isNull(), "unknown_key")
@@ -110,14 +101,16 @@ def json_schema_drift(lines: DataFrame) -> DataFrame:
         .otherwise("wrong_type")
     )
     return (
-        tally.where(F.col("json_key").isNotNull())
+        shapes.select("folder", "count", F.inline(shape_members(F.col("shape"))))
+        .groupBy("folder", "json_key", "json_type")
+        .agg(F.sum("count").alias("occurrences"))
         .join(folders, "folder")
         .select(
             "folder",
             "json_key",
             "json_type",
             "occurrences",
-            (F.col("occurrences") / F.col("folder_objects")).alias("share"),
+            (F.col("occurrences") / F.col("objects")).alias("share"),
             finding.alias("finding"),
         )
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.audits import deliveries, loads, profiles, rejects
 from wardledger.defaults import FIRST_LOAD_AT, REPORT_DATE, WINDOW_DAYS
+from wardledger.operators.balancing import spread_if_small
 from wardledger.sources.tables import read_archived_lines, read_records, read_states, read_table
 
 
@@ -77,7 +78,7 @@ def valid_until_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown keys and unexpected value types in the raw JSON of each folder."""
-    return profiles.json_schema_drift(read_archived_lines(spark, data_dir))
+    return profiles.json_schema_drift(spread_if_small(read_archived_lines(spark, data_dir)))
 
 
 def frequent_facility_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,7 @@ def file_quality_audit(
 ) -> DataFrame:
     """What the expiry sweep makes of the lines of each landed file."""
     lines, files = read_archived_lines(spark, data_dir), read_table(spark, data_dir, "landed_files")
-    return deliveries.file_quality_audit(lines, files, run_date, window_days)
+    return deliveries.file_quality_audit(spread_if_small(lines), files, run_date, window_days)
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

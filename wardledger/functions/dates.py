@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardledger.functions.text import WHITESPACE, strip
+from wardledger.functions.text import WHITESPACE
 
 _SECONDS_PER_DAY = 86_400
 
@@ -15,8 +15,9 @@ def strict_date(text: Column) -> Column:
 
     A plain cast would also accept `2025`, `2025-11` and `2025-11-15 or so`.
     """
-    pattern = rf"\A[{WHITESPACE}]*(?!0000)\d{{4}}-\d\d?-\d\d?[{WHITESPACE}]*\z"
-    return F.when(text.rlike(pattern), strip(text).try_cast("date"))
+    pattern = r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"
+    once_trimmed = F.regexp_substr(F.btrim(text, F.lit(WHITESPACE)), F.lit(pattern))
+    return F.when(text.rlike(pattern), text).otherwise(once_trimmed).try_cast("date")
 
 
 def leading_date(text: Column) -> Column:

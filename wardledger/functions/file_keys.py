@@ -51,9 +51,11 @@ def stored_path(key: Column) -> Column:
 
 def key_under(qualified_root: str, file_uri: Column) -> Column:
     """The key of a stored file, from the percent-encoded URI by which Spark names it."""
-    root = re.sub(_SCHEME_AND_HOST, "", qualified_root).rstrip("/")
+    prefix = qualified_root.rstrip("/") + "/"
+    root_length = len(re.sub(_SCHEME_AND_HOST, "", prefix))
     encoded = F.replace(F.regexp_replace(file_uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
-    key = F.replace(F.substr(F.url_decode(encoded), F.lit(len(root) + 2)), F.lit(_FILLER))
+    key = F.replace(F.substr(F.url_decode(encoded), F.lit(root_length + 1)), F.lit(_FILLER))
     for character, escape in reversed(_ESCAPES.items()):
         key = F.replace(key, F.lit(escape), F.lit(character))
-    return key
+    is_plain = file_uri.startswith(prefix) & ~(file_uri.contains("%") | file_uri.contains("~"))
+    return F.when(is_plain, F.substr(file_uri, F.lit(len(prefix) + 1))).otherwise(key)

@@ -2,14 +2,15 @@
 
 That function has three gaps, which are closed like this:
 
-* It ignores whatever follows the first value. So a line is parsed inside a list, between two seals
-  made from its own hash. Both are found in their places only if the line was exactly one value.
+* It ignores whatever follows the first value. So a line is parsed as the first item of a list whose
+  second item is a random seal. The seal is found in its place only if the line was one value.
 * It returns the number 5 and the string "5" alike. So where the type matters, every string is first
   *tagged* with a leading space, with which no other JSON text can start.
 * It loses the siblings of a value that doesn't fit the schema. So such lines are read once more,
   one level at a time.
 """
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from wardledger.functions.arrays import let
+from wardledger.functions.text import lookup
 
 _TEXT = StringType()
 _TAG = " "
-_SEAL = StructField("_seal", _TEXT)
-_MISFIT = StructField("_misfit", _TEXT)
+_TYPE_BY_INITIAL = {_TAG: "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean"}
+_SEAL = StructField(f"_{secrets.token_hex(8)}", _TEXT)
+_MISFIT = StructField(f"{_SEAL.name}_misfit", _TEXT)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -40,35 +43,45 @@ def typed_object(text: Column, schema: StructType) -> Column:
     The leaves of `schema` must be strings, and other values in their place become compact JSON. A
     value that should be a list or an object but isn't makes only that field or element null.
     """
-    in_one_pass = _only_value(text, StructType([*schema, _SEAL]), lambda v: v.dropFields(_SEAL.name))
+    sealed = StructType([*schema, _SEAL])
+    in_one_pass = _only_value(text, sealed, lambda value: value.dropFields(_SEAL.name))
     by_level = F.when(is_object(text), _read_object(_tagged(text), schema, _content))
     return F.coalesce(in_one_pass, by_level)
 
 
-def leaf_types(text: Column, schema: StructType) -> Column:
-    """For a text that `is_object`, a struct like `typed_object` with the JSON type of each leaf."""
-    return _read_object(_tagged(text), schema, _type_name)
+def leaf_tags(text: Column, schema: StructType) -> Column:
+    """For a text that `is_object`, a struct like `typed_object` whose leaves suit `json_type`."""
+    return _read_object(_tagged(text), schema, lambda tagged: tagged)
 
 
-def member_types(text: Column) -> Column:
-    """Each top-level `json_key` once, with its last value's `json_type`; null unless `is_object`."""
+def json_type(tagged: Column) -> Column:
+    """`string`, `number`, `boolean`, `null`, `array` or `object` for a leaf of `leaf_tags`."""
+    by_initial = lookup(F.substring(tagged, 1, 1), _TYPE_BY_INITIAL)
+    return F.coalesce(by_initial, F.nvl2(tagged, F.lit("number"), F.lit("null")))
 
-    def describe(members: Column) -> Column:
-        keys = F.map_keys(members)
-        described = F.zip_with(
-            keys,
-            F.map_values(members),
-            lambda key, value: F.struct(
-                _content(key).alias("json_key"), _type_name(value).alias("json_type")
-            ),
-        )
-        count = F.array_size(keys)
-        last_of_each = F.filter(
-            described, lambda _, index: ~F.array_contains(F.slice(keys, index + 2, count), keys[index])
-        )
-        return F.when(F.array_size(F.array_distinct(keys)) == count, described).otherwise(last_of_each)
 
-    return _only_value(_tagged(text), MapType(_TEXT, _TEXT), describe)
+def object_shape(text: Column) -> Column:
+    """A short value that tells an object's top-level keys and types; null unless `is_object`.
+
+    Lines share few shapes, so count those before taking them apart with `shape_members`.
+    """
+
+    def shape(members: Column) -> Column:
+        initials = F.transform(F.map_values(members), lambda value: F.substring(value, 1, 1))
+        return F.struct(F.map_keys(members).alias("names"), initials.alias("initials"))
+
+    return _only_value(_tagged(text), MapType(_TEXT, _TEXT), shape)
+
+
+def shape_members(shape: Column) -> Column:
+    """Each `json_key` of an `object_shape` once, with the `json_type` of its last value."""
+
+    def member(name: Column) -> Column:
+        from_end = F.array_position(F.reverse(shape.names), name).cast("int")
+        kind = json_type(F.element_at(shape.initials, -from_end))
+        return F.struct(_content(name).alias("json_key"), kind.alias("json_type"))
+
+    return F.transform(F.array_distinct(shape.names), member)
 
 
 def json_line(*fields: Column | str) -> Column:
@@ -80,35 +93,30 @@ def _only_value(
     text: Column, kind: DataType, then: Callable[[Column], Column] = lambda value: value
 ) -> Column:
     """Apply `then` to the object in the text, if that is all it holds and all of it fits `kind`."""
-    frame = StructType([StructField("items", ArrayType(kind)), _MISFIT])
-
-    def parse(sealed: Column) -> Column:
-        mark = F.lit(f'{{"{_SEAL.name}":"'), sealed.seal, F.lit('"}')
-        comma = F.lit(",")
-        framed = F.concat(F.lit('{"items":['), *mark, comma, sealed.text, comma, *mark, F.lit("]}"))
-
-        def unframe(parsed: Column) -> Column:
-            first, value, last = (F.get(parsed["items"], index) for index in range(3))
-            intact = (first[_SEAL.name] == sealed.seal) & (last[_SEAL.name] == sealed.seal)
-            return F.when(intact & parsed[_MISFIT.name].isNull(), then(value))
+    framed = F.concat(F.lit(f'{{"{_SEAL.name}":['), text, F.lit(f',{{"{_SEAL.name}":""}}]}}'))
+    frame = StructType([StructField(_SEAL.name, ArrayType(kind)), _MISFIT])
 
-        return let(F.from_json(framed, frame, _STRICT), unframe)
+    def unframe(parsed: Column) -> Column:
+        items = parsed[_SEAL.name]
+        intact = F.isnotnull(F.get(items, 1)[_SEAL.name]) & F.isnull(parsed[_MISFIT.name])
+        return F.when(intact, then(F.get(items, 0)))
 
-    return let(F.struct(text.alias("text"), F.xxhash64(text).cast("string").alias("seal")), parse)
+    return let(F.from_json(framed, frame, _STRICT), unframe)
 
 
 def _tagged(text: Column) -> Column:
     """Put the tag behind every quote that opens or closes a string. Outside one it is harmless."""
-    for plain, tagged in (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', f'"{_TAG}')):
-        text = F.replace(text, F.lit(plain), F.lit(tagged))
-    return text
+    respelled = text
+    for escape, code in ((r"\\", r"\u005c"), (r'\"', r"\u0022")):
+        respelled = F.replace(respelled, F.lit(escape), F.lit(code))
+    without_inner_quotes = F.when(text.contains("\\"), respelled).otherwise(text)
+    return F.replace(without_inner_quotes, F.lit('"'), F.lit(f'"{_TAG}'))
 
 
 def _read_object(tagged: Column, schema: StructType, leaf: Callable[[Column], Column]) -> Column:
     def fields(members: Column) -> Column:
-        return F.struct(
-            *(_read(members[_TAG + field.name], field.dataType, leaf).alias(field.name) for field in schema)
-        )
+        values = (_read(members[_TAG + field.name], field.dataType, leaf) for field in schema)
+        return F.struct(*(value.alias(name) for name, value in zip(schema.names, values)))
 
     level = StructType([StructField(_TAG + name, _TEXT) for name in schema.names])
     return let(F.from_json(tagged, level), fields)
@@ -124,16 +132,5 @@ def _read(tagged: Column, kind: DataType, leaf: Callable[[Column], Column]) -> C
 
 
 def _content(tagged: Column) -> Column:
-    untagged_json = F.regexp_replace(tagged, rf'"{_TAG}((?:[^"\\]++|\\.)*+)"', '"$1"')
-    return F.when(tagged.startswith(_TAG), F.substr(tagged, F.lit(2))).otherwise(untagged_json)
-
-
-def _type_name(tagged: Column) -> Column:
-    return (
-        F.when(tagged.startswith(_TAG), "string")
-        .when(tagged.startswith("["), "array")
-        .when(tagged.startswith("{"), "object")
-        .when(tagged.isin("true", "false"), "boolean")
-        .when(tagged.isNull(), "null")
-        .otherwise("number")
-    )
+    """A string without its tag, or other JSON without the tags of the strings in it."""
+    return F.regexp_replace(tagged, rf'(?s)\A{_TAG}(.*)|("){_TAG}((?:[^"\\]++|\\.)*+")', "$1$2$3")

@@ -1,5 +1,10 @@
-"""Trimming, keys, integers and CSV records."""
+"""Trimming, keys, integers and CSV records.
 
+Most values are clean, so the costly general expression of a helper is guarded by a comparison
+that settles the usual case.
+"""
+
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -13,9 +18,16 @@ WHITESPACE = (
 )
 
 
+def starts_visibly(text: Column) -> Column:
+    """Whether the text starts with an ASCII letter, digit or punctuation mark."""
+    return (text >= "!") & (text < "\x7f")
+
+
 def strip(text: Column | str) -> Column:
     """Remove all white space from both ends."""
-    return F.btrim(text, F.lit(WHITESPACE))
+    text = F.col(text) if isinstance(text, str) else text
+    is_bare = starts_visibly(text) & starts_visibly(F.substring(text, -1, 1))
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
 
 
 def upper_key(text: Column | str) -> Column:
@@ -41,8 +53,8 @@ def padded_label(prefix: str, number: Column, width: int) -> Column:
 
 def lookup(code: Column | str, names: Mapping[str, str]) -> Column:
     """Translate a code through a small fixed mapping; null for an unknown code."""
-    table = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
-    return F.try_element_at(table.cast("map<string, string>"), code)
+    table = F.from_json(F.lit(json.dumps(dict(names))), "map<string, string>")
+    return F.try_element_at(table, code)
 
 
 def csv_record(*columns: str) -> Column:
@@ -51,9 +63,10 @@ def csv_record(*columns: str) -> Column:
     Null and empty values are both written as nothing, and white space is kept.
     """
 
-    def field(name: str) -> Column:
-        text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+    def field(text: Column) -> Column:
+        special = text.contains(",") | text.contains('"') | text.contains("\r") | text.contains("\n")
         quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(text.rlike(r'[,"\r\n]'), quoted).otherwise(text)
+        return F.when(special, quoted).otherwise(text)
 
-    return F.concat_ws(",", *map(field, columns))
+    texts = F.array(*(F.col(name).cast("string") for name in columns))
+    return F.array_join(F.transform(texts, field), ",", null_replacement="")

@@ -1,32 +1,41 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.session import materialize
 
+# Send this module's task code along, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of a two-column edge list, its `component`'s smallest node and that one's `size`.
 
     Nodes that are linked only to themselves are left out.
 
-    In every step each node merges into its neighbour with the lowest hash, itself included. Fresh
-    hashes remove at least a quarter of the nodes on average, so even a long chain is gone after a
-    logarithmic number of ever smaller steps. Neighbours are only aggregated, never listed.
+    In every step each node merges into the node with the lowest hash that it reaches within one
+    batch of edges, which is at least any neighbour. Fresh hashes remove a quarter of the nodes or
+    more on average, so even a long chain is gone after a logarithmic number of ever smaller steps.
+    A node's neighbours are only aggregated, never listed.
     """
     edges = _simplify(edges.toDF("a", "b"))
     steps = []
     while not edges.isEmpty():
-        merges = materialize(_choose_neighbours(edges, seed=len(steps)))
+        merges = materialize(_choose_labels(edges, seed=len(steps)))
         steps.append(merges)
         edges = _simplify(_rename(_rename(edges, "a", merges), "b", merges))
 
     # Resolved from the last step back, each join is only as large as its own step.
     labels = steps.pop() if steps else edges.toDF("node", "label")
     for merges in reversed(steps):
-        labels = _rename(merges, "label", labels)
-    labels = materialize(labels)
+        labels = materialize(_rename(merges, "label", labels))
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -38,13 +47,37 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
-def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("label"))
-        for end in ("a", "b")
-    ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
-    return offers.groupBy("node").agg(F.min("best")["label"].alias("label"))
+def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
+    ranks = (F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in edges.columns)
+    node_type = edges.schema["a"].dataType.simpleString()
+    offers = edges.select("a", "b", *ranks).mapInArrow(
+        _lowest_within_reach, f"node {node_type}, rank bigint, label {node_type}"
+    )
+    return offers.groupBy("node").agg(F.min(F.struct("rank", "label"))["label"].alias("label"))
+
+
+def _lowest_within_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of each batch, the lowest-ranked node that the batch's edges connect it to."""
+    for batch in batches:
+        ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+        nodes, numbers = ends.dictionary, ends.indices.to_numpy()
+        ranks = np.empty(len(nodes), np.int64)
+        ranks[numbers] = np.concatenate([batch["rank_a"], batch["rank_b"]])
+        by_rank = np.argsort(ranks)
+        places = np.argsort(by_rank)
+        lowest = by_rank[_roots(*places[numbers].reshape(2, -1), len(nodes))[places]]
+        yield pa.record_batch({"node": nodes, "rank": ranks[lowest], "label": nodes.take(lowest)})
+
+
+def _roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For each number below `size`, the smallest one that the pairs connect it to."""
+    root = np.arange(size)
+    while not np.array_equal(root[left], root[right]):
+        lower, higher = np.sort([root[left], root[right]], axis=0)
+        np.minimum.at(root, higher, lower)
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return root
 
 
 def _rename(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -11,20 +11,20 @@ from wardledger.operators.joins import broadcast_if_small
 from wardledger.session import materialize
 
 
-def number_rows(rows: DataFrame, name: str, group: str, block: str) -> DataFrame:
-    """Number each group's rows from 1, by `block` and then in their present order.
+def number_rows(rows: DataFrame, name: str, group: str, block: str, serial: str) -> DataFrame:
+    """Number each group's rows from 1, by `block` and `serial`.
 
-    The rows of one group and block must lie next to each other in one partition, as the lines of a
-    file split do. They are stored once, which fixes that order, but need not be shuffled.
+    Within a block, `serial` must count up without gaps, as `monotonically_increasing_id` does on
+    the lines of a file split. The rows are stored once, which fixes it, but need not be shuffled.
     """
-    stamped = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
-    blocks = stamped.groupBy(group, block).agg(
-        F.count("*").alias("_total"), F.min("_serial").alias("_first")
+    rows = materialize(rows)
+    blocks = rows.groupBy(group, block).agg(
+        F.count("*").alias("_total"), F.min(serial).alias("_first")
     )
     shift = _total_of_earlier_blocks(group, block) - F.col("_first") + 1
     shifts = broadcast_if_small(blocks.select(group, block, shift.alias("_shift")))
-    return stamped.join(shifts, [group, block]).select(
-        *rows.columns, (F.col("_serial") + F.col("_shift")).alias(name)
+    return rows.join(shifts, [group, block]).select(
+        *rows.columns, (F.col(serial) + F.col("_shift")).alias(name)
     )
 
 

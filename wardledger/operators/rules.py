@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.arrays import length_or_zero
-from wardledger.functions.text import WHITESPACE
+from wardledger.functions.text import WHITESPACE, starts_visibly
 
 
 class Rule(NamedTuple):
@@ -24,12 +24,12 @@ class Rule(NamedTuple):
 
 def has_prefix(text: Column, prefix: str) -> Column:
     """Whether the trimmed text starts with an ASCII prefix in any case; null for null."""
-    return text.rlike(rf"\A[{WHITESPACE}]*(?i)\Q{prefix}\E")
+    return text.startswith(prefix) | text.rlike(rf"\A[{WHITESPACE}]*(?i)\Q{prefix}\E")
 
 
 def is_not_blank(text: Column) -> Column:
     """Whether the text holds anything but white space; false for null."""
-    return text.isNotNull() & text.rlike(f"[^{WHITESPACE}]")
+    return text.isNotNull() & (starts_visibly(text) | text.rlike(f"[^{WHITESPACE}]"))
 
 
 def is_non_negative(number: Column) -> Column:

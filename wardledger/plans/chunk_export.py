@@ -21,6 +21,9 @@ def write_snapshots(records: DataFrame, raw_root: str, chunk_size: int = CHUNK_S
 
     Every file but a date's last holds exactly `chunk_size` records. Files of the same names are
     replaced, and any others in those folders stay.
+
+    Records are not shuffled. Each task writes its own, and only the files that lie across the
+    border between two tasks are put together from pieces.
     """
     if chunk_size < 1:
         raise ValueError("chunk_size must be at least 1")
@@ -28,13 +31,13 @@ def write_snapshots(records: DataFrame, raw_root: str, chunk_size: int = CHUNK_S
         records.where(has_snapshot_date())
         .select("snapshot_date", json_line(*RECORD_FIELDS).alias("line_text"))
         .sortWithinPartitions("snapshot_date")
-        .withColumn("task", F.spark_partition_id())
+        .withColumns({"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
     )
-    numbered = number_rows(lines, "record_no", "snapshot_date", "task")
+    numbered = number_rows(lines, "record_no", "snapshot_date", "task", "serial")
     file_no = F.expr(f"(record_no - 1) div {chunk_size:d} + 1")
     name = F.concat(padded_label("facilities_", file_no, 4), F.lit(".jsonl"))
     key = F.concat_ws("/", F.lit(BATCH_FOLDER), "snapshot_date", name)
-    write_named_files(numbered, raw_root, key, F.col("line_text"), ["record_no"])
+    write_named_files(numbered, raw_root, key, F.col("line_text"), F.col("task"))
 
 
 def file_inventory(spark: SparkSession, raw_root: str) -> DataFrame:

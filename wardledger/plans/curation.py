@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardledger import storage
 from wardledger.facilities import quality
 from wardledger.facilities.records import facility_name, only_valid
 from wardledger.functions.arrays import first_element, length_or_zero
@@ -14,9 +15,9 @@ from wardledger.functions.text import strip
 from wardledger.operators.dedup import first_per_key
 from wardledger.operators.joins import on_new_dates
 from wardledger.operators.rules import reject_with_reason
+from wardledger.plans.file_ledger import LEDGER_FOLDER, uncovered_records
 from wardledger.session import cached, in_parallel
 from wardledger.sinks.parquet_table import ParquetTable
-from wardledger.sources.bronze import read_bronze
 
 log = logging.getLogger(__name__)
 
@@ -107,21 +108,31 @@ def append_rejects(table: ParquetTable, measured: DataFrame) -> None:
     table.append(reject(on_new_dates(measured, table.read(), "snapshot_date")))
 
 
-def run_curation(spark: SparkSession, raw_root: str, metrics_path: str, rejects_path: str) -> None:
+def run_curation(
+    spark: SparkSession, raw_root: str, metrics_path: str, rejects_path: str, rescan: bool = False
+) -> None:
     """The daily job: create both tables from the raw files, or append the dates that they lack.
 
     Each table is its own record of what is loaded, so after a stop the job is simply run again.
+    Files that an earlier run has covered are not read again; pass `rescan` to load a date that was
+    taken out of a table by hand.
     """
     metrics, rejects = metrics_table(spark, metrics_path), rejects_table(spark, rejects_path)
+    has_metrics, has_rejects = metrics.exists(), rejects.exists()
+    load_metrics = append_metrics if has_metrics else create_metrics
 
     def load_rejects(measured: DataFrame) -> None:
-        if not rejects.exists():
+        if not has_rejects:
             create_rejects(rejects, measured)
         # Also on the first day: a date whose only fault is a null id is left to the append.
         append_rejects(rejects, measured)
 
-    load_metrics = append_metrics if metrics.exists() else create_metrics
-    with cached(measure(read_bronze(spark, raw_root, _RAW_FIELDS))) as measured:
+    ledger = storage.join(metrics_path, LEDGER_FOLDER)
+    rescan = rescan or not (has_metrics and has_rejects)
+    with (
+        uncovered_records(spark, raw_root, ledger, _RAW_FIELDS, rescan) as records,
+        cached(measure(records)) as measured,
+    ):
         in_parallel(spark, lambda: load_metrics(metrics, measured), lambda: load_rejects(measured))
     log.info("curated %s into %s and %s", raw_root, metrics_path, rejects_path)
 

@@ -13,10 +13,9 @@ from pyspark.sql.types import StructType
 from wardledger.facilities.quality import BAD_NAME, ID_PREFIX
 from wardledger.functions.dates import days_between, leading_date, within_days
 from wardledger.functions.file_keys import batch_segment
-from wardledger.functions.json_text import leaf_types
+from wardledger.functions.json_text import json_type, leaf_tags
 from wardledger.functions.text import strip, whole_number
 from wardledger.operators import rules
-from wardledger.operators.projection import with_costly_column
 from wardledger.operators.rules import Rule
 from wardledger.sources.bronze import with_text_record
 
@@ -46,7 +45,7 @@ def judge_lines(lines: DataFrame, run_date: date, window_days: int) -> DataFrame
     """
     if window_days < 0:
         raise ValueError("window_days must not be negative")
-    typed = with_costly_column(with_text_record(lines, _FIELDS), "types", _types_if_in_doubt())
+    typed = with_text_record(lines, _FIELDS).withColumn("tags", _tags_if_in_doubt())
     checked = (
         typed.withColumn("employee_count", _employee_count())
         .withColumn("reject_reason", rules.first_failure(_record_rules()))
@@ -110,36 +109,36 @@ def snapshot_label(run_date: date) -> Column:
     return F.coalesce(segment, F.lit(run_date.isoformat())).alias("snapshot_date")
 
 
-def _types_if_in_doubt() -> Column:
-    """The JSON types of a record, for the few lines on which a text such as `5` leaves a rule open."""
-    count = F.col("record.employee_count")
+def _tags_if_in_doubt() -> Column:
+    """A record's JSON types, for the few lines on which a text such as `5` leaves a rule open."""
+    name = F.col("record.facility_name")
     in_doubt = (
-        F.col("record.facility_name").rlike(_MAY_BE_NON_STRING)
-        | (count.isNotNull() & whole_number(count).isNull())
+        (~name.between("A", "Z") & name.rlike(_MAY_BE_NON_STRING))
+        | F.col("record.employee_count").rlike("[.eE]")
         | F.exists("record.accreditations.valid_until", lambda text: F.octet_length(text) == 8)
     )
-    return F.when(in_doubt, leaf_types(F.col("line_text"), StructType.fromDDL(_TYPE_CHECKED)))
+    return F.when(in_doubt, leaf_tags(F.col("line_text"), StructType.fromDDL(_TYPE_CHECKED)))
 
 
-def _is_string(json_type: Column) -> Column:
+def _is_string(tag: Column) -> Column:
     """A value whose type wasn't in doubt is a string, or is judged just as one would be."""
-    return json_type.isNull() | (json_type == "string")
+    return tag.isNull() | (json_type(tag) == "string")
 
 
 def _employee_count() -> Column:
     """An integer as a number or as text, a truncated fraction, or a boolean as 1 or 0."""
-    text, json_type = F.col("record.employee_count"), F.col("types.employee_count")
+    text, kind = F.col("record.employee_count"), json_type(F.col("tags.employee_count"))
     fraction = text.try_cast("double")
     return F.coalesce(
         whole_number(strip(text)),
-        F.when((json_type == "number") & (fraction < 2.0**63), fraction.try_cast("bigint")),
-        F.when(json_type == "boolean", (text == "true").cast("bigint")),
+        F.when((kind == "number") & (fraction < 2.0**63), fraction.try_cast("bigint")),
+        F.when(kind == "boolean", (text == "true").cast("bigint")),
     )
 
 
 def _record_rules() -> list[Rule]:
     record = F.col("record")
-    named = rules.is_not_blank(record.facility_name) & _is_string(F.col("types.facility_name"))
+    named = rules.is_not_blank(record.facility_name) & _is_string(F.col("tags.facility_name"))
     return [
         Rule(BAD_JSON, record.isNotNull()),
         Rule(BAD_ID, rules.has_prefix(record.facility_id, ID_PREFIX).eqNullSafe(True)),
@@ -151,7 +150,7 @@ def _record_rules() -> list[Rule]:
 
 def _terms() -> Column:
     def term(element: Column, index: Column) -> Column:
-        sent_as_string = _is_string(F.get("types.accreditations", index).valid_until)
+        sent_as_string = _is_string(F.get("tags.accreditations", index).valid_until)
         return F.struct(
             (index + 1).alias("element_no"),
             element.accreditation_body.alias("accreditation_body"),

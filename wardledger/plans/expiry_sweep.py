@@ -17,8 +17,8 @@ from wardledger.functions.text import csv_record
 from wardledger.plans import expiry_rules
 from wardledger.plans.expiry_rules import BAD_DATE, BAD_JSON, SOURCE_ORDER
 from wardledger.session import in_parallel
-from wardledger.sinks.named_files import write_named_files
-from wardledger.sinks.parquet_table import ParquetTable
+from wardledger.sinks.named_files import write_sorted_files
+from wardledger.sinks.parquet_table import ParquetTable, RunTable
 from wardledger.sources.text_files import listed_files, read_lines, with_line_numbers
 
 log = logging.getLogger(__name__)
@@ -105,7 +105,7 @@ def csv_key(run_date: date) -> str:
 
 def report_table(spark: SparkSession, output_root: str) -> ParquetTable:
     """The Parquet copies of the report, one partition per run date."""
-    return ParquetTable(spark, storage.join(output_root, PARQUET_FOLDER), REPORT, "run_date")
+    return RunTable(spark, storage.join(output_root, PARQUET_FOLDER), REPORT, "run_date")
 
 
 def quarantine_table(spark: SparkSession, path: str) -> ParquetTable:
@@ -121,7 +121,7 @@ def write_report_parquet(report: DataFrame, output_root: str) -> None:
 def write_report_csv(report: DataFrame, output_root: str, run_date: date) -> None:
     """Write the report as one CSV file with a header, in source order. No rows give no file."""
     columns = [name for name in report.columns if name not in SOURCE_ORDER]
-    write_named_files(
+    write_sorted_files(
         report,
         output_root,
         key=F.lit(csv_key(run_date)),
@@ -146,4 +146,4 @@ def write_quarantine_files(rejects: DataFrame, output_root: str) -> None:
     )
     stem = file_stem(F.col("source_key"))
     key = F.concat("snapshot_date", F.lit("/"), stem, F.lit("_rejects.jsonl"))
-    write_named_files(rejects, storage.join(output_root, QUARANTINE_FOLDER), key, line, SOURCE_ORDER)
+    write_sorted_files(rejects, storage.join(output_root, QUARANTINE_FOLDER), key, line, SOURCE_ORDER)

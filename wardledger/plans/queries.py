@@ -18,6 +18,7 @@ from wardledger.facilities.records import landed_before, split_by_landing
 from wardledger.facilities.states import States
 from wardledger.functions.arrays import length_or_null
 from wardledger.functions.file_keys import is_batch_file
+from wardledger.operators.balancing import spread_if_small
 from wardledger.plans import (
     chunk_export,
     curation,
@@ -224,7 +225,8 @@ def accreditation_quarantine(
 ) -> DataFrame:
     """The table of lines, records and accreditations that the sweep sets aside, with reasons."""
     table = expiry_sweep.quarantine_table(spark, scratch_folder(spark, "quarantine"))
-    table.replace(expiry_rules.quarantine_rows(_judge_archive(spark, data_dir, run_date), run_date))
+    judged = _judge_archive(spark, data_dir, run_date)
+    table.replace_partitions(expiry_rules.quarantine_rows(judged, run_date))
     return table.read()
 
 
@@ -364,8 +366,8 @@ def _replayed_runs(spark: SparkSession, data_dir: str) -> list[_Run]:
 
 def _append_runs(runs: list[_Run], output: Output, states: States, output_root: str) -> None:
     for run in runs:
-        assessed = state_rows.assess(run.records, run.today, states)
-        output.append(assessed, output_root, run.name, states)
+        tallied = state_rows.tally(run.records, run.today, states)
+        output.append(tallied, output_root, run.name, states)
 
 
 def _table_after(runs: list[_Run], output: Output, states: States) -> DataFrame:
@@ -379,7 +381,7 @@ def _judge_archive(
     spark: SparkSession, data_dir: str, run_date: date, window_days: int = WINDOW_DAYS
 ) -> DataFrame:
     lines = read_archived_lines(spark, data_dir).where(is_batch_file(F.col("source_key")))
-    return expiry_rules.judge_lines(lines, run_date, window_days)
+    return expiry_rules.judge_lines(spread_if_small(lines), run_date, window_days)
 
 
 def _unused_name(stem: str) -> str:

@@ -60,10 +60,10 @@ def repair_table(spark: SparkSession, output_root: str, repaired: bool) -> Parqu
 
 
 def write_repairs(repairs: DataFrame, output_root: str) -> None:
-    """Write the result of `repair_rejects` to both tables. It is read twice."""
+    """Write the result of `repair_rejects` to two new tables. It is read twice."""
     spark = repairs.sparkSession
     in_parallel(
         spark,
-        lambda: repair_table(spark, output_root, True).replace(repairs.where("repaired")),
-        lambda: repair_table(spark, output_root, False).replace(repairs.where("NOT repaired")),
+        lambda: repair_table(spark, output_root, True).create(repairs.where("repaired")),
+        lambda: repair_table(spark, output_root, False).create(repairs.where("NOT repaired")),
     )

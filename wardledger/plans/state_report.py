@@ -19,10 +19,10 @@ from wardledger import storage
 from wardledger.facilities.states import US_STATES, States
 from wardledger.functions.dates import utc_today
 from wardledger.operators.joins import with_new_keys
-from wardledger.plans.state_rows import assess, state_counts, state_rejects
-from wardledger.session import cached, in_parallel
+from wardledger.plans.state_rows import state_counts, state_rejects, tally
+from wardledger.session import in_parallel, materialize
 from wardledger.sinks.exports import export_csv_once
-from wardledger.sinks.parquet_table import ParquetTable
+from wardledger.sinks.parquet_table import RunTable
 
 log = logging.getLogger(__name__)
 
@@ -49,10 +49,10 @@ class Output:
     keys: tuple[str, ...]
     export_fields: tuple[str, ...]
 
-    def table(self, spark: SparkSession, output_root: str) -> ParquetTable:
+    def table(self, spark: SparkSession, output_root: str) -> RunTable:
         """The table of all runs."""
         path = storage.join(output_root, "tables", self.name)
-        return ParquetTable(spark, path, self.schema, "run_ts")
+        return RunTable(spark, path, self.schema, "run_ts")
 
     def export_prefix(self, run_ts: str, area: str = STAGING) -> str:
         """The folder of a run's export, relative to the output root."""
@@ -60,10 +60,10 @@ class Output:
             raise ValueError(f"run_ts must be usable as a folder name, not {run_ts!r}")
         return f"{area}/{self.name}/run_ts={run_ts}/"
 
-    def append(self, assessed: DataFrame, output_root: str, run_ts: str, states: States) -> None:
+    def append(self, tallied: DataFrame, output_root: str, run_ts: str, states: States) -> None:
         """Compute a run's rows and store those whose keys the table lacks. Nulls are equal."""
-        table = self.table(assessed.sparkSession, output_root)
-        table.append(with_new_keys(self.rows(assessed, run_ts, states), table.read(), self.keys))
+        table = self.table(tallied.sparkSession, output_root)
+        table.append(with_new_keys(self.rows(tallied, run_ts, states), table.read(), self.keys))
 
     def export(self, spark: SparkSession, output_root: str, run_ts: str) -> int:
         """Export a run's stored rows, if it has any and they aren't exported yet, and count them."""
@@ -137,13 +137,13 @@ def run_state_report(
     spark = records.sparkSession
     run_ts = run_ts or run_name()
     prefixes = [output.export_prefix(run_ts) for output in OUTPUTS]
+    tallied = materialize(tally(records, today or utc_today(), states))
 
-    def deliver(output: Output, assessed: DataFrame) -> int:
-        output.append(assessed, output_root, run_ts, states)
+    def deliver(output: Output) -> int:
+        output.append(tallied, output_root, run_ts, states)
         return output.export(spark, output_root, run_ts)
 
-    with cached(assess(records, today or utc_today(), states)) as assessed:
-        inserted = in_parallel(spark, *(partial(deliver, output, assessed) for output in OUTPUTS))
+    inserted = in_parallel(spark, *(partial(deliver, output) for output in OUTPUTS))
     summary = RunSummary(run_ts, "ok", *inserted, *prefixes)
     log.info("state report finished: %s", summary)
     return summary

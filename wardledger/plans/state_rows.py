@@ -8,51 +8,47 @@ from pyspark.sql import functions as F
 from wardledger.facilities import quality
 from wardledger.facilities.records import is_accredited_on, state_code
 from wardledger.facilities.states import States
-from wardledger.functions.text import lookup, strip, upper_key
-from wardledger.operators.rules import all_pass, first_failure
+from wardledger.functions.text import lookup, strip
+from wardledger.operators.rules import first_failure
 
+COUNT = "facilities_currently_accredited"
 
-def assess(records: DataFrame, today: date, states: States) -> DataFrame:
-    """Reduce every record to the few facts that both outputs are made of."""
-    rules = quality.state_rules(states)
-    return records.select(
-        "facility_id",
+
+def tally(records: DataFrame, today: date, states: States) -> DataFrame:
+    """Both outputs from one aggregation: a row per count, and a row per distinct reject.
+
+    Where only one of them is used, Spark drops the columns and rows that serve the other.
+    """
+    reason, facility = F.col("reject_reason"), F.col("facility_id")
+    assessed = records.select(
         state_code(),
         "snapshot_date",
-        all_pass(rules).alias("eligible"),
-        first_failure(rules).alias("reject_reason"),
+        first_failure(quality.state_rules(states)).alias("reject_reason"),
+        strip(facility).alias("facility_id"),
         is_accredited_on(today).alias("accredited"),
     )
+    # Unaccredited records stay in their group, so that a state without any other gets a count of 0.
+    counted = F.when(reason.isNull() & F.col("accredited"), F.upper(facility))
+    rejected = F.when(reason.isNotNull(), facility).alias("rejected_id")
+    return assessed.groupBy("state_code", "snapshot_date", reason, rejected).agg(
+        F.count_distinct(counted).alias(COUNT)
+    )
 
 
-def counted_facilities(assessed: DataFrame) -> DataFrame:
-    """Per eligible record, its state, its date and the facility to count, if it is accredited.
-
-    Unaccredited records stay, with a null facility, so that their states get a count of 0.
-    """
-    facility = F.when(F.col("accredited"), upper_key("facility_id")).alias("facility_id")
-    return assessed.where("eligible").select("state_code", "snapshot_date", facility)
-
-
-def state_counts(assessed: DataFrame, run_ts: str, states: States) -> DataFrame:
+def state_counts(tallied: DataFrame, run_ts: str, states: States) -> DataFrame:
     """The number of distinct accredited facilities per state and snapshot."""
-    total = "facilities_currently_accredited"
-    return (
-        counted_facilities(assessed)
-        .groupBy("state_code", "snapshot_date")
-        .agg(F.count_distinct("facility_id").alias(total))
-        .select(state_name(states), "state_code", total, *_labels(run_ts))
-    )
+    eligible = tallied.where(F.isnull("reject_reason") & F.isnotnull("state_code"))
+    return eligible.select(state_name(states), "state_code", COUNT, *_labels(run_ts))
 
 
-def state_rejects(assessed: DataFrame, run_ts: str, states: States) -> DataFrame:
+def state_rejects(tallied: DataFrame, run_ts: str, states: States) -> DataFrame:
     """Each rejected id once per state, snapshot and reason. Ids keep their case."""
-    return (
-        assessed.where(~F.col("eligible"))
-        .withColumn("facility_id", strip("facility_id"))
-        .select("facility_id", "state_code", "snapshot_date", "reject_reason")
-        .distinct()
-        .select(state_name(states), "state_code", "facility_id", "reject_reason", *_labels(run_ts))
+    return tallied.where(F.isnotnull("reject_reason")).select(
+        state_name(states),
+        "state_code",
+        F.col("rejected_id").alias("facility_id"),
+        "reject_reason",
+        *_labels(run_ts),
     )
 
 

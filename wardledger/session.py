@@ -18,6 +18,10 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a hot join key even when an aggregation on the same key follows the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Noting the Python call site of every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Registering a table's partitions need not list the files in each of them.
+    "spark.sql.hive.gatherFastStats": "false",
 }
 
 

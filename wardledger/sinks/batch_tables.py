@@ -1,10 +1,11 @@
 """Parquet tables that change one whole batch at a time.
 
-Each batch is a numbered folder that counts only once its write is complete. A stop in the middle
-of a write therefore leaves the table as it was, and a stream can tell that it has already written
-a batch that it is asked to replay.
+Every attempt at a batch writes a new folder, which counts only once a marker names it. A stop in
+the middle of a write therefore leaves the table as it was, and a stream can tell that it has
+already written a batch that it is asked to replay.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +16,7 @@ from wardledger import storage
 from wardledger.sources.tables import literal_table
 
 _BATCH = "batch_no"
+_MARKERS = "_finished"
 
 
 class AppendTable:
@@ -26,29 +28,34 @@ class AppendTable:
         self.schema = StructType.fromDDL(schema)
 
     def batch_count(self) -> int:
-        """The number of complete batches, which is also the number of the next one."""
-        names = storage.children(self.spark, self.path)
-        last = max((int(name.removeprefix(f"{_BATCH}=")) for name in names), default=0)
-        return last + 1 if storage.is_complete(self.spark, self._folder(last)) else last
+        """The number of finished batches, which is also the number of the next one."""
+        return len(self._finished())
 
     def read(self) -> DataFrame:
-        """The table as of its last complete batch. A missing table is empty."""
-        return self._read_batches(range(self.batch_count())).drop(_BATCH)
+        """The table as of its last finished batch. A missing table is empty."""
+        return self._read_batches(self._finished()).drop(_BATCH)
 
     def write(self, rows: DataFrame) -> None:
-        """Write the next batch, in place of an unfinished attempt at it."""
-        folder = self._folder(self.batch_count())
-        rows.select(*self.schema.names).write.parquet(folder, "overwrite", compression="snappy")
+        """Write the next batch."""
+        finished = self._finished()
+        number = F.lit(len(finished)).cast("bigint").alias(_BATCH)
+        stored = self._to_store(rows.select(*self.schema.names, number), finished)
+        folder = f"{len(finished):010d}-{uuid.uuid4().hex[:8]}"
+        stored.write.parquet(storage.join(self.path, folder), compression="snappy")
+        storage.touch(self.spark, storage.join(self.path, _MARKERS, folder))
 
-    def _folder(self, batch: int) -> str:
-        return storage.join(self.path, f"{_BATCH}={batch}")
+    def _to_store(self, batch: DataFrame, finished: list[str]) -> DataFrame:
+        return batch
 
-    def _read_batches(self, batches: range) -> DataFrame:
+    def _finished(self) -> list[str]:
+        return storage.children(self.spark, storage.join(self.path, _MARKERS))
+
+    def _read_batches(self, folders: list[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField(_BATCH, LongType())])
-        if not batches:
+        if not folders:
             return literal_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches))
+        paths = (storage.join(self.path, folder) for folder in folders)
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 class UpsertTable(AppendTable):
@@ -65,20 +72,19 @@ class UpsertTable(AppendTable):
         self.keys = keys
 
     def read(self) -> DataFrame:
-        batches = self._live_batches(self.batch_count())
-        rows = self._read_batches(batches)
-        return (self._newest(rows) if len(batches) > 1 else rows).drop(_BATCH)
-
-    def write(self, rows: DataFrame) -> None:
-        batch = self.batch_count()
-        if batch and batch % self.FULL_COPY_EVERY == 0:
-            numbered = rows.select(*self.schema.names, F.lit(batch).alias(_BATCH))
-            rows = self._newest(numbered.union(self._read_batches(self._live_batches(batch))))
-        super().write(rows)
-
-    def _live_batches(self, count: int) -> range:
-        last = max(count - 1, 0)
-        return range(last - last % self.FULL_COPY_EVERY, count)
+        folders = self._since_full_copy(self._finished())
+        rows = self._read_batches(folders)
+        return (self._newest(rows) if len(folders) > 1 else rows).drop(_BATCH)
+
+    def _to_store(self, batch: DataFrame, finished: list[str]) -> DataFrame:
+        folders = self._since_full_copy(finished)
+        if len(folders) < self.FULL_COPY_EVERY:
+            return batch
+        return self._newest(batch.union(self._read_batches(folders)))
+
+    def _since_full_copy(self, finished: list[str]) -> list[str]:
+        last = max(len(finished) - 1, 0)
+        return finished[last - last % self.FULL_COPY_EVERY :]
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))

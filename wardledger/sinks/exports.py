@@ -31,5 +31,5 @@ def read_csv_export(spark: SparkSession, folders: list[str], columns: tuple[str,
 
 
 def export_json_lines(rows: DataFrame, folder: str) -> None:
-    """Make `rows` the content of `folder`, one JSON object per line."""
-    rows.select(json_line(*rows.columns)).write.mode("overwrite").text(folder)
+    """Write `rows` to a `folder` that must not exist yet, one JSON object per line."""
+    rows.select(json_line(*rows.columns)).write.text(folder)

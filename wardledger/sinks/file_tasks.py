@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext, cloudpickle
 
-PIECES = "key string, sequence bigint, piece string"
+PIECES = "label string, piece string"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -42,13 +42,12 @@ def exists(system: fs.FileSystem, path: str) -> bool:
 
 
 def write_pieces(staging: str, batches: Batches) -> Batches:
-    """Write this partition's part of each file, and list the pieces."""
+    """Write each stretch of rows with one label, which ends in their key, and list the pieces."""
     system, folder = locate(staging)
-    sequence = TaskContext.get().partitionId()
     written = []
-    for key, runs in groupby(_runs(batches), itemgetter(0)):
-        piece = _write_piece(system, folder, key, (content for _, content in runs))
-        written.append({"key": key, "sequence": sequence, "piece": piece})
+    for label, runs in groupby(_runs(batches), itemgetter(0)):
+        piece = _write_piece(system, folder, label, (content for _, content in runs))
+        written.append({"label": label, "piece": piece})
     if written:
         yield pa.RecordBatch.from_pylist(written)
 
@@ -87,12 +86,12 @@ def copy_files(staging: str, target: str, batches: Batches) -> Batches:
 
 
 def _runs(batches: Batches) -> Iterator[tuple[str, pa.Buffer]]:
-    """The key and joined content of each stretch of rows that share a key within a batch."""
+    """The label and joined content of each stretch of rows that share a label within a batch."""
     for batch in batches:
-        keys = pc.run_end_encode(batch["key"])
-        stretches = pa.ListArray.from_arrays([0, *keys.run_ends.to_pylist()], batch["content"])
+        labels = pc.run_end_encode(batch["label"])
+        stretches = pa.ListArray.from_arrays([0, *labels.run_ends.to_pylist()], batch["content"])
         joined = pc.binary_join(stretches, pa.scalar(b"", batch["content"].type))
-        yield from zip(keys.values.to_pylist(), (content.as_buffer() for content in joined))
+        yield from zip(labels.values.to_pylist(), (content.as_buffer() for content in joined))
 
 
 def _new_name(system: fs.FileSystem, folder: str) -> str:

@@ -10,46 +10,66 @@ from pyspark.sql import functions as F
 
 from wardledger import storage
 from wardledger.functions.file_keys import stored_path
+from wardledger.operators.balancing import over_all_cores
 from wardledger.sinks import file_tasks
 
+_LINES_PER_PIECE = 50_000
+
 
 def write_named_files(
     rows: DataFrame,
     root: str,
     key: Column,
     line: Column,
-    order: Sequence[str],
+    piece: Column,
     line_end: str = "\n",
     header: str | None = None,
 ) -> None:
-    """Write each row's `line` to the UTF-8 file `key` under `root`, in `order` after any `header`.
+    """Write each row's `line` to the UTF-8 file `key` under `root`, after any `header`.
 
     A key ending in `.gz` is gzipped, and a null line only makes sure that its file exists. A file
     appears whole or not at all, and replaces one of the same name.
 
-    Rows are range-partitioned, so a large file is sorted, encoded and compressed by many tasks. All
-    that is left to a single task is to join that file's finished pieces byte by byte.
+    Rows are written where they are: each stretch with the same key and `piece` number is encoded and
+    compressed by its own task. All that is left to a single task is to join one file's finished
+    pieces byte by byte, in the order of their numbers.
     """
     root = storage.qualify(rows.sparkSession, root)
-    content = F.coalesce(F.concat(line, F.lit(line_end)), F.lit("")).cast("binary")
-    in_order = (
-        rows.withColumn("_key", key)
-        .repartitionByRange("_key", *order)
-        .sortWithinPartitions("_key", *order)
-        .select(F.col("_key").alias("key"), content.alias("content"))
+    labelled = rows.select(
+        F.concat_ws(":", piece, key).alias("label"),
+        F.coalesce(F.concat(line, F.lit(line_end)), F.lit("")).cast("binary").alias("content"),
     )
     with _staging_folder(root) as staging:
-        pieces = in_order.mapInArrow(partial(file_tasks.write_pieces, staging), file_tasks.PIECES)
-        by_file = (
-            pieces.withColumn("key", stored_path(F.col("key")))
-            .repartition(rows.sparkSession.sparkContext.defaultParallelism, "key")
-            .sortWithinPartitions("key", "sequence")
-        )
+        pieces = labelled.mapInArrow(partial(file_tasks.write_pieces, staging), file_tasks.PIECES)
+        label = F.split("label", ":", 2)
+        pieces = pieces.withColumns({"key": stored_path(label[1]), "number": label[0].cast("bigint")})
+        by_file = over_all_cores(pieces, "key").sortWithinPartitions("key", "number")
         opening = (header + line_end).encode() if header else b""
         publish = partial(file_tasks.publish, staging, root, opening)
         _run(by_file.mapInArrow(publish, file_tasks.PIECES))
 
 
+def write_sorted_files(
+    rows: DataFrame,
+    root: str,
+    key: Column,
+    line: Column,
+    order: Sequence[str],
+    line_end: str = "\n",
+    header: str | None = None,
+) -> None:
+    """`write_named_files` with each file's lines in `order`. `rows` is read twice.
+
+    Rows are range-partitioned, so that many tasks sort a large file.
+    """
+    in_order = (
+        rows.withColumn("_key", key)
+        .repartitionByRange("_key", *order)
+        .sortWithinPartitions("_key", *order)
+    )
+    write_named_files(in_order, root, F.col("_key"), line, F.spark_partition_id(), line_end, header)
+
+
 def copy_folder(spark: SparkSession, source: str, target: str) -> None:
     """Copy the visible files of a folder byte for byte, in parallel, keeping their names."""
     target = storage.qualify(spark, target)
@@ -67,7 +87,9 @@ def restore_raw_files(lines: DataFrame, raw_root: str, listing: DataFrame | None
         keys = listing.select("source_key")
         lines = lines.join(keys, "source_key", "left_semi")
         lines = lines.unionByName(keys, allowMissingColumns=True)
-    write_named_files(lines, raw_root, F.col("source_key"), F.col("line_text"), ["line_no"])
+    key, piece = F.col("source_key"), F.floor(F.zeroifnull("line_no") / _LINES_PER_PIECE)
+    in_order = lines.repartition(key, piece).sortWithinPartitions(key, "line_no")
+    write_named_files(in_order, raw_root, key, F.col("line_text"), piece)
 
 
 @contextmanager

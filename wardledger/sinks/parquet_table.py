@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardledger import storage
-from wardledger.session import cached
+from wardledger.operators.balancing import arrange_for_writing
 from wardledger.sources.tables import literal_table
 
 
@@ -39,7 +39,7 @@ class ParquetTable:
         """The rows stored right now. A missing table is empty."""
         if not self.exists():
             return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
 
     def create(self, rows: DataFrame) -> None:
         """Write a new table. Raises `FileExistsError` if its folder or its name is taken."""
@@ -52,39 +52,41 @@ class ParquetTable:
         self._writer(rows).mode("append").save(self.path)
         self._register()
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the table."""
-        self._writer(rows).mode("overwrite").save(self.path, partitionOverwriteMode="static")
-        self._register()
-
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions for which there are `rows`, and touch no others."""
+        if not self.partition_by:
+            raise ValueError(f"table {self.name or self.path} has no partitions to replace")
         self._writer(rows).mode("overwrite").save(self.path, partitionOverwriteMode="dynamic")
         self._register()
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Replace the given date partitions by their part of `rows`, even where that is empty."""
-        with cached(rows.where(F.col(self.partition_by).isin(list(dates)))) as fresh:
-            self.replace_partitions(fresh)
-            filled = {day for (day,) in fresh.select(self.partition_by).distinct().collect()}
+        folders = [storage.join(self.path, f"{self.partition_by}={day}") for day in dates]
+        old_files = {folder: storage.children(self.spark, folder) for folder in folders}
+        self.replace_partitions(rows.where(F.col(self.partition_by).isin(list(dates))))
+
         nothing = literal_table(self.spark, [], self.schema).drop(self.partition_by)
-        for day in set(dates) - filled:
-            partition = storage.join(self.path, f"{self.partition_by}={day.isoformat()}")
-            if storage.exists(self.spark, partition):
-                nothing.write.parquet(partition, mode="overwrite", compression="snappy")
+        for folder, files in old_files.items():
+            if files and storage.children(self.spark, folder) == files:
+                nothing.write.parquet(folder, mode="overwrite", compression="snappy")
         self._register()
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return arrange_for_writing(rows, *self._partition_columns())
+
+    def _partition_columns(self) -> list[str]:
+        return [self.partition_by] if self.partition_by else []
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.select(*self.schema.names)
-        if self.partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
         # Under the default attempt id, a write also commits the files that a killed one left.
         attempt = secrets.randbelow(2**31 - 1) + 1
-        writer = writer.option("mapreduce.job.application.attempt.id", attempt)
-        return writer.format("parquet").option("compression", "snappy")
+        return (
+            self._arranged(rows.selectExpr(*self.schema.names))
+            .write.format("parquet")
+            .partitionBy(self._partition_columns())
+            .option("compression", "snappy")
+            .option("mapreduce.job.application.attempt.id", attempt)
+        )
 
     def _register(self) -> None:
         if not self.name:
@@ -99,3 +101,10 @@ class ParquetTable:
             self.spark.catalog.recoverPartitions(self.name)
         else:
             self.spark.catalog.refreshTable(self.name)
+
+
+class RunTable(ParquetTable):
+    """A table that is partitioned by run. All rows of one write belong to the same partition."""
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return arrange_for_writing(rows)

@@ -53,10 +53,14 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_bronze(
-    spark: SparkSession, raw_root: str, fields: Sequence[str] = RECORD_FIELDS
+    spark: SparkSession,
+    raw_root: str,
+    fields: Sequence[str] = RECORD_FIELDS,
+    file_filter: Column | None = None,
 ) -> DataFrame:
     """The records of all files under `raw_root`, whatever their name, with their `source_key`."""
-    return parse_records(read_lines(spark, raw_root).drop("split_start"), fields)
+    lines = read_lines(spark, raw_root, file_filter=file_filter)
+    return parse_records(lines.select("source_key", "line_text"), fields)
 
 
 def register_bronze_table(spark: SparkSession, name: str, raw_root: str) -> None:

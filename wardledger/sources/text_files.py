@@ -1,13 +1,19 @@
-"""The lines of the plain and gzipped text files under a root folder."""
+"""The plain and gzipped text files under a root folder, and their lines.
 
-from pyspark.sql import DataFrame, SparkSession
+As everywhere in Spark, files and folders whose names start with a dot or an underscore are hidden.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger import storage
 from wardledger.functions.file_keys import key_under
+from wardledger.operators.balancing import estimated_bytes, over_all_cores
 from wardledger.operators.numbering import number_rows, running_total
 from wardledger.session import materialize
-from wardledger.sources.tables import literal_table
+
+# A gzip file of this size unpacks to more text than Spark gives to one task.
+LARGE_GZIP_BYTES = 16 * 1024 * 1024
 
 
 def read_lines(
@@ -15,42 +21,62 @@ def read_lines(
     root: str,
     folder: str = "",
     name_pattern: str | None = None,
+    file_filter: Column | None = None,
     line_end: str | None = None,
 ) -> DataFrame:
     """Every line of the files in `folder` of `root`, at any depth. A missing folder has none.
 
-    The columns are `source_key`, the path under `root`; `split_start`, where the part of the file
-    that one task reads begins; and `line_text`. As everywhere in Spark, files and folders whose
-    names start with a dot or an underscore are hidden.
+    The columns are `source_key`, the path under `root`; `line_text`; and `split_start` and `serial`,
+    which give the order within the file. `file_filter` is a condition on Spark's `_metadata`.
+
+    Only one task can unpack a gzip file. The lines of a large one are handed on to all cores, so
+    that parsing them, which takes far longer, is shared.
     """
-    path = storage.join(root, folder)
     scan = spark.read.text(
-        [path] if storage.exists(spark, path) else [],
+        _if_present(spark, storage.join(root, folder)),
         lineSep=line_end,
         pathGlobFilter=name_pattern,
         recursiveFileLookup=True,
     )
-    return scan.select(
-        key_under(storage.qualify(spark, root), F.col("_metadata.file_path")).alias("source_key"),
-        F.col("_metadata.file_block_start").alias("split_start"),
+    if file_filter is not None:
+        scan = scan.where(file_filter)
+    columns = [
+        _source_key(spark, root, F.col("_metadata.file_path")),
         F.col("value").alias("line_text"),
-    )
-
-
-def listed_files(lines: DataFrame, root: str) -> DataFrame:
-    """The `source_key` of every file that Spark listed for `read_lines`, empty ones included."""
-    spark = lines.sparkSession
-    files = literal_table(spark, ({"uri": uri} for uri in lines.inputFiles()), "uri string")
-    return files.select(key_under(storage.qualify(spark, root), F.col("uri")).alias("source_key"))
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("serial"),
+    ]
+    if estimated_bytes(scan) <= LARGE_GZIP_BYTES:
+        return scan.select(*columns)
+    is_gzip = F.col("_metadata.file_name").endswith(".gz")
+    bottleneck = is_gzip & (F.col("_metadata.file_size") > LARGE_GZIP_BYTES)
+    handed_on = over_all_cores(scan.where(bottleneck).select(*columns), "serial")
+    return scan.where(~bottleneck).select(*columns).union(handed_on)
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Replace `split_start` by `line_no`, counted from 1 in each file.
+    """Replace `split_start` and `serial` by `line_no`, counted from 1 in each file.
 
-    `lines` must still have one row for each row of `read_lines`, unshuffled. They are stored on
-    the way, so reduce each line to what is needed first.
+    `lines` must still have one row for each row of `read_lines`. They are stored on the way, so
+    reduce each line to what is needed first.
     """
-    return number_rows(lines, "line_no", "source_key", "split_start").drop("split_start")
+    numbered = number_rows(lines, "line_no", "source_key", "split_start", "serial")
+    return numbered.drop("split_start", "serial")
+
+
+def describe_files(spark: SparkSession, root: str) -> DataFrame:
+    """The `source_key`, `size_bytes` and `landed_at` of each file with content. None is opened."""
+    files = spark.read.load(_if_present(spark, root), "binaryFile", recursiveFileLookup=True)
+    return files.select(
+        _source_key(spark, root, F.col("_metadata.file_path")),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("landed_at"),
+    )
+
+
+def listed_files(lines: DataFrame, root: str) -> DataFrame:
+    """The `source_key` of every file that Spark listed for `read_lines`, empty ones included."""
+    return storage.input_files(lines).select(_source_key(lines.sparkSession, root, F.col("uri")))
 
 
 def read_csv_records(spark: SparkSession, root: str, folder: str, line_end: str) -> DataFrame:
@@ -60,14 +86,9 @@ def read_csv_records(spark: SparkSession, root: str, folder: str, line_end: str)
     files stay splittable: a line starts a record if an even number of quotes comes before it.
     """
     text = F.col("line_text")
-    lines = materialize(
-        read_lines(spark, root, folder, line_end=line_end).withColumns(
-            {
-                "serial": F.monotonically_increasing_id(),
-                "quotes": F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"'))),
-            }
-        )
-    )
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    lines = read_lines(spark, root, folder, line_end=line_end)
+    lines = materialize(lines.withColumn("quotes", quotes))
     in_file_order = {"group": "source_key", "block": "split_start", "order": "serial"}
     counted = running_total(lines, "quotes_so_far", F.col("quotes"), **in_file_order)
     starts_record = 1 - (F.col("quotes_so_far") - F.col("quotes")) % 2
@@ -77,3 +98,11 @@ def read_csv_records(spark: SparkSession, root: str, folder: str, line_end: str)
         .groupBy("source_key", "record_no")
         .agg(F.array_join(pieces["line_text"], line_end).alias("record_text"))
     )
+
+
+def _if_present(spark: SparkSession, path: str) -> list[str]:
+    return [path] if storage.exists(spark, path) else []
+
+
+def _source_key(spark: SparkSession, root: str, uri: Column) -> Column:
+    return key_under(storage.qualify(spark, root), uri).alias("source_key")

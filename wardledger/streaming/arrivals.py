@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from wardledger import storage
 from wardledger.facilities.states import US_STATES, States
 from wardledger.functions.file_keys import BATCH_FOLDER
+from wardledger.plans.file_ledger import LEDGER_FOLDER, uncovered_records
 from wardledger.plans.promotion import run_and_promote
 from wardledger.plans.state_report import RAW_FIELDS, run_name, run_state_report
-from wardledger.sources.bronze import read_bronze
 from wardledger.sources.tables import ANY_FILE_AGE
 from wardledger.streaming import runner
 
@@ -40,17 +40,18 @@ def report_on_arrival(
 ) -> StreamingQuery:
     """Start one run of the state report for each micro-batch of new files.
 
-    The arrivals are only the signal. A run reads all files under `raw_root`, since a record's date
-    need not be its folder's and files of other names count although they start no run.
+    The arrivals are only the signal. A run covers all files under `raw_root`, since those of other
+    names count although they start no run. It need not read the files of earlier runs again.
     """
+    ledger = storage.join(output_root, LEDGER_FOLDER)
 
     def run(_arrivals: DataFrame, batch_id: int) -> None:
-        records = read_bronze(spark, raw_root, RAW_FIELDS)
         run_ts = _name_of_run(spark, output_root, batch_id)
-        if promote:
-            run_and_promote(records, raw_root, output_root, today, run_ts, states)
-        else:
-            run_state_report(records, output_root, today, run_ts, states)
+        with uncovered_records(spark, raw_root, ledger, RAW_FIELDS) as records:
+            if promote:
+                run_and_promote(records, raw_root, output_root, today, run_ts, states)
+            else:
+                run_state_report(records, output_root, today, run_ts, states)
 
     writer = stream_arrivals(spark, raw_root).writeStream.foreachBatch(run)
     return runner.start(writer, output_root, interval)

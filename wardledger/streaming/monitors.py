@@ -15,11 +15,10 @@ from wardledger.facilities import records as views
 from wardledger.facilities.states import States
 from wardledger.functions.dates import days_between, within_days
 from wardledger.operators.rules import first_failure
-from wardledger.plans import state_rows
+from wardledger.plans.state_rows import COUNT, state_name
 from wardledger.sinks.batch_tables import AppendTable, UpsertTable
 from wardledger.streaming.runner import first_sightings, write_updates
 
-_COUNT = "facilities_currently_accredited"
 _REASON_COUNTS = {
     "bad_ids": quality.BAD_ID,
     "bad_names": quality.BAD_NAME,
@@ -29,7 +28,7 @@ _REASON_COUNTS = {
 
 def state_counts_table(spark: SparkSession, path: str) -> UpsertTable:
     """The table that `refresh_state_counts` writes."""
-    schema = f"state_name string, state_code string, {_COUNT} bigint, snapshot_date string"
+    schema = f"state_name string, state_code string, {COUNT} bigint, snapshot_date string"
     return UpsertTable(spark, path, schema, ["state_code", "snapshot_date"])
 
 
@@ -46,18 +45,20 @@ def refresh_state_counts(
         gains = sightings.select(
             "state_code",
             F.col("snapshot_date").cast("string"),
-            F.col("facility_id").isNotNull().cast("bigint").alias(_COUNT),
+            F.col("facility_id").isNotNull().cast("bigint").alias(COUNT),
             F.lit(True).alias("changed"),
         )
         return (
             gains.unionByName(table.read(), allowMissingColumns=True)
             .groupBy(*table.keys)
-            .agg(F.sum(_COUNT).alias(_COUNT), F.bool_or("changed").alias("changed"))
+            .agg(F.sum(COUNT).alias(COUNT), F.bool_or("changed").alias("changed"))
             .where("changed")
-            .withColumn("state_name", state_rows.state_name(states))
+            .withColumn("state_name", state_name(states))
         )
 
-    counted = state_rows.counted_facilities(state_rows.assess(records, today, states))
+    # Unaccredited records stay, with a null facility, so that their states get a count of 0.
+    facility = F.when(views.is_accredited_on(today), F.col("facility_id")).alias("facility_id")
+    counted = views.eligible_records(records, states).select(*table.keys, facility)
     return write_updates(first_sightings(counted), table, interval, add_to_stored)
 
 
