@@ -24,8 +24,8 @@ _SNAPSHOTS = [date(2025, 8, day) for day in (2, 8, 9, 10, 10, 11, 13, 14)]
 _SNAPSHOTS += [date(2025, 6, 1), date(2025, 7, 1), date(2025, 7, 16)]
 _ODD_SNAPSHOTS = [None, None, date(1999, 12, 31), date(2025, 8, 15), date(2025, 9, 1)]
 _SERVICES = ["Dialysis", "Hospice", "Telehealth", "Burn Unit", "\xc9cho"]
-_WRONG_VALUES = [5, -3, 12.7, 12.0, -0.5, 1e3, True, False, "12", " 12 ", "12.7", "true", "", [], {}]
-_WRONG_VALUES += [20251115, 2**63, [1, "a"], {"a": [1, None]}, '{"state": "MI"}', "[{}]", "x"]
+_WRONG_VALUES = [5, -3, 12.7, 12.0, -0.5, 1e3, True, False, "12", " 12 ", "12.7", "true", "", []]
+_WRONG_VALUES += [{}, 20251115, 2**63, [1, "a"], {"a": [1, None]}, '{"state": "MI"}', "[{}]", "x"]
 _FILE_KEYS = [
     "batch/2025-08-09/feed.jsonl",
     "batch/2025-08-09/feed.jsonl.gz",
@@ -153,7 +153,9 @@ class _Maker(random.Random):
         return self.mostly([text], damaged, 0.25)
 
     def raw_files(self) -> tuple[list[dict], list[dict]]:
-        contents = {key: [self.raw_line() for _ in range(self.randint(3, 60))] for key in _FILE_KEYS}
+        contents = {
+            key: [self.raw_line() for _ in range(self.randint(3, 60))] for key in _FILE_KEYS
+        }
         repeated = contents[_FILE_KEYS[0]]
         contents["batch/2025-08-11/again.jsonl.gz"] = ["", *repeated[:2], "", *repeated[2:]]
         contents["manual/again.txt"] = repeated
@@ -161,7 +163,9 @@ class _Maker(random.Random):
         contents["batch/2025-08-07/empty.jsonl"] = []
         contents["batch/2025-08-06/empty.jsonl.gz"] = []
         contents["batch/2025-08-11/blank.jsonl"] = ["", ""]
-        files = [{"source_key": key, "size_bytes": 1, "landed_at": self.moment()} for key in contents]
+        files = [
+            {"source_key": key, "size_bytes": 1, "landed_at": self.moment()} for key in contents
+        ]
         contents["manual/unlisted.jsonl"] = repeated
         lines = [row for key, texts in contents.items() for row in file_lines(key, texts)]
         return files, self.sample(lines, len(lines))
@@ -174,10 +178,12 @@ class _Maker(random.Random):
         for notice_id in range(70):
             file, other = self.sample(files, 2)
             one, two = named(file["source_key"]), named(other["source_key"])
-            odd = [None, [], [None, one], [named(None)], [one, two, two], [named("batch/gone.jsonl")]]
+            odd = [None, [], [None, one], [named(None)], [one, two, two]]
+            odd.append([named("batch/gone.jsonl")])
             delay = timedelta(minutes=self.choice([0, 10, 10, 30, 40, 60, 70])) + self.choice(
                 [timedelta(0), _TICK]
             )
             notice = {"notice_id": notice_id, "sent_at": file["landed_at"] + delay}
-            rows += [notice | {"records": self.mostly([[one]], odd, 0.3)}] * self.mostly([1], [2, 3])
+            notice["records"] = self.mostly([[one]], odd, 0.3)
+            rows += [notice] * self.mostly([1], [2, 3])
         return self.sample(rows, len(rows))

@@ -90,8 +90,8 @@ def notice_reconciliation(
 ) -> DataFrame:
     """Match storage notices with the file listing.
 
-    A file is `unlisted`, `unannounced`, `hidden` behind the first file of each notice that names it,
-    `slow` to be announced, or `ok`.
+    A file is `unlisted`, `unannounced`, `hidden` behind the first file of each notice that names
+    it, `slow` to be announced, or `ok`.
     """
     announced = (
         notices.select("*", F.posexplode("records.source_key").alias("index", "source_key"))

@@ -139,7 +139,8 @@ def multi_state_facilities(records: DataFrame, states: States, today: date) -> D
 def frozen_count_drift(records: DataFrame, states: States, today: date) -> DataFrame:
     """How far each state count, frozen by the first run that saw it, falls short of the full one.
 
-    A run starts whenever a trigger file lands. Counts that no run has seen yet have no frozen value.
+    A run starts whenever a trigger file lands. Counts that no run has seen yet have no frozen
+    value.
     """
     group = ["state_code", "snapshot_date"]
     landed = F.col("landed_at")

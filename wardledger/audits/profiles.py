@@ -1,13 +1,13 @@
-"""What the raw values look like: fields, date formats, JSON keys and overused ids."""
+"""What the raw values look like: fields, date formats, JSON keys, overused ids and outliers."""
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from wardledger.facilities.quality import has_snapshot_date
-from wardledger.facilities.records import facility_id
+from wardledger.facilities.records import daily_reports, facility_id
 from wardledger.facilities.schema import RECORD
 from wardledger.functions.arrays import length_or_null
 from wardledger.functions.dates import leading_date, strict_date
@@ -37,17 +37,20 @@ def bronze_column_profile(records: DataFrame) -> DataFrame:
     first, so that each is examined only once.
     """
 
-    def cell(field: str, text: Column | None = None, size: Column | None = None) -> list[Column]:
-        return [F.lit(field), F.lit(text).cast("string"), F.lit(size).cast("bigint")]
+    def cell(field: str, text: Column | None = None, size: Column | None = None) -> Column:
+        return F.struct(
+            F.lit(field).alias("field"),
+            F.lit(text).cast("string").alias("text"),
+            F.lit(size).cast("bigint").alias("size"),
+        )
 
-    cells = [
+    cells = F.array(
         *(cell(field, text=F.col(path)) for field, path in _TEXT_FIELDS.items()),
         cell("employee_count", size=F.col("employee_count")),
         *(cell(field, size=length_or_null(field)) for field in _LIST_FIELDS),
-    ]
-    stacked = F.stack(F.lit(len(cells)), *(part for parts in cells for part in parts))
+    )
     values = (
-        records.select("snapshot_date", stacked.alias("field", "text", "size"))
+        records.select("snapshot_date", F.inline(cells))
         .groupBy("snapshot_date", "field", "text", "size")
         .count()
         .withColumn("size", F.coalesce("size", F.length("text")))
@@ -74,7 +77,8 @@ def valid_until_format_audit(records: DataFrame) -> DataFrame:
         .where(F.col("element").isNotNull())
         .groupBy("element.accreditation_body", "element.valid_until")
         .count()
-        .withColumns({"strict": strict_date(text).isNotNull(), "prefix": leading_date(text).isNotNull()})
+        .withColumn("strict", strict_date(text).isNotNull())
+        .withColumn("prefix", leading_date(text).isNotNull())
     )
     shape = F.regexp_replace(F.regexp_replace(text, "[0-9]", "9"), "[A-Za-z]", "a")
     body = strip("accreditation_body").alias("accreditation_body")
@@ -119,7 +123,7 @@ def json_schema_drift(lines: DataFrame) -> DataFrame:
 def frequent_facility_ids(
     records: DataFrame, share: float = 0.02, tolerance: float = 0.005
 ) -> DataFrame:
-    """The ids that hold at least `share` of a snapshot's records, and none below `share - tolerance`.
+    """The ids that hold at least `share` of a snapshot, and none below `share - tolerance`.
 
     Only one fixed-size frequent-items sketch per task and snapshot is shuffled. Its counts are sure
     to be within half the `tolerance` of the snapshot's records.
@@ -145,6 +149,25 @@ def frequent_facility_ids(
     )
 
 
+def employee_count_outliers(records: DataFrame, factor: int = 5, min_reports: int = 3) -> DataFrame:
+    """The daily reports whose staff count passes the rules, but is `factor` times off the usual.
+
+    `usual_count` is the lower median of the facility's `reports`, one per day. A 0 counts as 1.
+    """
+    facility, count = Window.partitionBy("facility_id"), F.col("employee_count")
+    is_middle = F.row_number().over(facility.orderBy(count)) == F.ceil(F.col("reports") / 2)
+    smaller = F.greatest(F.least(count, "usual_count"), F.lit(1))
+    return (
+        daily_reports(records, count)
+        .withColumn("reports", F.count("*").over(facility))
+        .withColumn("usual_count", F.when(is_middle, count))
+        .withColumn("usual_count", F.max("usual_count").over(facility))
+        .where(F.col("reports") >= min_reports)
+        .where(F.greatest(count, "usual_count") > F.try_multiply(smaller, F.lit(factor)))
+        .select("facility_id", "snapshot_date", count, "usual_count", "reports")
+    )
+
+
 def _count_where(condition: Column) -> Column:
     """The number of input rows behind the counted values that meet `condition`."""
     return F.sum(F.when(condition, F.col("count")).otherwise(0))

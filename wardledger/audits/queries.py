@@ -86,6 +86,11 @@ def frequent_facility_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.frequent_facility_ids(read_records(spark, data_dir))
 
 
+def employee_count_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid staff counts that are over five times above or below the facility's usual one."""
+    return profiles.employee_count_outliers(read_records(spark, data_dir))
+
+
 def file_quality_audit(
     spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE, window_days: int = WINDOW_DAYS
 ) -> DataFrame:

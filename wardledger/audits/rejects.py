@@ -66,7 +66,7 @@ def reject_rate_alerts(records: DataFrame, baseline_days: int = 7, factor: int =
 
 
 def reject_resolution(records: DataFrame, today: date) -> DataFrame:
-    """Per facility, snapshot and reject reason, the days until a good record came, or until today."""
+    """Per facility, snapshot and reason, the days until a good record came or until today."""
     reasons = [quality.BAD_NAME, quality.BAD_EMPLOYEE_COUNT]
     named, counted = quality.has_name(), quality.has_employee_count()
     daily = (

@@ -5,7 +5,9 @@ that settles the usual case.
 """
 
 import json
+import operator
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -64,7 +66,7 @@ def csv_record(*columns: str) -> Column:
     """
 
     def field(text: Column) -> Column:
-        special = text.contains(",") | text.contains('"') | text.contains("\r") | text.contains("\n")
+        special = reduce(operator.or_, map(text.contains, ',"\r\n'))
         quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.when(special, quoted).otherwise(text)
 

@@ -20,9 +20,8 @@ def facility_history(records: DataFrame) -> DataFrame:
     `valid_to` is exclusive, and null for the version that still holds.
     """
     tracked = ["facility_name", "state_code", "employee_count", "accredited_until"]
-    reports = views.daily_reports(
-        records, views.facility_name(), views.state_code(), "employee_count", views.accredited_until()
-    )
+    cleaned = views.facility_name(), views.state_code(), views.accredited_until()
+    reports = views.daily_reports(records, "employee_count", *cleaned)
     timeline = _by_date("facility_id")
     whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     starts = (

@@ -21,7 +21,7 @@ def canonical_facility_ids(records: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("records"))
         .withColumn("canonical_id", canonical)
     )
-    # A malformed id joins under its own text, which matches nothing and, unlike null, is spread out.
+    # A malformed id joins under its own text, which matches nothing and, unlike null, spreads.
     key = F.coalesce("canonical_id", "raw_id").alias("key")
     spellings = ids.dropna(subset="canonical_id").groupBy(key).agg(F.count("*").alias("spellings"))
     return (
@@ -32,34 +32,34 @@ def canonical_facility_ids(records: DataFrame) -> DataFrame:
 
 
 def shared_accreditation_ids(records: DataFrame) -> DataFrame:
-    """The accreditations that several facilities claim, and on how many days they did so at once."""
-    claims = materialize(
+    """The accreditations that several facilities claim, and on how many days claims overlap."""
+    claimed = views.ACCREDITATION
+    claims = (
         views.accreditation_terms(records)
         .where(views.names_accreditation())
-        .groupBy(*views.ACCREDITATION, "facility_id")
-        .agg(F.collect_set("snapshot_date").alias("dates"))
+        .drop("valid_until")
+        .distinct()
+    )
+    by_facility_and_by_day = claims.groupingSets(
+        [[*claimed, "facility_id"], [*claimed, "snapshot_date"]], *claims.columns
+    ).agg(
+        F.count("*").alias("claims"),
+        F.min("snapshot_date").alias("first_seen"),
+        F.max("snapshot_date").alias("last_seen"),
     )
-    shared = (
-        claims.groupBy(*views.ACCREDITATION)
+    return (
+        by_facility_and_by_day.where(F.isnotnull("facility_id") | (F.col("claims") > 1))
+        .groupBy(*claimed)
         .agg(
-            F.count("*").alias("facilities"),
+            F.count("facility_id").alias("facilities"),
             F.min("facility_id").alias("lowest_facility_id"),
             F.max("facility_id").alias("highest_facility_id"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.count("snapshot_date").alias("overlap_days"),
         )
         .where(F.col("facilities") > 1)
     )
-    return (
-        claims.join(shared, list(views.ACCREDITATION))
-        .withColumn("day", F.explode("dates"))
-        .groupBy(*shared.columns, "day")
-        .count()
-        .groupBy(*shared.columns)
-        .agg(
-            F.min("day").alias("first_seen"),
-            F.max("day").alias("last_seen"),
-            F.count_if(F.col("count") > 1).alias("overlap_days"),
-        )
-    )
 
 
 def facility_identity_clusters(records: DataFrame) -> DataFrame:
@@ -72,22 +72,25 @@ def facility_identity_clusters(records: DataFrame) -> DataFrame:
     def fact(kind: str, first: Column, second: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), first.alias("first"), second.alias("second"))
 
-    address = fact("address", upper_key("location.address"), strip("location.zip"))
-    papers = F.transform(
-        F.coalesce("accreditations", F.array()),
-        lambda one: fact("papers", strip(one.accreditation_body), strip(one.accreditation_id)),
-    )
-    facts = materialize(
+    # Snapshots mostly repeat each other, so equal records are merged before they are taken apart.
+    lists = (f"accreditations.{name}" for name in views.ACCREDITATION)
+    reported = (
         views.valid_records(records)
-        .select("facility_id", F.inline(F.array_append(papers, address)))
+        .select("facility_id", "location.address", "location.zip", *lists)
         .distinct()
     )
+    address = fact("address", upper_key("address"), strip("zip"))
+    papers = F.zip_with(
+        *views.ACCREDITATION, lambda body, number: fact("papers", strip(body), strip(number))
+    )
+    all_facts = F.array_append(F.coalesce(papers, F.array()), address)
+    facts = materialize(reported.select("facility_id", F.inline(all_facts)))
     shareable = ["kind", "first", "second"]
     usable = facts.where((F.col("first") != "") & (F.col("second") != ""))
     hubs = (
         usable.groupBy(*shareable)
-        .agg(F.min("facility_id").alias("hub"), F.count("*").alias("facilities"))
-        .where(F.col("facilities") > 1)
+        .agg(F.min("facility_id").alias("hub"), F.max("facility_id").alias("last"))
+        .where(F.col("hub") != F.col("last"))
     )
     linked = connected_components(usable.join(hubs, shareable).select("facility_id", "hub"))
     return (

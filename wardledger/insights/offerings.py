@@ -37,7 +37,7 @@ def accreditation_rows(records: DataFrame, today: date, window_days: int) -> Dat
 
 
 def facility_service_sets(records: DataFrame) -> DataFrame:
-    """The sorted sets of services, lab names and certifications that each facility ever reported."""
+    """The sorted sets of services, lab names and certifications that a facility ever reported."""
     lists = {
         "services": F.col("services"),
         "lab_names": F.col("labs.lab_name"),

@@ -91,9 +91,8 @@ def most_urgent_per_state(
     records: DataFrame, states: States, today: date, days: int, limit: int = 10
 ) -> DataFrame:
     """Each state's facilities that lose their last accreditation first; on a tie, the larger."""
-    candidates = _covered_facilities(records, states, views.facility_name(), "employee_count").where(
-        within_days(F.col("accredited_until"), today, days)
-    )
+    covered = _covered_facilities(records, states, views.facility_name(), "employee_count")
+    candidates = covered.where(within_days(F.col("accredited_until"), today, days))
     urgency = ["accredited_until", F.desc("employee_count"), "facility_id"]
     return top_per_key(candidates, ["state_code"], urgency, limit).select(
         "state_code",

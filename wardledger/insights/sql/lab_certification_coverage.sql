@@ -1,5 +1,6 @@
 WITH certified AS (
-    SELECT *, list_distinct([nullif(trim(item, :spaces), '') FOR item IN lab.certifications]) AS held
+    SELECT *,
+           list_distinct([nullif(trim(item, :spaces), '') FOR item IN lab.certifications]) AS held
     FROM (SELECT facility, state_code, accredited_until, unnest(labs) AS lab FROM latest)
     WHERE lab IS NOT NULL
 )

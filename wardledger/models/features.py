@@ -14,7 +14,8 @@ def tagged(tag: str, values: Column) -> Column:
 
 def commonest_tokens(rows: DataFrame, limit: int, min_rows: int = 1) -> list[str]:
     """Up to `limit` of the `tokens` that occur in `min_rows` rows, in an order that repeats."""
-    counts = rows.select(F.explode(F.array_distinct("tokens")).alias("token")).groupBy("token").count()
+    tokens = rows.select(F.explode(F.array_distinct("tokens")).alias("token"))
+    counts = tokens.groupBy("token").count()
     common = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count"), "token")
     return [row.token for row in common.take(limit)]
 

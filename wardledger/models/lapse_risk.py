@@ -31,9 +31,9 @@ def lapse_risk(records: DataFrame, splits: Mapping[str, tuple[date, date]]) -> D
     """Each term that ends within one of `splits`, with its `lapse_probability`.
 
     `splits` gives the first and last expiry date of `train`, `test` and `upcoming`. A past term has
-    `lapsed` if the same accreditation was never reported with a later date. A logistic regression is
-    fitted on the training terms alone, and sees only the record that first reported a term, so that
-    nothing about the outcome can leak into it.
+    `lapsed` if the same accreditation was never reported with a later date. A logistic regression
+    is fitted on the training terms alone, and sees only the record that first reported a term, so
+    that nothing about the outcome can leak into it.
     """
     terms = materialize(_labelled_terms(records, splits))
     training = F.col("split") == TRAIN
@@ -49,7 +49,8 @@ def lapse_risk(records: DataFrame, splits: Mapping[str, tuple[date, date]]) -> D
     else:
         # With only one outcome to learn from, Laplace's rule of succession is all that can be said.
         scored = terms.withColumn("prediction", F.lit((lapses + 1) / (total + 2)))
-    return scored.select(*_TERM, "split", "lapsed", F.round("prediction", 6).alias("lapse_probability"))
+    probability = F.round("prediction", 6).alias("lapse_probability")
+    return scored.select(*_TERM, "split", "lapsed", probability)
 
 
 def _labelled_terms(records: DataFrame, splits: Mapping[str, tuple[date, date]]) -> DataFrame:

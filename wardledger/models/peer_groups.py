@@ -38,7 +38,7 @@ def _with_group(facilities: DataFrame, groups: int) -> DataFrame:
         return facilities.withColumn("peer_group", F.lit(0))
     vectors = with_features(facilities, vocabulary)
     starts = [KMeans(k=groups, seed=seed, predictionCol="peer_group") for seed in range(_STARTS)]
-    models = in_parallel(facilities.sparkSession, *(partial(start.fit, vectors) for start in starts))
+    models = in_parallel(vectors.sparkSession, *(partial(start.fit, vectors) for start in starts))
     best = min(models, key=lambda model: round(model.summary.trainingCost, 3))
     return best.transform(vectors).drop("features")
 

@@ -22,9 +22,9 @@ _OUTLIER_DISTANCE = 2.0
 def estimate_employee_counts(records: DataFrame) -> DataFrame:
     """An `estimate` of each facility's staff, next to the count in its most recent record.
 
-    Facilities without a usable count are `missing`. Of the others, those whose id ends in 0 or 5 are
-    held out as `test`, and a ridge regression of the logarithm of the count on services, labs and
-    words of the name is fitted on the rest. It is fitted once more without the outliers.
+    Facilities without a usable count are `missing`. Of the others, those whose id ends in 0 or 5
+    are held out as `test`, and a ridge regression of the logarithm of the count on services, labs
+    and words of the name is fitted on the rest. It is fitted once more without the outliers.
     """
     fields = ["facility_id", "facility_name", "employee_count", "services", "labs.lab_name"]
     candidates = views.attributable_records(records).select(*fields, *views.RECENCY)

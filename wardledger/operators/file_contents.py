@@ -18,9 +18,9 @@ def files_with_equal_content(lines: DataFrame) -> DataFrame:
     Line numbers only give the order, so gaps in them don't matter. A file that can be seen to have
     no twin may be left out.
 
-    A first pass sums up each file's line hashes, which needs no order and shuffles one row per file.
-    Only files that agree in that sum get the second, which sums the SHA-256 of each line together
-    with its rank.
+    A first pass sums up each file's line hashes, which needs no order and shuffles one row per
+    file. Only files that agree in that sum get the second, which sums the SHA-256 of each line
+    together with its rank.
     """
     block = F.floor(F.col("line_no") / _LINES_PER_BLOCK).alias("block")
     digests = materialize(

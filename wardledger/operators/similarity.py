@@ -5,8 +5,9 @@ leave one of them untouched, and move it only a little. So the shorter text of a
 segments, the longer one seeks them at the few places where they can be, and only texts that meet in
 such a bucket are compared.
 
-Common wording such as "general hospital" crowds a bucket. There the shared segment is cut out of all
-members, which brings no pair further apart, and the same idea is applied to what remains of them.
+Common wording such as "general hospital" crowds a bucket. There the shared segment is cut out of
+all members, which brings no pair further apart, and the same idea is applied to what remains of
+them.
 """
 
 from functools import reduce
@@ -23,8 +24,8 @@ _FEW = 32
 def similar_texts(rows: DataFrame, key: str, group: str, text: str, max_edits: int) -> DataFrame:
     """Every pair of rows of one `group` whose texts are at most `max_edits` code points apart.
 
-    `key` must be unique and `rows` is read several times. The result has the smaller key, the larger
-    key, the group and the number of edits.
+    `key` must be unique and `rows` is read several times. The result has the smaller key, the
+    larger key, the group and the number of edits.
     """
     rows = rows.select(key, group, text).toDF("key", "group", "text")
     texts = rows.groupBy("group", "text").count()
@@ -124,6 +125,5 @@ def _shifts(longer_by: int, max_edits: int) -> list[tuple[int, int]]:
 
 
 def _places(shifts: list[tuple[int, int]]) -> Column:
-    return F.array(
-        *(F.struct(F.lit(part).alias("part"), F.lit(shift).alias("shift")) for part, shift in shifts)
-    )
+    structs = (f"struct({part} AS part, {shift} AS shift)" for part, shift in shifts)
+    return F.array(*map(F.expr, structs))

@@ -38,7 +38,7 @@ def next_marks(
     """
     (time,) = moments.columns
     asked = moments.select(time, F.lit(True).alias("_asked"), F.lit(None).alias("_mark"))
-    offered = marks.toDF(time).select(time, F.lit(False).alias("_asked"), F.col(time).alias("_mark"))
+    offered = marks.toDF(time).withColumns({"_asked": F.lit(False), "_mark": F.col(time)})
     timeline = asked.unionByName(offered).distinct().withColumn("_slot", _slot(time, slot))
 
     later_slots = Window.orderBy(F.desc("_slot")).rowsBetween(Window.unboundedPreceding, -1)

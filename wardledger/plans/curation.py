@@ -1,6 +1,7 @@
 """Curation: one clean metrics row per facility and snapshot, and a table of what was rejected."""
 
 import logging
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from wardledger.functions.arrays import first_element, length_or_zero
 from wardledger.functions.dates import strict_date
 from wardledger.functions.text import strip
 from wardledger.operators.dedup import first_per_key
-from wardledger.operators.joins import on_new_dates
+from wardledger.operators.joins import broadcast_if_small, on_new_dates
 from wardledger.operators.rules import reject_with_reason
 from wardledger.plans.file_ledger import LEDGER_FOLDER, uncovered_records
 from wardledger.session import cached, in_parallel
@@ -28,7 +29,8 @@ _MEASURES = (
 METRICS = f"{_MEASURES}, snapshot_date date"
 REJECTS = f"{_MEASURES}, reject_reason string, snapshot_date date"
 
-_RAW_FIELDS = (
+# The record fields that curation reads.
+RAW_FIELDS = (
     "facility_id",
     "facility_name",
     "employee_count",
@@ -58,7 +60,8 @@ def measure(records: DataFrame, *others: str) -> DataFrame:
 def curate(measured: DataFrame) -> DataFrame:
     """One valid row per snapshot and id. The smallest duplicate wins, so that loads repeat."""
     expiry = F.col("expiry_date_of_first_accreditation")
-    order = ["facility_name", "employee_count", "number_of_offered_services", expiry.isNull(), expiry]
+    nulls_last = expiry.isNull(), expiry
+    order = ["facility_name", "employee_count", "number_of_offered_services", *nulls_last]
     kept = first_per_key(only_valid(measured), ["facility_id", "snapshot_date"], order)
     return kept.select(*measured.columns)
 
@@ -130,13 +133,26 @@ def run_curation(
     ledger = storage.join(metrics_path, LEDGER_FOLDER)
     rescan = rescan or not (has_metrics and has_rejects)
     with (
-        uncovered_records(spark, raw_root, ledger, _RAW_FIELDS, rescan) as records,
+        uncovered_records(spark, raw_root, ledger, RAW_FIELDS, rescan) as records,
         cached(measure(records)) as measured,
     ):
         in_parallel(spark, lambda: load_metrics(metrics, measured), lambda: load_rejects(measured))
     log.info("curated %s into %s and %s", raw_root, metrics_path, rejects_path)
 
 
+def reload_dates(
+    metrics: ParquetTable, rejects: ParquetTable, records: DataFrame, dates: Collection[date]
+) -> None:
+    """Replace `dates` in both tables by what `records` give for them now, be it nothing."""
+    with cached(measure(records.where(F.col("snapshot_date").isin(list(dates))))) as measured:
+        in_parallel(
+            records.sparkSession,
+            lambda: metrics.replace_dates(curate(measured), dates),
+            lambda: rejects.replace_dates(reject(measured), dates),
+        )
+    log.info("reloaded %d snapshot dates in %s and %s", len(dates), metrics.path, rejects.path)
+
+
 def refresh_snapshots(
     metrics: ParquetTable, rejects: ParquetTable, records: DataFrame, resent: DataFrame
 ) -> list[date]:
@@ -144,20 +160,12 @@ def refresh_snapshots(
 
     The rows of a file in `resent` take the place of all of its rows in `records`.
     """
-    corrected = resent.select("source_key").distinct()
+    corrected = broadcast_if_small(resent.select("source_key").distinct())
     file_dates = records.select("source_key", "snapshot_date").distinct()
     replaced = file_dates.join(corrected, "source_key", "left_semi")
     touched = replaced.select("snapshot_date").union(resent.select("snapshot_date"))
     dates = sorted(day for (day,) in touched.dropna().distinct().collect())
-    if not dates:
-        return dates
-
-    standing = records.join(corrected, "source_key", "left_anti").unionByName(resent)
-    measured = measure(standing.where(F.col("snapshot_date").isin(dates)))
-    in_parallel(
-        records.sparkSession,
-        lambda: metrics.replace_dates(curate(measured), dates),
-        lambda: rejects.replace_dates(reject(measured), dates),
-    )
-    log.info("refreshed %d snapshot dates from %s to %s", len(dates), dates[0], dates[-1])
+    if dates:
+        standing = records.join(corrected, "source_key", "left_anti").unionByName(resent)
+        reload_dates(metrics, rejects, standing, dates)
     return dates

@@ -88,7 +88,8 @@ def expiring_rows(judged: DataFrame, run_date: date) -> DataFrame:
 def quarantine_rows(judged: DataFrame, run_date: date) -> DataFrame:
     """One row per rejected line, record or accreditation: its columns and `SOURCE_ORDER`."""
     reason, sent_id = F.col("finding.reject_reason"), F.col("finding.facility_id")
-    rejected_parts = F.when(reason.isNull(), F.col("finding.undated")).otherwise(F.array(F.lit(None)))
+    whole_line = F.array(F.lit(None))
+    rejected_parts = F.when(reason.isNull(), F.col("finding.undated")).otherwise(whole_line)
     return judged.withColumn("term", F.explode(rejected_parts)).select(
         F.coalesce(reason, F.lit(BAD_DATE)).alias("reject_reason"),
         F.when(reason == BAD_JSON, F.col("line_no")).alias("line_no"),

@@ -146,4 +146,5 @@ def write_quarantine_files(rejects: DataFrame, output_root: str) -> None:
     )
     stem = file_stem(F.col("source_key"))
     key = F.concat("snapshot_date", F.lit("/"), stem, F.lit("_rejects.jsonl"))
-    write_sorted_files(rejects, storage.join(output_root, QUARANTINE_FOLDER), key, line, SOURCE_ORDER)
+    folder = storage.join(output_root, QUARANTINE_FOLDER)
+    write_sorted_files(rejects, folder, key, line, SOURCE_ORDER)

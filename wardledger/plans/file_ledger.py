@@ -22,7 +22,11 @@ _LEDGER = "source_key string, size_bytes bigint, landed_at timestamp"
 
 @contextmanager
 def uncovered_records(
-    spark: SparkSession, raw_root: str, ledger_path: str, fields: Sequence[str], rescan: bool = False
+    spark: SparkSession,
+    raw_root: str,
+    ledger_path: str,
+    fields: Sequence[str],
+    rescan: bool = False,
 ) -> Iterator[DataFrame]:
     """The records of at least all new and changed files, or with `rescan` those of all files.
 
@@ -33,7 +37,7 @@ def uncovered_records(
     """
     ledger = UpsertTable(spark, ledger_path, _LEDGER, ["source_key"])
     present = describe_files(spark, raw_root)
-    news = materialize(present.join(ledger.read(), present.columns, "left_anti"))
+    news = materialize(present.join(ledger.read(), present.columns, "left_anti").hint("rebalance"))
     wanted = None
     if ledger.batch_count() and not rescan:
         (oldest,) = news.agg(F.unix_micros(F.min("landed_at"))).first()

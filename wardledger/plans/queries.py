@@ -6,8 +6,7 @@ are replayed as they ran: once on what had landed by `first_load_at`, and once o
 
 import uuid
 from dataclasses import asdict
-from datetime import UTC, date, datetime, time, timedelta
-from typing import NamedTuple
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +28,16 @@ from wardledger.plans import (
     repair,
     salvage,
     state_report,
-    state_rows,
+    suggestions,
 )
+from wardledger.plans.archive import archive_raw_files
+from wardledger.plans.replay import Run, append_runs, replayed_runs, scheduled_run_name
+from wardledger.plans.report_changes import report_changes
 from wardledger.plans.state_report import PROCESSED, REJECTED, STAGING, Output
 from wardledger.session import in_parallel, materialize, scratch_folder
 from wardledger.sinks.exports import EXPORT_LINE_END
 from wardledger.sinks.named_files import restore_raw_files
-from wardledger.sources import bronze
+from wardledger.sources import bronze, synthetic
 from wardledger.sources.tables import (
     literal_table,
     read_archived_lines,
@@ -95,6 +97,29 @@ def ndjson_chunk_export(
     return chunk_export.file_inventory(spark, raw_root)
 
 
+def raw_file_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the raw files after they are compacted into tables, with its record if any."""
+    raw_root, archive = scratch_folder(spark, "raw"), scratch_folder(spark, "archive")
+    restore_raw_files(read_archived_lines(spark, data_dir), raw_root)
+    archive_raw_files(spark, raw_root, archive)
+    lines, records = read_archived_lines(spark, archive), read_records(spark, archive)
+    return lines.join(records, ["source_key", "line_no"], "left").select(
+        *lines.columns, F.isnotnull("landed_at").alias("has_record"), "facility_id", "snapshot_date"
+    )
+
+
+def synthetic_feed(spark: SparkSession, data_dir: str, seed: int = synthetic.SEED) -> DataFrame:
+    """Invented records in the daily volume of the real ones, to share or to run load tests on."""
+    return synthetic.imitate_feed(read_records(spark, data_dir), seed).select(
+        "facility_id",
+        "facility_name",
+        "location.*",
+        "employee_count",
+        *(F.to_json(name).alias(name) for name in ("services", "labs", "accreditations")),
+        "snapshot_date",
+    )
+
+
 def facility_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table after a full load."""
     name = _unused_name("facility_metrics")
@@ -190,6 +215,18 @@ def reject_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def state_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely state of the facilities that report an unknown one, or none."""
+    return suggestions.suggest_states(read_records(spark, data_dir), read_states(spark, data_dir))
+
+
+def expiry_date_suggestions(
+    spark: SparkSession, data_dir: str, today: date = REPORT_DATE
+) -> DataFrame:
+    """The likely meaning of unreadable expiry dates, and how many records it would accredit."""
+    return suggestions.suggest_expiry_dates(read_records(spark, data_dir), today)
+
+
 def malformed_line_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records recovered from unreadable lines, how, and whether they can be loaded."""
     salvaged = materialize(salvage.salvage_records(read_archived_lines(spark, data_dir)))
@@ -220,6 +257,24 @@ def expiring_accreditations(
     return expiry_sweep.report_table(spark, root).read()
 
 
+def expiring_report_changes(
+    spark: SparkSession,
+    data_dir: str,
+    first_load_at: datetime = FIRST_LOAD_AT,
+    run_date: date = REPORT_DATE,
+    window_days: int = WINDOW_DAYS,
+) -> DataFrame:
+    """The terms that entered or left the expiry report between an early sweep and a full one."""
+    root, lines = scratch_folder(spark, "sweep"), _batch_lines(spark, data_dir)
+    files, earlier = read_table(spark, data_dir, "landed_files"), first_load_at.date()
+    for day, seen in ((earlier, landed_before(files, first_load_at)), (run_date, files)):
+        swept = lines.join(seen, "source_key", "left_semi")
+        judged = expiry_rules.judge_lines(swept, day, window_days)
+        expiry_sweep.write_report_parquet(expiry_rules.expiring_rows(judged, day), root)
+    reports = expiry_sweep.report_table(spark, root).read()
+    return report_changes(reports, earlier, run_date, window_days)
+
+
 def accreditation_quarantine(
     spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE
 ) -> DataFrame:
@@ -279,7 +334,7 @@ def accredited_per_state(
     spark: SparkSession, data_dir: str, today: date = REPORT_DATE, run_ts: str | None = None
 ) -> DataFrame:
     """The table of currently accredited facilities per state and snapshot, after one run."""
-    run = _Run(read_records(spark, data_dir), today, run_ts or scheduled_run_name(today))
+    run = Run(read_records(spark, data_dir), today, run_ts or scheduled_run_name(today))
     return _table_after([run], PROCESSED, read_states(spark, data_dir))
 
 
@@ -287,19 +342,19 @@ def rejects_per_state(
     spark: SparkSession, data_dir: str, today: date = REPORT_DATE, run_ts: str | None = None
 ) -> DataFrame:
     """The table of ids that the state report rejects, after one run."""
-    run = _Run(read_records(spark, data_dir), today, run_ts or scheduled_run_name(today))
+    run = Run(read_records(spark, data_dir), today, run_ts or scheduled_run_name(today))
     return _table_after([run], REJECTED, read_states(spark, data_dir))
 
 
 def state_counts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts table after two runs. A count that the first run stored never changes."""
-    early, full, _ = _replayed_runs(spark, data_dir)
+    early, full, _ = replayed_runs(read_records(spark, data_dir))
     return _table_after([early, full], PROCESSED, read_states(spark, data_dir))
 
 
 def state_rejects_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state rejects table after two runs, each row stamped with the run that found it."""
-    early, full, _ = _replayed_runs(spark, data_dir)
+    early, full, _ = replayed_runs(read_records(spark, data_dir))
     return _table_after([early, full], REJECTED, read_states(spark, data_dir))
 
 
@@ -308,7 +363,7 @@ def state_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     root, states = scratch_folder(spark, "state-report"), read_states(spark, data_dir)
     summaries = [
         state_report.run_state_report(run.records, root, run.today, run.name, states)
-        for run in _replayed_runs(spark, data_dir)
+        for run in replayed_runs(read_records(spark, data_dir))
     ]
     return literal_table(
         spark,
@@ -321,10 +376,10 @@ def state_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV records that the second of two runs delivers."""
     root, states = scratch_folder(spark, "state-report"), read_states(spark, data_dir)
-    early, full, _ = _replayed_runs(spark, data_dir)
+    early, full, _ = replayed_runs(read_records(spark, data_dir))
 
     def deliver(output: Output) -> None:
-        _append_runs([early, full], output, states, root)
+        append_runs([early, full], output, states, root)
         output.export(spark, root, full.name)
 
     in_parallel(spark, lambda: deliver(PROCESSED), lambda: deliver(REJECTED))
@@ -335,53 +390,27 @@ def state_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_report_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the production folders hold after three runs have been promoted."""
     root, states = scratch_folder(spark, "state-report"), read_states(spark, data_dir)
-    for run in _replayed_runs(spark, data_dir):
+    for run in replayed_runs(read_records(spark, data_dir)):
         promotion.run_and_promote(run.records, data_dir, root, run.today, run.name, states)
     return promotion.production_inventory(spark, root)
 
 
-def scheduled_run_name(start: date | datetime) -> str:
-    """The repeatable name of a replayed run. A date stands for its midnight in UTC."""
-    moment = start if isinstance(start, datetime) else datetime.combine(start, time(), UTC)
-    return state_report.run_name(moment, "000000")
-
-
-class _Run(NamedTuple):
-    records: DataFrame
-    today: date
-    name: str
-
-
-def _replayed_runs(spark: SparkSession, data_dir: str) -> list[_Run]:
-    """An early run, a run on everything at the start of the report date, and one an hour later."""
-    records = read_records(spark, data_dir)
-    midnight = datetime.combine(REPORT_DATE, time(), UTC)
-    schedule = {
-        FIRST_LOAD_AT: landed_before(records, FIRST_LOAD_AT),
-        midnight: records,
-        midnight + timedelta(hours=1): records,
-    }
-    return [_Run(seen, start.date(), scheduled_run_name(start)) for start, seen in schedule.items()]
-
-
-def _append_runs(runs: list[_Run], output: Output, states: States, output_root: str) -> None:
-    for run in runs:
-        tallied = state_rows.tally(run.records, run.today, states)
-        output.append(tallied, output_root, run.name, states)
-
-
-def _table_after(runs: list[_Run], output: Output, states: States) -> DataFrame:
+def _table_after(runs: list[Run], output: Output, states: States) -> DataFrame:
     spark = runs[0].records.sparkSession
     root = scratch_folder(spark, "state-report")
-    _append_runs(runs, output, states, root)
+    append_runs(runs, output, states, root)
     return output.table(spark, root).read()
 
 
+def _batch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = read_archived_lines(spark, data_dir)
+    return spread_if_small(lines.where(is_batch_file(F.col("source_key"))))
+
+
 def _judge_archive(
     spark: SparkSession, data_dir: str, run_date: date, window_days: int = WINDOW_DAYS
 ) -> DataFrame:
-    lines = read_archived_lines(spark, data_dir).where(is_batch_file(F.col("source_key")))
-    return expiry_rules.judge_lines(spread_if_small(lines), run_date, window_days)
+    return expiry_rules.judge_lines(_batch_lines(spark, data_dir), run_date, window_days)
 
 
 def _unused_name(stem: str) -> str:

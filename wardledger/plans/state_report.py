@@ -66,7 +66,7 @@ class Output:
         table.append(with_new_keys(self.rows(tallied, run_ts, states), table.read(), self.keys))
 
     def export(self, spark: SparkSession, output_root: str, run_ts: str) -> int:
-        """Export a run's stored rows, if it has any and they aren't exported yet, and count them."""
+        """Count a run's stored rows, and export them unless there are none or that is done."""
         folder = storage.join(output_root, self.export_prefix(run_ts))
         rows = self.table(spark, output_root).read().where(F.col("run_ts") == run_ts)
         count = rows.count()

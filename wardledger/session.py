@@ -29,10 +29,10 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the recommended settings. The jobs also run on any other session."""
-    builder = SparkSession.builder.appName("wardledger").config(map=_SETTINGS | dict(settings or {}))
+    builder = SparkSession.builder.appName("wardledger")
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    return builder.config(map=_SETTINGS | dict(settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

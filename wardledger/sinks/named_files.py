@@ -30,8 +30,8 @@ def write_named_files(
     A key ending in `.gz` is gzipped, and a null line only makes sure that its file exists. A file
     appears whole or not at all, and replaces one of the same name.
 
-    Rows are written where they are: each stretch with the same key and `piece` number is encoded and
-    compressed by its own task. All that is left to a single task is to join one file's finished
+    Rows are written where they are: each stretch with the same key and `piece` number is encoded
+    and compressed by its own task. All that is left to a single task is to join one file's finished
     pieces byte by byte, in the order of their numbers.
     """
     root = storage.qualify(rows.sparkSession, root)
@@ -42,8 +42,8 @@ def write_named_files(
     with _staging_folder(root) as staging:
         pieces = labelled.mapInArrow(partial(file_tasks.write_pieces, staging), file_tasks.PIECES)
         label = F.split("label", ":", 2)
-        pieces = pieces.withColumns({"key": stored_path(label[1]), "number": label[0].cast("bigint")})
-        by_file = over_all_cores(pieces, "key").sortWithinPartitions("key", "number")
+        pieces = pieces.withColumn("key", stored_path(label[1]))
+        by_file = over_all_cores(pieces, "key").sortWithinPartitions("key", label[0].cast("bigint"))
         opening = (header + line_end).encode() if header else b""
         publish = partial(file_tasks.publish, staging, root, opening)
         _run(by_file.mapInArrow(publish, file_tasks.PIECES))

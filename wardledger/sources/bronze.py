@@ -25,14 +25,14 @@ _CONVERTERS = {"employee_count": whole_number, "snapshot_date": strict_date}
 
 def text_schema(fields: Sequence[str]) -> StructType:
     """The named record fields with every leaf as text."""
-    return StructType(
-        [StructField(name, StringType()) if name in _CONVERTERS else RECORD[name] for name in fields]
-    )
+    as_text = {name: StructField(name, StringType()) for name in _CONVERTERS}
+    return StructType([as_text.get(name, RECORD[name]) for name in fields])
 
 
 def with_text_record(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add `line_text` as a `record` in `text_schema`; null unless it is one strict JSON object."""
-    return with_costly_column(lines, "record", typed_object(F.col("line_text"), text_schema(fields)))
+    record = typed_object(F.col("line_text"), text_schema(fields))
+    return with_costly_column(lines, "record", record)
 
 
 def parse_records(lines: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
@@ -80,8 +80,9 @@ def register_snapshot_table(
     root = storage.qualify(spark, raw_root)
     table = f"{name}_lines"
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} (line_text STRING, snapshot_date STRING, folder STRING)"
-        f" USING text PARTITIONED BY (snapshot_date, folder) LOCATION {storage.sql_text(root)}"
+        f"CREATE TABLE IF NOT EXISTS {table}"
+        " (line_text STRING, snapshot_date STRING, folder STRING) USING text"
+        f" PARTITIONED BY (snapshot_date, folder) LOCATION {storage.sql_text(root)}"
     )
     partitions = [
         "PARTITION (snapshot_date = {}, folder = {}) LOCATION {}".format(

@@ -10,9 +10,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.facilities.quality import ID_DIGITS, ID_PREFIX
+from wardledger.facilities.quality import ID_DIGITS, ID_PREFIX, has_snapshot_date
 from wardledger.facilities.states import US_STATES
 from wardledger.functions.text import lookup, padded_label
+from wardledger.operators.balancing import over_all_cores
+
+SEED = 42
+_RECORDS_PER_BLOCK = 10_000
 
 # The services, laboratories, certifications and accrediting bodies (with their id prefixes).
 SERVICES = (
@@ -46,16 +50,32 @@ _STREET_KINDS = ("Avenue", "Lane", "Road", "Street")
 
 
 def generate_facilities(
-    spark: SparkSession, count: int, snapshot: date, seed: int = 42, start_index: int = 1
+    spark: SparkSession, count: int, snapshot: date, seed: int = SEED, start_index: int = 1
 ) -> DataFrame:
     """`count` valid records of one snapshot, with consecutive ids from `start_index`."""
     if count < 1 or start_index < 1:
         raise ValueError("count and start_index must be at least 1")
     numbers = spark.range(start_index, start_index + count).toDF("number")
-    return invent_records(numbers.withColumn("snapshot_date", F.lit(snapshot)), seed)
+    return _invent_records(numbers.withColumn("snapshot_date", F.lit(snapshot)), seed)
+
+
+def imitate_feed(records: DataFrame, seed: int = SEED) -> DataFrame:
+    """As many invented records for each snapshot as there are real ones, and nothing else of them.
+
+    A snapshot is dealt out in blocks, so that many tasks share a large one.
+    """
+    size, first = F.col("count"), F.col("first")
+    blocks = (
+        records.where(has_snapshot_date())
+        .groupBy("snapshot_date")
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(1), size, F.lit(_RECORDS_PER_BLOCK))))
+    )
+    numbers = F.explode(F.sequence(first, F.least(first + _RECORDS_PER_BLOCK - 1, size)))
+    return _invent_records(over_all_cores(blocks).withColumn("number", numbers), seed)
 
 
-def invent_records(slots: DataFrame, seed: int) -> DataFrame:
+def _invent_records(slots: DataFrame, seed: int) -> DataFrame:
     """One valid record for each facility `number` and `snapshot_date` in `slots`."""
     dice = _Dice(F.lit(seed), F.col("snapshot_date"), F.col("number"))
     city = F.concat(dice["town"].one_of(_STEMS), dice["ending"].one_of(_TOWN_ENDINGS))

@@ -30,9 +30,14 @@ ANY_FILE_AGE = "36500d"
 _MAX_STATES = 26 * 26
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return storage.join(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(storage.join(data_dir, f"{name}.parquet"))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:

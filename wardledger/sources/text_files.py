@@ -26,8 +26,9 @@ def read_lines(
 ) -> DataFrame:
     """Every line of the files in `folder` of `root`, at any depth. A missing folder has none.
 
-    The columns are `source_key`, the path under `root`; `line_text`; and `split_start` and `serial`,
-    which give the order within the file. `file_filter` is a condition on Spark's `_metadata`.
+    The columns are `source_key`, the path under `root`; `line_text`; and `split_start` and
+    `serial`, which give the order within the file. `file_filter` is a condition on Spark's
+    `_metadata`.
 
     Only one task can unpack a gzip file. The lines of a large one are handed on to all cores, so
     that parsing them, which takes far longer, is shared.

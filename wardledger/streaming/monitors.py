@@ -98,7 +98,10 @@ def track_status_changes(
         views.valid_records(records)
         .withColumn("good_day", F.when(views.is_accredited_on(day), day))
         .groupBy("facility_id")
-        .agg(F.sort_array(F.collect_set(day)).alias("days"), F.collect_set("good_day").alias("good"))
+        .agg(
+            F.sort_array(F.collect_set(day)).alias("days"),
+            F.collect_set("good_day").alias("good"),
+        )
     )
 
     def step(current: Column, index: Column) -> Column:

@@ -80,8 +80,8 @@ def track_delivery_sessions(
         if batch_id >= announced.batch_count():
             announced.write(batch.distinct())
         if batch_id >= sessions.batch_count():
-            touched = announced.read().join(batch.select("folder").distinct(), "folder", "left_semi")
-            sessions.write(_sessions(touched, quiet))
+            touched = batch.select("folder").distinct()
+            sessions.write(_sessions(announced.read().join(touched, "folder", "left_semi"), quiet))
 
     key = F.col("source_key")
     announcements = (
