@@ -4,15 +4,17 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 from wardledger.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # As on a cluster, a failed task is tried again.
+        "local[*, 2]",
         {
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -24,6 +26,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def as_if_large(spark):
+    with settings(spark, AS_IF_LARGE):
+        yield
+
+
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the sample tables at each scale."""
@@ -36,8 +44,18 @@ def sample_dir(test_data) -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+def large_dir(test_data) -> str:
+    return str(test_data / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_rows() -> dict[str, list[dict]]:
+    return odd_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory, odd_rows) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows)
 
 
 @pytest.fixture(scope="session")

@@ -1,16 +1,21 @@
 """Builders for small made-up inputs, and helpers to compare results."""
 
 import gzip
+import io
 import json
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wardledger.facilities.schema import LANDED_RECORD, RECORD_FIELDS
 from wardledger.facilities.states import US_STATES
@@ -75,6 +80,56 @@ def numbered(*records: dict) -> list[dict]:
     return [one | {"line_no": number} for number, one in enumerate(records, 1)]
 
 
+def frame(spark, schema: str, rows):
+    names = StructType.fromDDL(schema).names
+    return literal_table(spark, (dict(zip(names, row, strict=True)) for row in rows), schema)
+
+
+def evaluate(function, inputs: list, kind: str = "string") -> list:
+    """Apply a column function to each input in a Spark task."""
+    rows = frame(SparkSession.active(), f"number int, value {kind}", enumerate(inputs))
+    results = rows.repartition(4).select("number", function(F.col("value")).alias("result"))
+    return results.toArrow().sort_by("number")["result"].to_pylist()
+
+
+def failing(rows):
+    """The rows, except that computing them fails."""
+    return rows.where(F.assert_true(F.spark_partition_id() < 0, "made-up failure").isNull())
+
+
+def failing_at_first(rows):
+    """The rows, except that each task's first attempt fails after it has passed them on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up failure")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
+def plan(rows) -> str:
+    """The physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def edit_distance(a: str, b: str, most: int) -> int | None:
+    """The Levenshtein distance, or None if it is over `most`."""
+    if abs(len(a) - len(b)) > most:
+        return None
+    above = list(range(len(b) + 1))
+    for letter in a:
+        row = [above[0] + 1]
+        for index, other in enumerate(b):
+            row.append(min(row[-1] + 1, above[index + 1] + 1, above[index] + (letter != other)))
+        if min(row) > most:
+            return None
+        above = row
+    return above[-1] if above[-1] <= most else None
+
+
 def records_frame(spark, *records: dict):
     return literal_table(spark, numbered(*records), LANDED_RECORD)
 
@@ -134,21 +189,21 @@ def bag(rows) -> Counter:
     return Counter(map(plain, rows))
 
 
-def assert_same_rows(found, expected) -> None:
+def assert_same_rows(found, expected, about: str = "") -> None:
     found, expected = bag(found), bag(expected)
     surplus, missing = list(found - expected), list(expected - found)
-    assert not surplus and not missing, f"surplus: {surplus[:3]}\nmissing: {missing[:3]}"
+    assert not surplus and not missing, f"{about}\nsurplus: {surplus[:3]}\nmissing: {missing[:3]}"
 
 
-def assert_matches_sql(frame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
-    assert frame.columns == expected.columns
-    assert_same_rows(frame.collect(), expected.fetchall())
+    assert result.columns == expected.columns
+    assert_same_rows(result.collect(), expected.fetchall(), about=data_dir)
 
 
-def values(frame, *columns: str) -> list:
+def values(result, *columns: str) -> list:
     """The sorted values of one column, or the sorted tuples of several."""
-    rows = [tuple(row) for row in frame.select(*columns).collect()]
+    rows = [tuple(row) for row in result.select(*columns).collect()]
     rows.sort(key=lambda row: [(value is not None, value) for value in row])
     return [row[0] for row in rows] if len(columns) == 1 else rows
 

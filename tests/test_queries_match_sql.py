@@ -1,6 +1,6 @@
 """Every named query that has a SQL statement returns what that statement does."""
 
-from importlib import import_module
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,25 +8,42 @@ from pyspark.sql import functions as F
 
 import wardledger
 from tests.support import assert_matches_sql
+from wardledger.catalog import QUERIES
+from wardledger.session import in_parallel
 from wardledger.sql import statement
-from wardledger.streaming.queries import state_report_on_arrival
 
-STATED = sorted(
-    (path.parent.parent.name, path.stem)
-    for path in Path(wardledger.__file__).parent.glob("*/sql/*.sql")
-    if path.stem != "state_report_on_arrival"
-)
+PACKAGES = {
+    path.stem: path.parent.parent.name
+    for path in sorted(Path(wardledger.__file__).parent.glob("*/sql/*.sql"))
+}
 
 
-@pytest.mark.parametrize(("package", "name"), STATED, ids=[name for _, name in STATED])
-def test_query_matches_its_sql(spark, data_dir, package, name):
-    query = getattr(import_module(f"wardledger.{package}.queries"), name)
-    assert_matches_sql(query(spark, data_dir), statement(package, name), data_dir)
-
-
-def test_report_on_arrival_matches_its_sql_apart_from_run_names(spark, data_dir):
-    stored = state_report_on_arrival(spark, data_dir)
+def with_runs_named_after_waves(stored):
     (first_run,) = stored.agg(F.min("run_ts")).first()
     wave = F.when(F.col("run_ts") == first_run, "first wave").otherwise("second wave")
-    sql = statement("streaming", "state_report_on_arrival")
-    assert_matches_sql(stored.withColumn("run_ts", wave), sql, data_dir)
+    return stored.withColumn("run_ts", wave)
+
+
+@pytest.mark.parametrize("name", PACKAGES)
+def test_on_sample_odd_and_empty_tables(spark, sample_dir, odd_dir, empty_dir, name):
+    def compare(data_dir: str) -> None:
+        result = QUERIES[name](spark, data_dir)
+        if name == "state_report_on_arrival":
+            result = with_runs_named_after_waves(result)
+        assert_matches_sql(result, statement(PACKAGES[name], name), data_dir)
+
+    in_parallel(spark, *(partial(compare, folder) for folder in (sample_dir, odd_dir, empty_dir)))
+
+
+def test_only_queries_with_tests_of_their_own_lack_a_statement():
+    assert set(QUERIES) - set(PACKAGES) == {
+        "approx_accredited_rollup",
+        "approx_expiry_quantiles",
+        "employee_count_estimates",
+        "facility_peer_groups",
+        "frequent_facility_ids",
+        "lapse_risk_model",
+        "malformed_line_salvage",
+        "similar_facility_names",
+        "synthetic_feed",
+    }
