@@ -5,6 +5,7 @@ import pytest
 
 from tests.odd_tables import odd_tables
 from tests.support import AS_IF_LARGE, settings, write_tables
+from wardledger.operators import joins
 from wardledger.session import build_session
 
 
@@ -27,7 +28,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark):
+def as_if_large(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     with settings(spark, AS_IF_LARGE):
         yield
 

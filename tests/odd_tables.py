@@ -39,6 +39,8 @@ _FILE_KEYS = [
     "batch/2025-08-13/FEED.JSONL",
     "batch/2025-08-13/caf\xe9.jsonl.tmp",
     "batch/2025-08-13/feed.bz2",
+    "batch/2025-08-13/FEED.JSONL.GZ",
+    "batch/2025-08-13/feed.jsonl._COPYING_",
     "batch/2025-08-14/feed.jsonl.old.jsonl",
     "batch/2025-8-11/feed.jsonl",
     "batch/2025-08-1x/feed.jsonl",
@@ -146,7 +148,7 @@ class _Maker(random.Random):
         value = self.mistyped(self.record())
         text = json.dumps(value, default=str, ensure_ascii=self.random() < 0.5)
         damaged = ["", " ", "{}", f" {text}\t", text[:70], text[:-1], f"{text},", f"{text}] junk"]
-        damaged += [text + text, f"{text},{text}", f"[{text}]", text.replace('"', "'")]
+        damaged += [text + text, f"{text},{text}", f"[{text}]", text.replace('"', "'"), "null"]
         members = ['"employee_count": -1', '"location": 1', '"Facility_ID": {}', '"n": NaN', ""]
         damaged += [f"{{{member}, {text[1:]}" for member in members]
         damaged += [f"{text[:-1]}, {member}}}" for member in members]

@@ -3,6 +3,7 @@
 import gzip
 import io
 import json
+import os
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
@@ -151,6 +152,13 @@ def land(root: Path, key: str, *texts: str) -> Path:
     return path
 
 
+def spoil(gzip_file: Path) -> None:
+    """Make reading a file fail, without a change to its size or time."""
+    before = gzip_file.stat()
+    gzip_file.write_bytes(b"x" * before.st_size)
+    os.utime(gzip_file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def add_part(folder: Path, table: str, rows: list[dict]) -> None:
     """Add one more Parquet file to an input table."""
     path = folder / f"{table}.parquet"

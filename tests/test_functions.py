@@ -48,7 +48,8 @@ def test_keys_and_blanks():
 
 def test_whole_number_takes_only_a_sign_and_digits_within_64_bits():
     good = ["0", "007", "-5", "+5", str(2**63 - 1), str(-(2**63))]
-    bad = ["", " 5", "5\n", "5.0", "1e3", "5L", "1_000", "\N{FULLWIDTH DIGIT ONE}", str(2**63), None]
+    bad = ["", " 5", "5\n", "5.0", "1e3", "5L", "1_000", "\N{FULLWIDTH DIGIT ONE}"]
+    bad += [str(2**63), None]
     assert evaluate(text.whole_number, good + bad) == [*map(int, good)] + [None] * len(bad)
 
 
@@ -113,12 +114,12 @@ def test_list_helpers_tolerate_nulls():
 
 
 def test_parts_of_a_file_key():
-    keys = ["batch/2025-08-10/re/a.jsonl", "batch//a.jsonl.b.jsonl.gz", "batch/x/A.JSONL", "a.jsonl"]
+    keys = ["batch/day/re/a.jsonl", "batch//a.jsonl.b.jsonl.gz", "batch/x/A.JSONL", "a.jsonl"]
     assert evaluate(file_keys.is_trigger_file, keys) == [True, False, False, False]
     assert evaluate(file_keys.is_batch_file, keys) == [True, True, False, False]
-    assert evaluate(file_keys.batch_segment, keys) == ["2025-08-10", "", "x", ""]
+    assert evaluate(file_keys.batch_segment, keys) == ["day", "", "x", ""]
     assert evaluate(file_keys.file_stem, keys) == ["a", "a.b", "A.JSONL", "a"]
-    folders = ["batch/2025-08-10/re", "batch/", "batch/x", ""]
+    folders = ["batch/day/re", "batch/", "batch/x", ""]
     assert evaluate(file_keys.parent_folder, keys) == folders
 
 

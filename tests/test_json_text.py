@@ -16,10 +16,10 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 SCHEMA = text_schema(RECORD_FIELDS)
 TYPE_NAMES = {str: "string", bool: "boolean", list: "array", dict: "object", type(None): "null"}
-TRICKY = [
-    *("", " ", "null", "5", '"{}"', "[]", "[{}]", "{}", " {}\t", "{}{}", "{},{}", "{},", "{}]", "{}]}"),
-    *('{}],"a":[{}', '{},"a":1', '{},null],"a":[1', '{"a":1,}', '{"a":NaN}', '{"a":01}', "{'a':1}"),
-    *('{a:1}', '{"a":1}/**/', '{"a":"\t"}', r'{"a":"\x"}', "\N{ZERO WIDTH NO-BREAK SPACE}{}"),
+TRICKY = ["", " ", "null", "5", '"{}"', "[]", "[{}]", "{}", " {}\t", "{}{}", "{},{}", "{},", "{}]"]
+TRICKY += ["{}]}", '{}],"a":[{}', '{},"a":1', '{},null],"a":[1', '{"a":1,}', '{"a":NaN}', "{a:1}"]
+TRICKY += ['{"a":01}', "{'a':1}", '{"a":1}/**/', '{"a":"\t"}', r'{"a":"\x"}', "\xa0{}"]
+TRICKY += [
     '{"facility_id": "a", "facility_id": null, "FACILITY_NAME": "b", "": 1, " ": 2}',
     '{"location": {"state": "MI"}, "location": 5}',
     '{"location": 5, "location": {"state": "MI", "state": "OH"}}',
@@ -62,7 +62,9 @@ def typed(value, kind):
 
 
 def test_only_one_strict_object_is_an_object(texts):
-    assert evaluate(json_text.is_object, texts) == [parsed(text) is not None for text in texts]
+    expected = [parsed(text) is not None for text in texts]
+    assert evaluate(json_text.is_object, texts) == expected
+    assert evaluate(lambda text: json_text.object_shape(text).isNotNull(), texts) == expected
 
 
 def test_a_misfit_costs_only_its_own_field(texts):

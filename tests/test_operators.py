@@ -52,11 +52,22 @@ def test_a_null_key_is_new_only_under_plain_equality(spark):
     assert values(plain, "a", "b") == [(1, None), (2, 1)]
 
 
-@pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(100_000, True), (100, False)])
-def test_only_a_side_measured_to_be_small_is_broadcast(spark, as_if_large, max_bytes, is_broadcast):
-    joined = spark.range(500).join(joins.broadcast_if_small(spark.range(100), max_bytes), "id")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(100_000, True), (100, False)])
+def test_a_balanced_join_equals_a_plain_one(spark, monkeypatch, how, limit, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    rows = frame(spark, "key int", zip([7] * 300 + [None] * 200 + [-1] * 200 + list(range(400))))
+    other = frame(spark, "key bigint, n int", zip([7, None, *range(0, 500, 7)], range(100)))
+    joined = joins.balanced_join(rows, other, ["key"], how)
     assert ("BroadcastHashJoin" in plan(joined)) == is_broadcast
-    assert joined.count() == 100
+    assert_same_rows(joined.collect(), rows.join(other, "key", how).collect())
+
+
+def test_copies_of_one_row_are_joined_by_many_tasks(spark, as_if_large):
+    copies = spark.range(8000, numPartitions=16).select((F.col("id") * 0).alias("key"))
+    joined = joins.balanced_join(copies, copies.groupBy("key").count(), ["key"])
+    per_task = Counter(values(joined.withColumn("task", F.spark_partition_id()), "task"))
+    assert per_task.total() == 8000 and max(per_task.values()) <= 4000
 
 
 def test_only_small_inputs_are_spread_and_only_large_ones_rebalanced(spark):

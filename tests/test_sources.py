@@ -17,7 +17,8 @@ from wardledger.sources.text_files import listed_files, read_lines, with_line_nu
 
 
 def test_the_bronze_table_has_every_object_of_every_file(spark, tmp_path):
-    land(tmp_path, "batch/2025-08-10/a.jsonl", line(facility_id="A"), "", line()[:-9], f"[{line()}]")
+    no_objects = "", line()[:-9], f"[{line()}]"
+    land(tmp_path, "batch/2025-08-10/a.jsonl", line(facility_id="A"), *no_objects)
     land(tmp_path, "batch/2025-08-10/deep/b 1+1%.jsonl.gz", line(facility_id="B"), line() * 2)
     land(tmp_path, "notes.txt", "{}", f"{line()} junk")
     bronze.register_bronze_table(spark, "raw_records", str(tmp_path))

@@ -13,7 +13,8 @@ _SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 # unpack. Such a key is stored with these escapes; all other keys are stored as they are.
 _ESCAPES = {"~": "~7E", ":": "~3A"}
 _FILLER = "~00"
-_NEEDS_FILLER = r"(?i)((?:^|/)(?=[._/]|\z)|\.(?:bz2|deflate|gzip|lz4|snappy|zstd?)\z)"
+_SPECIAL_SUFFIX = r"\.(?!gz\z)(?i:bz2|deflate|gz|gzip|lz4|snappy|zstd?|_copying_)\z"
+_NEEDS_FILLER = rf"((?:^|/)(?=[._/]|\z)|{_SPECIAL_SUFFIX})"
 
 
 def is_trigger_file(key: Column) -> Column:

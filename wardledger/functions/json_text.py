@@ -97,9 +97,9 @@ def _only_value(
     frame = StructType([StructField(_SEAL.name, ArrayType(kind)), _MISFIT])
 
     def unframe(parsed: Column) -> Column:
-        items = parsed[_SEAL.name]
-        intact = F.isnotnull(F.get(items, 1)[_SEAL.name]) & F.isnull(parsed[_MISFIT.name])
-        return F.when(intact, then(F.get(items, 0)))
+        value, after = (F.get(parsed[_SEAL.name], index) for index in (0, 1))
+        intact = F.isnotnull(after[_SEAL.name]) & F.isnull(parsed[_MISFIT.name])
+        return F.when(intact & F.isnotnull(value), then(value))
 
     return let(F.from_json(framed, frame, _STRICT), unframe)
 

@@ -7,6 +7,7 @@ from wardledger.facilities import records as views
 from wardledger.facilities.quality import ID_DIGITS, ID_PREFIX
 from wardledger.functions.text import padded_label, strip, upper_key
 from wardledger.operators.components import connected_components
+from wardledger.operators.joins import balanced_join
 from wardledger.operators.similarity import similar_texts
 from wardledger.session import materialize
 
@@ -21,13 +22,9 @@ def canonical_facility_ids(records: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("records"))
         .withColumn("canonical_id", canonical)
     )
-    # A malformed id joins under its own text, which matches nothing and, unlike null, spreads.
-    key = F.coalesce("canonical_id", "raw_id").alias("key")
-    spellings = ids.dropna(subset="canonical_id").groupBy(key).agg(F.count("*").alias("spellings"))
-    return (
-        ids.select("*", key)
-        .join(spellings, "key", "left")
-        .select("raw_id", "canonical_id", "records", "spellings")
+    spellings = materialize(ids.groupBy("canonical_id").agg(F.count("*").alias("spellings")))
+    return balanced_join(ids, spellings, ["canonical_id"], "left").select(
+        "raw_id", "canonical_id", "records", "spellings"
     )
 
 
@@ -87,12 +84,13 @@ def facility_identity_clusters(records: DataFrame) -> DataFrame:
     facts = materialize(reported.select("facility_id", F.inline(all_facts)))
     shareable = ["kind", "first", "second"]
     usable = facts.where((F.col("first") != "") & (F.col("second") != ""))
-    hubs = (
+    hubs = materialize(
         usable.groupBy(*shareable)
         .agg(F.min("facility_id").alias("hub"), F.max("facility_id").alias("last"))
         .where(F.col("hub") != F.col("last"))
     )
-    linked = connected_components(usable.join(hubs, shareable).select("facility_id", "hub"))
+    links = balanced_join(usable, hubs, shareable).select("facility_id", "hub")
+    linked = connected_components(links)
     return (
         facts.select("facility_id")
         .distinct()

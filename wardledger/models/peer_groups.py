@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardledger.facilities import records as views
 from wardledger.functions.arrays import length_or_zero
 from wardledger.models.features import commonest_tokens, with_features
-from wardledger.operators.joins import broadcast_if_small
+from wardledger.operators.joins import balanced_join
 from wardledger.session import in_parallel, materialize
 
 # Rarer services don't steer the grouping, but they do count in the distances.
@@ -61,7 +61,7 @@ def _with_distances(grouped: DataFrame) -> DataFrame:
     norms = means.groupBy("peer_group").agg(F.sum(F.col("mean") ** 2).alias("norm"))
     distance = F.col("service_count") - 2 * F.sum("mean") + F.first("norm")
     return (
-        offers.join(broadcast_if_small(means.join(norms, "peer_group")), ["peer_group", "service"])
+        balanced_join(offers, means.join(norms, "peer_group"), ["peer_group", "service"])
         .groupBy("facility_id", "service_count", "peer_group")
         .agg(F.round(F.greatest(distance, F.lit(0.0)), 10).alias("squared_distance"))
     )

@@ -9,6 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardledger.operators.joins import balanced_join
 from wardledger.session import materialize
 
 # Send this module's task code along, so that executors need not have the package installed.
@@ -39,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return labels.join(components, "label").drop("label")
+    return balanced_join(labels, materialize(components), ["label"]).drop("label")
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
@@ -82,5 +83,5 @@ def _roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
 
 def _rename(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the values of `column` that `labels` has a label for."""
-    known = rows.join(labels.toDF(column, "_new"), column, "left")
+    known = balanced_join(rows, labels.toDF(column, "_new"), [column], "left")
     return known.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)

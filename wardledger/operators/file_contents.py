@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.operators.joins import broadcast_if_small
+from wardledger.operators.joins import balanced_join
 from wardledger.operators.numbering import running_total
 from wardledger.session import materialize
 
@@ -23,9 +23,9 @@ def files_with_equal_content(lines: DataFrame) -> DataFrame:
     together with its rank.
     """
     block = F.floor(F.col("line_no") / _LINES_PER_BLOCK).alias("block")
+    suspects = balanced_join(lines, _files_with_equal_lines(lines), ["source_key"], "left_semi")
     digests = materialize(
-        lines.join(broadcast_if_small(_files_with_equal_lines(lines)), "source_key", "left_semi")
-        .select("source_key", block, "line_no", F.sha2("line_text", 256).alias("digest"))
+        suspects.select("source_key", block, "line_no", F.sha2("line_text", 256).alias("digest"))
     )
     ranked = running_total(digests, "rank", F.lit(1), "source_key", "block", "line_no")
     lanes = [
@@ -44,4 +44,4 @@ def _files_with_equal_lines(lines: DataFrame) -> DataFrame:
     checksum = F.sum(F.xxhash64("line_text").cast(_SUM_TYPE)).alias("checksum")
     files = materialize(lines.groupBy("source_key").agg(checksum))
     shared = files.groupBy("checksum").count().where(F.col("count") > 1)
-    return files.join(shared, "checksum", "left_semi").select("source_key")
+    return balanced_join(files, materialize(shared), ["checksum"], "left_semi").select("source_key")

@@ -1,23 +1,39 @@
-"""Joins for incremental loads, and broadcasting behind a size check."""
+"""Joins that stay balanced under a hot key, and joins for incremental loads."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.session import materialize
-
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# A key is hot if it has at least this share of the rows, so there are at most 200 of them.
+_HOT_SHARE = 0.005
+
+
+def balanced_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which no task gets all the `rows` of a hot key.
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute `rows` and mark them for broadcast only if they are measured to be small.
+    `other` is broadcast if it is measured to be small. Otherwise the rows of each hot key are
+    salted, and its rows in `other` are repeated for every salt. Both may be read twice.
 
-    Adaptive execution makes the same choice, but only after it has begun to shuffle the other side.
+    Adaptive execution alone won't do: it can't split a key when one side is an aggregate by that
+    key, and it turns to a broadcast only after it has begun to shuffle the large side.
     """
-    rows = materialize(rows)
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= max_bytes else rows
+    (size,) = other.selectExpr("ifnull(sum(octet_length(to_json(struct(*)))), 0)").first()
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(other), list(keys), how)
+
+    fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    (hot,) = rows.select(fingerprint.alias("key")).freqItems(["key"], _HOT_SHARE).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    salts = F.when(fingerprint.isin(hot), cores).otherwise(1)
+    # Unlike a random number, the partition is the same when a lost task is run again.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def on_new_dates(rows: DataFrame, target: DataFrame, date_column: str) -> DataFrame:

@@ -7,7 +7,7 @@ blocks: only one total per block passes through that window, and comes back as t
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardledger.operators.joins import broadcast_if_small
+from wardledger.operators.joins import balanced_join
 from wardledger.session import materialize
 
 
@@ -22,8 +22,8 @@ def number_rows(rows: DataFrame, name: str, group: str, block: str, serial: str)
         F.count("*").alias("_total"), F.min(serial).alias("_first")
     )
     shift = _total_of_earlier_blocks(group, block) - F.col("_first") + 1
-    shifts = broadcast_if_small(blocks.select(group, block, shift.alias("_shift")))
-    return rows.join(shifts, [group, block]).select(
+    shifts = materialize(blocks.select(group, block, shift.alias("_shift")))
+    return balanced_join(rows, shifts, [group, block]).select(
         *rows.columns, (F.col(serial) + F.col("_shift")).alias(name)
     )
 

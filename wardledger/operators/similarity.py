@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardledger.operators.balancing import over_all_cores
+from wardledger.operators.joins import balanced_join
 from wardledger.session import materialize
 
 # A bucket is compared as it is once either side of it has at most this many texts.
@@ -30,10 +32,12 @@ def similar_texts(rows: DataFrame, key: str, group: str, text: str, max_edits: i
     rows = rows.select(key, group, text).toDF("key", "group", "text")
     texts = rows.groupBy("group", "text").count()
     equal = texts.where(F.col("count") > 1).select("group", "text", "text", F.lit(0))
-    matches = _near_pairs(texts.drop("count"), max_edits).union(equal)
+    matches = materialize(_near_pairs(texts.drop("count"), max_edits).union(equal))
+    # A text that many rows share makes many pairs, so its rows are dealt out to all tasks first.
+    halves = balanced_join(rows.toDF("key_a", "group", "text_a"), matches, ["group", "text_a"])
+    partners = rows.toDF("key_b", "group", "text_b")
     return (
-        matches.join(rows.toDF("key_a", "group", "text_a"), ["group", "text_a"])
-        .join(rows.toDF("key_b", "group", "text_b"), ["group", "text_b"])
+        balanced_join(over_all_cores(halves, "key_a"), partners, ["group", "text_b"])
         .where((F.col("edits") > 0) | (F.col("key_a") < F.col("key_b")))
         .select(
             F.least("key_a", "key_b").alias("key_a"),
@@ -61,9 +65,10 @@ def _near_pairs(texts: DataFrame, max_edits: int) -> DataFrame:
     members = reduce(DataFrame.union, settled)
     offering = members.where(F.col("extra").isNull()).select("bucket", "group", "text")
     seeking = members.where(F.col("extra").isNotNull()).select("bucket", "group", "text", "extra")
+    offering = offering.withColumnRenamed("text", "text_a")
+    seeking = seeking.withColumnRenamed("text", "text_b")
     return (
-        offering.withColumnRenamed("text", "text_a")
-        .join(seeking.withColumnRenamed("text", "text_b"), ["bucket", "group"])
+        balanced_join(seeking, offering, ["bucket", "group"])
         .where((F.col("extra") > 0) | (F.col("text_a") < F.col("text_b")))
         .withColumn("edits", F.levenshtein("text_a", "text_b", max_edits))
         .where(F.col("edits") > 0)
@@ -99,7 +104,7 @@ def _split_buckets(members: DataFrame, max_edits: int) -> DataFrame:
 
 def _with_partners(members: DataFrame, max_edits: int) -> DataFrame:
     """Keep the buckets that can hold a pair, and mark those that are to be split again."""
-    offers = F.col("extra").isNull()
+    members, offers = materialize(members), F.col("extra").isNull()
     # Every offer is also sought by its own text, so a pair takes more seekers than one.
     buckets = (
         members.groupBy("bucket")
@@ -111,7 +116,8 @@ def _with_partners(members: DataFrame, max_edits: int) -> DataFrame:
         .where((F.col("offers") > 0) & (F.col("seekers") > 1))
     )
     crowded = (F.least("offers", "seekers") > _FEW) & (F.col("size") > max_edits)
-    return members.join(buckets.select("bucket", crowded.alias("crowded")), "bucket")
+    verdicts = materialize(buckets.select("bucket", crowded.alias("crowded")))
+    return balanced_join(members, verdicts, ["bucket"])
 
 
 def _shifts(longer_by: int, max_edits: int) -> list[tuple[int, int]]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.facilities.states import US_STATES, States
+from wardledger.operators.joins import balanced_join
 from wardledger.session import in_parallel
 from wardledger.sinks.parquet_table import ParquetTable
 from wardledger.sources.bronze import parse_records
@@ -32,4 +33,4 @@ def archive_raw_files(
         lambda: create("landed_files", described),
         lambda: create("state_names", literal_table(spark, names, SCHEMAS["state_names"])),
     )
-    create("facility_records", parse_records(lines).join(files, "source_key"))
+    create("facility_records", parse_records(balanced_join(lines, files, ["source_key"])))

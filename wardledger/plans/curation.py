@@ -14,10 +14,10 @@ from wardledger.functions.arrays import first_element, length_or_zero
 from wardledger.functions.dates import strict_date
 from wardledger.functions.text import strip
 from wardledger.operators.dedup import first_per_key
-from wardledger.operators.joins import broadcast_if_small, on_new_dates
+from wardledger.operators.joins import balanced_join, on_new_dates
 from wardledger.operators.rules import reject_with_reason
 from wardledger.plans.file_ledger import LEDGER_FOLDER, uncovered_records
-from wardledger.session import cached, in_parallel
+from wardledger.session import cached, in_parallel, materialize
 from wardledger.sinks.parquet_table import ParquetTable
 
 log = logging.getLogger(__name__)
@@ -160,12 +160,12 @@ def refresh_snapshots(
 
     The rows of a file in `resent` take the place of all of its rows in `records`.
     """
-    corrected = broadcast_if_small(resent.select("source_key").distinct())
+    corrected = materialize(resent.select("source_key").distinct())
     file_dates = records.select("source_key", "snapshot_date").distinct()
     replaced = file_dates.join(corrected, "source_key", "left_semi")
     touched = replaced.select("snapshot_date").union(resent.select("snapshot_date"))
     dates = sorted(day for (day,) in touched.dropna().distinct().collect())
     if dates:
-        standing = records.join(corrected, "source_key", "left_anti").unionByName(resent)
-        reload_dates(metrics, rejects, standing, dates)
+        unchanged = balanced_join(records, corrected, ["source_key"], "left_anti")
+        reload_dates(metrics, rejects, unchanged.unionByName(resent), dates)
     return dates

@@ -86,10 +86,9 @@ def production_inventory(spark: SparkSession, output_root: str) -> DataFrame:
         area = f"{PRODUCTION}/{output.name}"
         names = storage.children(spark, storage.join(output_root, area))
         folders = [storage.join(output_root, area, name) for name in names]
-        finished = [folder for folder in folders if storage.is_complete(spark, folder)]
         prefix = F.concat(F.lit(f"{area}/run_ts="), "run_ts", F.lit("/"))
         inventories.append(
-            read_csv_export(spark, finished, output.export_fields)
+            read_csv_export(spark, folders, output.export_fields)
             .groupBy("run_ts")
             .agg(F.count("*").alias("rows"), F.count_distinct("snapshot_date").alias("snapshots"))
             .select("run_ts", F.lit(output.name), prefix, "rows", "snapshots")

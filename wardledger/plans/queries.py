@@ -18,6 +18,7 @@ from wardledger.facilities.states import States
 from wardledger.functions.arrays import length_or_null
 from wardledger.functions.file_keys import is_batch_file
 from wardledger.operators.balancing import spread_if_small
+from wardledger.operators.joins import balanced_join
 from wardledger.plans import (
     chunk_export,
     curation,
@@ -201,7 +202,7 @@ def facility_current_upsert(
 
 def reject_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records rejected for their name or staff count, mended from an earlier good record."""
-    repairs = materialize(repair.repair_rejects(read_records(spark, data_dir)))
+    repairs = repair.repair_rejects(read_records(spark, data_dir))
     repair.write_repairs(repairs, scratch_folder(spark, "repairs"))
     return repairs.select(
         "source_key",
@@ -268,7 +269,7 @@ def expiring_report_changes(
     root, lines = scratch_folder(spark, "sweep"), _batch_lines(spark, data_dir)
     files, earlier = read_table(spark, data_dir, "landed_files"), first_load_at.date()
     for day, seen in ((earlier, landed_before(files, first_load_at)), (run_date, files)):
-        swept = lines.join(seen, "source_key", "left_semi")
+        swept = balanced_join(lines, seen.select("source_key"), ["source_key"], "left_semi")
         judged = expiry_rules.judge_lines(swept, day, window_days)
         expiry_sweep.write_report_parquet(expiry_rules.expiring_rows(judged, day), root)
     reports = expiry_sweep.report_table(spark, root).read()

@@ -7,7 +7,8 @@ from wardledger import storage
 from wardledger.facilities.quality import has_employee_count, has_name
 from wardledger.facilities.records import attributable_records, daily_reports, facility_name
 from wardledger.facilities.schema import LANDED_RECORD
-from wardledger.session import in_parallel
+from wardledger.operators.joins import balanced_join
+from wardledger.session import in_parallel, materialize
 from wardledger.sinks.parquet_table import ParquetTable
 
 _FACILITY_DAY = ["facility_id", "snapshot_date"]
@@ -19,7 +20,7 @@ def repair_rejects(records: DataFrame) -> DataFrame:
     The donor is the facility's most recent good record that isn't dated after the line. The result
     has the raw columns, `donor_snapshot_date` and `repaired`.
     """
-    rejects = (
+    rejects = materialize(
         attributable_records(records)
         .where(~(has_name() & has_employee_count()))
         .dropDuplicates(["source_key", "line_no"])
@@ -31,14 +32,14 @@ def repair_rejects(records: DataFrame) -> DataFrame:
     needs = rejects.select(*_FACILITY_DAY).distinct()
     timeline = donors.unionByName(needs, allowMissingColumns=True)
     so_far = Window.partitionBy("facility_id").orderBy("snapshot_date")
-    matches = (
+    matches = materialize(
         timeline.withColumn("match", F.last("donor", ignorenulls=True).over(so_far))
         .where(F.col("donor").isNull())
         .drop("donor")
     )
     match = F.col("match")
     return (
-        rejects.join(matches, _FACILITY_DAY)
+        balanced_join(rejects, matches, _FACILITY_DAY)
         .withColumns(
             {
                 "facility_name": F.when(has_name(), facility_name()).otherwise(match.facility_name),

@@ -132,7 +132,8 @@ def run_state_report(
     """Append the counts and rejects that the tables lack, and export this run's rows.
 
     To resume a run that stopped at any point, call this again with the same `run_ts`: exports are
-    made from the stored rows, not from what one attempt happened to append.
+    made from the stored rows, not from what one attempt happened to append. A table whose export is
+    complete gains no more rows under that name; records that came since are left to the next run.
     """
     spark = records.sparkSession
     run_ts = run_ts or run_name()
@@ -140,7 +141,8 @@ def run_state_report(
     tallied = materialize(tally(records, today or utc_today(), states))
 
     def deliver(output: Output) -> int:
-        output.append(tallied, output_root, run_ts, states)
+        if not storage.is_complete(spark, storage.join(output_root, output.export_prefix(run_ts))):
+            output.append(tallied, output_root, run_ts, states)
         return output.export(spark, output_root, run_ts)
 
     inserted = in_parallel(spark, *(partial(deliver, output) for output in OUTPUTS))

@@ -25,9 +25,10 @@ def export_csv_once(rows: DataFrame, folder: str) -> bool:
 
 
 def read_csv_export(spark: SparkSession, folders: list[str], columns: tuple[str, ...]) -> DataFrame:
-    """Read exports as a consumer would, with every field as text."""
+    """Read the complete exports among `folders` as a consumer would, with every field as text."""
+    complete = [folder for folder in folders if storage.is_complete(spark, folder)]
     schema = ", ".join(f"{name} string" for name in columns)
-    return spark.read.csv(folders, schema, escape='"', multiLine=True, lineSep=EXPORT_LINE_END)
+    return spark.read.csv(complete, schema, escape='"', multiLine=True, lineSep=EXPORT_LINE_END)
 
 
 def export_json_lines(rows: DataFrame, folder: str) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wardledger import storage
 from wardledger.functions.file_keys import stored_path
 from wardledger.operators.balancing import over_all_cores
+from wardledger.operators.joins import balanced_join
 from wardledger.sinks import file_tasks
 
 _LINES_PER_PIECE = 50_000
@@ -85,7 +86,7 @@ def restore_raw_files(lines: DataFrame, raw_root: str, listing: DataFrame | None
     """
     if listing is not None:
         keys = listing.select("source_key")
-        lines = lines.join(keys, "source_key", "left_semi")
+        lines = balanced_join(lines, keys, ["source_key"], "left_semi")
         lines = lines.unionByName(keys, allowMissingColumns=True)
     key, piece = F.col("source_key"), F.floor(F.zeroifnull("line_no") / _LINES_PER_PIECE)
     in_order = lines.repartition(key, piece).sortWithinPartitions(key, "line_no")

@@ -118,12 +118,16 @@ def _snapshot_folders(spark: SparkSession, root: str, today: date) -> list[tuple
     batch = storage.join(root, BATCH_FOLDER)
     if not storage.exists(spark, batch):
         return []
-    key = key_under(root, F.col("_metadata.file_path"))
-    folders = spark.read.load(batch, "binaryFile", recursiveFileLookup=True).select(
-        batch_segment(parent_folder(key)).alias("name"),
-        parent_folder(key).alias("folder"),
-        parent_folder(F.col("path")).alias("location"),
+    folders = (
+        spark.read.load(batch, "binaryFile", recursiveFileLookup=True)
+        .select(
+            parent_folder(F.col("_metadata.file_path")).alias("uri"),
+            parent_folder(F.col("path")).alias("location"),
+        )
+        .distinct()
+        .withColumn("key", key_under(root, F.col("uri")))
+        .select(batch_segment(F.col("key")).alias("day"), "key", "location")
     )
-    day = strict_date(F.col("name"))
-    dated = day.between(FIRST_SNAPSHOT, today) & (day.cast("string") == F.col("name"))
-    return folders.distinct().where(dated).collect()
+    ordinals = range(FIRST_SNAPSHOT.toordinal(), today.toordinal() + 1)
+    days = {date.fromordinal(ordinal).isoformat() for ordinal in ordinals}
+    return [folder for folder in folders.collect() if folder.day in days]

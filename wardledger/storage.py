@@ -1,5 +1,7 @@
 """Folder bookkeeping on any file system that the session is configured for."""
 
+from posixpath import basename
+
 from pyspark.sql import DataFrame, SparkSession
 
 _SUCCESS_MARKER = "_SUCCESS"
@@ -15,6 +17,10 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def _as_sequence(spark: SparkSession, java_array):
+    return spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(java_array)
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute form of `path`, with its scheme, which means the same on every machine."""
     system, located = _locate(spark, path)
@@ -32,14 +38,16 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     system, located = _locate(spark, folder)
     if not system.exists(located):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(located))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(located))
+    # Fetched as one text, a long listing takes one call to the JVM instead of several per name.
+    names = map(basename, _as_sequence(spark, paths).mkString("\0").split("\0"))
+    return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
 
 def input_files(scan: DataFrame) -> DataFrame:
     """The `uri` of each file behind `scan`. Unlike `inputFiles`, this leaves them in the JVM."""
     spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    uris = _as_sequence(spark, scan._jdf.inputFiles())
     as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
 

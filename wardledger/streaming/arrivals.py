@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardledger import storage
+from wardledger.facilities.schema import RECORD
 from wardledger.facilities.states import US_STATES, States
 from wardledger.functions.file_keys import BATCH_FOLDER
 from wardledger.plans.file_ledger import LEDGER_FOLDER, uncovered_records
 from wardledger.plans.promotion import run_and_promote
 from wardledger.plans.state_report import RAW_FIELDS, run_name, run_state_report
-from wardledger.sources.tables import ANY_FILE_AGE
+from wardledger.sources.tables import ANY_FILE_AGE, literal_table
 from wardledger.streaming import runner
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -45,21 +46,21 @@ def report_on_arrival(
     """
     ledger = storage.join(output_root, LEDGER_FOLDER)
 
+    def report(records: DataFrame, run_ts: str) -> None:
+        if promote:
+            run_and_promote(records, raw_root, output_root, today, run_ts, states)
+        else:
+            run_state_report(records, output_root, today, run_ts, states)
+
     def run(_arrivals: DataFrame, batch_id: int) -> None:
-        run_ts = _name_of_run(spark, output_root, batch_id)
+        # Run names are noted down first, so that a replay can export what a stopped run stored.
+        attempts = storage.join(output_root, runner.CHECKPOINT_FOLDER, "runs", str(batch_id))
+        for stopped in storage.children(spark, attempts):
+            report(literal_table(spark, [], RECORD), stopped)
+        run_ts = run_name()
+        storage.touch(spark, storage.join(attempts, run_ts))
         with uncovered_records(spark, raw_root, ledger, RAW_FIELDS) as records:
-            if promote:
-                run_and_promote(records, raw_root, output_root, today, run_ts, states)
-            else:
-                run_state_report(records, output_root, today, run_ts, states)
+            report(records, run_ts)
 
     writer = stream_arrivals(spark, raw_root).writeStream.foreachBatch(run)
     return runner.start(writer, output_root, interval)
-
-
-def _name_of_run(spark: SparkSession, output_root: str, batch_id: int) -> str:
-    """A batch's `run_ts`, noted down at its first attempt so that a replay resumes the same run."""
-    folder = storage.join(output_root, runner.CHECKPOINT_FOLDER, "runs", str(batch_id))
-    if not storage.children(spark, folder):
-        storage.touch(spark, storage.join(folder, run_name()))
-    return storage.children(spark, folder)[0]

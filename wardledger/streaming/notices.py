@@ -10,7 +10,7 @@ from wardledger import storage
 from wardledger.functions.arrays import first_element, length_or_zero
 from wardledger.functions.file_keys import batch_segment, is_batch_file, is_trigger_file
 from wardledger.operators.timelines import with_session_start
-from wardledger.sinks.batch_tables import AppendTable, UpsertTable
+from wardledger.sinks.batch_tables import UpsertTable
 from wardledger.streaming import runner
 
 
@@ -70,10 +70,11 @@ def track_delivery_sessions(
     """
     spark = notices.sparkSession
     sessions = sessions_table(spark, path)
-    announced = AppendTable(
+    announced = UpsertTable(
         spark,
         storage.join(path, runner.CHECKPOINT_FOLDER, "announced"),
         "folder string, source_key string, notice_id bigint, sent_at timestamp",
+        ["notice_id", "source_key"],
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:

@@ -1,7 +1,8 @@
 """The streaming jobs as named queries over a folder of input tables.
 
-Each query streams a table into a new scratch folder until it has caught up, and returns what the
-job wrote.
+Each query streams a table until it has caught up, and returns what the job wrote. Given the
+`output` folder of an earlier call, it goes on from there; otherwise it starts in a new scratch
+folder.
 """
 
 from datetime import date, datetime
@@ -36,9 +37,9 @@ def state_report_on_arrival(
     return state_report.read_both(spark, output_root)
 
 
-def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze_ingest(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Every streamed line, as found in the typed records table or in the quarantine."""
-    root = scratch_folder(spark, "ingest")
+    root = output or scratch_folder(spark, "ingest")
     await_all(ingest.ingest_lines(stream_table(spark, data_dir, "facility_lines"), root))
     records = ingest.read_ingested_records(spark, root).select(
         "source_key",
@@ -57,52 +58,57 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_state_counts_refresh(
-    spark: SparkSession, data_dir: str, today: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, today: date = REPORT_DATE, output: str = ""
 ) -> DataFrame:
     """The state counts, corrected by every record however late it came."""
-    path, states = scratch_folder(spark, "state-counts"), read_states(spark, data_dir)
+    path = output or scratch_folder(spark, "state-counts")
+    states = read_states(spark, data_dir)
     records = stream_table(spark, data_dir, "facility_records")
     monitors.refresh_state_counts(records, path, today, states).awaitTermination()
     return monitors.state_counts_table(spark, path).read()
 
 
 def stream_expiry_alerts(
-    spark: SparkSession, data_dir: str, today: date = REPORT_DATE, window_days: int = WINDOW_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    today: date = REPORT_DATE,
+    window_days: int = WINDOW_DAYS,
+    output: str = "",
 ) -> DataFrame:
     """One alert for each expiring term, however many snapshots repeat it."""
-    path = scratch_folder(spark, "alerts")
+    path = output or scratch_folder(spark, "alerts")
     records = stream_table(spark, data_dir, "facility_records")
     monitors.raise_expiry_alerts(records, path, today, window_days).awaitTermination()
     return monitors.expiry_alerts_table(spark, path).read()
 
 
-def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_status_changes(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """The feed of facilities that gained or lost accreditation."""
-    path = scratch_folder(spark, "status-changes")
+    path = output or scratch_folder(spark, "status-changes")
     records = stream_table(spark, data_dir, "facility_records")
     monitors.track_status_changes(records, path).awaitTermination()
     return monitors.read_status_changes(spark, path)
 
 
-def stream_reject_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reject_windows(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Incoming records and their reject reasons per hour of landing."""
-    path = scratch_folder(spark, "reject-windows")
+    path = output or scratch_folder(spark, "reject-windows")
     records = stream_table(spark, data_dir, "facility_records")
     monitors.count_rejects_by_hour(records, path).awaitTermination()
     return monitors.reject_windows_table(spark, path).read()
 
 
-def arrival_trigger_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_trigger_filter(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """For each storage notice, whether it starts the state report."""
-    path = scratch_folder(spark, "decisions")
+    path = output or scratch_folder(spark, "decisions")
     stream = stream_table(spark, data_dir, "arrival_notices")
     notices.decide_triggers(stream, path).awaitTermination()
     return notices.decisions_table(spark, path).read()
 
 
-def stream_delivery_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delivery_sessions(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """The bursts of file arrivals in each snapshot folder."""
-    path = scratch_folder(spark, "sessions")
+    path = output or scratch_folder(spark, "sessions")
     stream = stream_table(spark, data_dir, "arrival_notices")
     notices.track_delivery_sessions(stream, path).awaitTermination()
     return notices.sessions_table(spark, path).read()
