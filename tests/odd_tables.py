@@ -23,6 +23,7 @@ _ODD_DATES += ["11/15/2025", "+2025-11-15", "2025-11-150", "2025-1\N{FULLWIDTH D
 _SNAPSHOTS = [date(2025, 8, day) for day in (2, 8, 9, 10, 10, 11, 13, 14)]
 _SNAPSHOTS += [date(2025, 6, 1), date(2025, 7, 1), date(2025, 7, 16)]
 _ODD_SNAPSHOTS = [None, None, date(1999, 12, 31), date(2025, 8, 15), date(2025, 9, 1)]
+_ODD_SNAPSHOTS += [date.min, date.max]
 _SERVICES = ["Dialysis", "Hospice", "Telehealth", "Burn Unit", "\xc9cho"]
 _WRONG_VALUES = [5, -3, 12.7, 12.0, -0.5, 1e3, True, False, "12", " 12 ", "12.7", "true", "", []]
 _WRONG_VALUES += [{}, 20251115, 2**63, [1, "a"], {"a": [1, None]}, '{"state": "MI"}', "[{}]", "x"]
@@ -46,6 +47,9 @@ _FILE_KEYS = [
     "batch/2025-08-1x/feed.jsonl",
     "batch/2023-08-11/feed.jsonl",
     "batch/back fill/feed.jsonl",
+    "batch/100%25 a=b:c/feed.jsonl",
+    "batch/_caf\xe9 /feed.jsonl",
+    "batch/007/feed.jsonl",
     "batch//feed.jsonl",
     "batch/loose.jsonl",
     "batch/2025-08-12",

@@ -28,7 +28,7 @@ def fields_read(rows) -> set[str]:
 def test_curation_filters_in_the_scan_and_merges_duplicates_before_its_one_shuffle(records):
     curated = curation.curate(curation.measure(records))
     assert "GreaterThanOrEqual(employee_count,0)" in plan(curated)
-    assert shuffles(curated) == 1 and "partial_min" in plan(curated)
+    assert shuffles(curated) == 1 and "row_number(), 1, Partial" in plan(curated)
     assert not fields_read(curated) & {"location", "labs", "accreditation_body"}
     assert shuffles(curation.reject(curation.measure(records))) == 0
 
@@ -50,6 +50,8 @@ def test_the_sweep_parses_each_line_once_in_the_jvm_without_a_shuffle(spark, sam
 
 
 def test_hot_keys_are_reduced_before_they_are_shuffled(records):
-    assert "partial_max" in plan(latest_records(records, "facility_name"))
+    latest = latest_records(records, "location.zip")
+    assert "row_number(), 1, Partial" in plan(latest)
+    assert not fields_read(latest) & {"address", "services", "labs", "accreditations"}
     urgent = plan(outlook.most_urgent_per_state(records, US_STATES, TODAY, 180))
     assert "row_number(), 10, Partial" in urgent

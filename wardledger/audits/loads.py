@@ -11,15 +11,14 @@ from wardledger.facilities.records import (
     facility_id,
     is_accredited_on,
     only_valid,
-    state_code,
 )
 from wardledger.facilities.states import States
 from wardledger.functions.arrays import length_or_null
 from wardledger.functions.file_keys import is_trigger_file
-from wardledger.functions.text import blank_to_null, strip
-from wardledger.operators.rules import Rule, all_pass, is_non_empty, verdict
+from wardledger.functions.text import blank_to_null, strip, upper_key
+from wardledger.operators.rules import Rule, all_pass, verdict
 from wardledger.operators.timelines import next_marks
-from wardledger.plans.curation import measure
+from wardledger.plans.curation import VALUES, measure, trimmed
 from wardledger.plans.expiry_rules import NO_ACCREDITATIONS
 from wardledger.session import in_parallel, materialize
 
@@ -65,7 +64,7 @@ def load_reconciliation(records: DataFrame) -> DataFrame:
 
 def rule_set_disagreement(records: DataFrame, states: States) -> DataFrame:
     """Records per snapshot under each combination of the three jobs' verdicts."""
-    has_accreditations = Rule(NO_ACCREDITATIONS, is_non_empty(F.col("accreditations")))
+    has_accreditations = Rule(NO_ACCREDITATIONS, quality.has_accreditations())
     return records.groupBy(
         "snapshot_date",
         verdict(_full_load_rules()).alias("curation_verdict"),
@@ -76,11 +75,12 @@ def rule_set_disagreement(records: DataFrame, states: States) -> DataFrame:
 
 def distinct_facility_records(records: DataFrame) -> DataFrame:
     """Each record once that is equal after normalization, with its copies and its first origin."""
-    normalized = records.withColumns(
+    fields = records.select("*", "location.state").drop("location")
+    normalized = fields.withColumns(
         {
             "facility_id": facility_id(),
             "facility_name": blank_to_null("facility_name"),
-            "state_code": state_code(),
+            "state_code": upper_key("state"),
         }
     )
     values = ["facility_id", "facility_name", "employee_count", "state_code", "snapshot_date"]
@@ -94,18 +94,12 @@ def distinct_facility_records(records: DataFrame) -> DataFrame:
 
 def conflicting_duplicates(records: DataFrame) -> DataFrame:
     """The ids whose valid records differ within a snapshot, so that curation had to choose."""
-    variant = F.struct(
-        "facility_name",
-        "employee_count",
-        "number_of_offered_services",
-        "expiry_date_of_first_accreditation",
-    )
     return (
-        measure(only_valid(records), "source_key")
+        trimmed(measure(only_valid(records), "source_key"))
         .groupBy("snapshot_date", "facility_id")
         .agg(
             F.count("*").alias("records"),
-            F.count_distinct(variant).alias("variants"),
+            F.count_distinct(F.struct(*VALUES)).alias("variants"),
             F.count_distinct("facility_name").alias("names"),
             F.count_distinct("source_key").alias("files"),
             F.min("employee_count").alias("min_employee_count"),

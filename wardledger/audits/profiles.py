@@ -24,7 +24,12 @@ _TEXT_FIELDS = {
     "state": "location.state",
     "zip": "location.zip",
 }
-_LIST_FIELDS = ("services", "labs", "accreditations")
+# The length of a list of objects is read from just one of their fields.
+_LIST_FIELDS = {
+    "services": "services",
+    "labs": "labs.lab_name",
+    "accreditations": "accreditations.accreditation_body",
+}
 
 _JSON_TYPES = {LongType: "number", StructType: "object", ArrayType: "array"}
 _EXPECTED_TYPES = {field.name: _JSON_TYPES.get(type(field.dataType), "string") for field in RECORD}
@@ -47,7 +52,7 @@ def bronze_column_profile(records: DataFrame) -> DataFrame:
     cells = F.array(
         *(cell(field, text=F.col(path)) for field, path in _TEXT_FIELDS.items()),
         cell("employee_count", size=F.col("employee_count")),
-        *(cell(field, size=length_or_null(field)) for field in _LIST_FIELDS),
+        *(cell(field, size=length_or_null(path)) for field, path in _LIST_FIELDS.items()),
     )
     values = (
         records.select("snapshot_date", F.inline(cells))

@@ -9,7 +9,7 @@ from wardledger.facilities import quality
 from wardledger.facilities.records import attributable_records
 from wardledger.facilities.states import States
 from wardledger.functions.dates import days_between
-from wardledger.operators.rules import Rule, all_pass, flag_violations, is_non_empty
+from wardledger.operators.rules import Rule, all_pass, flag_violations
 
 
 def rule_violation_flags(records: DataFrame, states: States) -> DataFrame:
@@ -22,7 +22,7 @@ def rule_violation_flags(records: DataFrame, states: States) -> DataFrame:
         Rule("bad_name", quality.has_name()),
         Rule("bad_employee_count", quality.has_employee_count()),
         Rule("bad_state", quality.has_known_state(states)),
-        Rule("no_accreditations", is_non_empty(F.col("accreditations"))),
+        Rule("no_accreditations", quality.has_accreditations()),
         Rule("no_snapshot_date", quality.has_snapshot_date()),
     ]
     flags = [rule.reason for rule in rules]

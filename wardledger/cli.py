@@ -52,7 +52,7 @@ def _reload(spark: SparkSession, args: Namespace) -> None:
     metrics = curation.metrics_table(spark, args.metrics)
     rejects = curation.rejects_table(spark, args.rejects)
     records = bronze.read_bronze(spark, args.raw_root, curation.RAW_FIELDS)
-    curation.reload_dates(metrics, rejects, records, args.dates)
+    curation.reload_dates(metrics, rejects, curation.measure(records), args.dates)
 
 
 def _sweep(spark: SparkSession, args: Namespace) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardledger.facilities.states import States
 from wardledger.functions.text import upper_key
-from wardledger.operators.rules import Rule, has_prefix, is_non_negative, is_not_blank
+from wardledger.operators.rules import Rule, has_prefix, is_non_empty, is_non_negative, is_not_blank
 
 ID_PREFIX = "FAC"
 ID_DIGITS = 5
@@ -37,6 +37,11 @@ def has_snapshot_date() -> Column:
     return F.col("snapshot_date").isNotNull()
 
 
+def has_accreditations() -> Column:
+    """Whether the record lists any accreditation, readable or not. One field is enough to tell."""
+    return is_non_empty(F.col("accreditations.valid_until"))
+
+
 def has_known_state(states: States) -> Column:
     """Whether the state is an accepted one; null for a null state or location."""
     return upper_key("location.state").isin(list(states))

@@ -92,13 +92,14 @@ def eligible_records(records: DataFrame, states: States) -> DataFrame:
 
 
 def latest_records(records: DataFrame, *values: Column | str) -> DataFrame:
-    """Per facility, the `snapshot_date` and `values` of its most recent valid record."""
-    candidates = only_valid(records).select(facility_id(), *RECENCY, *values)
-    return last_per_key(candidates, ["facility_id"], RECENCY).drop(*RECENCY[1:])
+    """Per facility, the `values` of its most recent valid record."""
+    latest = last_per_key(valid_records(records), ["facility_id"], RECENCY)
+    return latest.select("facility_id", *values)
 
 
 def daily_reports(records: DataFrame, *values: Column | str) -> DataFrame:
     """Per facility and snapshot date, the `values` of the valid record that landed last."""
+    # Most records are the only one of their day, so here it pays to shrink them before the shuffle.
     candidates = only_valid(records).select(facility_id(), *RECENCY, *values)
     reports = last_per_key(candidates, ["facility_id", "snapshot_date"], RECENCY[1:])
     return reports.drop(*RECENCY[1:])

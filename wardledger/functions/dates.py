@@ -1,5 +1,6 @@
 """Date parsing and arithmetic that does not depend on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -38,6 +39,11 @@ def within_days(day: Column, start: date, days: int) -> Column:
     return day.between(start, start + timedelta(days=days))
 
 
+def is_among(day: Column, dates: Iterable[date]) -> Column:
+    """Whether `day` is one of `dates`. Unlike a plain `isin`, this takes years before 1000."""
+    return day.isin([F.expr(f"DATE '{one.isoformat()}'") for one in dates])
+
+
 def days_between(earlier: Column | str, later: Column | str) -> Column:
     """`later` minus `earlier` in days."""
     return F.datediff(later, earlier).cast("bigint")

@@ -108,32 +108,23 @@ def reporting_gaps(records: DataFrame, today: date, tolerated_days: int = 14) ->
 
     `missed_snapshots` counts the dates in between on which any other facility reported.
     """
-    seen = (
+    reports = (
         views.valid_records(records)
         .where(F.col("snapshot_date") <= today)
         .select("facility_id", "snapshot_date")
-        .distinct()
     )
-    # One row per calendar day, with the number of snapshots from that day until yesterday.
-    before_today = (F.col("snapshot_date") < today).cast("bigint")
-    calendar = (
-        seen.select("snapshot_date")
-        .distinct()
-        .withColumn("to_come", F.sum(before_today).over(Window.orderBy(F.desc("snapshot_date"))))
-    )
-    timeline = _by_date("facility_id")
-    next_seen = F.lead("snapshot_date").over(timeline)
-    missed = F.col("to_come") - F.lead("to_come", default=0).over(timeline) - 1
+    # All snapshot dates and today in one sorted list, which the calendar bounds.
+    days = F.array_union(F.collect_set("snapshot_date"), F.array(F.lit(today)))
+    calendar = reports.agg(F.sort_array(days)).scalar()
+    end = F.coalesce("next_seen", F.lit(today))
+    missed = F.array_position(calendar, end) - F.array_position(calendar, F.col("last_seen")) - 1
     return (
-        seen.join(F.broadcast(calendar), "snapshot_date")
-        .select(
-            "facility_id",
-            F.col("snapshot_date").alias("last_seen"),
-            next_seen.alias("next_seen"),
-            days_between("snapshot_date", F.coalesce(next_seen, F.lit(today))).alias("gap_days"),
-            missed.alias("missed_snapshots"),
-        )
+        reports.distinct()
+        .withColumn("next_seen", F.lead("snapshot_date").over(_by_date("facility_id")))
+        .withColumnRenamed("snapshot_date", "last_seen")
+        .withColumn("gap_days", days_between("last_seen", end))
         .where(F.col("gap_days") > tolerated_days)
+        .withColumn("missed_snapshots", missed)
     )
 
 

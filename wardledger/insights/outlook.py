@@ -11,13 +11,13 @@ from wardledger.facilities.states import States, state_days
 from wardledger.functions.arrays import length_or_zero
 from wardledger.functions.dates import days_between, strict_date, within_days
 from wardledger.functions.text import strip, upper_key
-from wardledger.operators.dedup import top_per_key
+from wardledger.operators.dedup import last_per_key, top_per_key
 
 
 def expiring_facility_records(records: DataFrame, today: date, months: int) -> DataFrame:
     """The latest records, nested and unchanged, that have a term ending within `months` months."""
-    latest = views.latest_records(records, F.struct(*RECORD_FIELDS).alias("record"))
-    return latest.select("record.*").where(F.array_size(_ending_within(today, months)) > 0)
+    latest = last_per_key(views.only_valid(records), [upper_key("facility_id")], views.RECENCY)
+    return latest.select(*RECORD_FIELDS).where(F.array_size(_ending_within(today, months)) > 0)
 
 
 def summarize_expiring(selected: DataFrame, today: date, months: int) -> DataFrame:

@@ -61,7 +61,7 @@ def _labelled_terms(records: DataFrame, splits: Mapping[str, tuple[date, date]])
         *views.RECENCY[1:],
         F.log1p(F.least("employee_count", F.lit(_MAX_STAFF))).alias("staff"),
         _damped_length("services").alias("service_count"),
-        _damped_length("labs").alias("lab_count"),
+        _damped_length("labs.lab_name").alias("lab_count"),
         _damped_length("accreditations").alias("accreditation_count"),
     ).where(views.names_accreditation() & (expiry >= earliest))
     split = F.coalesce(*(F.when(expiry.between(*span), name) for name, span in splits.items()))

@@ -26,17 +26,14 @@ def estimate_employee_counts(records: DataFrame) -> DataFrame:
     are held out as `test`, and a ridge regression of the logarithm of the count on services, labs
     and words of the name is fitted on the rest. It is fitted once more without the outliers.
     """
-    fields = ["facility_id", "facility_name", "employee_count", "services", "labs.lab_name"]
-    candidates = views.attributable_records(records).select(*fields, *views.RECENCY)
+    latest = last_per_key(views.attributable_records(records), ["facility_id"], views.RECENCY)
     split = (
         F.when(~has_employee_count(), "missing")
         .when(F.col("facility_id").rlike(r"[05]\z"), "test")
         .otherwise("train")
     )
     facilities = materialize(
-        last_per_key(candidates, ["facility_id"], views.RECENCY).select(
-            "facility_id", split.alias("split"), "employee_count", _tokens().alias("tokens")
-        )
+        latest.select("facility_id", split.alias("split"), "employee_count", _tokens())
     )
     estimate = F.round(F.expm1(F.greatest("prediction", F.lit(0.0))), 3).alias("estimate")
     return _with_prediction(facilities).select("facility_id", "split", "employee_count", estimate)
@@ -46,9 +43,9 @@ def _tokens() -> Column:
     words = F.regexp_extract_all(F.lower("facility_name"), F.lit(r"\p{L}+"), 0)
     return F.concat(
         tagged("service", views.service_set()),
-        tagged("lab", sorted_set("lab_name")),
+        tagged("lab", sorted_set("labs.lab_name")),
         tagged("name", sorted_set(words)),
-    )
+    ).alias("tokens")
 
 
 def _with_prediction(facilities: DataFrame) -> DataFrame:

@@ -1,49 +1,31 @@
-"""Choose rows per key. Every task reduces its own rows first, so a hot key is harmless."""
+"""Choose rows per key.
 
-from collections.abc import Callable, Sequence
+Spark applies a limit on a row number before the shuffle as well, so every task passes on only its
+own best rows and a hot key is harmless. It also drops the columns that nothing uses afterwards.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+Columns = Sequence[Column | str]
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The row of each key that is smallest in `order`, where nulls come first."""
-    return _one_per_key(rows, keys, order, F.min_by)
 
+def first_per_key(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
+    """The row of each key that comes first in `order`."""
+    return top_per_key(rows, keys, order, 1).drop("position")
 
-def last_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column
-) -> DataFrame:
-    """The row of each key that is greatest in `order`.
 
-    `totals` add or replace columns with aggregates over all rows of the key.
-    """
-    return _one_per_key(rows, keys, order, F.max_by, **totals)
-
-
-def _one_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    choose: Callable[[Column, Column], Column],
-    **totals: Column,
-) -> DataFrame:
-    values = [name for name in rows.columns if name not in keys and name not in totals]
-    chosen = choose(F.struct(*values), F.struct(*order)).alias("_chosen")
-    return (
-        rows.groupBy(*keys)
-        .agg(chosen, *(total.alias(name) for name, total in totals.items()))
-        .select(*keys, "_chosen.*", *totals)
-    )
+def last_per_key(rows: DataFrame, keys: Columns, order: Sequence[str]) -> DataFrame:
+    """The row of each key that is greatest in the columns `order`."""
+    return first_per_key(rows, keys, [F.desc(name) for name in order])
 
 
-def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
-) -> DataFrame:
+def top_per_key(rows: DataFrame, keys: Columns, order: Columns, limit: int) -> DataFrame:
     """The first `limit` rows of each key, with their `position` from 1.
 
-    Spark applies the limit before the shuffle as well, up to
-    `spark.sql.optimizer.windowGroupLimitThreshold` rows.
+    Keep `limit` within `spark.sql.optimizer.windowGroupLimitThreshold`, which is 1000 by default.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return (

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from wardledger import storage
 from wardledger.facilities import quality
-from wardledger.facilities.records import facility_name, only_valid
+from wardledger.facilities.records import only_valid
 from wardledger.functions.arrays import first_element, length_or_zero
-from wardledger.functions.dates import strict_date
+from wardledger.functions.dates import is_among, strict_date
 from wardledger.functions.text import strip
 from wardledger.operators.dedup import first_per_key
 from wardledger.operators.joins import balanced_join, on_new_dates
@@ -29,6 +29,14 @@ _MEASURES = (
 METRICS = f"{_MEASURES}, snapshot_date date"
 REJECTS = f"{_MEASURES}, reject_reason string, snapshot_date date"
 
+# The values in which duplicates can differ, in the order in which they decide between them.
+VALUES = (
+    "facility_name",
+    "employee_count",
+    "number_of_offered_services",
+    "expiry_date_of_first_accreditation",
+)
+
 # The record fields that curation reads.
 RAW_FIELDS = (
     "facility_id",
@@ -43,12 +51,12 @@ RAW_FIELDS = (
 def measure(records: DataFrame, *others: str) -> DataFrame:
     """Reduce every record, good or bad, to the columns of the metrics table and any `others`.
 
-    Ids keep their case. The first accreditation is the first in the list, not the first to expire.
+    The first accreditation is the first in the list, not the first to expire.
     """
     first_expiry = strict_date(first_element("accreditations.valid_until"))
     return records.select(
-        strip("facility_id").alias("facility_id"),
-        facility_name(),
+        "facility_id",
+        "facility_name",
         "employee_count",
         length_or_zero("services").alias("number_of_offered_services"),
         first_expiry.alias("expiry_date_of_first_accreditation"),
@@ -57,18 +65,20 @@ def measure(records: DataFrame, *others: str) -> DataFrame:
     )
 
 
+def trimmed(measured: DataFrame) -> DataFrame:
+    """The rows with their id and name trimmed. Ids keep their case."""
+    return measured.withColumns({name: strip(name) for name in ("facility_id", "facility_name")})
+
+
 def curate(measured: DataFrame) -> DataFrame:
     """One valid row per snapshot and id. The smallest duplicate wins, so that loads repeat."""
-    expiry = F.col("expiry_date_of_first_accreditation")
-    nulls_last = expiry.isNull(), expiry
-    order = ["facility_name", "employee_count", "number_of_offered_services", *nulls_last]
-    kept = first_per_key(only_valid(measured), ["facility_id", "snapshot_date"], order)
-    return kept.select(*measured.columns)
+    order = [F.asc_nulls_last(name) for name in VALUES]
+    return first_per_key(trimmed(only_valid(measured)), ["facility_id", "snapshot_date"], order)
 
 
 def reject(measured: DataFrame, reject_null_id: bool = True) -> DataFrame:
     """Every row that fails a rule, repeats included, with the first rule that it fails."""
-    return reject_with_reason(measured, quality.basic_rules(reject_null_id))
+    return trimmed(reject_with_reason(measured, quality.basic_rules(reject_null_id)))
 
 
 def metrics_table(spark: SparkSession, path: str, name: str | None = None) -> ParquetTable:
@@ -141,14 +151,14 @@ def run_curation(
 
 
 def reload_dates(
-    metrics: ParquetTable, rejects: ParquetTable, records: DataFrame, dates: Collection[date]
+    metrics: ParquetTable, rejects: ParquetTable, measured: DataFrame, dates: Collection[date]
 ) -> None:
-    """Replace `dates` in both tables by what `records` give for them now, be it nothing."""
-    with cached(measure(records.where(F.col("snapshot_date").isin(list(dates))))) as measured:
+    """Replace `dates` in both tables by what the records give for them now, be it nothing."""
+    with cached(measured.where(is_among(F.col("snapshot_date"), dates))) as wanted:
         in_parallel(
-            records.sparkSession,
-            lambda: metrics.replace_dates(curate(measured), dates),
-            lambda: rejects.replace_dates(reject(measured), dates),
+            measured.sparkSession,
+            lambda: metrics.replace_dates(curate(wanted), dates),
+            lambda: rejects.replace_dates(reject(wanted), dates),
         )
     log.info("reloaded %d snapshot dates in %s and %s", len(dates), metrics.path, rejects.path)
 
@@ -160,6 +170,7 @@ def refresh_snapshots(
 
     The rows of a file in `resent` take the place of all of its rows in `records`.
     """
+    records, resent = measure(records, "source_key"), measure(resent, "source_key")
     corrected = materialize(resent.select("source_key").distinct())
     file_dates = records.select("source_key", "snapshot_date").distinct()
     replaced = file_dates.join(corrected, "source_key", "left_semi")

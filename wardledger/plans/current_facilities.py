@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.facilities import records as views
-from wardledger.operators.dedup import last_per_key
+from wardledger.session import materialize
 from wardledger.sinks.batch_tables import UpsertTable
 
 # The table also stores what made a row win, so that a merge never needs an earlier delivery.
@@ -33,15 +33,9 @@ def merge_delivery(path: str, delivery: DataFrame, is_correction: bool = False)
         *views.RECENCY,
         F.lit(is_correction).alias("is_correction"),
     )
-    delivered = candidates.select("facility_id").distinct()
+    delivered = materialize(_one_per_facility(candidates))
     stored = table.read().join(delivered, "facility_id", "left_semi")
-    merged = last_per_key(
-        candidates.unionByName(stored),
-        ["facility_id"],
-        _ORDER,
-        first_snapshot_date=F.min("first_snapshot_date"),
-    )
-    table.write(merged)
+    table.write(_one_per_facility(delivered.unionByName(stored)))
 
 
 def read_current_facilities(spark: SparkSession, path: str) -> DataFrame:
@@ -49,5 +43,17 @@ def read_current_facilities(spark: SparkSession, path: str) -> DataFrame:
     return _table(spark, path).read().drop(*_ORDER[1:])
 
 
+def _one_per_facility(rows: DataFrame) -> DataFrame:
+    values = rows.drop("facility_id", "first_snapshot_date").columns
+    return (
+        rows.groupBy("facility_id")
+        .agg(
+            F.max_by(F.struct(*values), F.struct(*_ORDER)).alias("winner"),
+            F.min("first_snapshot_date").alias("first_snapshot_date"),
+        )
+        .select("facility_id", "winner.*", "first_snapshot_date")
+    )
+
+
 def _table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, _SCHEMA, ["facility_id"])

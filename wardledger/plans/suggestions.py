@@ -31,8 +31,9 @@ def suggest_states(records: DataFrame, states: States) -> DataFrame:
     basis = F.when(by_name.isNotNull(), "name").when(F.isnotnull("state_code"), "zip")
     return (
         keep_valid(records, quality.basic_rules())
-        .where(~quality.has_known_state(states).eqNullSafe(True))
-        .groupBy(views.facility_id(), "location.state", _zip_code())
+        .where(~F.coalesce(quality.has_known_state(states), F.lit(False)))
+        .select(views.facility_id(), "location.state", _zip_code())
+        .groupBy("facility_id", "state", "zip")
         .agg(F.count("*").alias("records"))
         .join(by_zip, "zip", "left")
         .select(

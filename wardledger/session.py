@@ -12,27 +12,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-_SETTINGS = {
+_AT_START = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Split a hot join key even when an aggregation on the same key follows the join.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Noting the Python call site of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_ANYWHERE = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split a skewed join even when an aggregation on the same key follows it.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Registering a table's partitions need not list the files in each of them.
     "spark.sql.hive.gatherFastStats": "false",
 }
+_ON_A_CLUSTER = {
+    # Stream state that no watermark limits must not have to fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_ON_ONE_MACHINE = {
+    "spark.sql.shuffle.partitions": "8",
+    # A local file is listed or opened in far less time than it takes to start a task.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+    "spark.sql.files.openCostInBytes": "512k",
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings. The jobs also run on any other session."""
+    """Start a session with the recommended settings. The jobs also run on any other session.
+
+    SQL settings that are given here, or to `spark-submit`, take precedence.
+    """
     builder = SparkSession.builder.appName("wardledger")
     if master:
         builder = builder.master(master)
-    return builder.config(map=_SETTINGS | dict(settings or {})).getOrCreate()
+    spark = builder.config(map=_AT_START | dict(settings or {})).getOrCreate()
+    given = spark.sparkContext.getConf()
+    recommended = _ANYWHERE | (_ON_ONE_MACHINE if _is_local(spark) else _ON_A_CLUSTER)
+    for name, value in recommended.items():
+        if not given.contains(name) and name not in (settings or {}):
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="wardledger-")
     if context.getCheckpointDir() is None:
@@ -76,3 +100,7 @@ def in_parallel(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

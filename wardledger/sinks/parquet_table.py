@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardledger import storage
+from wardledger.functions.dates import is_among
 from wardledger.operators.balancing import arrange_for_writing
 from wardledger.sources.tables import literal_table
 
@@ -63,7 +64,7 @@ class ParquetTable:
         """Replace the given date partitions by their part of `rows`, even where that is empty."""
         folders = [storage.join(self.path, f"{self.partition_by}={day}") for day in dates]
         old_files = {folder: storage.children(self.spark, folder) for folder in folders}
-        self.replace_partitions(rows.where(F.col(self.partition_by).isin(list(dates))))
+        self.replace_partitions(rows.where(is_among(F.col(self.partition_by), dates)))
 
         nothing = literal_table(self.spark, [], self.schema).drop(self.partition_by)
         for folder, files in old_files.items():

@@ -1,7 +1,7 @@
 """Tables that are kept current from a stream of facility records.
 
 Each job is one streaming aggregation, so copies and hot ids are merged before the shuffle. None has
-a watermark, because a late record must still correct the past; see the README on sizing the state.
+a watermark, because a late record must still correct the past; docs/operations.md sizes the state.
 """
 
 from datetime import date
