@@ -50,7 +50,7 @@ def test_sql_sees_both_tables(run):
 
 def test_named_queries_run_on_an_archive_with_their_options(spark, tmp_path, run):
     run("archive @raw @tables")
-    run("query accreditation_runoff @tables --set today=2025-09-01 --set days=1 --output @result")
+    run("query accreditation_runoff @tables --set today=2025-09-01 --set days=1 --save @result")
     result = spark.read.parquet(f"{tmp_path}/result").toPandas()
     assert sorted(set(map(str, result.on_date))) == ["2025-09-01", "2025-09-02"]
     assert result.still_accredited.sum() > 0

@@ -1,5 +1,6 @@
 """Every named query that has a SQL statement returns what that statement does."""
 
+import re
 from functools import partial
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import wardledger
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan
 from wardledger.catalog import QUERIES
 from wardledger.session import in_parallel
 from wardledger.sql import statement
@@ -28,6 +29,7 @@ def with_runs_named_after_waves(stored):
 def test_on_sample_odd_and_empty_tables(spark, sample_dir, odd_dir, empty_dir, name):
     def compare(data_dir: str) -> None:
         result = QUERIES[name](spark, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan(result))
         if name == "state_report_on_arrival":
             result = with_runs_named_after_waves(result)
         assert_matches_sql(result, statement(PACKAGES[name], name), data_dir)

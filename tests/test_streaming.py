@@ -1,11 +1,14 @@
 """Streams give the same tables whatever the batches, stops and replays on the way."""
 
+import re
+from datetime import date
 from functools import partial
 from pathlib import Path
 
 import pytest
 
-from tests.support import add_part, assert_matches_sql, write_tables
+from tests.support import add_part, assert_matches_sql, assert_same_rows, plan, write_tables
+from wardledger.plans.queries import expiring_accreditations
 from wardledger.sql import statement
 from wardledger.streaming import queries
 
@@ -14,6 +17,7 @@ STREAMED_TABLES = {
     "stream_bronze_ingest": "facility_lines",
     "stream_delivery_sessions": "arrival_notices",
     "stream_expiry_alerts": "facility_records",
+    "stream_expiry_index": "facility_lines",
     "stream_reject_windows": "facility_records",
     "stream_state_counts_refresh": "facility_records",
     "stream_status_changes": "facility_records",
@@ -41,3 +45,11 @@ def test_three_deliveries_and_a_replay(spark, tmp_path, odd_rows, name, table):
             forget_last_commit(output)
             catch_up()
     assert_matches_sql(result, statement("streaming", name), data_dir)
+
+
+def test_the_expiry_index_answers_a_later_day_from_a_few_partitions(spark, tmp_path, odd_dir):
+    later = {"run_date": date(2025, 11, 15), "window_days": 92}
+    queries.stream_expiry_index(spark, odd_dir, output=str(tmp_path))
+    indexed = queries.stream_expiry_index(spark, odd_dir, output=str(tmp_path), **later)
+    assert_same_rows(indexed.collect(), expiring_accreditations(spark, odd_dir, **later).collect())
+    assert re.search(r"PartitionFilters: .*>= 2025-10-01.*<= 2026-02-15", plan(indexed))

@@ -84,7 +84,7 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run Spark SQL on the raw files, as the tables `bronze` and, by date folder, `snapshots`."""
     bronze.register_bronze_table(spark, "bronze", args.raw_root)
     bronze.register_snapshot_table(spark, "snapshots", args.raw_root)
-    _deliver(spark.sql(args.statement), args.output)
+    _deliver(spark.sql(args.statement), args.save)
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
@@ -101,7 +101,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         if name not in options:
             raise SystemExit(f"{args.name} has no option {name}; it has {list(options)}")
         values[name] = _OPTION_PARSERS.get(options[name].annotation, str)(text)
-    _deliver(query(spark, args.data_dir, **values), args.output)
+    _deliver(query(spark, args.data_dir, **values), args.save)
 
 
 def _list() -> None:
@@ -112,9 +112,9 @@ def _list() -> None:
         print(f"    {_summary(query)}")
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
-    if output:
-        result.write.parquet(output)
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show(truncate=60)
 
@@ -184,6 +184,6 @@ def _parser() -> ArgumentParser:
     query.add_argument("data_dir")
     query.add_argument("--set", **_ASSIGNMENTS, help="an option of the query")
     for asking in (sql, query):
-        asking.add_argument("--output", help="a new folder for the result; default: show 20 rows")
+        asking.add_argument("--save", help="a new Parquet folder for the result; default: show it")
     command(_list)
     return parser

@@ -13,10 +13,10 @@ from wardledger.sinks.parquet_table import ParquetTable
 from wardledger.sources.tables import read_records, read_states
 
 
-def facility_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def facility_history(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """The written table of each facility's versions, with the dates between which they held."""
     versions = history.facility_history(read_records(spark, data_dir))
-    table = ParquetTable(spark, scratch_folder(spark, "history"), versions.schema)
+    table = ParquetTable(spark, output or scratch_folder(spark, "history"), versions.schema)
     table.create(versions)
     return table.read()
 
@@ -45,10 +45,10 @@ def state_counts_backfill(
 
 
 def facilities_expiring_six_months(
-    spark: SparkSession, data_dir: str, today: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, today: date = REPORT_DATE, output: str = ""
 ) -> DataFrame:
     """Write out the facilities with a term ending within six months, and summarize that export."""
-    folder = scratch_folder(spark, "expiring-facilities")
+    folder = output or scratch_folder(spark, "expiring-facilities")
     records = read_records(spark, data_dir)
     export_json_lines(outlook.expiring_facility_records(records, today, months=6), folder)
     return outlook.summarize_expiring(spark.read.json(folder, RECORD), today, months=6)
@@ -122,10 +122,10 @@ def similar_facility_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.similar_facility_names(read_records(spark, data_dir))
 
 
-def approx_accredited_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_accredited_rollup(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Distinct accredited facilities per state, week and overall, from stored daily sketches."""
     records, states = read_records(spark, data_dir), read_states(spark, data_dir)
-    table = estimates.summary_table(spark, scratch_folder(spark, "summaries"))
+    table = estimates.summary_table(spark, output or scratch_folder(spark, "summaries"))
     table.create(estimates.daily_summaries(records, states))
     return estimates.weekly_rollup(table.read())
 

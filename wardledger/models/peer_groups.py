@@ -22,46 +22,48 @@ _STARTS = 3
 def peer_groups(records: DataFrame, groups: int = 6) -> DataFrame:
     """Each facility that offers a service, its `peer_group` and its distance from the group's mean.
 
-    A facility is a vector with a 0 or 1 per service of its most recent valid record.
+    A facility is a vector with a 0 or 1 per service of its most recent valid record. Equal vectors
+    are merged first and carry their number as a weight.
     """
     facilities = materialize(
-        views.latest_records(records, "services")
-        .select("facility_id", views.service_set().alias("tokens"))
-        .where(F.array_size("tokens") > 0)
+        views.latest_records(records, views.service_set().alias("tokens"))
+    ).where(F.array_size("tokens") > 0)
+    vectors = materialize(facilities.groupBy("tokens").agg(F.count("*").alias("weight")))
+    placed = materialize(_with_distances(_with_group(vectors, groups)))
+    service_count = length_or_zero("tokens").alias("service_count")
+    return balanced_join(facilities, placed, ["tokens"]).select(
+        "facility_id", service_count, "peer_group", "squared_distance"
     )
-    return _with_distances(_with_group(facilities, groups))
 
 
-def _with_group(facilities: DataFrame, groups: int) -> DataFrame:
-    vocabulary = commonest_tokens(facilities, _MAX_SERVICES)
+def _with_group(vectors: DataFrame, groups: int) -> DataFrame:
+    vocabulary = commonest_tokens(vectors, _MAX_SERVICES)
     if not vocabulary:
-        return facilities.withColumn("peer_group", F.lit(0))
-    vectors = with_features(facilities, vocabulary)
-    starts = [KMeans(k=groups, seed=seed, predictionCol="peer_group") for seed in range(_STARTS)]
-    models = in_parallel(vectors.sparkSession, *(partial(start.fit, vectors) for start in starts))
+        return vectors.withColumn("peer_group", F.lit(0))
+    points = with_features(vectors, vocabulary)
+    starts = [
+        KMeans(k=groups, seed=seed, weightCol="weight", predictionCol="peer_group")
+        for seed in range(_STARTS)
+    ]
+    models = in_parallel(points.sparkSession, *(partial(start.fit, points) for start in starts))
     best = min(models, key=lambda model: round(model.summary.trainingCost, 3))
-    return best.transform(vectors).drop("features")
+    return best.transform(points).drop("features")
 
 
 def _with_distances(grouped: DataFrame) -> DataFrame:
-    """Add |x - m|^2 as |x|^2 - 2 x.m + |m|^2, which needs only the services that a facility has."""
-    offers = grouped.select(
-        "facility_id",
-        length_or_zero("tokens").alias("service_count"),
-        F.col("peer_group").cast("bigint"),
-        F.explode("tokens").alias("service"),
-    )
-    sizes = grouped.groupBy("peer_group").agg(F.count("*").alias("members"))
+    """Add |x - m|^2 as |x|^2 - 2 x.m + |m|^2, which needs only the services that a vector has."""
+    offers = grouped.withColumn("service", F.explode("tokens"))
+    sizes = grouped.groupBy("peer_group").agg(F.sum("weight").alias("members"))
     means = materialize(
         offers.groupBy("peer_group", "service")
-        .count()
+        .agg(F.sum("weight").alias("providers"))
         .join(sizes, "peer_group")
-        .select("peer_group", "service", (F.col("count") / F.col("members")).alias("mean"))
+        .select("peer_group", "service", (F.col("providers") / F.col("members")).alias("mean"))
     )
     norms = means.groupBy("peer_group").agg(F.sum(F.col("mean") ** 2).alias("norm"))
-    distance = F.col("service_count") - 2 * F.sum("mean") + F.first("norm")
+    distance = F.count("*") - 2 * F.sum("mean") + F.first("norm")
     return (
         balanced_join(offers, means.join(norms, "peer_group"), ["peer_group", "service"])
-        .groupBy("facility_id", "service_count", "peer_group")
+        .groupBy("tokens", F.col("peer_group").cast("bigint").alias("peer_group"))
         .agg(F.round(F.greatest(distance, F.lit(0.0)), 10).alias("squared_distance"))
     )

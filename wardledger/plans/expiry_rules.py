@@ -68,6 +68,11 @@ def judge_lines(lines: DataFrame, run_date: date, window_days: int) -> DataFrame
 
 def expiring_rows(judged: DataFrame, run_date: date) -> DataFrame:
     """One row per expiring accreditation: the report's columns and `SOURCE_ORDER`."""
+    return as_report(expiring_terms(judged), run_date)
+
+
+def expiring_terms(judged: DataFrame) -> DataFrame:
+    """The part of `expiring_rows` that is the same on any run date."""
     return judged.select("*", F.inline("finding.expiring")).select(
         strip("finding.facility_id").alias("facility_id"),
         strip("finding.details.facility_name").alias("facility_name"),
@@ -75,16 +80,25 @@ def expiring_rows(judged: DataFrame, run_date: date) -> DataFrame:
         "finding.details.employee_count",
         "accreditation_body",
         "accreditation_id",
-        F.col("day").cast("string").alias("valid_until"),
-        days_between(F.lit(run_date), "day").alias("days_until_expiry"),
-        F.lit(run_date.isoformat()).alias("run_date"),
-        snapshot_label(run_date),
+        F.col("day").alias("valid_until"),
         "source_key",
         F.col("line_no").alias("source_line"),
         "element_no",
     )
 
 
+def as_report(terms: DataFrame, run_date: date) -> DataFrame:
+    """Complete `expiring_terms` to the rows of one day's report."""
+    return terms.select(
+        *terms.drop("valid_until", *SOURCE_ORDER).columns,
+        F.col("valid_until").cast("string"),
+        days_between(F.lit(run_date), "valid_until").alias("days_until_expiry"),
+        F.lit(run_date.isoformat()).alias("run_date"),
+        snapshot_label(run_date),
+        *SOURCE_ORDER,
+    )
+
+
 def quarantine_rows(judged: DataFrame, run_date: date) -> DataFrame:
     """One row per rejected line, record or accreditation: its columns and `SOURCE_ORDER`."""
     reason, sent_id = F.col("finding.reject_reason"), F.col("finding.facility_id")

@@ -1,7 +1,8 @@
 """The batch jobs as named queries over a folder of input tables.
 
-Each query runs its job into a new scratch folder and returns what the job wrote. Incremental jobs
-are replayed as they ran: once on what had landed by `first_load_at`, and once on everything.
+Each query runs its job into a new scratch folder, unless it is given an `output`, and returns what
+the job wrote. Incremental jobs are replayed as they ran: once on what had landed by
+`first_load_at`, and once on everything.
 """
 
 import uuid
@@ -200,10 +201,10 @@ def facility_current_upsert(
     return current_facilities.read_current_facilities(spark, path)
 
 
-def reject_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_repair(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """The records rejected for their name or staff count, mended from an earlier good record."""
     repairs = repair.repair_rejects(read_records(spark, data_dir))
-    repair.write_repairs(repairs, scratch_folder(spark, "repairs"))
+    repair.write_repairs(repairs, output or scratch_folder(spark, "repairs"))
     return repairs.select(
         "source_key",
         "line_no",
@@ -228,10 +229,10 @@ def expiry_date_suggestions(
     return suggestions.suggest_expiry_dates(read_records(spark, data_dir), today)
 
 
-def malformed_line_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+def malformed_line_salvage(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """The records recovered from unreadable lines, how, and whether they can be loaded."""
     salvaged = materialize(salvage.salvage_records(read_archived_lines(spark, data_dir)))
-    salvage.write_for_reload(salvaged, scratch_folder(spark, "salvaged"))
+    salvage.write_for_reload(salvaged, output or scratch_folder(spark, "salvaged"))
     return salvaged.select(
         "source_key",
         "line_no",

@@ -17,19 +17,15 @@ _INGESTED_RECORD = StructType([*RECORD, LANDED_RECORD["source_key"], LANDED_RECO
 def ingest_lines(
     lines: DataFrame, output_root: str, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Start one stream for each table. Neither shuffles nor keeps state.
-
-    Spark's file sink logs the files of each finished batch, so each line is stored exactly once.
-    """
+    """Start one stream for each table. Neither shuffles nor keeps state."""
     writers = {
         _RECORDS: parse_records(lines).writeStream.partitionBy("snapshot_date"),
         _QUARANTINE: malformed_lines(lines).writeStream,
     }
-    streams = []
-    for table, writer in writers.items():
-        path = storage.join(output_root, table)
-        streams.append(runner.start(writer.format("parquet").option("path", path), path, interval))
-    return streams
+    return [
+        runner.start_parquet(writer, storage.join(output_root, table), interval)
+        for table, writer in writers.items()
+    ]
 
 
 def read_ingested_records(spark: SparkSession, output_root: str) -> DataFrame:

@@ -14,10 +14,11 @@ from wardledger.defaults import FIRST_LOAD_AT, REPORT_DATE, WINDOW_DAYS
 from wardledger.facilities.records import split_by_landing
 from wardledger.functions.arrays import length_or_null
 from wardledger.plans import state_report
+from wardledger.plans.expiry_rules import SOURCE_ORDER
 from wardledger.session import scratch_folder
 from wardledger.sinks.named_files import restore_raw_files
 from wardledger.sources.tables import read_archived_lines, read_states, read_table, stream_table
-from wardledger.streaming import arrivals, ingest, monitors, notices
+from wardledger.streaming import arrivals, expiry_index, ingest, monitors, notices
 from wardledger.streaming.runner import await_all
 
 
@@ -57,6 +58,20 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str, output: str = "") -
     return records.unionByName(quarantined, allowMissingColumns=True)
 
 
+def stream_expiry_index(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = REPORT_DATE,
+    window_days: int = WINDOW_DAYS,
+    output: str = "",
+) -> DataFrame:
+    """The expiry report, answered from an index to which only new lines have to be added."""
+    path = output or scratch_folder(spark, "expiry-index")
+    lines = stream_table(spark, data_dir, "facility_lines")
+    expiry_index.index_lines(lines, path, since=run_date).awaitTermination()
+    return expiry_index.indexed_report(spark, path, run_date, window_days).drop(*SOURCE_ORDER)
+
+
 def stream_state_counts_refresh(
     spark: SparkSession, data_dir: str, today: date = REPORT_DATE, output: str = ""
 ) -> DataFrame:

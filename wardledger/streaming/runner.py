@@ -22,6 +22,11 @@ def start(writer: DataStreamWriter, output: str, interval: str | None) -> Stream
     return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
+def start_parquet(writer: DataStreamWriter, path: str, interval: str | None) -> StreamingQuery:
+    """Start appending to a Parquet table. Spark logs each batch's files, so no row repeats."""
+    return start(writer.format("parquet").option("path", path), path, interval)
+
+
 def write_updates(
     updates: DataFrame,
     table: AppendTable,
