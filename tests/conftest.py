@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import AS_IF_LARGE, settings, write_tables
+from tests.support import AS_IF_LARGE, write_tables
 from wardledger.operators import joins
-from wardledger.session import build_session
+from wardledger.session import build_session, changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +30,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -5,7 +5,7 @@ import io
 import json
 import os
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -223,19 +223,6 @@ def visible_files(root: Path) -> dict[str, bytes]:
     return {str(path): (root / path).read_bytes() for path in shown}
 
 
-@contextmanager
-def settings(spark, changes: dict[str, str]):
-    """Change session settings inside the block."""
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 # Makes small inputs behave like large ones: many splits, many tasks and no automatic broadcast.
 AS_IF_LARGE = {
     "spark.sql.files.maxPartitionBytes": "4096",

@@ -1,6 +1,7 @@
 """Curation over several days: late files, reruns, stops and corrections."""
 
 import os
+import shutil
 
 import pytest
 
@@ -69,6 +70,15 @@ def test_backdated_and_rewritten_files_are_not_missed(lake):
     assert lake.run() == (["FAC1", "FAC2", "FAC3"], [])
 
 
+def test_a_date_that_was_taken_out_of_a_table_is_loaded_afresh(lake):
+    lake.land("a.jsonl", 10, "FAC1")
+    lake.run()
+    lake.land("late.jsonl", 10, "FAC2")
+    assert lake.run() == (["FAC1"], [])
+    shutil.rmtree(lake.tables / "metrics/snapshot_date=2025-08-10")
+    assert lake.run() == (["FAC1", "FAC2"], [])
+
+
 @pytest.mark.parametrize("step", ["append_metrics", "append_rejects"])
 def test_a_run_that_stopped_between_the_tables_is_simply_repeated(lake, monkeypatch, step):
     assert lake.run() == ([], [])

@@ -11,12 +11,12 @@ from wardledger.audits.profiles import frequent_facility_ids
 from wardledger.catalog import QUERIES
 from wardledger.facilities.states import US_STATES
 from wardledger.insights import estimates
-from wardledger.sql import with_shared_views
+from wardledger.sql import statement
 
 
 def exact(sql: str, data_dir: str) -> dict:
     """The rows of a statement by their first two columns."""
-    return {row[:2]: row[2:] for row in run_sql(with_shared_views(sql), data_dir).fetchall()}
+    return {row[:2]: row[2:] for row in run_sql(sql, data_dir).fetchall()}
 
 
 def by_key(result) -> dict:
@@ -26,10 +26,7 @@ def by_key(result) -> dict:
 
 
 def test_the_rollup_is_within_five_percent_at_every_level(spark, data_dir):
-    sql = """SELECT state_code, date_trunc('week', snapshot_date)::DATE AS week_start,
-                    count(DISTINCT facility), count(*)
-             FROM eligible WHERE accredited_until >= snapshot_date
-             GROUP BY CUBE (state_code, week_start) HAVING count(*) > 0"""
+    sql = statement("insights", "exact_accredited_rollup")
     expected = exact(sql, data_dir)
     found = by_key(QUERIES["approx_accredited_rollup"](spark, data_dir))
     assert found.keys() == expected.keys()
@@ -48,8 +45,7 @@ def test_summaries_stay_small_and_merge_without_counting_twice(spark):
 
 
 def test_quantiles_are_values_within_one_percent_of_their_rank(spark, data_dir):
-    sql = """SELECT snapshot_date, body, list_sort(list(expiry - snapshot_date))
-             FROM valid_terms WHERE expiry IS NOT NULL GROUP BY ALL"""
+    sql = statement("insights", "sorted_remaining_days")
     expected = exact(sql, data_dir)
     found = by_key(QUERIES["approx_expiry_quantiles"](spark, data_dir))
     assert found.keys() == expected.keys()
@@ -62,9 +58,7 @@ def test_quantiles_are_values_within_one_percent_of_their_rank(spark, data_dir):
 
 
 def test_frequent_ids_are_all_found_and_no_rare_ones(spark, data_dir):
-    sql = """SELECT snapshot_date, facility, count(*),
-                    sum(count(*)) OVER (PARTITION BY snapshot_date)
-             FROM records WHERE snapshot_date IS NOT NULL AND facility IS NOT NULL GROUP BY 1, 2"""
+    sql = statement("audits", "records_per_facility_id")
     expected = exact(sql, data_dir)
     found = by_key(QUERIES["frequent_facility_ids"](spark, data_dir))
     assert found.keys() >= {key for key, (count, total) in expected.items() if count * 50 >= total}
@@ -83,11 +77,10 @@ def test_frequent_ids_stand_out_among_far_more_ids_than_the_sketch_holds(spark):
 
 
 def test_similar_names_are_those_that_comparing_all_pairs_finds(spark, data_dir):
-    sql = """SELECT left(trim(location.zip, :spaces), 5) AS zip5, list((facility, name))
-             FROM latest WHERE zip5 <> '' GROUP BY ALL"""
+    sql = statement("insights", "names_per_zip_code")
     expected = [
         (a, b, zip_code, edits)
-        for zip_code, facilities in run_sql(with_shared_views(sql), data_dir).fetchall()
+        for zip_code, facilities in run_sql(sql, data_dir).fetchall()
         for (a, name_a), (b, name_b) in combinations(sorted(facilities), 2)
         if (edits := edit_distance(name_a.lower(), name_b.lower(), 2)) is not None
     ]

@@ -10,17 +10,18 @@ from tests.support import assert_same_rows, run_sql
 from wardledger.models import queries
 from wardledger.models.staffing import estimate_employee_counts
 from wardledger.sources.tables import read_records
-from wardledger.sql import with_shared_views
+from wardledger.sql import statement, with_shared_views
 
 
 def exact(sql: str, data_dir: str) -> list[tuple]:
-    return run_sql(with_shared_views(sql), data_dir).fetchall()
+    return run_sql(sql, data_dir).fetchall()
 
 
 def service_sets(data_dir: str) -> dict[str, set[str]]:
+    latest = exact(with_shared_views("SELECT facility, services FROM latest"), data_dir)
     sets = {
         facility: {service.strip().lower() for service in services or [] if service} - {""}
-        for facility, services in exact("SELECT facility, services FROM latest", data_dir)
+        for facility, services in latest
     }
     return {facility: services for facility, services in sets.items() if services}
 
@@ -34,16 +35,7 @@ def squared_distances(sets: list[set[str]]) -> list[float]:
 
 
 def test_every_term_gets_its_split_its_label_and_a_probability(spark, data_dir):
-    sql = """
-        SELECT *, CASE WHEN expiry BETWEEN '2025-06-01' AND '2025-07-15' THEN 'train'
-                       WHEN expiry BETWEEN '2025-07-16' AND '2025-07-31' THEN 'test'
-                       WHEN expiry BETWEEN '2025-08-15' AND '2026-02-11' THEN 'upcoming'
-                  END AS part,
-               CASE WHEN part <> 'upcoming'
-                    THEN expiry = max(expiry) OVER (PARTITION BY facility, body, code) END
-        FROM (SELECT DISTINCT facility, body, code, expiry FROM valid_terms)
-        WHERE body <> '' AND code <> ''
-        QUALIFY part IS NOT NULL"""
+    sql = statement("models", "labelled_terms")
     rows = queries.lapse_risk_model(spark, data_dir).collect()
     assert_same_rows((row[:-1] for row in rows), exact(sql, data_dir))
     assert all(0 <= row.lapse_probability <= 1 for row in rows)
@@ -57,15 +49,7 @@ def test_lapses_are_ranked_above_renewals_on_held_out_terms(spark, large_dir):
 
 
 def test_every_facility_gets_its_split_and_a_staff_estimate(spark, data_dir):
-    sql = """
-        SELECT facility, CASE WHEN (employee_count >= 0) IS NOT TRUE THEN 'missing'
-                              WHEN facility[-1] IN ('0', '5') THEN 'test' ELSE 'train' END,
-               employee_count
-        FROM records
-        WHERE facility LIKE 'FAC%' AND snapshot_date IS NOT NULL
-        QUALIFY row_number() OVER (
-            PARTITION BY facility ORDER BY (snapshot_date, landed_at, source_key, line_no) DESC
-        ) = 1"""
+    sql = statement("models", "latest_staff_counts")
     rows = queries.employee_count_estimates(spark, data_dir).collect()
     assert_same_rows((row[:-1] for row in rows), exact(sql, data_dir))
     assert all(0 <= row.estimate < float("inf") for row in rows)

@@ -16,6 +16,7 @@ from wardledger.sql import statement
 PACKAGES = {
     path.stem: path.parent.parent.name
     for path in sorted(Path(wardledger.__file__).parent.glob("*/sql/*.sql"))
+    if path.stem in QUERIES
 }
 
 

@@ -107,7 +107,7 @@ def test_a_failure_raises_an_alert_and_promotes_nothing(spark, tmp_path):
 def catch_up(spark, tmp_path):
     def run() -> list:
         raw, out = str(tmp_path / "raw"), str(tmp_path / "out")
-        report_on_arrival(spark, raw, out, TODAY).awaitTermination()
+        report_on_arrival(spark, raw, out, TODAY)
         return values(PROCESSED.table(spark, out).read(), "snapshot_date", COUNT)
 
     return run

@@ -76,8 +76,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Run the state report whenever a new file lands."""
     options = {"today": args.today, "interval": args.every, "promote": args.promote}
-    stream = report_on_arrival(spark, args.raw_root, args.output_root, **options)
-    stream.awaitTermination()
+    report_on_arrival(spark, args.raw_root, args.output_root, **options)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:

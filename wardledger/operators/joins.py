@@ -14,7 +14,7 @@ _HOT_SHARE = 0.005
 def balanced_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which no task gets all the `rows` of a hot key.
+    """An inner, left, semi or anti join in which no task gets all the `rows` of a hot key.
 
     `other` is broadcast if it is measured to be small. Otherwise the rows of each hot key are
     salted, and its rows in `other` are repeated for every salt. Both may be read twice.

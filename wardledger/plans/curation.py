@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger import storage
 from wardledger.facilities import quality
 from wardledger.facilities.records import only_valid
 from wardledger.functions.arrays import first_element, length_or_zero
@@ -16,7 +15,7 @@ from wardledger.functions.text import strip
 from wardledger.operators.dedup import first_per_key
 from wardledger.operators.joins import balanced_join, on_new_dates
 from wardledger.operators.rules import reject_with_reason
-from wardledger.plans.file_ledger import LEDGER_FOLDER, uncovered_records
+from wardledger.plans.file_ledger import uncovered_records
 from wardledger.session import cached, in_parallel, materialize
 from wardledger.sinks.parquet_table import ParquetTable
 
@@ -126,24 +125,21 @@ def run_curation(
 ) -> None:
     """The daily job: create both tables from the raw files, or append the dates that they lack.
 
-    Each table is its own record of what is loaded, so after a stop the job is simply run again.
-    Files that an earlier run has covered are not read again; pass `rescan` to load a date that was
-    taken out of a table by hand.
+    Each table is its own record of what is loaded. So after a stop the job is simply run again, and
+    a date whose folder is taken out of a table is loaded afresh. Otherwise, and without `rescan`,
+    the files that earlier runs have covered are not read again.
     """
     metrics, rejects = metrics_table(spark, metrics_path), rejects_table(spark, rejects_path)
-    has_metrics, has_rejects = metrics.exists(), rejects.exists()
-    load_metrics = append_metrics if has_metrics else create_metrics
+    load_metrics = append_metrics if metrics.exists() else create_metrics
 
     def load_rejects(measured: DataFrame) -> None:
-        if not has_rejects:
+        if not rejects.exists():
             create_rejects(rejects, measured)
         # Also on the first day: a date whose only fault is a null id is left to the append.
         append_rejects(rejects, measured)
 
-    ledger = storage.join(metrics_path, LEDGER_FOLDER)
-    rescan = rescan or not (has_metrics and has_rejects)
     with (
-        uncovered_records(spark, raw_root, ledger, RAW_FIELDS, rescan) as records,
+        uncovered_records(raw_root, [metrics, rejects], RAW_FIELDS, rescan) as records,
         cached(measure(records)) as measured,
     ):
         in_parallel(spark, lambda: load_metrics(metrics, measured), lambda: load_rejects(measured))

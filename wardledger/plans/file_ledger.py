@@ -4,43 +4,51 @@ This suits jobs that only add the keys that their tables lack. Whatever a covere
 is stored already, so leaving the file out changes nothing, and reading it again does no harm.
 """
 
+import hashlib
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardledger import storage
 from wardledger.session import materialize
 from wardledger.sinks.batch_tables import UpsertTable
+from wardledger.sinks.parquet_table import ParquetTable
 from wardledger.sources.bronze import read_bronze
+from wardledger.sources.tables import SCHEMAS
 from wardledger.sources.text_files import describe_files
 
-LEDGER_FOLDER = "_covered_files"
-
-_LEDGER = "source_key string, size_bytes bigint, landed_at timestamp"
+_LEDGER_FOLDER = "_covered_files"
 
 
 @contextmanager
 def uncovered_records(
-    spark: SparkSession,
-    raw_root: str,
-    ledger_path: str,
-    fields: Sequence[str],
-    rescan: bool = False,
+    raw_root: str, tables: Sequence[ParquetTable], fields: Sequence[str], rescan: bool = False
 ) -> Iterator[DataFrame]:
-    """The records of at least all new and changed files, or with `rescan` those of all files.
+    """The records that `tables` may still need: those of at least all new and changed files.
 
-    The files count as covered once the block has ended without an error.
+    Files count as covered once the block has ended without an error. All files are read with
+    `rescan`, or if the tables' partitions are no longer the ones that the last such block left.
 
-    What is read is every file as young as the oldest uncovered one. That takes one value to say,
+    Otherwise every file as young as the oldest uncovered one is read. That takes one value to say,
     however many files there are, and Spark applies it to the listing without opening the others.
     """
-    ledger = UpsertTable(spark, ledger_path, _LEDGER, ["source_key"])
+    spark = tables[0].spark
+    path = storage.join(tables[0].path, _LEDGER_FOLDER)
+    ledger = UpsertTable(spark, path, SCHEMAS["landed_files"], ["source_key"])
     present = describe_files(spark, raw_root)
     news = materialize(present.join(ledger.read(), present.columns, "left_anti").hint("rebalance"))
     wanted = None
-    if ledger.batch_count() and not rescan:
+    if not rescan and storage.exists(spark, _state_marker(ledger, tables)):
         (oldest,) = news.agg(F.unix_micros(F.min("landed_at"))).first()
         wanted = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest))
     yield read_bronze(spark, raw_root, fields, wanted)
     ledger.write(news)
+    storage.touch(spark, _state_marker(ledger, tables))
+
+
+def _state_marker(ledger: UpsertTable, tables: Sequence[ParquetTable]) -> str:
+    partitions = [storage.children(table.spark, table.path) for table in tables if table.exists()]
+    digest = hashlib.sha256(repr(partitions).encode()).hexdigest()
+    return storage.join(ledger.path, "_tables", f"{ledger.batch_count()}-{digest}")

@@ -1,4 +1,4 @@
-"""Plain DuckDB SQL that states what the named queries return.
+"""Plain DuckDB SQL that states what the named queries return, or what they estimate.
 
 Each statement lies in the `sql` folder of its query's package. It is written for clarity and small
 tables, shares no logic with the Spark code, and is what the tests compare that code with.
@@ -12,7 +12,7 @@ _WHITESPACE_SQL = "concat({})".format(", ".join(f"chr({ord(space)})" for space i
 
 
 def statement(package: str, name: str) -> str:
-    """The runnable SQL for the query `name` of a package such as `audits`."""
+    """The runnable SQL for the statement `name` of a package such as `audits`."""
     path = files("wardledger").joinpath(package, "sql", f"{name}.sql")
     return with_shared_views(path.read_text(encoding="utf-8"))
 

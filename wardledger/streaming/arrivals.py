@@ -3,19 +3,20 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from wardledger import storage
 from wardledger.facilities.schema import RECORD
 from wardledger.facilities.states import US_STATES, States
 from wardledger.functions.file_keys import BATCH_FOLDER
-from wardledger.plans.file_ledger import LEDGER_FOLDER, uncovered_records
+from wardledger.plans.file_ledger import uncovered_records
 from wardledger.plans.promotion import run_and_promote
-from wardledger.plans.state_report import RAW_FIELDS, run_name, run_state_report
+from wardledger.plans.state_report import OUTPUTS, RAW_FIELDS, run_name, run_state_report
+from wardledger.session import changed_settings
 from wardledger.sources.tables import ANY_FILE_AGE, literal_table
 from wardledger.streaming import runner
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def stream_arrivals(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -38,13 +39,13 @@ def report_on_arrival(
     states: States = US_STATES,
     interval: str | None = None,
     promote: bool = False,
-) -> StreamingQuery:
-    """Start one run of the state report for each micro-batch of new files.
+) -> None:
+    """Run the state report for the files that are new, and with an `interval` keep doing so.
 
     The arrivals are only the signal. A run covers all files under `raw_root`, since those of other
     names count although they start no run. It need not read the files of earlier runs again.
     """
-    ledger = storage.join(output_root, LEDGER_FOLDER)
+    tables = [output.table(spark, output_root) for output in OUTPUTS]
 
     def report(records: DataFrame, run_ts: str) -> None:
         if promote:
@@ -59,8 +60,10 @@ def report_on_arrival(
             report(literal_table(spark, [], RECORD), stopped)
         run_ts = run_name()
         storage.touch(spark, storage.join(attempts, run_ts))
-        with uncovered_records(spark, raw_root, ledger, RAW_FIELDS) as records:
+        with uncovered_records(raw_root, tables, RAW_FIELDS) as records:
             report(records, run_ts)
 
     writer = stream_arrivals(spark, raw_root).writeStream.foreachBatch(run)
-    return runner.start(writer, output_root, interval)
+    # By default Spark looks up each new file of a batch in a task of its own.
+    with changed_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        runner.await_all([runner.start(writer, output_root, interval)])

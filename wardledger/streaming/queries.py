@@ -34,7 +34,7 @@ def state_report_on_arrival(
     states = read_states(spark, data_dir)
     for wave in split_by_landing(files, first_load_at):
         restore_raw_files(lines, raw_root, wave)
-        arrivals.report_on_arrival(spark, raw_root, output_root, today, states).awaitTermination()
+        arrivals.report_on_arrival(spark, raw_root, output_root, today, states)
     return state_report.read_both(spark, output_root)
 
 
