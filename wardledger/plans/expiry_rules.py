@@ -14,6 +14,7 @@ from wardledger.facilities.quality import BAD_NAME, ID_PREFIX
 from wardledger.functions.dates import days_between, leading_date, within_days
 from wardledger.functions.file_keys import batch_segment
 from wardledger.functions.json_text import json_type, leaf_tags
+from wardledger.functions.reuse import built_once
 from wardledger.functions.text import strip, whole_number
 from wardledger.operators import rules
 from wardledger.operators.rules import Rule
@@ -48,7 +49,7 @@ def judge_lines(lines: DataFrame, run_date: date, window_days: int) -> DataFrame
     typed = with_text_record(lines, _FIELDS).withColumn("tags", _tags_if_in_doubt())
     checked = (
         typed.withColumn("employee_count", _employee_count())
-        .withColumn("reject_reason", rules.first_failure(_record_rules()))
+        .withColumn("reject_reason", _reject_reason())
         .withColumn("terms", F.when(F.col("reject_reason").isNull(), _terms()))
         .withColumn(
             "expiring", F.filter("terms", lambda term: within_days(term.day, run_date, window_days))
@@ -124,6 +125,7 @@ def snapshot_label(run_date: date) -> Column:
     return F.coalesce(segment, F.lit(run_date.isoformat())).alias("snapshot_date")
 
 
+@built_once
 def _tags_if_in_doubt() -> Column:
     """A record's JSON types, for the few lines on which a text such as `5` leaves a rule open."""
     name = F.col("record.facility_name")
@@ -140,6 +142,7 @@ def _is_string(tag: Column) -> Column:
     return tag.isNull() | (json_type(tag) == "string")
 
 
+@built_once
 def _employee_count() -> Column:
     """An integer as a number or as text, a truncated fraction, or a boolean as 1 or 0."""
     text, kind = F.col("record.employee_count"), json_type(F.col("tags.employee_count"))
@@ -151,18 +154,21 @@ def _employee_count() -> Column:
     )
 
 
-def _record_rules() -> list[Rule]:
+@built_once
+def _reject_reason() -> Column:
     record = F.col("record")
     named = rules.is_not_blank(record.facility_name) & _is_string(F.col("tags.facility_name"))
-    return [
+    in_order = [
         Rule(BAD_JSON, record.isNotNull()),
         Rule(BAD_ID, rules.has_prefix(record.facility_id, ID_PREFIX).eqNullSafe(True)),
         Rule(BAD_NAME, named),
         Rule(BAD_EMPLOYEE_COUNT, rules.is_non_negative(F.col("employee_count"))),
         Rule(NO_ACCREDITATIONS, rules.is_non_empty(record.accreditations)),
     ]
+    return rules.first_failure(in_order)
 
 
+@built_once
 def _terms() -> Column:
     def term(element: Column, index: Column) -> Column:
         sent_as_string = _is_string(F.get("tags.accreditations", index).valid_until)

@@ -12,6 +12,7 @@ from wardledger.facilities.schema import RECORD, RECORD_FIELDS
 from wardledger.functions.dates import strict_date, utc_today
 from wardledger.functions.file_keys import BATCH_FOLDER, batch_segment, key_under, parent_folder
 from wardledger.functions.json_text import is_object, typed_object
+from wardledger.functions.reuse import built_once
 from wardledger.functions.text import whole_number
 from wardledger.operators.projection import with_costly_column
 from wardledger.sources.text_files import read_lines
@@ -31,8 +32,7 @@ def text_schema(fields: Sequence[str]) -> StructType:
 
 def with_text_record(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add `line_text` as a `record` in `text_schema`; null unless it is one strict JSON object."""
-    record = typed_object(F.col("line_text"), text_schema(fields))
-    return with_costly_column(lines, "record", record)
+    return with_costly_column(lines, "record", _text_record(*fields))
 
 
 def parse_records(lines: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
@@ -108,6 +108,11 @@ def read_snapshots(spark: SparkSession, name: str, first: date, last: date) -> D
     return spark.table(name).where(in_range)
 
 
+@built_once
+def _text_record(*fields: str) -> Column:
+    return typed_object(F.col("line_text"), text_schema(fields))
+
+
 def _typed_field(name: str) -> Column:
     value = F.col("record")[name]
     return (_CONVERTERS[name](value) if name in _CONVERTERS else value).alias(name)
