@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, august, edit_distance, frame, plan, values
-from wardledger.operators import dedup, joins, numbering, rules, timelines
+from wardledger.operators import dedup, joins, numbering, rules, similarity, timelines
 from wardledger.operators.balancing import arrange_for_writing, spread_if_small
 from wardledger.operators.components import connected_components
 from wardledger.operators.file_contents import files_with_equal_content
@@ -150,6 +150,8 @@ def test_similar_texts_are_all_found_in_a_crowded_group(spark, max_edits):
 
     texts = [("hot", f"{word('abcdefgh', 5)} general hospital") for _ in range(200)]
     texts += [("hot", word("ab\N{HERB}", 6)) for _ in range(200)]
+    texts += [("hot", f"st. \N{HERB} {word('abc', 6)} on a hill{word('s', 1)}") for _ in range(200)]
+    texts += [("hot", f"{word('ab', 3)}ababababab{word('ab', 4)}") for _ in range(200)]
     texts += [("cold", text) for _, text in texts[::20]]
     rows = [(key, *pair) for key, pair in enumerate(texts)]
     expected = [
@@ -159,3 +161,16 @@ def test_similar_texts_are_all_found_in_a_crowded_group(spark, max_edits):
     ]
     table = frame(spark, "id int, town string, name string", rows)
     assert_same_rows(similar_texts(table, "id", "town", "name", max_edits).collect(), expected)
+
+
+def test_long_common_wording_does_not_multiply_the_work(spark, monkeypatch):
+    def bounded(rows, materialize=similarity.materialize):
+        rows = materialize(rows)
+        assert rows.count() < 300 * 50
+        return rows
+
+    monkeypatch.setattr(similarity, "materialize", bounded)
+    wording = F.lit(" / ".join(f"annex {number}" for number in range(50)))
+    name = F.concat(wording, F.md5(F.hex("id")), wording)
+    table = spark.range(300).withColumns({"town": F.lit("one"), "name": name})
+    assert similar_texts(table, "id", "town", "name", 2).isEmpty()

@@ -6,8 +6,8 @@ segments, the longer one seeks them at the few places where they can be, and onl
 such a bucket are compared.
 
 Common wording such as "general hospital" crowds a bucket. There the shared segment is cut out of
-all members, which brings no pair further apart, and the same idea is applied to what remains of
-them.
+all members, along with any start and end that they all have. This brings no pair further apart, and
+the same idea is applied to what remains of them.
 """
 
 from functools import reduce
@@ -49,8 +49,10 @@ def similar_texts(rows: DataFrame, key: str, group: str, text: str, max_edits: i
 
 
 def _near_pairs(texts: DataFrame, max_edits: int) -> DataFrame:
-    """Each pair of different texts once. A member's `extra` is how much longer it is than its
-    partners, or null if it is the side that offers."""
+    """Each pair of different texts once.
+
+    A member's `extra` is how much longer it is than its partners, or null if it offers.
+    """
     extras = F.array(F.lit(None), *map(F.lit, range(max_edits + 1)))
     members = texts.withColumns({"bucket": F.xxhash64("group"), "rest": F.col("text")})
     members = members.withColumn("extra", F.explode(extras))
@@ -61,6 +63,7 @@ def _near_pairs(texts: DataFrame, max_edits: int) -> DataFrame:
         members = members.where("crowded").drop("crowded")
         if members.isEmpty():
             break
+        members = _without_common_ends(members)
 
     members = reduce(DataFrame.union, settled)
     offering = members.where(F.col("extra").isNull()).select("bucket", "group", "text")
@@ -120,6 +123,29 @@ def _with_partners(members: DataFrame, max_edits: int) -> DataFrame:
     return balanced_join(members, verdicts, ["bucket"])
 
 
+def _without_common_ends(members: DataFrame) -> DataFrame:
+    """Cut off what a whole bucket starts and ends with, which would crowd several new ones."""
+    rest = F.col("rest")
+    extremes = members.groupBy("bucket").agg(
+        F.array(F.min(rest), F.max(rest)).alias("forwards"),
+        F.array(F.min(F.reverse(rest)), F.max(F.reverse(rest))).alias("backwards"),
+        F.min(F.length(rest)).alias("shortest"),
+    )
+    head, tail = (_common_start(F.col(pair)) for pair in ("forwards", "backwards"))
+    cut = F.least(head + tail, "shortest")
+    cuts = extremes.select("bucket", head.alias("head"), cut.alias("cut"))
+    middle = F.substr(rest, F.col("head") + 1, F.length(rest) - F.col("cut"))
+    with_cuts = balanced_join(members, materialize(cuts), ["bucket"])
+    return with_cuts.withColumn("rest", middle).select(*members.columns)
+
+
+def _common_start(pair: Column) -> Column:
+    """How many characters two texts start with alike. All that sort between them do so too."""
+    alike = F.zip_with(F.split(pair[0], ""), F.split(pair[1], ""), lambda a, b: a.eqNullSafe(b))
+    first_difference = F.array_position(F.array_append(alike, False), False).cast("int")
+    return F.least(first_difference - 1, F.length(pair[0]))
+
+
 def _shifts(longer_by: int, max_edits: int) -> list[tuple[int, int]]:
     """Each segment with how far the edits before it can have moved it, given those after it."""
     return [
