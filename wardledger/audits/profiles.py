@@ -14,6 +14,7 @@ from wardledger.functions.dates import leading_date, strict_date
 from wardledger.functions.file_keys import parent_folder
 from wardledger.functions.json_text import object_shape, shape_members
 from wardledger.functions.text import lookup, strip
+from wardledger.operators.joins import balanced_join
 from wardledger.session import materialize
 
 _TEXT_FIELDS = {
@@ -109,19 +110,14 @@ def json_schema_drift(lines: DataFrame) -> DataFrame:
         .when(F.col("json_type").isin(expected, "null"), "ok")
         .otherwise("wrong_type")
     )
-    return (
+    members = (
         shapes.select("folder", "count", F.inline(shape_members(F.col("shape"))))
         .groupBy("folder", "json_key", "json_type")
         .agg(F.sum("count").alias("occurrences"))
-        .join(folders, "folder")
-        .select(
-            "folder",
-            "json_key",
-            "json_type",
-            "occurrences",
-            (F.col("occurrences") / F.col("objects")).alias("share"),
-            finding.alias("finding"),
-        )
+    )
+    share = F.col("occurrences") / F.col("objects")
+    return balanced_join(members, folders, ["folder"]).select(
+        *members.columns, share.alias("share"), finding.alias("finding")
     )
 
 

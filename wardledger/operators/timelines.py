@@ -44,6 +44,7 @@ def next_marks(
     offered = marks.toDF(time).withColumns({"_asked": F.lit(False), "_mark": F.col(time)})
     timeline = asked.unionByName(offered).distinct().withColumn("_slot", _slot(time, slot))
 
+    # This one window has no partitions. By the hour, it sorts 8,760 rows for each year.
     later_slots = Window.orderBy(F.desc("_slot")).rowsBetween(Window.unboundedPreceding, -1)
     beyond = (
         timeline.groupBy("_slot")

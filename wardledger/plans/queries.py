@@ -51,7 +51,7 @@ from wardledger.sources.text_files import read_csv_records, read_lines, with_lin
 
 
 def bronze_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the raw files, read in SQL from the typed table that is laid over them."""
+    """Every record of the raw files, read by name from the typed table that is laid over them."""
     raw_root, name = scratch_folder(spark, "raw"), _unused_name("bronze_facilities")
     restore_raw_files(read_archived_lines(spark, data_dir), raw_root)
     bronze.register_bronze_table(spark, name, raw_root)

@@ -20,9 +20,13 @@ def suggest_states(records: DataFrame, states: States) -> DataFrame:
     The `basis` is `name` if the state was spelled out, or else `zip` if other records place the zip
     code: in the state in which most facilities report it, on a tie the first by code.
     """
+    placed = keep_valid(records, quality.basic_rules()).select(
+        views.facility_id(), "location.state", views.state_code(), _zip_code()
+    )
+    is_known = F.col("state_code").isin(list(states))
     votes = (
-        views.eligible_records(records, states)
-        .groupBy(_zip_code(), "state_code")
+        placed.where(is_known)
+        .groupBy("zip", "state_code")
         .agg(F.count_distinct("facility_id").alias("facilities"))
     )
     # Five digits make at most 100,000 rows.
@@ -30,9 +34,7 @@ def suggest_states(records: DataFrame, states: States) -> DataFrame:
     by_name = lookup(upper_key("state"), {name.upper(): code for code, name in states.items()})
     basis = F.when(by_name.isNotNull(), "name").when(F.isnotnull("state_code"), "zip")
     return (
-        keep_valid(records, quality.basic_rules())
-        .where(~F.coalesce(quality.has_known_state(states), F.lit(False)))
-        .select(views.facility_id(), "location.state", _zip_code())
+        placed.where(F.isnull("state") | ~is_known)
         .groupBy("facility_id", "state", "zip")
         .agg(F.count("*").alias("records"))
         .join(by_zip, "zip", "left")
@@ -67,8 +69,9 @@ def suggest_expiry_dates(records: DataFrame, today: date) -> DataFrame:
         .select(
             "facility_id",
             views.is_accredited_on(today).alias("accredited"),
-            F.explode(F.array_distinct("accreditations.valid_until")).alias("valid_until"),
+            F.array_distinct("accreditations.valid_until").alias("texts"),
         )
+        .withColumn("valid_until", F.explode("texts"))
         .where(sent.isNotNull() & strict_date(sent).isNull())
         .groupBy("facility_id", sent)
         .agg(F.count("*").alias("records"), F.count_if(~F.col("accredited")).alias("uncounted"))
