@@ -89,4 +89,5 @@ def suggest_expiry_dates(records: DataFrame, today: date) -> DataFrame:
 
 
 def _zip_code() -> Column:
-    return F.regexp_substr(strip("location.zip"), F.lit(r"\A\d{5}")).alias("zip")
+    start = F.substring(strip("location.zip"), 1, 5)
+    return F.when(start.rlike(r"\d{5}"), start).alias("zip")
