@@ -5,7 +5,7 @@ import pytest
 
 from tests.odd_tables import odd_tables
 from tests.support import AS_IF_LARGE, write_tables
-from wardledger.operators import joins
+from wardledger.operators import balancing, components, joins
 from wardledger.session import build_session, changed_settings
 
 
@@ -30,6 +30,9 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "COMMONEST_KEYS", 2)
+    monkeypatch.setattr(balancing, "SMALL_BYTES", -1)
+    monkeypatch.setattr(components, "EDGES_AT_ONCE", 20)
     with changed_settings(spark, AS_IF_LARGE):
         yield
 
@@ -37,6 +40,8 @@ def as_if_large(spark, monkeypatch):
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,7 +1,9 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
 
+import math
 import sys
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +11,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.operators.joins import balanced_join
+from wardledger.operators.joins import balanced_join, join_counted
 from wardledger.session import materialize
 
+# A task connects this many edges at a time in memory.
+EDGES_AT_ONCE = 500_000
+
 # Send this module's task code along, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -20,6 +25,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of a two-column edge list, its `component`'s smallest node and that one's `size`.
 
     Nodes that are linked only to themselves are left out.
+    """
+    labels = component_labels(edges)
+    components = labels.groupBy("label").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return join_counted(labels, materialize(components), "label", "size").drop("label")
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Each `node` that is linked to another, with a `label`: one and the same node per component.
 
     In every step each node merges into the node with the lowest hash that it reaches within one
     batch of edges, which is at least any neighbour. Fresh hashes remove a quarter of the nodes or
@@ -28,19 +43,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = _simplify(edges.toDF("a", "b"))
     steps = []
-    while not edges.isEmpty():
-        merges = materialize(_choose_labels(edges, seed=len(steps)))
-        steps.append(merges)
-        edges = _simplify(_rename(_rename(edges, "a", merges), "b", merges))
+    while batches := math.ceil(edges.count() / EDGES_AT_ONCE):
+        steps.append(materialize(_choose_labels(edges.coalesce(batches), seed=len(steps))))
+        if batches == 1:
+            break
+        edges = _simplify(_rename(_rename(edges, "a", steps[-1]), "b", steps[-1]))
 
     # Resolved from the last step back, each join is only as large as its own step.
     labels = steps.pop() if steps else edges.toDF("node", "label")
     for merges in reversed(steps):
         labels = materialize(_rename(merges, "label", labels))
-    components = labels.groupBy("label").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return balanced_join(labels, materialize(components), ["label"]).drop("label")
+    return labels
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
@@ -52,25 +65,39 @@ def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
     ranks = (F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in edges.columns)
     node_type = edges.schema["a"].dataType.simpleString()
     offers = edges.select("a", "b", *ranks).mapInArrow(
-        _lowest_within_reach, f"node {node_type}, rank bigint, label {node_type}"
+        partial(_lowest_within_reach, EDGES_AT_ONCE),
+        f"node {node_type}, rank bigint, label {node_type}",
     )
     return offers.groupBy("node").agg(F.min(F.struct("rank", "label"))["label"].alias("label"))
 
 
-def _lowest_within_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node of each batch, the lowest-ranked node that the batch's edges connect it to."""
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until they have at least so many rows."""
+    waiting, size = [], 0
     for batch in batches:
+        waiting.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if size:
+        yield pa.concat_batches(waiting)
+
+
+def _lowest_within_reach(edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of each batch, the lowest-ranked node that the batch's edges connect it to."""
+    for batch in _gathered(batches, edges):
         ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
         nodes, numbers = ends.dictionary, ends.indices.to_numpy()
         ranks = np.empty(len(nodes), np.int64)
         ranks[numbers] = np.concatenate([batch["rank_a"], batch["rank_b"]])
         by_rank = np.argsort(ranks)
         places = np.argsort(by_rank)
-        lowest = by_rank[_roots(*places[numbers].reshape(2, -1), len(nodes))[places]]
+        lowest = by_rank[roots(*places[numbers].reshape(2, -1), len(nodes))[places]]
         yield pa.record_batch({"node": nodes, "rank": ranks[lowest], "label": nodes.take(lowest)})
 
 
-def _roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For each number below `size`, the smallest one that the pairs connect it to."""
     root = np.arange(size)
     while not np.array_equal(root[left], root[right]):

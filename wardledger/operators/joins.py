@@ -2,40 +2,85 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# Any key that is not among this many commonest ones has at most that fraction of the rows.
+COMMONEST_KEYS = 10_000
+
 # A key is hot if it has at least this share of the rows, so there are at most 200 of them.
 _HOT_SHARE = 0.005
 
+# What a row of a hash table takes besides its fields, and a field besides its text.
+_ROW_BYTES, _FIELD_BYTES = 16, 8
+
 
 def balanced_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no task gets all the `rows` of a hot key.
 
     `other` is broadcast if it is measured to be small. Otherwise the rows of each hot key are
-    salted, and its rows in `other` are repeated for every salt. Both may be read twice.
+    salted, and its rows in `other` are repeated for every salt. Both may be read twice. The salt
+    comes from the columns `spread_by`, which should tell a hot key's rows apart, or else from all
+    plain columns.
 
     Adaptive execution alone won't do: it can't split a key when one side is an aggregate by that
     key, and it turns to a broadcast only after it has begun to shuffle the large side.
     """
-    (size,) = other.selectExpr("ifnull(sum(octet_length(to_json(struct(*)))), 0)").first()
-    if size <= MAX_BROADCAST_BYTES:
+    if fits_a_broadcast(other):
         return rows.join(F.broadcast(other), list(keys), how)
 
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     (hot,) = rows.select(fingerprint.alias("key")).freqItems(["key"], _HOT_SHARE).first()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     salts = F.when(fingerprint.isin(hot), cores).otherwise(1)
-    # Unlike a random number, the partition is the same when a lost task is run again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    # Unlike a random number, a hash is the same when a lost task is run again.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*keys, *(spread_by or plain)), salts))
     repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def fits_a_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are measured to be small enough for every executor to hold them."""
+    sizes = (_bytes(rows[index], field.dataType) for index, field in enumerate(rows.schema))
+    (size,) = rows.agg(F.sum(sum(sizes, F.lit(_ROW_BYTES).cast("bigint")))).first()
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        parts = (_bytes(value[field.name], field.dataType) for field in kind)
+        return sum(parts, F.lit(_FIELD_BYTES))
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + _FIELD_BYTES
+    if isinstance(kind, AtomicType):
+        return F.lit(_FIELD_BYTES)
+    return _bytes(F.to_json(value), StringType())
+
+
+def join_counted(
+    rows: DataFrame, counted: DataFrame, key: str, count: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join with a table of one small row per `key`, which holds its `count`.
+
+    The counts tell the hot keys, so nothing has to be measured. The rows of the `COMMONEST_KEYS`
+    get their partner from a broadcast and stay where they are; only the others are shuffled.
+    Both sides are read twice, so they should be stored.
+    """
+    commonest = F.broadcast(counted.orderBy(F.desc(count), key).limit(COMMONEST_KEYS))
+    others = rows.join(commonest, key, "left_anti").join(counted, key, how)
+    return rows.join(commonest, key).unionByName(others)
+
+
 def on_new_dates(rows: DataFrame, target: DataFrame, date_column: str) -> DataFrame:
     """The rows that have a date which no row of `target` has.
 

@@ -9,6 +9,26 @@ from pyspark.sql import functions as F
 
 from wardledger.operators.joins import balanced_join
 from wardledger.session import materialize
+from wardledger.sources.tables import literal_table
+
+# `monotonically_increasing_id` counts within a partition in this many low bits.
+_SERIAL_BITS = 33
+
+
+def number_in_order(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Number all rows from 0 in the given order. `rows` is read twice, so it should be stored.
+
+    The rows are sorted across many partitions, and only one count per partition is collected.
+    """
+    placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    placed = placed.withColumn("_block", F.shiftright(name, _SERIAL_BITS))
+    shifts, before = [], 0
+    for block, size in sorted(placed.groupBy("_block").count().collect()):
+        shifts.append({"_block": block, "_shift": before - (block << _SERIAL_BITS)})
+        before += size
+    shifts = F.broadcast(literal_table(rows.sparkSession, shifts, "_block bigint, _shift bigint"))
+    shifted = placed.join(shifts, "_block").withColumn(name, F.col(name) + F.col("_shift"))
+    return shifted.drop("_block", "_shift")
 
 
 def number_rows(rows: DataFrame, name: str, group: str, block: str, serial: str) -> DataFrame:
@@ -23,7 +43,7 @@ def number_rows(rows: DataFrame, name: str, group: str, block: str, serial: str)
     )
     shift = _total_of_earlier_blocks(group, block) - F.col("_first") + 1
     shifts = materialize(blocks.select(group, block, shift.alias("_shift")))
-    return balanced_join(rows, shifts, [group, block]).select(
+    return balanced_join(rows, shifts, [group, block], spread_by=[serial]).select(
         *rows.columns, (F.col(serial) + F.col("_shift")).alias(name)
     )
 
