@@ -24,6 +24,7 @@ from wardledger.llm.page_tokens import (
     LAYOUT_TAG,
     LINK_WORD,
     MARKED,
+    MENU_WORD,
     SPARSE,
     UNMARKED,
     WORD,
@@ -36,7 +37,8 @@ from wardledger.llm.text_batches import Batches, slices
 Weights = Mapping[tuple[str, str], float]
 
 # What a word earns if its like is always content, and what a tag costs if its like never is.
-_STAKES = {WORD: 1, HEADLINE_WORD: 2, LINK_WORD: 0.1, INLINE_TAG: -1, BLOCK_TAG: -1, LAYOUT_TAG: -8}
+_WORD_STAKES = {HEADLINE_WORD: 2, WORD: 1, LINK_WORD: 0.1, MENU_WORD: 0}
+_TAG_STAKES = {INLINE_TAG: -1, BLOCK_TAG: -1, LAYOUT_TAG: -8}
 
 # The share of content that is assumed for a zone, with the weight of so many labelled tokens.
 _ASSUMED_SHARES = {MARKED: 0.999, DENSE: 0.95, SPARSE: 0.1, UNMARKED: 0.001, FURNITURE: 0.001}
@@ -65,7 +67,7 @@ def fit_weights(labelled: DataFrame) -> Weights:
     totals = tallies.groupBy("kind", "zone").sum("content", "tokens").collect()
     seen = {(kind, zone): (content, tokens) for kind, zone, content, tokens in totals}
     weights = {}
-    for kind, stake in _STAKES.items():
+    for kind, stake in (_WORD_STAKES | _TAG_STAKES).items():
         for zone, assumed in _ASSUMED_SHARES.items():
             content, tokens = seen.get((kind, zone), (0, 0))
             share = (content + assumed * _ASSUMED_TOKENS) / (tokens + _ASSUMED_TOKENS)
@@ -113,7 +115,7 @@ def best_region(scores: Iterable[float]) -> range:
 
 
 def _count(token: Token) -> int:
-    return token.words if _STAKES[token.kind] > 0 else 1
+    return token.words if token.kind in _WORD_STAKES else 1
 
 
 def _without_inserts(tokens: Sequence[Token]) -> list[Token]:

@@ -10,8 +10,8 @@ from typing import NamedTuple
 # container of a page that marks none, and in anything marked as a menu, advert or the like.
 MARKED, UNMARKED, DENSE, SPARSE, FURNITURE = "marked", "unmarked", "dense", "sparse", "furniture"
 
-# Kinds of tokens: three of text, and three of tags.
-WORD, LINK_WORD, HEADLINE_WORD = "word", "link word", "headline word"
+# Kinds of tokens: four of text, and three of tags. A menu word is one in a list of only links.
+WORD, LINK_WORD, MENU_WORD, HEADLINE_WORD = "word", "link word", "menu word", "headline word"
 INLINE_TAG, BLOCK_TAG, LAYOUT_TAG = "inline tag", "block tag", "layout tag"
 
 _MARKUP = re.compile(
@@ -24,6 +24,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_QUALITY = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements by what they do to the text in and around them.
@@ -36,7 +37,17 @@ _BLOCKS = frozenset(
     " ul".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_CLOSED_BY_NEXT = frozenset("dd dt li option p td th tr".split())
+_NAMED_FREELY = frozenset("body html h1 h2 h3 h4 h5 h6".split())
+_CLOSED_BY_OPENING = {
+    "a": ("a",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "li": ("li",),
+    "option": ("option",),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header label menu nav object select svg"
     " video".split()
@@ -53,6 +64,8 @@ _FURNITURE_WORDS = frozenset(
 )
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _NAMED, _MAIN, _ARTICLE = 1, 2, 3
+_MENU_LINKS = 3
+_LINK_SEPARATORS = frozenset("|/>-·•»›")
 
 
 class Token(NamedTuple):
@@ -72,9 +85,11 @@ class _Element:
     claim: int = 0
     words: int = 0
     own_words: int = 0
+    links: int = 0
     has_headline: bool = False
     set_aside: bool = False
     zone: str = ""
+    in_menu: bool = False
 
 
 class Page:
@@ -106,7 +121,7 @@ class Page:
         marked = use_marks and self.marks_its_article
         core = self._article if marked else self._find_fullest()
         inside, outside = (MARKED, UNMARKED) if marked else (DENSE, SPARSE)
-        # What wraps the article is no furniture, even if it is a form or named "with-sidebar".
+        # What wraps the article is no furniture, even if it is a form or named "sidebar-layout".
         wrappers, wrapper = set(), core
         while wrapper := wrapper.parent:
             wrappers.add(wrapper)
@@ -117,13 +132,16 @@ class Page:
                 element.zone = outside
             else:
                 element.zone = FURNITURE if element.furniture else element.parent.zone
-        return [Token(kind, place.zone, text, words) for kind, place, text, words in self._found]
+        return [
+            Token(MENU_WORD if kind == LINK_WORD and place.in_menu else kind, place.zone, *content)
+            for kind, place, *content in self._found
+        ]
 
     def _add_text(self, source: str) -> None:
         text, place = html.unescape(source), self._open[-1]
         kind = HEADLINE_WORD if self._open_names["h1"] else WORD
         words = len(text.split())
-        if self._open_names["a"] and kind == WORD:
+        if kind == WORD and (self._open_names["a"] or text.strip() in _LINK_SEPARATORS):
             kind = LINK_WORD
         else:
             place.words += words
@@ -137,9 +155,11 @@ class Page:
         else:
             if kind != INLINE_TAG and name not in _EMPTY and self._open_names["p"]:
                 self._close("p")
-            if (name == "a" or name in _CLOSED_BY_NEXT) and self._open[-1].name == name:
-                self._close(name)
-            place = _Element(name, self._open[-1], *_role(name, attributes))
+            while self._open[-1].name in _CLOSED_BY_OPENING.get(name, ()):
+                self._close(self._open[-1].name)
+            # The names of headings and of the parts of a code listing say nothing about the layout.
+            names_count = name not in _NAMED_FREELY and not self._open_names["pre"]
+            place = _Element(name, self._open[-1], *_role(name, attributes, names_count))
             # An article within an article is a reader's comment on it.
             place.furniture |= name == "article" and self._open_names[name] > 0
             self._elements.append(place)
@@ -157,14 +177,17 @@ class Page:
 
     def _add_up(self) -> None:
         """Give each element the words below it, and each container those of its own blocks."""
-        for element in self._elements[1:]:
-            element.set_aside = element.furniture or element.parent.set_aside
         for element in self._elements[:0:-1]:
             if not element.furniture:
                 element.parent.words += element.words
+                element.parent.links += element.links + (element.name == "a")
                 if element.name in _INLINE or element.name in _BLOCKS:
                     element.parent.own_words += element.own_words
             element.parent.has_headline |= element.has_headline or element.name == "h1"
+        for element in self._elements[1:]:
+            is_menu = element.links >= _MENU_LINKS and not element.words
+            element.in_menu = is_menu or element.parent.in_menu
+            element.set_aside = element.furniture or element.parent.set_aside
 
     def _find_article(self) -> _Element | None:
         """The element that claims to be the article and has a headline or much of the text."""
@@ -185,6 +208,9 @@ class Page:
         """The container whose own blocks have the most words. A headline in it counts for much."""
 
         def fullness(one: _Element) -> float:
+            is_container = one.name not in _INLINE and one.name not in _BLOCKS
+            if not is_container or one.furniture and not one.has_headline:
+                return 0
             return one.own_words * (4 if one.has_headline else 1) / (100 if one.set_aside else 1)
 
         return max(self._elements, key=fullness)
@@ -194,13 +220,13 @@ def _heads(headline: _Element, article: _Element) -> bool:
     return article in (headline.parent, headline.parent.parent)
 
 
-def _role(name: str, attributes: str) -> tuple[bool, int]:
+def _role(name: str, attributes: str, names_count: bool) -> tuple[bool, int]:
     """Whether an element is furniture, and how strongly it claims to be the article."""
     words, hidden = set(), False
     for attribute, value in _ATTRIBUTE.findall(attributes):
         attribute = attribute.lower()
-        if attribute in ("class", "id", "role", "itemprop") and name not in ("html", "body"):
-            words.update(part.lower() for part in _NAME_PART.findall(value))
+        if attribute in ("class", "id", "role", "itemprop") and names_count:
+            words.update(part.lower() for part in _NAME_PART.findall(_QUALITY.sub("", value)))
         hidden |= attribute == "hidden" or attribute == "style" and bool(_INVISIBLE.search(value))
     furniture = hidden or name in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
     is_named = name not in _INLINE and name not in _BLOCKS and not words.isdisjoint(_ARTICLE_WORDS)
