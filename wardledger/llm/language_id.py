@@ -80,8 +80,8 @@ def identify_languages(
 
     # Otherwise Spark would run the model once more for a filter on its result.
     prediction = predict.asNondeterministic()(F.col(text).cast("string"))
-    predicted = docs.withColumn("rejected", prediction)
-    return predicted.withColumns({name: F.col("rejected")[name] for name in _PREDICTION})
+    predicted = docs.withColumn("lang_pred", prediction)
+    return predicted.withColumns({name: F.col("lang_pred")[name] for name in _PREDICTION})
 
 
 def _quota(counts: Iterable[int], sample_size: int) -> float:
