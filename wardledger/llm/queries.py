@@ -63,14 +63,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeness to those labelled good and not toxic, and whether it is drawn.
 
-    The sample is as large a share of the corpus as those documents are of all labelled ones.
-    Without any labels, everything is drawn.
+    The sample is as large a share of the corpus as the good ones are of the labelled documents,
+    so that what it leaves out is the junk. Without any labels, everything is drawn.
     """
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_corpus_table(spark, data_dir, "labels")
-    is_good = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
+    is_good = F.col("quality") == 1
     (share,) = labels.agg(F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))).first()
-    target = balanced_join(docs, labels.where(is_good).select("doc_id"), ["doc_id"], "left_semi")
+    wanted = labels.where(is_good & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
+    target = balanced_join(docs, wanted, ["doc_id"], "left_semi")
     log_ratios = importance_resampling.fit_log_ratios(target, docs)
     return importance_resampling.resample(docs, log_ratios, round(share * docs.count()))
 
