@@ -6,13 +6,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, august, record, records_frame, run_sql, term
 from wardledger.models import queries
+from wardledger.models.lapse_risk import lapse_risk
+from wardledger.models.peer_groups import peer_groups
 from wardledger.models.staffing import estimate_employee_counts
 from wardledger.sources.tables import read_records
 from wardledger.sql import statement, with_shared_views
 
 
+@pytest.fixture(params=["sample", "large"])
+def scaled_dir(request) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 def exact(sql: str, data_dir: str) -> list[tuple]:
     return run_sql(sql, data_dir).fetchall()
 
@@ -41,11 +48,11 @@ def test_every_term_gets_its_split_its_label_and_a_probability(spark, data_dir):
     assert all(0 <= row.lapse_probability <= 1 for row in rows)
 
 
-def test_lapses_are_ranked_above_renewals_on_held_out_terms(spark, large_dir):
-    held_out = queries.lapse_risk_model(spark, large_dir).where("split = 'test'").toPandas()
+def test_lapses_are_ranked_above_renewals_on_held_out_terms(spark, scaled_dir):
+    held_out = queries.lapse_risk_model(spark, scaled_dir).where("split = 'test'").toPandas()
     lapsed, renewed = (held_out.lapse_probability[held_out.lapsed == v] for v in (True, False))
     area_under_curve = np.sign(np.subtract.outer(lapsed.values, renewed.values)).mean() / 2 + 0.5
-    assert len(held_out) >= 500 and area_under_curve >= 0.66
+    assert len(held_out) >= 50 and area_under_curve >= (0.66 if len(held_out) >= 500 else 0.6)
 
 
 def test_every_facility_gets_its_split_and_a_staff_estimate(spark, data_dir):
@@ -55,8 +62,8 @@ def test_every_facility_gets_its_split_and_a_staff_estimate(spark, data_dir):
     assert all(0 <= row.estimate < float("inf") for row in rows)
 
 
-def test_staff_estimates_beat_the_median_on_held_out_facilities(spark, sample_dir):
-    rows = queries.employee_count_estimates(spark, sample_dir).toPandas()
+def test_staff_estimates_beat_the_median_on_held_out_facilities(spark, scaled_dir):
+    rows = queries.employee_count_estimates(spark, scaled_dir).toPandas()
     train, test = (rows[rows.split == name] for name in ("train", "test"))
 
     def error(estimate) -> float:
@@ -88,7 +95,52 @@ def test_distances_are_from_the_mean_of_the_peer_group(spark, data_dir):
         assert [row.squared_distance for row in members] == pytest.approx(expected, abs=1e-8)
 
 
-def test_peer_groups_explain_over_a_third_of_the_spread(spark, sample_dir):
-    groups = queries.facility_peer_groups(spark, sample_dir)
-    as_one_group = sum(squared_distances(list(service_sets(sample_dir).values())))
+def test_peer_groups_explain_over_a_third_of_the_spread(spark, scaled_dir):
+    groups, sets = queries.facility_peer_groups(spark, scaled_dir), service_sets(scaled_dir)
+    providers = Counter(service for services in sets.values() for service in services)
+    as_one_group = sum(count - count**2 / len(sets) for count in providers.values())
     assert groups.agg(F.sum("squared_distance")).first()[0] <= 0.65 * as_one_group
+
+
+def grouped(spark, service_lists) -> list[int]:
+    rows = (record(facility_id=f"FAC{n:05d}", services=one) for n, one in enumerate(service_lists))
+    return [row.peer_group for row in sorted(peer_groups(records_frame(spark, *rows)).collect())]
+
+
+def test_large_groups_are_found_among_odd_facilities_and_thousands_of_services(spark):
+    usual = [[f"usual {kind} {n}" for n in range(4)] for kind in range(5) for _ in range(200)]
+    odd = [[f"odd {kind} {n}" for n in range(100 if kind else 4100)] for kind in range(41)]
+    labels = grouped(spark, usual + odd)
+    assert sorted(Counter(labels[:1000]).values()) == [200] * 5 and len(labels) == 1041
+
+
+def test_fewer_vectors_than_groups_get_a_group_each(spark):
+    first, second, third = grouped(spark, [["a"], ["A "], ["a", "b"]])
+    assert first == second != third
+
+
+def test_the_rarest_of_many_services_still_moves_the_staff_estimate(spark):
+    rows = [
+        record(facility_id=f"FAC{n}x", services=[f"s{n % 400}"], employee_count=10)
+        for n in range(2400)
+    ]
+    rare = {"FAC1": 50, "FAC2": 50, "FAC3": 50, "FAC4": None}
+    rows += [record(facility_id=k, services=["rare"], employee_count=n) for k, n in rare.items()]
+    estimates = estimate_employee_counts(records_frame(spark, *rows))
+    assert estimates.where("split = 'missing'").first().estimate > 11
+
+
+def test_held_out_outcomes_do_not_move_the_lapse_probabilities(spark):
+    def scored(renewed_test_terms: range) -> dict:
+        def report(number: int, valid_until: str, day: int) -> dict:
+            terms = [term(valid_until, body=f"body {number % 2}")]
+            facility = f"FAC{number}"
+            return record(facility_id=facility, accreditations=terms, snapshot_date=august(day))
+
+        rows = [report(n, "2025-07-01" if n < 40 else "2025-07-20", 1) for n in range(60)]
+        rows += [report(n, "2027-01-01", 9) for n in [*range(0, 36, 2), 1, *renewed_test_terms]]
+        risks = lapse_risk(records_frame(spark, *rows), queries.LAPSE_SPLITS)
+        return dict(risks.select("facility_id", "lapse_probability").collect())
+
+    with_none, with_odd = scored(range(0)), scored(range(41, 60, 2))
+    assert with_odd == pytest.approx(with_none, abs=1e-4) and with_odd["FAC41"] > with_odd["FAC42"]

@@ -2,31 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_HASH_BUCKETS = 1 << 14
+
 
 def tagged(tag: str, values: Column) -> Column:
     """A list of values as tokens such as `service=dialysis`, so that kinds stay apart."""
     return F.transform(values, lambda value: F.concat_ws("=", F.lit(tag), value))
 
 
-def commonest_tokens(rows: DataFrame, limit: int, min_rows: int = 1) -> list[str]:
-    """Up to `limit` of the `tokens` that occur in `min_rows` rows, in an order that repeats."""
-    tokens = rows.select(F.explode(F.array_distinct("tokens")).alias("token"))
-    counts = tokens.groupBy("token").count()
-    common = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count"), "token")
-    return [row.token for row in common.take(limit)]
-
+def with_features(rows: DataFrame, numbers: Sequence[str] = ()) -> DataFrame:
+    """Add a `features` vector: a 1 at the hash of each of the `tokens`, and then `numbers`.
 
-def with_features(
-    rows: DataFrame, vocabulary: Sequence[str], numbers: Sequence[str] = ()
-) -> DataFrame:
-    """Add a `features` vector: a 0 or 1 for each token of the vocabulary, and then `numbers`."""
-    # A vocabulary may not be empty, and no token is the empty text.
-    indicators = CountVectorizerModel.from_vocabulary(
-        list(vocabulary) or [""], inputCol="tokens", outputCol="indicators", binary=True
-    )
+    Every token counts, however rare, and no vocabulary has to be gathered.
+    """
+    hashing = HashingTF(numFeatures=_HASH_BUCKETS, binary=True, inputCol="tokens")
+    if not numbers:
+        return hashing.setOutputCol("features").transform(rows)
     assembler = VectorAssembler(inputCols=["indicators", *numbers], outputCol="features")
-    return assembler.transform(indicators.transform(rows)).drop("indicators")
+    assembled = assembler.transform(hashing.setOutputCol("indicators").transform(rows))
+    # The assembler names every slot in the column's metadata, which each task would be sent.
+    return assembled.drop("indicators").withMetadata("features", {})

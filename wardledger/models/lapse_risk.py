@@ -3,13 +3,14 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.facilities import records as views
 from wardledger.functions.arrays import length_or_zero
-from wardledger.models.features import commonest_tokens, tagged, with_features
+from wardledger.models.features import tagged, with_features
 from wardledger.operators.dedup import first_per_key
 from wardledger.session import materialize
 
@@ -17,14 +18,17 @@ TRAIN, TEST, UPCOMING = "train", "test", "upcoming"
 
 _ACCREDITATION = ["facility_id", *views.ACCREDITATION]
 _TERM = [*_ACCREDITATION, "valid_until"]
-_NUMBERS = ["staff", "service_count", "lab_count", "accreditation_count", "already_expired"]
+_NUMBERS = [
+    "staff",
+    "staff_is_placeholder",
+    "service_count",
+    "lab_count",
+    "accreditation_count",
+    "already_expired",
+]
 
-_MAX_TOKENS = 500
-_MIN_TERMS_PER_TOKEN = 5
-_REGULARIZATION = 0.01
-
-# Larger staff counts are placeholders such as 99999, and say nothing more about size.
-_MAX_STAFF = 5000
+# The penalty doesn't grow with the data, so that a rare body's weight is shrunk the most.
+_PENALTY = 2.0
 
 
 def lapse_risk(records: DataFrame, splits: Mapping[str, tuple[date, date]]) -> DataFrame:
@@ -39,13 +43,11 @@ def lapse_risk(records: DataFrame, splits: Mapping[str, tuple[date, date]]) -> D
     training = F.col("split") == TRAIN
     lapses, total = terms.where(training).agg(F.count_if("lapsed"), F.count("*")).first()
     if 0 < lapses < total:
-        vocabulary = commonest_tokens(terms.where(training), _MAX_TOKENS, _MIN_TERMS_PER_TOKEN)
-        examples = with_features(terms, vocabulary, _NUMBERS)
-        regression = GeneralizedLinearRegression(
-            family="binomial", regParam=_REGULARIZATION, tol=1e-3
-        )
+        examples = with_features(terms, _NUMBERS)
+        regression = LogisticRegression(regParam=_PENALTY / total, standardization=False, tol=1e-4)
         labelled = examples.where(training).withColumn("label", F.col("lapsed").cast("double"))
         scored = regression.fit(labelled).transform(examples)
+        scored = scored.withColumn("prediction", vector_to_array("probability")[1])
     else:
         # With only one outcome to learn from, Laplace's rule of succession is all that can be said.
         scored = terms.withColumn("prediction", F.lit((lapses + 1) / (total + 2)))
@@ -59,7 +61,8 @@ def _labelled_terms(records: DataFrame, splits: Mapping[str, tuple[date, date]])
     sightings = views.accreditation_terms(
         records,
         *views.RECENCY[1:],
-        F.log1p(F.least("employee_count", F.lit(_MAX_STAFF))).alias("staff"),
+        F.when(_is_placeholder(), 0.0).otherwise(F.log1p("employee_count")).alias("staff"),
+        _is_placeholder().alias("staff_is_placeholder"),
         _damped_length("services").alias("service_count"),
         _damped_length("labs.lab_name").alias("lab_count"),
         _damped_length("accreditations").alias("accreditation_count"),
@@ -81,5 +84,11 @@ def _labelled_terms(records: DataFrame, splits: Mapping[str, tuple[date, date]])
     )
 
 
+def _is_placeholder() -> Column:
+    """Whether the staff count is a row of nines or an overflow, and so says nothing about size."""
+    count = F.col("employee_count")
+    return count.cast("string").rlike("^9{4,}$") | count.try_cast("int").isNull()
+
+
 def _damped_length(items: str) -> Column:
-    return F.log1p(F.least(length_or_zero(items), F.lit(10)))
+    return F.log1p(length_or_zero(items))

@@ -1,69 +1,146 @@
-"""Group facilities that offer similar services, so that they can be compared fairly."""
+"""Group facilities that offer similar services, so that they can be compared fairly.
 
-from functools import partial
+This is k-means on vectors with a 0 or 1 for every service that occurs. A vector is kept as one row
+per service that it has, so there is no vocabulary, and any number of services takes part.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.facilities import records as views
 from wardledger.functions.arrays import length_or_zero
-from wardledger.models.features import commonest_tokens, with_features
-from wardledger.operators.joins import balanced_join
-from wardledger.session import in_parallel, materialize
+from wardledger.operators.joins import join_counted
+from wardledger.session import materialize
+from wardledger.sources.tables import literal_table
 
-# Rarer services don't steer the grouping, but they do count in the distances.
-_MAX_SERVICES = 4096
+# The starting groups are the best of many tries on a few vectors that are drawn by weight.
+_SEED_VECTORS, _TRIES = 400, 30
 
-# K-means can get stuck with two centres in one natural group, so the best of several starts wins.
-_STARTS = 3
+# Lloyd's steps end when one of them explains less than this share more of the spread.
+_TOLERANCE = 0.002
 
 
 def peer_groups(records: DataFrame, groups: int = 6) -> DataFrame:
     """Each facility that offers a service, its `peer_group` and its distance from the group's mean.
 
-    A facility is a vector with a 0 or 1 per service of its most recent valid record. Equal vectors
-    are merged first and carry their number as a weight.
+    A facility's services are those of its most recent valid record. Equal vectors are merged first
+    and carry their number as a weight. Fewer distinct vectors than `groups` get one group each.
     """
     facilities = materialize(
-        views.latest_records(records, views.service_set().alias("tokens"))
-    ).where(F.array_size("tokens") > 0)
-    vectors = materialize(facilities.groupBy("tokens").agg(F.count("*").alias("weight")))
-    placed = materialize(_with_distances(_with_group(vectors, groups)))
-    service_count = length_or_zero("tokens").alias("service_count")
-    return balanced_join(facilities, placed, ["tokens"]).select(
-        "facility_id", service_count, "peer_group", "squared_distance"
+        views.latest_records(records, views.service_set().alias("services"))
+        .where(F.array_size("services") > 0)
+        .withColumn("vector", F.sha2(F.to_json("services"), 256))
+    )
+    weight = F.count("*").alias("weight")
+    vectors = materialize(facilities.groupBy("vector", "services").agg(weight))
+    offers = vectors.join(F.broadcast(_seed(vectors, groups)), "vector", "left").select(
+        "vector",
+        "weight",
+        "peer_group",
+        length_or_zero("services").alias("service_count"),
+        F.posexplode("services").alias("place", "service"),
+    )
+    placed = materialize(_refine(offers, groups))
+    return join_counted(facilities.drop("services"), placed, "vector", "weight").select(
+        "facility_id", "service_count", "peer_group", "squared_distance"
     )
 
 
-def _with_group(vectors: DataFrame, groups: int) -> DataFrame:
-    vocabulary = commonest_tokens(vectors, _MAX_SERVICES)
-    if not vocabulary:
-        return vectors.withColumn("peer_group", F.lit(0))
-    points = with_features(vectors, vocabulary)
-    starts = [
-        KMeans(k=groups, seed=seed, weightCol="weight", predictionCol="peer_group")
-        for seed in range(_STARTS)
-    ]
-    models = in_parallel(points.sparkSession, *(partial(start.fit, points) for start in starts))
-    best = min(models, key=lambda model: round(model.summary.trainingCost, 3))
-    return best.transform(points).drop("features")
-
-
-def _with_distances(grouped: DataFrame) -> DataFrame:
-    """Add |x - m|^2 as |x|^2 - 2 x.m + |m|^2, which needs only the services that a vector has."""
-    offers = grouped.withColumn("service", F.explode("tokens"))
-    sizes = grouped.groupBy("peer_group").agg(F.sum("weight").alias("members"))
-    means = materialize(
-        offers.groupBy("peer_group", "service")
-        .agg(F.sum("weight").alias("providers"))
-        .join(sizes, "peer_group")
-        .select("peer_group", "service", (F.col("providers") / F.col("members")).alias("mean"))
-    )
-    norms = means.groupBy("peer_group").agg(F.sum(F.col("mean") ** 2).alias("norm"))
-    distance = F.count("*") - 2 * F.sum("mean") + F.first("norm")
-    return (
-        balanced_join(offers, means.join(norms, "peer_group"), ["peer_group", "service"])
-        .groupBy("tokens", F.col("peer_group").cast("bigint").alias("peer_group"))
-        .agg(F.round(F.greatest(distance, F.lit(0.0)), 10).alias("squared_distance"))
+def _refine(offers: DataFrame, groups: int) -> DataFrame:
+    """Move every vector to the nearest mean until that hardly helps, and give its distance."""
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
+    (measured, _), before = _with_distances(offers, groups), 0.0
+    while True:
+        offers = materialize(measured.withColumn("peer_group", nearest).drop("distances"))
+        measured, explained = _with_distances(offers, groups)
+        if explained <= before * (1 + _TOLERANCE):
+            break
+        before = explained
+    own = F.greatest(F.get("distances", F.col("peer_group").cast("int")), F.lit(0.0))
+    placed = measured.where(F.col("place") == 0).withColumn("squared_distance", F.round(own, 10))
+    return placed.select("vector", "weight", "service_count", "peer_group", "squared_distance")
+
+
+def _with_distances(offers: DataFrame, groups: int) -> tuple[DataFrame, float]:
+    """Add the squared `distances` to all means, and sum up the squares that the means explain.
+
+    |x - m|^2 is |x|^2 - 2 x.m + |m|^2, which needs only the services that a vector has.
+    """
+
+    def weight_in(group: int, counted: Column) -> Column:
+        return F.sum(F.when((F.col("peer_group") == group) & counted, F.col("weight")).otherwise(0))
+
+    providers = [f"providers_{group}" for group in range(groups)]
+    # Counting each vector at its first service only gives the sizes of the groups.
+    led = (weight_in(group, F.col("place") == 0) for group in range(groups))
+    services = materialize(
+        offers.groupBy("service").agg(
+            F.count("*").alias("vectors"),
+            F.array(*led).alias("led"),
+            *(weight_in(group, F.lit(True)).alias(name) for group, name in enumerate(providers)),
+        )
     )
+    totals = services.agg(
+        *(
+            F.struct(F.sum(F.col("led")[group]), F.sum(F.col(name) ** 2))
+            for group, name in enumerate(providers)
+        )
+    ).first()
+
+    def distance(name: str, members: int | None, squares: float) -> Column:
+        if not members:
+            return F.lit(float("inf"))
+        shared = F.sum(name).over(Window.partitionBy("vector"))
+        return F.col("service_count") - 2 * shared / members + squares / members**2
+
+    distances = F.array(*(distance(name, *total) for name, total in zip(providers, totals)))
+    measured = join_counted(offers, services.drop("led"), "service", "vectors")
+    explained = sum(squares / members for members, squares in totals if members)
+    return measured.select(*offers.columns, distances.alias("distances")), explained
+
+
+def _seed(vectors: DataFrame, groups: int) -> DataFrame:
+    """A first `peer_group` for a few vectors. Only their overlaps are collected, not services."""
+    uniform = (F.shiftrightunsigned(F.xxhash64("vector"), 12) + 1) / 2.0**52
+    ranked = vectors.withColumn("priority", F.col("weight") / uniform)
+    drawn = materialize(ranked.orderBy(F.desc("priority"), "vector").limit(_SEED_VECTORS))
+    offers = drawn.select("vector", F.explode("services").alias("service"))
+    overlaps = offers.join(offers.toDF("other", "service"), "service").groupBy("vector", "other")
+    overlaps = overlaps.count().toArrow().to_pydict()
+    rows = sorted(drawn.drop("services").collect())
+
+    places = {row.vector: place for place, row in enumerate(rows)}
+    products = np.zeros((len(rows), len(rows)))
+    for vector, other, shared in zip(*overlaps.values()):
+        products[places[vector], places[other]] = shared
+    # In a priority sample, a light vector stands for as much weight as it took to be drawn.
+    least = min(row.priority for row in rows) if len(rows) == _SEED_VECTORS else 0
+    weights = np.array([max(row.weight, least) for row in rows], float)
+    labels = _best_grouping(products, weights, groups).tolist() if rows else []
+    seeds = ({"vector": row.vector, "peer_group": label} for row, label in zip(rows, labels))
+    return literal_table(vectors.sparkSession, seeds, "vector string, peer_group bigint")
+
+
+def _best_grouping(products: np.ndarray, weights: np.ndarray, groups: int) -> np.ndarray:
+    """Weighted k-means++ on vectors that are known only by their inner products."""
+    dice, lengths = np.random.default_rng(0), products.diagonal()
+
+    def distances(mixtures: np.ndarray) -> np.ndarray:
+        towards = products @ mixtures
+        return lengths[:, None] - 2 * towards + (mixtures * towards).sum(axis=0)
+
+    def attempt() -> tuple[float, np.ndarray]:
+        mixtures, chances = np.empty((len(weights), 0)), weights
+        while mixtures.shape[1] < groups and chances.any():
+            chosen = dice.choice(len(weights), p=chances / chances.sum())
+            mixtures = np.column_stack([mixtures, np.arange(len(weights)) == chosen])
+            chances = weights * distances(mixtures).min(axis=1)
+        cost = np.inf
+        while (lower := weights @ (apart := distances(mixtures)).min(axis=1)) < cost - 1e-9:
+            cost, labels = lower, apart.argmin(axis=1)
+            members = (labels[:, None] == np.unique(labels)) * weights[:, None]
+            mixtures = members / members.sum(axis=0)
+        return round(cost, 6), labels
+
+    return min((attempt() for _ in range(_TRIES)), key=lambda result: result[0])[1]

@@ -11,7 +11,7 @@ from wardledger.models.staffing import estimate_employee_counts
 from wardledger.sources.tables import read_records
 
 # Terms that ended in the last two weeks are in no split, as their renewal may still be on its way.
-_LAPSE_SPLITS = {
+LAPSE_SPLITS = {
     TRAIN: (PERIOD_START, date(2025, 7, 15)),
     TEST: (date(2025, 7, 16), date(2025, 7, 31)),
     UPCOMING: (REPORT_DATE, REPORT_DATE + timedelta(days=WINDOW_DAYS)),
@@ -20,7 +20,7 @@ _LAPSE_SPLITS = {
 
 def lapse_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each past and upcoming accreditation term is to end without a renewal."""
-    return lapse_risk(read_records(spark, data_dir), _LAPSE_SPLITS)
+    return lapse_risk(read_records(spark, data_dir), LAPSE_SPLITS)
 
 
 def employee_count_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,18 @@
 """Estimate a facility's staff from what it offers, for records that lack a usable count."""
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.facilities import records as views
 from wardledger.facilities.quality import has_employee_count
 from wardledger.functions.arrays import sorted_set
-from wardledger.models.features import commonest_tokens, tagged, with_features
+from wardledger.models.features import tagged, with_features
 from wardledger.operators.dedup import last_per_key
 from wardledger.session import materialize
 
-_MAX_TOKENS = 300
-_MIN_FACILITIES_PER_TOKEN = 5
-_REGULARIZATION = 0.05
+# A token's weight is shrunk as if so many more facilities had shown it to have no effect.
+_PRIOR_FACILITIES = 5
 
 # A count that is over e ** 2, or seven times, off the first fit is taken for a placeholder.
 _OUTLIER_DISTANCE = 2.0
@@ -23,8 +22,8 @@ def estimate_employee_counts(records: DataFrame) -> DataFrame:
     """An `estimate` of each facility's staff, next to the count in its most recent record.
 
     Facilities without a usable count are `missing`. Of the others, those whose id ends in 0 or 5
-    are held out as `test`, and a ridge regression of the logarithm of the count on services, labs
-    and words of the name is fitted on the rest. It is fitted once more without the outliers.
+    are held out as `test`, and a ridge regression of the logarithm of the count on the hashed
+    services, labs and words of the name is fitted on the rest, and once more without the outliers.
     """
     latest = last_per_key(views.attributable_records(records), ["facility_id"], views.RECENCY)
     split = (
@@ -49,18 +48,20 @@ def _tokens() -> Column:
 
 
 def _with_prediction(facilities: DataFrame) -> DataFrame:
-    is_training = F.col("split") == "train"
-    if facilities.where(is_training).isEmpty():
+    examples = with_features(facilities)
+    training = examples.where("split = 'train'").withColumn("label", F.log1p("employee_count"))
+    if not (first := _fit(training)):
         return facilities.withColumn("prediction", F.lit(0.0))
-    vocabulary = commonest_tokens(
-        facilities.where(is_training), _MAX_TOKENS, _MIN_FACILITIES_PER_TOKEN
-    )
-    examples = with_features(facilities, vocabulary)
-    training = examples.where(is_training).withColumn("label", F.log1p("employee_count"))
-    regression = LinearRegression(regParam=_REGULARIZATION, solver="normal")
-    model = regression.fit(training)
     error = F.abs(F.col("prediction") - F.col("label"))
-    plausible = model.transform(training).where(error <= _OUTLIER_DISTANCE).drop("prediction")
-    if not plausible.isEmpty():
-        model = regression.fit(plausible)
-    return model.transform(examples)
+    plausible = first.transform(training).where(error <= _OUTLIER_DISTANCE).drop("prediction")
+    return (_fit(plausible) or first).transform(examples)
+
+
+def _fit(training: DataFrame) -> LinearRegressionModel | None:
+    size, spread = training.agg(F.count("*"), F.stddev_pop("label")).first()
+    if not size:
+        return None
+    # Spark takes the mean of the loss, and divides the penalty by the spread of the labels.
+    penalty = _PRIOR_FACILITIES * spread / size
+    ridge = LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs", tol=1e-5)
+    return ridge.fit(training)
