@@ -149,3 +149,10 @@ def test_staff_outliers_are_measured_against_the_median(spark):
     reports = (report(day, employee_count=count) for day, count in enumerate(counts, 1))
     outliers = profiles.employee_count_outliers(records_frame(spark, *reports))
     assert values(outliers, "employee_count", "usual_count") == [(1, 10), (51, 10), (2**63 - 1, 10)]
+
+
+def test_an_outlier_is_not_hidden_by_a_later_record_of_its_day(spark):
+    reports = [report(1, employee_count=1), *(report(day, employee_count=100) for day in (1, 2, 3))]
+    records = records_frame(spark, *reports)
+    outliers = profiles.employee_count_outliers(records.union(records))
+    assert values(outliers, "line_no", "employee_count", "usual_count") == [(1, 1, 100)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from wardledger.facilities.quality import has_snapshot_date
-from wardledger.facilities.records import daily_reports, facility_id
+from wardledger.facilities.records import daily_reports, facility_id, valid_records
 from wardledger.facilities.schema import RECORD
 from wardledger.functions.arrays import length_or_null
 from wardledger.functions.dates import leading_date, strict_date
@@ -101,7 +101,7 @@ def json_schema_drift(lines: DataFrame) -> DataFrame:
     """The top-level keys and JSON types in each folder's raw lines, against the declared schema."""
     folder = parent_folder(F.col("source_key")).alias("folder")
     shapes = materialize(
-        lines.groupBy(folder, object_shape(F.col("line_text")).alias("shape")).count()
+        lines.groupBy(folder, object_shape("line_text").alias("shape")).count()
     ).where(F.col("shape").isNotNull())
     folders = shapes.groupBy("folder").agg(F.sum("count").alias("objects"))
     expected = lookup("json_key", _EXPECTED_TYPES)
@@ -151,21 +151,28 @@ def frequent_facility_ids(
 
 
 def employee_count_outliers(records: DataFrame, factor: int = 5, min_reports: int = 3) -> DataFrame:
-    """The daily reports whose staff count passes the rules, but is `factor` times off the usual.
+    """Every valid record whose staff count is `factor` times off the facility's usual one.
 
-    `usual_count` is the lower median of the facility's `reports`, one per day. A 0 counts as 1.
+    `usual_count` is the lower median of the facility's `reports`, the last of each day. All its
+    records are measured against that, since curation may keep any of a day. A 0 counts as 1, and a
+    line that was read twice is listed once.
     """
     facility, count = Window.partitionBy("facility_id"), F.col("employee_count")
     is_middle = F.row_number().over(facility.orderBy(count)) == F.ceil(F.col("reports") / 2)
-    smaller = F.greatest(F.least(count, "usual_count"), F.lit(1))
-    return (
+    medians = materialize(
         daily_reports(records, count)
         .withColumn("reports", F.count("*").over(facility))
-        .withColumn("usual_count", F.when(is_middle, count))
-        .withColumn("usual_count", F.max("usual_count").over(facility))
-        .where(F.col("reports") >= min_reports)
+        .withColumn("is_middle", is_middle)
+        .where(F.col("is_middle") & (F.col("reports") >= min_reports))
+        .select("facility_id", count.alias("usual_count"), "reports")
+    )
+    origin = ["source_key", "line_no"]
+    stated = valid_records(records).select("facility_id", "snapshot_date", *origin, count)
+    smaller = F.greatest(F.least(count, "usual_count"), F.lit(1))
+    return (
+        balanced_join(stated, medians, ["facility_id"], spread_by=origin)
         .where(F.greatest(count, "usual_count") > F.try_multiply(smaller, F.lit(factor)))
-        .select("facility_id", "snapshot_date", count, "usual_count", "reports")
+        .distinct()
     )
 
 

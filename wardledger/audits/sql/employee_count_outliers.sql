@@ -1,6 +1,7 @@
-SELECT facility AS facility_id, snapshot_date, employee_count,
-       quantile_disc(employee_count, 0.5) OVER (PARTITION BY facility) AS usual_count,
-       count(*) OVER (PARTITION BY facility) AS reports
-FROM daily_reports
-QUALIFY reports >= 3 AND greatest(employee_count, usual_count)::HUGEINT
-                         > 5 * greatest(least(employee_count, usual_count), 1)::HUGEINT
+SELECT DISTINCT facility AS facility_id, snapshot_date, source_key, line_no, employee_count,
+       usual_count, reports
+FROM valid_records
+JOIN (SELECT facility, quantile_disc(employee_count, 0.5) AS usual_count, count(*) AS reports
+      FROM daily_reports GROUP BY facility) USING (facility)
+WHERE reports >= 3 AND greatest(employee_count, usual_count)::HUGEINT
+                       > 5 * greatest(least(employee_count, usual_count), 1)::HUGEINT
