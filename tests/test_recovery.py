@@ -8,6 +8,7 @@ import pytest
 from tests.support import (
     TODAY,
     august,
+    land,
     line,
     lines_frame,
     place,
@@ -19,7 +20,7 @@ from tests.support import (
 )
 from wardledger.facilities.schema import RECORD_FIELDS
 from wardledger.facilities.states import US_STATES
-from wardledger.plans import repair, salvage, suggestions
+from wardledger.plans import curation, repair, salvage, suggestions
 from wardledger.plans.queries import malformed_line_salvage
 from wardledger.sources.bronze import read_bronze
 from wardledger.sql import with_shared_views
@@ -54,8 +55,8 @@ def test_whole_objects_come_back_exactly(spark, tmp_path):
         found[row.line_no - 1].append(row.method)
     assert found == list(cases.values())
 
-    salvage.write_for_reload(salvaged, str(tmp_path / "again"), complete_only=True)
-    reloaded = read_bronze(spark, str(tmp_path / "again")).collect()
+    salvage.write_salvage(salvaged, str(tmp_path))
+    reloaded = read_bronze(spark, str(tmp_path / "reload")).collect()
     assert [fields(row) for row in reloaded] == [EXPECTED] * 7
 
 
@@ -68,7 +69,18 @@ def test_a_line_cut_off_anywhere_yields_only_true_values(spark):
         for name, value in fields(row).items():
             true = EXPECTED[name]
             assert value in (None, true[: len(value)] if isinstance(value, list) else true)
-    assert fields(rows[-1]) == EXPECTED and rows[-1].loadable and not rows[0].loadable
+    assert fields(rows[-1]) == EXPECTED and not any(row.loadable for row in rows)
+
+
+def test_a_cut_off_copy_never_beats_its_intact_record(spark, tmp_path):
+    dated_first = json.dumps({"snapshot_date": None} | json.loads(INTACT))
+    damaged = lines_frame(spark, dated_first[: dated_first.index("Hospice")], f"{INTACT} junk")
+    salvage.write_salvage(salvage.salvage_records(damaged), str(tmp_path / "salvaged"))
+    land(tmp_path, "intact.jsonl", INTACT)
+    (curated,) = curation.curate(curation.measure(read_bronze(spark, str(tmp_path)))).collect()
+    assert curated[3:5] == (3, date(2025, 11, 15))
+    partial = spark.read.parquet(str(tmp_path / "salvaged/partial"))
+    assert values(partial, "line_no", "complete", "services") == [(1, False, ["Dialysis"])]
 
 
 def test_nearly_all_damaged_lines_that_start_with_an_id_are_salvaged(spark, data_dir):

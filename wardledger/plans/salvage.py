@@ -3,22 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardledger import storage
 from wardledger.facilities import quality
 from wardledger.facilities.schema import RECORD_FIELDS
-from wardledger.functions.dates import strict_date
-from wardledger.functions.file_keys import batch_segment, is_batch_file
+from wardledger.functions.file_keys import is_batch_file
 from wardledger.functions.json_mending import CLOSED, mended_objects
 from wardledger.operators.rules import all_pass
 from wardledger.sinks.exports import export_json_lines
 from wardledger.sources.bronze import malformed_lines, parse_records
 
+RELOAD_FOLDER, PARTIAL_FOLDER = "reload", "partial"
+
 
 def salvage_records(lines: DataFrame) -> DataFrame:
     """One typed record for each object with a facility id that a malformed line yields.
 
     Besides the record fields there are `source_key`, `line_no`, `object_no` within the line and the
-    `method` of recovery. `complete` is false for a cut-off record: its lists may be short, and if
-    it lost its date it gets its folder's. `loadable` tells whether curation would accept it.
+    `method` of recovery. `complete` is false for a cut-off record, whose lists may be short.
+    `loadable` tells whether a record is complete and curation would accept it.
 
     Only malformed lines reach Python, and what comes back must pass the strict parser.
     """
@@ -32,17 +34,20 @@ def salvage_records(lines: DataFrame) -> DataFrame:
         F.col("found.json_text").alias("line_text"),
     )
     complete = F.col("method") != CLOSED
-    folder_date = strict_date(batch_segment(F.col("source_key")))
+    acceptable = all_pass(quality.basic_rules()) & quality.has_snapshot_date()
     return (
         parse_records(candidates)
         .where(F.col("facility_id").isNotNull())
-        .withColumn("snapshot_date", F.coalesce("snapshot_date", F.when(~complete, folder_date)))
-        .withColumn("complete", complete)
-        .withColumn("loadable", all_pass(quality.basic_rules()) & quality.has_snapshot_date())
+        .withColumns({"complete": complete, "loadable": complete & acceptable})
     )
 
 
-def write_for_reload(salvaged: DataFrame, folder: str, complete_only: bool = False) -> None:
-    """Write the loadable records as JSON lines in the raw schema."""
-    ready = F.col("loadable") & F.col("complete") if complete_only else F.col("loadable")
-    export_json_lines(salvaged.where(ready).select(*RECORD_FIELDS), folder)
+def write_salvage(salvaged: DataFrame, folder: str) -> None:
+    """Write the loadable records to `reload`, as JSON lines in the raw schema.
+
+    In curation a cut-off record could win against its intact copy. So those go to `partial`, with
+    their origin, for a person to look at; they are Parquet, which no load takes for raw lines.
+    """
+    loadable = salvaged.where("loadable").select(*RECORD_FIELDS)
+    export_json_lines(loadable, storage.join(folder, RELOAD_FOLDER))
+    salvaged.where(~F.col("complete")).write.parquet(storage.join(folder, PARTIAL_FOLDER))
