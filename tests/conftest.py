@@ -7,6 +7,7 @@ from tests.odd_tables import odd_tables
 from tests.support import AS_IF_LARGE, write_tables
 from wardledger.operators import balancing, components, joins
 from wardledger.session import build_session, changed_settings
+from wardledger.sources import text_files
 
 
 @pytest.fixture(scope="session")
@@ -28,11 +29,19 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def large_sides(spark, monkeypatch):
+    """Every choice between a small and a large input is made as for a large one."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "COMMONEST_KEYS", 2)
     monkeypatch.setattr(balancing, "SMALL_BYTES", -1)
+    monkeypatch.setattr(text_files, "LARGE_GZIP_BYTES", 0)
     monkeypatch.setattr(components, "EDGES_AT_ONCE", 20)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture
+def as_if_large(spark, large_sides):
     with changed_settings(spark, AS_IF_LARGE):
         yield
 

@@ -152,11 +152,18 @@ def land(root: Path, key: str, *texts: str) -> Path:
     return path
 
 
-def spoil(gzip_file: Path) -> None:
-    """Make reading a file fail, without a change to its size or time."""
-    before = gzip_file.stat()
-    gzip_file.write_bytes(b"x" * before.st_size)
-    os.utime(gzip_file, ns=(before.st_atime_ns, before.st_mtime_ns))
+def spoil(file: Path) -> None:
+    """Make it show if a file is read again, without a change to its size or time.
+
+    It then holds a valid record of a date that no test lands.
+    """
+    before = file.stat()
+    fields = {"facility_id": "FAC", "facility_name": "x", "employee_count": 0}
+    telltale = json.dumps(fields | {"location": {"state": "MI"}, "snapshot_date": "1999-1-1"})
+    content = gzip.compress(telltale.encode()) if file.suffix == ".gz" else f"{telltale}\n".encode()
+    assert len(content) <= before.st_size
+    file.write_bytes(content.ljust(before.st_size, b"\0"))
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
 
 
 def add_part(folder: Path, table: str, rows: list[dict]) -> None:
@@ -223,10 +230,9 @@ def visible_files(root: Path) -> dict[str, bytes]:
     return {str(path): (root / path).read_bytes() for path in shown}
 
 
-# Makes small inputs behave like large ones: many splits, many tasks and no automatic broadcast.
+# Makes small inputs behave like large ones: many splits, many tasks and many batches.
 AS_IF_LARGE = {
     "spark.sql.files.maxPartitionBytes": "4096",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
 }

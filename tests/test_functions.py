@@ -7,7 +7,6 @@ from datetime import UTC, date, datetime
 from itertools import product
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import TODAY, evaluate
 from wardledger.functions import arrays, dates, file_keys, text
@@ -121,14 +120,3 @@ def test_parts_of_a_file_key():
     assert evaluate(file_keys.file_stem, keys) == ["a", "a.b", "A.JSONL", "a"]
     folders = ["batch/day/re", "batch/", "batch/x", ""]
     assert evaluate(file_keys.parent_folder, keys) == folders
-
-
-def test_a_stored_path_stays_under_the_root_and_gives_its_key_back():
-    keys = ["../../up", "/absolute", "a//b", "a/./b", "_hidden/.dot", "c:d", "~00", "dir/", "x.bz2"]
-    stored = evaluate(file_keys.stored_path, keys)
-    assert not any(part[:1] in ("", ".", "_") for path in stored for part in path.split("/"))
-
-    def key_of(path):
-        return file_keys.key_under("file:/raw", F.concat(F.lit("file:///raw/"), path))
-
-    assert evaluate(key_of, stored) == keys

@@ -63,19 +63,20 @@ def typed(value, kind):
 
 def test_only_one_strict_object_is_an_object(texts):
     expected = [parsed(text) is not None for text in texts]
-    assert evaluate(json_text.is_object, texts) == expected
-    assert evaluate(lambda text: json_text.object_shape(text).isNotNull(), texts) == expected
+    assert evaluate(lambda _: json_text.is_object("value"), texts) == expected
+    assert evaluate(lambda _: json_text.object_shape("value").isNotNull(), texts) == expected
 
 
 def test_a_misfit_costs_only_its_own_field(texts):
-    found = evaluate(lambda text: json_text.typed_object(text, SCHEMA), texts)
+    found = evaluate(lambda _: json_text.typed_object("value", SCHEMA), texts)
     for text, value in zip(texts, found, strict=True):
         assert value == typed(parsed(text), SCHEMA), text
 
 
 def test_a_shape_has_each_key_with_the_type_of_its_last_value(texts):
-    def members(text):
-        return F.to_json(F.map_from_entries(json_text.shape_members(json_text.object_shape(text))))
+    def members(_):
+        shape = json_text.object_shape("value")
+        return F.to_json(F.map_from_entries(json_text.shape_members(shape)))
 
     for text, found in zip(texts, evaluate(members, texts), strict=True):
         value = parsed(text)

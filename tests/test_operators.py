@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from itertools import combinations
 
 import pytest
@@ -44,6 +44,13 @@ def test_new_dates_exclude_the_null_date(spark):
     assert values(joins.on_new_dates(rows, target, "day"), "day") == [august(2), august(2)]
 
 
+def test_new_dates_among_many_scattered_loaded_ones(spark):
+    days = [(date.min + timedelta(days=number),) for number in range(100)]
+    rows, target = (frame(spark, "day date", some) for some in (days, days[::2]))
+    news = joins.on_new_dates(rows, target, "day")
+    assert news.toArrow().sort_by("day")["day"].to_pylist() == [day for (day,) in days[1::2]]
+
+
 def test_a_null_key_is_new_only_under_plain_equality(spark):
     rows = frame(spark, "a int, b int", [(1, 1), (1, None), (2, 1)])
     target = rows.where("a = 1")
@@ -70,6 +77,26 @@ def test_copies_of_one_row_are_joined_by_many_tasks(spark, as_if_large):
     assert per_task.total() == 8000 and max(per_task.values()) <= 4000
 
 
+def test_a_hot_key_within_one_partition_is_spread_too(spark, as_if_large):
+    rows = spark.range(8000, numPartitions=1).withColumn("key", F.col("id") * 0)
+    joined = joins.balanced_join(rows, rows.groupBy("key").count(), ["key"])
+    per_task = Counter(values(joined.withColumn("task", F.spark_partition_id()), "task"))
+    assert per_task.total() == 8000 and max(per_task.values()) <= 4500
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_counted_join_equals_a_plain_one(spark, as_if_large, how):
+    rows = frame(spark, "key int", zip([7] * 300 + [None] * 20 + [-1] * 200 + list(range(400))))
+    counted = rows.where("key < 300").groupBy("key").count()
+    joined = joins.join_counted(rows, counted, "key", "count", how)
+    assert_same_rows(joined.collect(), rows.join(counted, "key", how).collect())
+
+
+def test_rows_are_numbered_in_order_across_partitions(spark, as_if_large):
+    numbered = numbering.number_in_order(spark.range(500), "place", F.desc("id"))
+    assert values(numbered, "id", "place") == [(number, 499 - number) for number in range(500)]
+
+
 def test_only_small_inputs_are_spread_and_only_large_ones_rebalanced(spark):
     small, large = spark.range(10), spark.range(10**10)
     assert "Exchange" in plan(spread_if_small(small))

@@ -20,7 +20,7 @@ from tests.support import (
 )
 from wardledger.facilities.schema import RECORD_FIELDS
 from wardledger.plans.chunk_export import write_snapshots
-from wardledger.sinks import exports, named_files
+from wardledger.sinks import exports, file_tasks, named_files
 from wardledger.sinks.batch_tables import AppendTable, UpsertTable
 from wardledger.sinks.parquet_table import ParquetTable
 from wardledger.sources.bronze import read_bronze
@@ -31,19 +31,20 @@ DATED = "id int, day date"
 
 def test_a_named_table_is_snappy_partitioned_and_never_replaced(spark, tmp_path):
     rows = frame(spark, DATED, [(1, august(1)), (2, None)])
-    table = ParquetTable(spark, str(tmp_path / "it's"), DATED, "day", "dated_ids")
+    table = ParquetTable(spark, str(tmp_path / "it's 1%"), DATED, "day", "dated_ids")
     assert not table.exists() and table.read().count() == 0
     table.create(rows)
     table.append(frame(spark, DATED, [(3, august(3))]))
     expected = [(1, august(1)), (2, None), (3, august(3))]
     assert values(spark.table("dated_ids"), "id", "day") == expected
-    (part,) = (tmp_path / "it's/day=2025-08-01").glob("*.parquet")
+    (part,) = (tmp_path / "it's 1%/day=2025-08-01").glob("*.parquet")
     assert pq.read_metadata(part).row_group(0).column(0).compression == "SNAPPY"
 
-    same_name = ParquetTable(spark, str(tmp_path / "other"), DATED, "day", "dated_ids")
-    for taken in (ParquetTable(spark, table.path, DATED, "day"), same_name):
-        with pytest.raises(FileExistsError):
-            taken.create(rows)
+    with pytest.raises(FileExistsError):
+        ParquetTable(spark, table.path, DATED, "day").create(rows)
+    with pytest.raises(FileExistsError):
+        ParquetTable(spark, str(tmp_path / "other"), DATED, "day", "dated_ids").append(rows)
+    assert ParquetTable(spark, table.path, DATED, "day", "dated_ids").read().count() == 3
 
 
 def test_an_append_ignores_what_a_killed_one_left(spark, tmp_path):
@@ -148,3 +149,20 @@ def test_written_snapshots_read_back_as_the_same_records(spark, tmp_path, odd_di
 def test_a_chunk_holds_at_least_one_record(spark, tmp_path):
     with pytest.raises(ValueError):
         write_snapshots(records_frame(spark, record()), str(tmp_path), chunk_size=0)
+
+
+def test_an_export_in_fewer_chunks_is_refused_and_one_in_as_many_replaces(spark, tmp_path):
+    records = records_frame(spark, *[record()] * 10)
+    write_snapshots(records, str(tmp_path), chunk_size=4)
+    with pytest.raises(FileExistsError, match="facilities_0003"):
+        write_snapshots(records, str(tmp_path), chunk_size=5)
+    write_snapshots(records, str(tmp_path), chunk_size=4)
+    assert read_bronze(spark, str(tmp_path)).count() == 10
+
+
+def test_a_key_is_stored_under_its_own_name_unless_no_folder_can_have_it():
+    possible = ["_hidden/.dot", "c:d", "~00", "x.bz2", "a/.../b", "..x/y.."]
+    assert list(map(file_tasks.stored_path, possible)) == possible
+    for key in ["../../up", "/absolute", "a//b", "a/./b", "dir/", *possible]:
+        path = file_tasks.stored_path(key)
+        assert not {"", ".", ".."} & set(path.split("/")) and file_tasks.stored_key(path) == key

@@ -1,19 +1,22 @@
 """Reading raw files, and inventing records. The damaged files are made up for the tests."""
 
-import json
-from collections import Counter
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import TODAY, assert_same_rows, august, land, line, lines_frame, run_sql, values
+from tests.support import TODAY, assert_same_rows, august, land, line, lines_frame, plan, values
 from wardledger.facilities.records import eligible_records
 from wardledger.facilities.schema import RECORD
 from wardledger.facilities.states import US_STATES
-from wardledger.plans.queries import synthetic_feed
-from wardledger.sources import bronze, synthetic, text_files
-from wardledger.sources.text_files import listed_files, read_lines, with_line_numbers
+from wardledger.sources import bronze, file_reading, synthetic, text_files
+from wardledger.sources.csv_records import read_csv_records
+from wardledger.sources.text_files import list_files, read_lines, with_line_numbers
+
+
+def all_lines(spark, root):
+    return read_lines(list_files(spark, str(root)), str(root))
 
 
 def test_the_bronze_table_has_every_object_of_every_file(spark, tmp_path):
@@ -48,7 +51,7 @@ def test_lines_are_numbered_across_splits(spark, tmp_path, as_if_large):
     texts = ["" if number % 7 == 0 else f"line {number} \xe9" for number in range(1, 5001)]
     for key in ("plain.jsonl", "zipped.jsonl.gz"):
         land(tmp_path, key, *texts)
-    lines = read_lines(spark, str(tmp_path))
+    lines = all_lines(spark, tmp_path)
     assert lines.select("split_start").distinct().count() > 10
     found = with_line_numbers(lines).select("line_no", "line_text")
     assert_same_rows(found.collect(), list(enumerate(texts, 1)) * 2)
@@ -60,38 +63,48 @@ def test_the_lines_of_a_large_gzip_file_are_shared_out(spark, tmp_path, monkeypa
     land(tmp_path, "large.jsonl.gz", *texts)
     land(tmp_path, "small.jsonl.gz", "1")
     land(tmp_path, "plain.jsonl", *texts)
-    lines = read_lines(spark, str(tmp_path))
+    lines = all_lines(spark, tmp_path)
     tasks = lines.withColumn("task", F.spark_partition_id()).where("source_key LIKE 'large%'")
     assert len(set(values(tasks, "task"))) == spark.sparkContext.defaultParallelism
     numbered = values(with_line_numbers(lines), "line_no", "line_text")
     assert len(numbered) == 4001 and all(str(number) == text for number, text in numbered)
-    assert listed_files(lines, str(tmp_path)).count() == 3
 
 
-def test_the_listing_has_empty_files_and_respects_the_pattern(spark, tmp_path):
+def test_the_listing_has_everything_but_unfinished_writes_and_checksums(spark, tmp_path):
     root = tmp_path / "raw 100% +1"
-    for key in ("batch/d/empty.jsonl", "batch/d/a b.jsonl", "batch/d/A.JSONL", "other/c.jsonl"):
-        land(root, key, *([] if "empty" in key else ["x"]))
-    lines = read_lines(spark, str(root), "batch", "*.jsonl")
-    assert values(lines, "source_key") == ["batch/d/a b.jsonl"]
-    listed = values(listed_files(lines, str(root)), "source_key")
-    assert listed == ["batch/d/a b.jsonl", "batch/d/empty.jsonl"]
+    wanted = ["batch/.d/.own.crc", "batch/_temporary/a:b", "batch/d/_SUCCESS", "batch/d/e/f/g", "z"]
+    own = ["batch/d/._SUCCESS.crc", f"_staging-{'0' * 32}/x", "batch/_temporary/0/_temporary/x"]
+    for key in wanted + own:
+        land(root, key)
+    assert values(list_files(spark, str(root)), "source_key") == wanted
+    assert values(list_files(spark, str(root), "batch"), "source_key") == wanted[:-1]
+    assert all_lines(spark, root).count() == 0
+
+
+def test_lines_are_whole_across_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_reading, "_BLOCK_BYTES", 7)
+    texts = ["x" * (number % 23) + "\r" * (number % 2) for number in range(900)] + ["y" * 5000, "z"]
+    for key in ("plain", "zipped.gz"):
+        land(tmp_path, key, *texts)
+    found = with_line_numbers(all_lines(spark, tmp_path)).select("line_no", "line_text")
+    assert_same_rows(found.collect(), list(enumerate(map(str.strip, texts), 1)) * 2)
 
 
 def test_csv_records_may_span_lines_and_splits(spark, tmp_path, as_if_large):
     tall = '"' + 'a ""b""\r\n' * 1500 + '"'
     records = [f'{n},"x\r\n\r\n""y"""' if n % 3 else f"{n},\n" for n in range(1500)] + [tall, "end"]
     (tmp_path / "report.csv").write_bytes("".join(f"{text}\r\n" for text in records).encode())
-    found = text_files.read_csv_records(spark, str(tmp_path), "", "\r\n")
+    found = read_csv_records(spark, str(tmp_path), "\r\n")
     assert values(found, "record_no", "record_text") == list(enumerate(records, 1))
 
 
 def test_a_date_range_opens_no_other_folder(spark, tmp_path):
     for folder in ("2025-08-10", "2025-08-11/retry", "2025-8-11", "2023-12-31", "2025-08-16", "x"):
         land(tmp_path, f"batch/{folder}/feed.txt", line(snapshot_date=august(1)))
-    land(tmp_path, "batch/2025-08-14/broken.jsonl.gz").write_bytes(b"opening this fails")
+    land(tmp_path, "batch/2025-08-14/feed.jsonl.gz", line())
     bronze.register_snapshot_table(spark, "by_folder", str(tmp_path), TODAY)
     found = bronze.read_snapshots(spark, "by_folder", date(2020, 1, 1), august(13))
+    assert len(re.findall(r"^\(\d+\) BatchScan", plan(found), re.MULTILINE)) == 2
     dates = values(found, "snapshot_date", "record_snapshot_date")
     assert dates == [("2025-08-10", august(1)), ("2025-08-11", august(1))]
     assert bronze.read_snapshots(spark, "by_folder", august(15), august(31)).count() == 0
@@ -125,17 +138,3 @@ def test_an_invented_record_depends_only_on_seed_snapshot_and_number(spark):
     assert invent(20)[10:] == invent(10, start_index=11) != invent(10, start_index=11, seed=1)
     with pytest.raises(ValueError):
         invent(0)
-
-
-def test_a_large_snapshot_is_imitated_without_gaps_or_repeats(spark):
-    real = spark.range(25_001).withColumn("snapshot_date", F.lit(TODAY))
-    ids = values(synthetic.imitate_feed(real), "facility_id")
-    assert ids == [f"FAC{number:05d}" for number in range(1, 25_002)]
-
-
-def test_the_synthetic_feed_has_the_real_daily_volumes(spark, data_dir):
-    sql = "SELECT snapshot_date, count(*) FROM facility_records GROUP BY ALL"
-    expected = {day: size for day, size in run_sql(sql, data_dir).fetchall() if day}
-    rows = synthetic_feed(spark, data_dir).collect()
-    assert Counter(row.snapshot_date for row in rows) == expected
-    assert all(json.loads(row.accreditations) for row in rows)

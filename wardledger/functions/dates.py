@@ -6,9 +6,10 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardledger.functions.text import WHITESPACE
+from wardledger.functions.text import WHITESPACE, sql_text
 
 _SECONDS_PER_DAY = 86_400
+_STRICT_DATE = r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"
 
 
 def strict_date(text: Column) -> Column:
@@ -16,9 +17,20 @@ def strict_date(text: Column) -> Column:
 
     A plain cast would also accept `2025`, `2025-11` and `2025-11-15 or so`.
     """
-    pattern = r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"
-    once_trimmed = F.regexp_substr(F.btrim(text, F.lit(WHITESPACE)), F.lit(pattern))
-    return F.when(text.rlike(pattern), text).otherwise(once_trimmed).try_cast("date")
+    once_trimmed = F.regexp_substr(F.btrim(text, F.lit(WHITESPACE)), F.lit(_STRICT_DATE))
+    return F.when(text.rlike(_STRICT_DATE), text).otherwise(once_trimmed).try_cast("date")
+
+
+def strict_date_sql(text: str) -> str:
+    """`strict_date` of a SQL expression, as SQL."""
+    pattern = sql_text(_STRICT_DATE)
+    once_trimmed = f"regexp_substr(btrim({text}, {sql_text(WHITESPACE)}), {pattern})"
+    return f"try_cast(if({text} RLIKE {pattern}, {text}, {once_trimmed}) AS date)"
+
+
+def date_literal(day: date) -> Column:
+    """A date as a constant. Unlike `lit`, this takes years before 1000."""
+    return F.expr(f"DATE '{day.isoformat()}'")
 
 
 def leading_date(text: Column) -> Column:
@@ -36,12 +48,12 @@ def leading_date(text: Column) -> Column:
 
 def within_days(day: Column, start: date, days: int) -> Column:
     """Whether `day` lies from `start` through `days` days later, both inclusive."""
-    return day.between(start, start + timedelta(days=days))
+    return day.between(date_literal(start), date_literal(start + timedelta(days=days)))
 
 
 def is_among(day: Column, dates: Iterable[date]) -> Column:
-    """Whether `day` is one of `dates`. Unlike a plain `isin`, this takes years before 1000."""
-    return day.isin([F.expr(f"DATE '{one.isoformat()}'") for one in dates])
+    """Whether `day` is one of `dates`."""
+    return day.isin([date_literal(one) for one in dates])
 
 
 def days_between(earlier: Column | str, later: Column | str) -> Column:
@@ -64,6 +76,13 @@ def utc_date(moment: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))
 
 
+def utc_label(moment: Column) -> Column:
+    """A timestamp as yyyy-MM-dd-HH-mm-ss in UTC."""
+    second = F.pmod(F.unix_seconds(moment), F.lit(_SECONDS_PER_DAY))
+    clock = F.floor(second / 3600), F.floor(second / 60) % 60, second % 60
+    return F.format_string("%s-%02d-%02d-%02d", utc_date(moment).cast("string"), *clock)
+
+
 def utc_today() -> date:
     """Today in UTC. Jobs resolve it once, so that a run over midnight stays consistent."""
     return datetime.now(UTC).date()

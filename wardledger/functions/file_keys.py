@@ -1,21 +1,10 @@
 """File keys: paths relative to a root folder, such as `batch/2025-08-10/feed.jsonl`."""
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BATCH_FOLDER = "batch"
 
-_SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
-
-# Object stores allow keys that a file system or Spark's reader would drop, hide, refuse or
-# unpack. Such a key is stored with these escapes; all other keys are stored as they are.
-_ESCAPES = {"~": "~7E", ":": "~3A"}
-_FILLER = "~00"
-_SPECIAL_SUFFIX = r"\.(?!gz\z)(?i:bz2|deflate|gz|gzip|lz4|snappy|zstd?|_copying_)\z"
-_NEEDS_FILLER = rf"((?:^|/)(?=[._/]|\z)|{_SPECIAL_SUFFIX})"
-
 
 def is_trigger_file(key: Column) -> Column:
     """Whether the arrival of this file starts the state report."""
@@ -41,22 +30,3 @@ def file_stem(key: Column) -> Column:
     """The base name without `.jsonl.gz` and `.jsonl`."""
     name = F.substring_index(key, "/", -1)
     return F.replace(F.replace(name, F.lit(".jsonl.gz")), F.lit(".jsonl"))
-
-
-def stored_path(key: Column) -> Column:
-    """The relative path at which a key is stored. It never leads out of the root."""
-    for character, escape in _ESCAPES.items():
-        key = F.replace(key, F.lit(character), F.lit(escape))
-    return F.regexp_replace(key, _NEEDS_FILLER, f"$1{_FILLER}")
-
-
-def key_under(qualified_root: str, file_uri: Column) -> Column:
-    """The key of a stored file, from the percent-encoded URI by which Spark names it."""
-    prefix = qualified_root.rstrip("/") + "/"
-    root_length = len(re.sub(_SCHEME_AND_HOST, "", prefix))
-    encoded = F.replace(F.regexp_replace(file_uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
-    key = F.replace(F.substr(F.url_decode(encoded), F.lit(root_length + 1)), F.lit(_FILLER))
-    for character, escape in reversed(_ESCAPES.items()):
-        key = F.replace(key, F.lit(escape), F.lit(character))
-    is_plain = file_uri.startswith(prefix) & ~(file_uri.contains("%") | file_uri.contains("~"))
-    return F.when(is_plain, F.substr(file_uri, F.lit(len(prefix) + 1))).otherwise(key)

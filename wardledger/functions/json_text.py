@@ -8,6 +8,9 @@ That function has three gaps, which are closed like this:
   *tagged* with a leading space, with which no other JSON text can start.
 * It loses the siblings of a value that doesn't fit the schema. So such lines are read once more,
   one level at a time.
+
+The parser is put together as SQL text, so that a view in the catalog can hold it too. Its functions
+therefore take the name of a column.
 """
 
 import secrets
@@ -17,41 +20,49 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-from wardledger.functions.arrays import let
-from wardledger.functions.text import lookup
+from wardledger.functions.text import lookup, sql_text
 
 _TEXT = StringType()
 _TAG = " "
 _TYPE_BY_INITIAL = {_TAG: "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean"}
 _SEAL = StructField(f"_{secrets.token_hex(8)}", _TEXT)
 _MISFIT = StructField(f"{_SEAL.name}_misfit", _TEXT)
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _MISFIT.name,
-}
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    f" 'columnNameOfCorruptRecord', '{_MISFIT.name}')"
+)
+_TAGS, _WITHOUT_TAGS = rf'(?s)\A{_TAG}(.*)|("){_TAG}((?:[^"\\]++|\\.)*+")', "$1$2$3"
 
 
-def is_object(text: Column) -> Column:
+def is_object(text: str) -> Column:
     """Whether the text is exactly one RFC 8259 object, with nothing but white space around it."""
-    return _only_value(text, StructType([_SEAL])).isNotNull()
+    return F.expr(_is_object(text))
 
 
-def typed_object(text: Column, schema: StructType) -> Column:
+def typed_object(text: str, schema: StructType) -> Column:
     """The text as a struct if `is_object`; otherwise null. Of a repeated key the last wins.
 
     The leaves of `schema` must be strings, and other values in their place become compact JSON. A
     value that should be a list or an object but isn't makes only that field or element null.
     """
-    sealed = StructType([*schema, _SEAL])
-    in_one_pass = _only_value(text, sealed, lambda value: value.dropFields(_SEAL.name))
-    by_level = F.when(is_object(text), _read_object(_tagged(text), schema, _content))
-    return F.coalesce(in_one_pass, by_level)
+    return F.expr(typed_object_sql(text, schema))
+
+
+def typed_object_sql(text: str, schema: StructType) -> str:
+    """`typed_object` as SQL."""
+    unsealed = _struct({name: f"sole.{name}" for name in schema.names})
+    in_one_pass = _only_value(text, StructType([*schema, _SEAL]), unsealed)
+
+    def content(tagged: str) -> str:
+        return f"regexp_replace({tagged}, {sql_text(_TAGS)}, {sql_text(_WITHOUT_TAGS)})"
 
+    by_level = _read_object(_tagged(text), schema, content)
+    return f"coalesce({in_one_pass}, if({_is_object(text)}, {by_level}, NULL))"
 
-def leaf_tags(text: Column, schema: StructType) -> Column:
+
+def leaf_tags(text: str, schema: StructType) -> Column:
     """For a text that `is_object`, a struct like `typed_object` whose leaves suit `json_type`."""
-    return _read_object(_tagged(text), schema, lambda tagged: tagged)
+    return F.expr(_read_object(_tagged(text), schema, lambda tagged: tagged))
 
 
 def json_type(tagged: Column) -> Column:
@@ -60,17 +71,14 @@ def json_type(tagged: Column) -> Column:
     return F.coalesce(by_initial, F.nvl2(tagged, F.lit("number"), F.lit("null")))
 
 
-def object_shape(text: Column) -> Column:
+def object_shape(text: str) -> Column:
     """A short value that tells an object's top-level keys and types; null unless `is_object`.
 
     Lines share few shapes, so count those before taking them apart with `shape_members`.
     """
-
-    def shape(members: Column) -> Column:
-        initials = F.transform(F.map_values(members), lambda value: F.substring(value, 1, 1))
-        return F.struct(F.map_keys(members).alias("names"), initials.alias("initials"))
-
-    return _only_value(_tagged(text), MapType(_TEXT, _TEXT), shape)
+    initials = "transform(map_values(sole), member -> substring(member, 1, 1))"
+    shape = _struct({"names": "map_keys(sole)", "initials": initials})
+    return F.expr(_only_value(_tagged(text), MapType(_TEXT, _TEXT), shape))
 
 
 def shape_members(shape: Column) -> Column:
@@ -79,7 +87,8 @@ def shape_members(shape: Column) -> Column:
     def member(name: Column) -> Column:
         from_end = F.array_position(F.reverse(shape.names), name).cast("int")
         kind = json_type(F.element_at(shape.initials, -from_end))
-        return F.struct(_content(name).alias("json_key"), kind.alias("json_type"))
+        key = F.regexp_replace(name, _TAGS, _WITHOUT_TAGS)
+        return F.struct(key.alias("json_key"), kind.alias("json_type"))
 
     return F.transform(F.array_distinct(shape.names), member)
 
@@ -89,48 +98,49 @@ def json_line(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def _only_value(
-    text: Column, kind: DataType, then: Callable[[Column], Column] = lambda value: value
-) -> Column:
-    """Apply `then` to the object in the text, if that is all it holds and all of it fits `kind`."""
-    framed = F.concat(F.lit(f'{{"{_SEAL.name}":['), text, F.lit(f',{{"{_SEAL.name}":""}}]}}'))
-    frame = StructType([StructField(_SEAL.name, ArrayType(kind)), _MISFIT])
+def _let(name: str, value: str, body: str) -> str:
+    """Evaluate `value` once, however often `body` refers to it by `name`."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-    def unframe(parsed: Column) -> Column:
-        value, after = (F.get(parsed[_SEAL.name], index) for index in (0, 1))
-        intact = F.isnotnull(after[_SEAL.name]) & F.isnull(parsed[_MISFIT.name])
-        return F.when(intact & F.isnotnull(value), then(value))
 
-    return let(F.from_json(framed, frame, _STRICT), unframe)
+def _struct(fields: dict[str, str]) -> str:
+    return "named_struct({})".format(", ".join(f"'{name}', {sql}" for name, sql in fields.items()))
 
 
-def _tagged(text: Column) -> Column:
+def _is_object(text: str) -> str:
+    return f"isnotnull({_only_value(text, StructType([_SEAL]), 'true')})"
+
+
+def _only_value(text: str, kind: DataType, then: str) -> str:
+    """`then` of the text's object, named `sole`, if that is all it holds and it fits `kind`."""
+    opening, closing = f'{{"{_SEAL.name}":[', f',{{"{_SEAL.name}":""}}]}}'
+    framed = f"concat({sql_text(opening)}, {text}, {sql_text(closing)})"
+    frame = StructType([StructField(_SEAL.name, ArrayType(kind)), _MISFIT])
+    value, after = (f"get(parsed.{_SEAL.name}, {index})" for index in (0, 1))
+    intact = f"isnotnull({after}.{_SEAL.name}) AND isnull(parsed.{_MISFIT.name})"
+    unframed = f"if({intact} AND isnotnull({value}), {_let('sole', value, then)}, NULL)"
+    return _let("parsed", f"from_json({framed}, {sql_text(frame.json())}, {_STRICT})", unframed)
+
+
+def _tagged(text: str) -> str:
     """Put the tag behind every quote that opens or closes a string. Outside one it is harmless."""
-    respelled = text
+    respelled, backslash, quote = text, "\\", '"'
     for escape, code in ((r"\\", r"\u005c"), (r'\"', r"\u0022")):
-        respelled = F.replace(respelled, F.lit(escape), F.lit(code))
-    without_inner_quotes = F.when(text.contains("\\"), respelled).otherwise(text)
-    return F.replace(without_inner_quotes, F.lit('"'), F.lit(f'"{_TAG}'))
-
+        respelled = f"replace({respelled}, {sql_text(escape)}, {sql_text(code)})"
+    without_inner_quotes = f"if(contains({text}, {sql_text(backslash)}), {respelled}, {text})"
+    return f"replace({without_inner_quotes}, '{quote}', '{quote}{_TAG}')"
 
-def _read_object(tagged: Column, schema: StructType, leaf: Callable[[Column], Column]) -> Column:
-    def fields(members: Column) -> Column:
-        values = (_read(members[_TAG + field.name], field.dataType, leaf) for field in schema)
-        return F.struct(*(value.alias(name) for name, value in zip(schema.names, values)))
 
+def _read_object(tagged: str, schema: StructType, leaf: Callable[[str], str]) -> str:
     level = StructType([StructField(_TAG + name, _TEXT) for name in schema.names])
-    return let(F.from_json(tagged, level), fields)
+    fields = {one.name: _read(f"members.`{_TAG}{one.name}`", one.dataType, leaf) for one in schema}
+    return _let("members", f"from_json({tagged}, {sql_text(level.json())})", _struct(fields))
 
 
-def _read(tagged: Column, kind: DataType, leaf: Callable[[Column], Column]) -> Column:
+def _read(tagged: str, kind: DataType, leaf: Callable[[str], str]) -> str:
     if isinstance(kind, StructType):
-        return F.when(tagged.startswith("{"), _read_object(tagged, kind, leaf))
+        return f"if(startswith({tagged}, '{{'), {_read_object(tagged, kind, leaf)}, NULL)"
     if isinstance(kind, ArrayType):
-        elements = F.when(tagged.startswith("["), F.from_json(tagged, ArrayType(_TEXT)))
-        return F.transform(elements, lambda element: _read(element, kind.elementType, leaf))
+        elements = f"if(startswith({tagged}, '['), from_json({tagged}, 'array<string>'), NULL)"
+        return f"transform({elements}, element -> {_read('element', kind.elementType, leaf)})"
     return leaf(tagged)
-
-
-def _content(tagged: Column) -> Column:
-    """A string without its tag, or other JSON without the tags of the strings in it."""
-    return F.regexp_replace(tagged, rf'(?s)\A{_TAG}(.*)|("){_TAG}((?:[^"\\]++|\\.)*+")', "$1$2$3")

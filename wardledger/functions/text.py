@@ -19,6 +19,13 @@ WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_WHOLE_NUMBER = r"\A[+-]?\d+\z"
+
+
+def sql_text(text: str) -> str:
+    """A text as a SQL string literal, for statements that are stored or take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
 
 def starts_visibly(text: Column) -> Column:
     """Whether the text starts with an ASCII letter, digit or punctuation mark."""
@@ -44,7 +51,12 @@ def blank_to_null(text: Column | str) -> Column:
 
 def whole_number(text: Column) -> Column:
     """A 64-bit integer written as a sign and digits only; null for anything else."""
-    return F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast("bigint"))
+    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
+
+
+def whole_number_sql(text: str) -> str:
+    """`whole_number` of a SQL expression, as SQL."""
+    return f"if({text} RLIKE {sql_text(_WHOLE_NUMBER)}, try_cast({text} AS bigint), NULL)"
 
 
 def padded_label(prefix: str, number: Column, width: int) -> Column:

@@ -1,11 +1,14 @@
 """Joins that stay balanced under a hot key, and joins for incremental loads."""
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
+from wardledger.functions.dates import date_literal, is_among
+
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # Any key that is not among this many commonest ones has at most that fraction of the rows.
@@ -17,6 +20,9 @@ _HOT_SHARE = 0.005
 # What a row of a hash table takes besides its fields, and a field besides its text.
 _ROW_BYTES, _FIELD_BYTES = 16, 8
 
+# A scan is told to skip at most so many ranges of dates. Any others are filtered after it.
+_PUSHED_RANGES = 16
+
 
 def balanced_join(
     rows: DataFrame,
@@ -29,8 +35,8 @@ def balanced_join(
 
     `other` is broadcast if it is measured to be small. Otherwise the rows of each hot key are
     salted, and its rows in `other` are repeated for every salt. Both may be read twice. The salt
-    comes from the columns `spread_by`, which should tell a hot key's rows apart, or else from all
-    plain columns.
+    comes from the row's partition and the columns `spread_by`, which should tell a hot key's rows
+    apart, or else all plain columns.
 
     Adaptive execution alone won't do: it can't split a key when one side is an aggregate by that
     key, and it turns to a broadcast only after it has begun to shuffle the large side.
@@ -38,13 +44,15 @@ def balanced_join(
     if fits_a_broadcast(other):
         return rows.join(F.broadcast(other), list(keys), how)
 
-    fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    types = {key: rows.schema[key].dataType.simpleString() for key in keys}
+    fingerprint = F.xxhash64(*(F.col(key).cast(kind) for key, kind in types.items()))
     (hot,) = rows.select(fingerprint.alias("key")).freqItems(["key"], _HOT_SHARE).first()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     salts = F.when(fingerprint.isin(hot), cores).otherwise(1)
     plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    # Unlike a random number, a hash is the same when a lost task is run again.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*keys, *(spread_by or plain)), salts))
+    # Unlike a random number, this hash is the same when a lost task is run again.
+    spread = F.hash(F.spark_partition_id(), *(spread_by or plain))
+    salted = rows.withColumn("_salt", F.pmod(spread, salts))
     repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
@@ -84,12 +92,17 @@ def join_counted(
 def on_new_dates(rows: DataFrame, target: DataFrame, date_column: str) -> DataFrame:
     """The rows that have a date which no row of `target` has.
 
-    The target's dates are broadcast, so `rows` is not shuffled. They are bounded by the calendar:
-    four bytes for each of the 3.7 million days of the years 1 to 9999.
+    The target's dates become a filter, so `rows` is not shuffled, and Parquet can skip the row
+    groups that lie within a run of loaded days. The calendar bounds them at 3.7 million.
     """
-    loaded = F.broadcast(target.select(date_column).distinct())
-    dated = rows.where(F.col(date_column).isNotNull())
-    return dated.join(loaded, date_column, "left_anti").select(*rows.columns)
+    day = F.col(date_column)
+    loaded = sorted(one for (one,) in target.select(day).dropna().distinct().collect())
+    by_run = groupby(enumerate(loaded), lambda numbered: numbered[1].toordinal() - numbered[0])
+    runs = sorted(([one for _, one in run] for _, run in by_run), key=len, reverse=True)
+    is_new = day.isNotNull() & ~is_among(day, (one for run in runs[_PUSHED_RANGES:] for one in run))
+    for run in runs[:_PUSHED_RANGES]:
+        is_new &= (day < date_literal(run[0])) | (day > date_literal(run[-1]))
+    return rows.where(is_new)
 
 
 def with_new_keys(

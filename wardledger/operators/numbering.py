@@ -31,15 +31,19 @@ def number_in_order(rows: DataFrame, name: str, *order: Column | str) -> DataFra
     return shifted.drop("_block", "_shift")
 
 
-def number_rows(rows: DataFrame, name: str, group: str, block: str, serial: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, name: str, group: str, block: str, serial: str, first_serial: int | None = None
+) -> DataFrame:
     """Number each group's rows from 1, by `block` and `serial`.
 
-    Within a block, `serial` must count up without gaps, as `monotonically_increasing_id` does on
-    the lines of a file split. The rows are stored once, which fixes it, but need not be shuffled.
+    Within a block, `serial` must count up by one, as `monotonically_increasing_id` does. If it
+    starts at `first_serial` in every block, any rows but a block's last may be missing, and their
+    numbers are skipped. The rows are stored once, which fixes them, but need not be shuffled.
     """
     rows = materialize(rows)
+    first = F.min(serial) if first_serial is None else F.lit(first_serial)
     blocks = rows.groupBy(group, block).agg(
-        F.count("*").alias("_total"), F.min(serial).alias("_first")
+        (F.max(serial) - first + 1).alias("_total"), first.alias("_first")
     )
     shift = _total_of_earlier_blocks(group, block) - F.col("_first") + 1
     shifts = materialize(blocks.select(group, block, shift.alias("_shift")))

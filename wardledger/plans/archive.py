@@ -3,34 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.facilities.states import US_STATES, States
-from wardledger.operators.joins import balanced_join
-from wardledger.session import in_parallel
+from wardledger.operators.joins import balanced_join, with_new_keys
+from wardledger.session import in_parallel, materialize
 from wardledger.sinks.parquet_table import ParquetTable
 from wardledger.sources.bronze import parse_records
-from wardledger.sources.tables import SCHEMAS, literal_table, read_table, table_path
-from wardledger.sources.text_files import describe_files, read_lines, with_line_numbers
+from wardledger.sources.tables import SCHEMAS, literal_table, table_path
+from wardledger.sources.text_files import list_files, read_lines, with_line_numbers
 
 
 def archive_raw_files(
     spark: SparkSession, raw_root: str, data_dir: str, states: States = US_STATES
 ) -> None:
-    """Create in `data_dir` the tables that raw files can fill. None of them may exist yet.
+    """Add the raw files whose keys are new, empty ones too, to the tables in `data_dir`.
 
     These are `facility_lines`, from which `restore_raw_files` brings the files back; their parse,
-    `facility_records`; `landed_files`, which leaves out files of zero bytes; and `state_names`.
+    `facility_records`; `landed_files`; and `state_names`. A file enters `landed_files` last, so
+    after a stop the job is simply run again, and then adds only the lines that are missing.
     """
 
-    def create(name: str, rows: DataFrame) -> DataFrame:
-        ParquetTable(spark, table_path(data_dir, name), SCHEMAS[name]).create(rows)
-        return read_table(spark, data_dir, name)
-
-    # Listed in this order, every file whose lines are read is also described.
-    unnumbered, described = read_lines(spark, raw_root), describe_files(spark, raw_root)
-    names = ({"state_code": code, "state_name": name} for code, name in states.items())
-    lines, files, _ = in_parallel(
-        spark,
-        lambda: create("facility_lines", with_line_numbers(unnumbered)),
-        lambda: create("landed_files", described),
-        lambda: create("state_names", literal_table(spark, names, SCHEMAS["state_names"])),
+    def table(name: str) -> ParquetTable:
+        return ParquetTable(spark, table_path(data_dir, name), SCHEMAS[name])
+
+    listing = table("landed_files")
+    files = materialize(list_files(spark, raw_root).join(listing.read(), "source_key", "left_anti"))
+    lines = with_line_numbers(read_lines(files, raw_root))
+    records = parse_records(balanced_join(lines, files, ["source_key"], spread_by=["line_no"]))
+
+    def add(name: str, rows: DataFrame) -> None:
+        places = table(name).read().select("source_key", "line_no")
+        stored = balanced_join(places, files.select("source_key"), ["source_key"], "left_semi")
+        missing = rows if stored.isEmpty() else with_new_keys(rows, stored, places.columns)
+        table(name).append(missing)
+
+    in_parallel(
+        spark, lambda: add("facility_lines", lines), lambda: add("facility_records", records)
     )
-    create("facility_records", parse_records(balanced_join(lines, files, ["source_key"])))
+    if not table("state_names").exists():
+        names = ({"state_code": code, "state_name": name} for code, name in states.items())
+        table("state_names").create(literal_table(spark, names, SCHEMAS["state_names"]))
+    listing.append(files)

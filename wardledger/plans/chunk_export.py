@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardledger import storage
 from wardledger.facilities.quality import has_snapshot_date
 from wardledger.facilities.schema import RECORD_FIELDS
 from wardledger.functions.dates import strict_date
@@ -11,7 +12,7 @@ from wardledger.functions.json_text import json_line
 from wardledger.functions.text import padded_label
 from wardledger.operators.numbering import number_rows
 from wardledger.sinks.named_files import write_named_files
-from wardledger.sources.text_files import read_lines
+from wardledger.sources.text_files import list_files, read_lines
 
 CHUNK_SIZE = 100
 
@@ -20,7 +21,8 @@ def write_snapshots(records: DataFrame, raw_root: str, chunk_size: int = CHUNK_S
     """Write the dated records to `batch/<snapshot_date>/facilities_<n>.jsonl` under `raw_root`.
 
     Every file but a date's last holds exactly `chunk_size` records. Files of the same names are
-    replaced, and any others in those folders stay.
+    replaced. If a date's folder has more chunks than that, whose records would then be there twice,
+    this raises `FileExistsError` and writes nothing.
 
     Records are not shuffled. Each task writes its own, and only the files that lie across the
     border between two tasks are put together from pieces.
@@ -37,12 +39,18 @@ def write_snapshots(records: DataFrame, raw_root: str, chunk_size: int = CHUNK_S
     file_no = F.expr(f"(record_no - 1) div {chunk_size:d} + 1")
     name = F.concat(padded_label("facilities_", file_no, 4), F.lit(".jsonl"))
     key = F.concat_ws("/", F.lit(BATCH_FOLDER), "snapshot_date", name)
+    last = F.ceil(F.max("record_no") / chunk_size) * chunk_size
+    beyond = numbered.groupBy("snapshot_date").agg((last + 1).alias("record_no"))
+    for (surplus,) in beyond.select(key).collect():
+        if storage.exists(records.sparkSession, storage.join(raw_root, surplus)):
+            raise FileExistsError(f"{surplus} of an earlier, longer export is in the way")
     write_named_files(numbered, raw_root, key, F.col("line_text"), F.col("task"))
 
 
 def file_inventory(spark: SparkSession, raw_root: str) -> DataFrame:
     """Read snapshot files back: each file's key, its folder's date and its number of lines."""
-    files = read_lines(spark, raw_root, BATCH_FOLDER).groupBy("source_key").count()
+    lines = read_lines(list_files(spark, raw_root, BATCH_FOLDER), raw_root)
+    files = lines.groupBy("source_key").count()
     return files.select(
         F.col("source_key").alias("file_key"),
         strict_date(batch_segment(F.col("source_key"))).alias("snapshot_date"),

@@ -9,7 +9,6 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardledger import storage
 from wardledger.session import materialize
@@ -17,38 +16,52 @@ from wardledger.sinks.batch_tables import UpsertTable
 from wardledger.sinks.parquet_table import ParquetTable
 from wardledger.sources.bronze import read_bronze
 from wardledger.sources.tables import SCHEMAS
-from wardledger.sources.text_files import describe_files
+from wardledger.sources.text_files import list_files
 
 _LEDGER_FOLDER = "_covered_files"
 
 
+class FileLedger:
+    """One listing of the raw files, compared with those that `tables` have covered.
+
+    `news` are the files that are new or changed, whatever their modification time.
+    """
+
+    def __init__(self, tables: Sequence[ParquetTable], present: DataFrame):
+        self._spark, self._tables, self._present = tables[0].spark, tables, present
+        path = storage.join(tables[0].path, _LEDGER_FOLDER)
+        self._covered = UpsertTable(self._spark, path, SCHEMAS["landed_files"], ["source_key"])
+        uncovered = present.join(self._covered.read(), present.columns, "left_anti")
+        self.news = materialize(uncovered.hint("rebalance"))
+
+    def finished_runs(self) -> int:
+        """How often a `covering` block has ended well."""
+        return self._covered.batch_count()
+
+    @contextmanager
+    def covering(self, rescan: bool = False) -> Iterator[DataFrame]:
+        """The files to read. They count as covered once the block has ended without an error.
+
+        These are exactly the `news`, unless `rescan` is set or the tables' partitions are no
+        longer the ones that the last such block left. Then they are all files.
+        """
+        in_step = storage.exists(self._spark, self._state_marker())
+        yield self.news if in_step and not rescan else self._present
+        self._covered.write(self.news)
+        storage.touch(self._spark, self._state_marker())
+
+    def _state_marker(self) -> str:
+        existing = (table for table in self._tables if table.exists())
+        partitions = [storage.children(self._spark, table.path) for table in existing]
+        digest = hashlib.sha256(repr(partitions).encode()).hexdigest()
+        return storage.join(self._covered.path, "_tables", f"{self.finished_runs()}-{digest}")
+
+
 @contextmanager
 def uncovered_records(
     raw_root: str, tables: Sequence[ParquetTable], fields: Sequence[str], rescan: bool = False
 ) -> Iterator[DataFrame]:
-    """The records that `tables` may still need: those of at least all new and changed files.
-
-    Files count as covered once the block has ended without an error. All files are read with
-    `rescan`, or if the tables' partitions are no longer the ones that the last such block left.
-
-    Otherwise every file as young as the oldest uncovered one is read. That takes one value to say,
-    however many files there are, and Spark applies it to the listing without opening the others.
-    """
+    """List the raw files once, and give the records of those that `tables` may still need."""
     spark = tables[0].spark
-    path = storage.join(tables[0].path, _LEDGER_FOLDER)
-    ledger = UpsertTable(spark, path, SCHEMAS["landed_files"], ["source_key"])
-    present = describe_files(spark, raw_root)
-    news = materialize(present.join(ledger.read(), present.columns, "left_anti").hint("rebalance"))
-    wanted = None
-    if not rescan and storage.exists(spark, _state_marker(ledger, tables)):
-        (oldest,) = news.agg(F.unix_micros(F.min("landed_at"))).first()
-        wanted = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest))
-    yield read_bronze(spark, raw_root, fields, wanted)
-    ledger.write(news)
-    storage.touch(spark, _state_marker(ledger, tables))
-
-
-def _state_marker(ledger: UpsertTable, tables: Sequence[ParquetTable]) -> str:
-    partitions = [storage.children(table.spark, table.path) for table in tables if table.exists()]
-    digest = hashlib.sha256(repr(partitions).encode()).hexdigest()
-    return storage.join(ledger.path, "_tables", f"{ledger.batch_count()}-{digest}")
+    with FileLedger(tables, list_files(spark, raw_root)).covering(rescan) as files:
+        yield read_bronze(spark, raw_root, fields, files)

@@ -25,7 +25,7 @@ _ANYWHERE = {
     # Registering a table's partitions need not list the files in each of them.
     "spark.sql.hive.gatherFastStats": "false",
 }
-_ON_A_CLUSTER = {
+ON_A_CLUSTER = {
     # Stream state that no watermark limits must not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -52,7 +52,7 @@ def build_session(
         builder = builder.master(master)
     spark = builder.config(map=_AT_START | dict(settings or {})).getOrCreate()
     given = spark.sparkContext.getConf()
-    recommended = _ANYWHERE | (_ON_ONE_MACHINE if _is_local(spark) else _ON_A_CLUSTER)
+    recommended = _ANYWHERE | (_ON_ONE_MACHINE if _is_local(spark) else ON_A_CLUSTER)
     for name, value in recommended.items():
         if not given.contains(name) and name not in (settings or {}):
             spark.conf.set(name, value)
@@ -75,6 +75,18 @@ def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterato
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def active_session(spark: SparkSession) -> Iterator[None]:
+    """Make `spark` this thread's active session inside the block. Some lookups consult only it."""
+    sessions = spark._jvm.org.apache.spark.sql.classic.SparkSession
+    before = sessions.active()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        yield
+    finally:
+        sessions.setActiveSession(before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder in `spark.checkpoint.dir`, which outlives any executor.
 
@@ -119,4 +131,4 @@ def in_parallel(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"

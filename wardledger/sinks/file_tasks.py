@@ -27,6 +27,11 @@ Batches = Iterator[pa.RecordBatch]
 _COPY_BUFFER_BYTES = 4 * 1024 * 1024
 _GZIP_LEVEL = 3
 
+# Object stores allow keys with parts that no folder can be named. On disk such a part gets this
+# noncharacter in front, which Unicode reserves for internal use. All other keys stay as they are.
+_STAND_IN = "\ufdd0"
+_IMPOSSIBLE_PART = r"(?=\.{0,2}(?:/|\Z))"
+
 # Send this module along with each task, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -36,6 +41,16 @@ def locate(qualified: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", qualified), safe="/:@"))
 
 
+def stored_path(key: str) -> str:
+    """The relative path at which a key is stored. It never leads out of the root."""
+    return re.sub(rf"(?<![^/]){_IMPOSSIBLE_PART}", _STAND_IN, key)
+
+
+def stored_key(path: str) -> str:
+    """The key that is stored at a relative path."""
+    return re.sub(rf"(?<![^/]){_STAND_IN}{_IMPOSSIBLE_PART}", "", path)
+
+
 def exists(system: fs.FileSystem, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     return system.get_file_info(path).type != fs.FileType.NotFound
@@ -62,7 +77,7 @@ def publish(staging: str, root: str, opening: bytes, batches: Batches) -> Batche
         if opening:
             pieces.insert(0, _write_piece(system, folder, key, [opening]))
         whole = pieces[0] if len(pieces) == 1 else _concatenate(system, pieces, system, folder)
-        target = f"{root_path}/{key}"
+        target = f"{root_path}/{stored_path(key)}"
         system.create_dir(dirname(target))
         try:
             system.move(whole, target)
@@ -85,6 +100,17 @@ def copy_files(staging: str, target: str, batches: Batches) -> Batches:
     return iter(())
 
 
+def move_files(source: str, target: str, batches: Batches) -> Batches:
+    """Move each listed key from one root to another, unless an earlier attempt has done so."""
+    (system, source_path), (_, target_path) = locate(source), locate(target)
+    for batch in batches:
+        for path in map(stored_path, batch["source_key"].to_pylist()):
+            if exists(system, f"{source_path}/{path}"):
+                system.create_dir(dirname(f"{target_path}/{path}"))
+                system.move(f"{source_path}/{path}", f"{target_path}/{path}")
+    return iter(())
+
+
 def _runs(batches: Batches) -> Iterator[tuple[str, pa.Buffer]]:
     """The label and joined content of each stretch of rows that share a label within a batch."""
     for batch in batches:

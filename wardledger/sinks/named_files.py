@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger import storage
-from wardledger.functions.file_keys import stored_path
 from wardledger.operators.balancing import over_all_cores
 from wardledger.operators.joins import balanced_join
 from wardledger.sinks import file_tasks
@@ -43,7 +42,7 @@ def write_named_files(
     with _staging_folder(root) as staging:
         pieces = labelled.mapInArrow(partial(file_tasks.write_pieces, staging), file_tasks.PIECES)
         label = F.split("label", ":", 2)
-        pieces = pieces.withColumn("key", stored_path(label[1]))
+        pieces = pieces.withColumn("key", label[1])
         by_file = over_all_cores(pieces, "key").sortWithinPartitions("key", label[0].cast("bigint"))
         opening = (header + line_end).encode() if header else b""
         publish = partial(file_tasks.publish, staging, root, opening)
@@ -79,6 +78,12 @@ def copy_folder(spark: SparkSession, source: str, target: str) -> None:
         _run(files.mapInArrow(partial(file_tasks.copy_files, staging, target), files.schema))
 
 
+def move_files(files: DataFrame, source: str, target: str) -> None:
+    """Move the files that `source_key` names under one root to the same keys under another."""
+    roots = (storage.qualify(files.sparkSession, root) for root in (source, target))
+    _run(files.mapInArrow(partial(file_tasks.move_files, *roots), files.schema))
+
+
 def restore_raw_files(lines: DataFrame, raw_root: str, listing: DataFrame | None = None) -> None:
     """Lay archived lines out as the files they came from.
 
@@ -86,7 +91,7 @@ def restore_raw_files(lines: DataFrame, raw_root: str, listing: DataFrame | None
     """
     if listing is not None:
         keys = listing.select("source_key")
-        lines = balanced_join(lines, keys, ["source_key"], "left_semi")
+        lines = balanced_join(lines, keys, ["source_key"], "left_semi", ["line_no"])
         lines = lines.unionByName(keys, allowMissingColumns=True)
     key, piece = F.col("source_key"), F.floor(F.zeroifnull("line_no") / _LINES_PER_PIECE)
     in_order = lines.repartition(key, piece).sortWithinPartitions(key, "line_no")

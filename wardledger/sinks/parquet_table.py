@@ -10,12 +10,16 @@ from pyspark.sql.types import StructType
 
 from wardledger import storage
 from wardledger.functions.dates import is_among
+from wardledger.functions.text import sql_text
 from wardledger.operators.balancing import arrange_for_writing
 from wardledger.sources.tables import literal_table
 
 
 class ParquetTable:
-    """A folder of Parquet files, optionally partitioned by one column and named in the catalog."""
+    """A folder of Parquet files, optionally partitioned by one column and named in the catalog.
+
+    A name that the catalog has for another folder raises `FileExistsError`.
+    """
 
     def __init__(
         self,
@@ -30,6 +34,8 @@ class ParquetTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
         self.name = name
+        if name and self._location_of_name() not in (None, storage.qualify(spark, path)):
+            raise FileExistsError(f"table {name} already exists, at {self._location_of_name()}")
 
     def exists(self) -> bool:
         """Whether the table was ever written, with or without rows."""
@@ -43,22 +49,22 @@ class ParquetTable:
         return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
 
     def create(self, rows: DataFrame) -> None:
-        """Write a new table. Raises `FileExistsError` if its folder or its name is taken."""
-        if self.exists() or (self.name and self.spark.catalog.tableExists(self.name)):
+        """Write a new table. Raises `FileExistsError` if its folder is taken."""
+        if self.exists():
             raise FileExistsError(f"table {self.name or self.path} already exists")
         self.append(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving all stored files as they are."""
         self._writer(rows).mode("append").save(self.path)
-        self._register()
+        self.register()
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions for which there are `rows`, and touch no others."""
         if not self.partition_by:
             raise ValueError(f"table {self.name or self.path} has no partitions to replace")
         self._writer(rows).mode("overwrite").save(self.path, partitionOverwriteMode="dynamic")
-        self._register()
+        self.register()
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Replace the given date partitions by their part of `rows`, even where that is empty."""
@@ -70,7 +76,7 @@ class ParquetTable:
         for folder, files in old_files.items():
             if files and storage.children(self.spark, folder) == files:
                 nothing.write.parquet(folder, mode="overwrite", compression="snappy")
-        self._register()
+        self.register()
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return arrange_for_writing(rows, *self._partition_columns())
@@ -79,21 +85,21 @@ class ParquetTable:
         return [self.partition_by] if self.partition_by else []
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Under the default attempt id, a write also commits the files that a killed one left.
-        attempt = secrets.randbelow(2**31 - 1) + 1
-        return (
-            self._arranged(rows.selectExpr(*self.schema.names))
-            .write.format("parquet")
-            .partitionBy(self._partition_columns())
-            .option("compression", "snappy")
-            .option("mapreduce.job.application.attempt.id", attempt)
-        )
+        arranged = self._arranged(rows.selectExpr(*self.schema.names))
+        return _snappy_writer(arranged).partitionBy(self._partition_columns())
+
+    def _location_of_name(self) -> str | None:
+        if not self.spark.catalog.tableExists(self.name):
+            return None
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        return next((row.data_type for row in described if row.col_name == "Location"), "")
 
-    def _register(self) -> None:
+    def register(self) -> None:
+        """Make the table and all its partitions known to the catalog, if it has a name."""
         if not self.name:
             return
         partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
-        location = storage.sql_text(storage.qualify(self.spark, self.path))
+        location = sql_text(storage.qualify(self.spark, self.path))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()})"
             f" USING parquet OPTIONS (compression 'snappy') {partitioning} LOCATION {location}"
@@ -105,7 +111,64 @@ class ParquetTable:
 
 
 class RunTable(ParquetTable):
-    """A table that is partitioned by run. All rows of one write belong to the same partition."""
+    """A table that is partitioned by run. Most writes have the rows of a single partition."""
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return arrange_for_writing(rows)
+
+
+class DateTable(ParquetTable):
+    """A table whose partitions are loaded once, so that half of one must never be left standing.
+
+    An append is written aside in full and then moved in. If it is stopped while moving, `recover`
+    moves in the rest. Call that before looking which dates the table lacks.
+    """
+
+    def append(self, rows: DataFrame) -> None:
+        with storage.working_folder(self.spark, self._pending) as folder:
+            self._writer(rows).save(folder)
+            storage.mark_complete(self.spark, folder)
+            self._move_in(folder)
+
+    def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
+        self.recover()
+        super().replace_dates(rows, dates)
+
+    def recover(self) -> None:
+        """Finish every append that was written in full but stopped before its end."""
+        for name in storage.children(self.spark, self._pending):
+            if storage.is_complete(self.spark, folder := storage.join(self._pending, name)):
+                self._move_in(folder)
+
+    @property
+    def _pending(self) -> str:
+        return storage.join(self.path, "_pending")
+
+    def _move_in(self, folder: str) -> None:
+        storage.move_into(self.spark, folder, self.path)
+        storage.mark_complete(self.spark, self.path)
+        self.register()
+
+
+class StreamedTable(ParquetTable):
+    """A table that a stream fills. Within each partition, every micro-batch has its own folder."""
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch. If it is replayed, it takes the place of its earlier attempt."""
+        arranged = self._arranged(rows.selectExpr(*self.schema.names))
+        writer = _snappy_writer(arranged.withColumn("batch_id", F.lit(batch_id)))
+        writer = writer.partitionBy(*self._partition_columns(), "batch_id")
+        writer.mode("overwrite").save(self.path, partitionOverwriteMode="dynamic")
+
+    def read_partitions(self, numbers: Collection[int]) -> DataFrame:
+        """The rows of some numbered partitions, which must exist. No other folder is listed."""
+        folders = [storage.join(self.path, f"{self.partition_by}={number}") for number in numbers]
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        return rows.selectExpr(*self.schema.names)
+
+
+def _snappy_writer(rows: DataFrame) -> DataFrameWriter:
+    # Under the default attempt id, a write also commits the files that a killed one left.
+    attempt = secrets.randbelow(2**31 - 1) + 1
+    writer = rows.write.format("parquet").option("compression", "snappy")
+    return writer.option("mapreduce.job.application.attempt.id", attempt)

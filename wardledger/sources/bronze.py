@@ -2,26 +2,33 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wardledger import storage
 from wardledger.facilities.schema import RECORD, RECORD_FIELDS
-from wardledger.functions.dates import strict_date, utc_today
-from wardledger.functions.file_keys import BATCH_FOLDER, batch_segment, key_under, parent_folder
-from wardledger.functions.json_text import is_object, typed_object
-from wardledger.functions.reuse import built_once
-from wardledger.functions.text import whole_number
+from wardledger.functions.dates import strict_date_sql, utc_today
+from wardledger.functions.file_keys import BATCH_FOLDER
+from wardledger.functions.json_text import is_object, typed_object, typed_object_sql
+from wardledger.functions.text import sql_text, whole_number_sql
 from wardledger.operators.projection import with_costly_column
-from wardledger.sources.text_files import read_lines
+from wardledger.session import active_session
+from wardledger.sources.file_reading import LINES, RawLines
+from wardledger.sources.tables import literal_table
+from wardledger.sources.text_files import list_files, read_lines, split_bytes
 
 # Date folders before this day are not part of the partitioned table.
 FIRST_SNAPSHOT = date(2024, 1, 1)
 
 # These fields are parsed as text and converted afterwards, so that "12" is as good as 12.
-_CONVERTERS = {"employee_count": whole_number, "snapshot_date": strict_date}
+_CONVERTERS = {"employee_count": whole_number_sql, "snapshot_date": strict_date_sql}
+
+# Spark refuses a source that another thread is registering at the same moment.
+_REGISTRATION = Lock()
 
 
 def text_schema(fields: Sequence[str]) -> StructType:
@@ -32,7 +39,12 @@ def text_schema(fields: Sequence[str]) -> StructType:
 
 def with_text_record(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add `line_text` as a `record` in `text_schema`; null unless it is one strict JSON object."""
-    return with_costly_column(lines, "record", _text_record(*fields))
+    return with_costly_column(lines, "record", typed_object("line_text", text_schema(fields)))
+
+
+def typed_fields(fields: Sequence[str] = RECORD_FIELDS) -> list[str]:
+    """SQL for the named fields of such a `record`, each in its declared type."""
+    return [f"{_CONVERTERS.get(name, str)(f'record.{name}')} AS {name}" for name in fields]
 
 
 def parse_records(lines: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
@@ -43,29 +55,53 @@ def parse_records(lines: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> Da
     """
     parsed = with_text_record(lines, fields)
     others = [name for name in lines.columns if name != "line_text"]
-    return parsed.where(F.col("record").isNotNull()).select(*map(_typed_field, fields), *others)
+    return parsed.where(F.col("record").isNotNull()).selectExpr(*typed_fields(fields), *others)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that `parse_records` skips, apart from those of length zero."""
-    text = F.col("line_text")
-    return lines.where((text != "") & ~is_object(text))
+    return lines.where((F.col("line_text") != "") & ~is_object("line_text"))
 
 
 def read_bronze(
     spark: SparkSession,
     raw_root: str,
     fields: Sequence[str] = RECORD_FIELDS,
-    file_filter: Column | None = None,
+    files: DataFrame | None = None,
 ) -> DataFrame:
-    """The records of all files under `raw_root`, whatever their name, with their `source_key`."""
-    lines = read_lines(spark, raw_root, file_filter=file_filter)
+    """The records of all files under `raw_root`, or of the listed ones, with their `source_key`."""
+    lines = read_lines(list_files(spark, raw_root) if files is None else files, raw_root)
     return parse_records(lines.select("source_key", "line_text"), fields)
 
 
+def enable_raw_tables(spark: SparkSession) -> None:
+    """Let a session read the raw tables in its catalog, as a connector's jar would."""
+    with _REGISTRATION, active_session(spark):
+        spark.dataSource.register(RawLines)
+
+
 def register_bronze_table(spark: SparkSession, name: str, raw_root: str) -> None:
-    """Make the nested records of the files now under `raw_root` queryable in SQL as `name`."""
-    read_bronze(spark, raw_root).createOrReplaceTempView(name)
+    """Keep the nested records of the files under `raw_root` in the catalog as `name`.
+
+    Every query sees the files that are there at that moment, also in any other session that has
+    called `enable_raw_tables`. Declaring the name again over another root replaces the first.
+    """
+    enable_raw_tables(spark)
+    options = _source_options(spark, raw_root, "")
+    hint = ", ".join(f"{option} = {sql_text(value)}" for option, value in options.items())
+    # Spark hands a Python source the options of the query, not those stored with the table.
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name}_lines ({LINES}) USING {RawLines.name()}"
+        f" LOCATION {sql_text(options['root'])}"
+    )
+    record = typed_object_sql("line_text", text_schema(RECORD_FIELDS))
+    spark.sql(
+        f"""CREATE OR REPLACE VIEW {name} AS
+        SELECT {", ".join(typed_fields())}, source_key
+        FROM (SELECT source_key, string(line) AS line_text FROM {name}_lines WITH ({hint}))
+        LATERAL VIEW OUTER explode(array({record})) AS record
+        WHERE record IS NOT NULL"""
+    )
 
 
 def register_snapshot_table(
@@ -73,32 +109,24 @@ def register_snapshot_table(
 ) -> None:
     """Make the raw files queryable as `name`, partitioned by their `batch/<yyyy-MM-dd>/` folder.
 
-    `snapshot_date` is the folder's name and `record_snapshot_date` the record's own date. The
-    partitions belong to the external table `<name>_lines`, so a filter on `snapshot_date` neither
-    lists nor opens other folders. Call this again to pick up new folders.
+    `snapshot_date` is the folder's name and `record_snapshot_date` the record's own date. Only the
+    names of the date folders are listed here. Each is a branch of a union, which Spark drops under
+    a filter on `snapshot_date` before it lists or opens anything there. The table lasts for this
+    session. Call this again to pick up new files and folders, or to change to another root.
     """
-    root = storage.qualify(spark, raw_root)
-    table = f"{name}_lines"
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table}"
-        " (line_text STRING, snapshot_date STRING, folder STRING) USING text"
-        f" PARTITIONED BY (snapshot_date, folder) LOCATION {storage.sql_text(root)}"
-    )
-    partitions = [
-        "PARTITION (snapshot_date = {}, folder = {}) LOCATION {}".format(
-            *map(storage.sql_text, folder)
-        )
-        for folder in _snapshot_folders(spark, root, today or utc_today())
-    ]
-    if partitions:
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
-
-    lines = spark.table(table).select(
-        F.col("snapshot_date").alias("folder_date"),
-        key_under(root, F.col("_metadata.file_path")).alias("source_key"),
-        "line_text",
-    )
-    records = parse_records(lines).withColumnRenamed("snapshot_date", "record_snapshot_date")
+    enable_raw_tables(spark)
+    ordinals = range(FIRST_SNAPSHOT.toordinal(), (today or utc_today()).toordinal() + 1)
+    days = {date.fromordinal(ordinal).isoformat() for ordinal in ordinals}
+
+    def lines_of(day: str) -> DataFrame:
+        options = _source_options(spark, raw_root, f"{BATCH_FOLDER}/{day}/")
+        lines = spark.read.load(format=RawLines.name(), schema=LINES, **options)
+        return lines.select(F.lit(day), "source_key", F.col("line").cast("string"))
+
+    present = sorted(days & set(storage.children(spark, storage.join(raw_root, BATCH_FOLDER))))
+    nothing = literal_table(spark, [], "folder_date string, source_key string, line_text string")
+    records = parse_records(reduce(DataFrame.union, map(lines_of, present), nothing))
+    records = records.withColumnRenamed("snapshot_date", "record_snapshot_date")
     records.withColumnRenamed("folder_date", "snapshot_date").createOrReplaceTempView(name)
 
 
@@ -108,31 +136,10 @@ def read_snapshots(spark: SparkSession, name: str, first: date, last: date) -> D
     return spark.table(name).where(in_range)
 
 
-@built_once
-def _text_record(*fields: str) -> Column:
-    return typed_object(F.col("line_text"), text_schema(fields))
-
-
-def _typed_field(name: str) -> Column:
-    value = F.col("record")[name]
-    return (_CONVERTERS[name](value) if name in _CONVERTERS else value).alias(name)
-
-
-def _snapshot_folders(spark: SparkSession, root: str, today: date) -> list[tuple[str, str, str]]:
-    """The date, key and location of each folder with files. A partition has no subfolders."""
-    batch = storage.join(root, BATCH_FOLDER)
-    if not storage.exists(spark, batch):
-        return []
-    folders = (
-        spark.read.load(batch, "binaryFile", recursiveFileLookup=True)
-        .select(
-            parent_folder(F.col("_metadata.file_path")).alias("uri"),
-            parent_folder(F.col("path")).alias("location"),
-        )
-        .distinct()
-        .withColumn("key", key_under(root, F.col("uri")))
-        .select(batch_segment(F.col("key")).alias("day"), "key", "location")
-    )
-    ordinals = range(FIRST_SNAPSHOT.toordinal(), today.toordinal() + 1)
-    days = {date.fromordinal(ordinal).isoformat() for ordinal in ordinals}
-    return [folder for folder in folders.collect() if folder.day in days]
+def _source_options(spark: SparkSession, raw_root: str, folder: str) -> dict[str, str]:
+    return {
+        "root": storage.qualify(spark, raw_root),
+        "folder": folder,
+        "split_bytes": str(split_bytes(spark)),
+        "cores": str(spark.sparkContext.defaultParallelism),
+    }

@@ -1,109 +1,111 @@
 """The plain and gzipped text files under a root folder, and their lines.
 
-As everywhere in Spark, files and folders whose names start with a dot or an underscore are hidden.
+Spark's own file sources skip names that start with a dot or an underscore, drop empty files and
+byte-order marks, and fail on a broken gzip file. Senders deliver all of these. So here tasks list
+and read the files themselves, and the listing is a table that can be filtered and joined.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger import storage
-from wardledger.functions.file_keys import key_under
-from wardledger.operators.balancing import estimated_bytes, over_all_cores
-from wardledger.operators.numbering import number_rows, running_total
+from wardledger.operators.balancing import over_all_cores
+from wardledger.operators.numbering import number_rows
 from wardledger.session import materialize
+from wardledger.sources import file_reading
+from wardledger.sources.tables import SCHEMAS, literal_table
 
 # A gzip file of this size unpacks to more text than Spark gives to one task.
 LARGE_GZIP_BYTES = 16 * 1024 * 1024
 
+# Opening a file takes about as long as reading so much of it.
+_OPENING_BYTES = 1024 * 1024
 
-def read_lines(
-    spark: SparkSession,
-    root: str,
-    folder: str = "",
-    name_pattern: str | None = None,
-    file_filter: Column | None = None,
-    line_end: str | None = None,
-) -> DataFrame:
-    """Every line of the files in `folder` of `root`, at any depth. A missing folder has none.
+# One task lists down to the date folders, which lie this deep. All cores then share those.
+_SHARED_DEPTH = 2
 
-    The columns are `source_key`, the path under `root`; `line_text`; and `split_start` and
-    `serial`, which give the order within the file. `file_filter` is a condition on Spark's
-    `_metadata`.
 
-    Only one task can unpack a gzip file. The lines of a large one are handed on to all cores, so
-    that parsing them, which takes far longer, is shared.
+def list_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
+    """The `source_key`, `size_bytes` and `landed_at` of the files now in `folder` of `root`.
+
+    The key is the path under `root`, at any depth and with any name. Only the folders of unfinished
+    writes and Hadoop's checksum files are left out. A missing folder has no files.
     """
-    scan = spark.read.text(
-        _if_present(spark, storage.join(root, folder)),
-        lineSep=line_end,
-        pathGlobFilter=name_pattern,
-        recursiveFileLookup=True,
-    )
-    if file_filter is not None:
-        scan = scan.where(file_filter)
-    columns = [
-        _source_key(spark, root, F.col("_metadata.file_path")),
-        F.col("value").alias("line_text"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("serial"),
-    ]
-    if estimated_bytes(scan) <= LARGE_GZIP_BYTES:
-        return scan.select(*columns)
-    is_gzip = F.col("_metadata.file_name").endswith(".gz")
-    bottleneck = is_gzip & (F.col("_metadata.file_size") > LARGE_GZIP_BYTES)
-    handed_on = over_all_cores(scan.where(bottleneck).select(*columns), "serial")
-    return scan.where(~bottleneck).select(*columns).union(handed_on)
+    root, schema = storage.qualify(spark, root), SCHEMAS["landed_files"]
+    start = literal_table(spark, [{"source_key": folder and f"{folder}/"}], schema)
+    depth = 1 if folder else _SHARED_DEPTH
+    upper = start.mapInArrow(partial(file_reading.enter_folders, root, depth), schema)
+    shared = over_all_cores(upper, "source_key")
+    return materialize(shared.mapInArrow(partial(file_reading.enter_folders, root, -1), schema))
 
 
-def with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Replace `split_start` and `serial` by `line_no`, counted from 1 in each file.
+def read_lines(files: DataFrame, root: str) -> DataFrame:
+    """Every line of the files that some rows of `list_files` name. No other file is opened.
 
-    `lines` must still have one row for each row of `read_lines`. They are stored on the way, so
-    reduce each line to what is needed first.
+    The columns are `source_key`, `line_text`, and `split_start`, `serial` and `ends_block`, from
+    which `with_line_numbers` works out the order. Lines end at LF, CR or both, and a byte-order
+    mark stays part of its line. A broken gzip file gives its lines up to the damage, and then one
+    that is malformed and says so.
+
+    Only one task can unpack a gzip file. The lines of a large one are handed on to all cores, so
+    that parsing them, which takes far longer, is shared.
     """
-    numbered = number_rows(lines, "line_no", "source_key", "split_start", "serial")
-    return numbered.drop("split_start", "serial")
+    size = F.col("size_bytes")
+    is_bottleneck = F.col("source_key").endswith(".gz") & (size > LARGE_GZIP_BYTES)
+    totals = files.where(size > 0).groupBy(is_bottleneck).agg(F.sum(size), F.count("*")).collect()
+    loads = {large: (total, count) for large, total, count in totals}
+    lines = _read(files.where(~is_bottleneck), root, *loads.get(False, (0, 0)))
+    if True in loads:
+        unpacked = _read(files.where(is_bottleneck), root, *loads[True])
+        lines = lines.union(over_all_cores(unpacked, "serial"))
+    return lines
 
 
-def describe_files(spark: SparkSession, root: str) -> DataFrame:
-    """The `source_key`, `size_bytes` and `landed_at` of each file with content. None is opened."""
-    files = spark.read.load(_if_present(spark, root), "binaryFile", recursiveFileLookup=True)
-    return files.select(
-        _source_key(spark, root, F.col("_metadata.file_path")),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("landed_at"),
-    )
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Replace the three columns of order by `line_no`, counted from 1 in each file.
 
+    The lines are stored on the way, so reduce them to what is needed first. Any of them may be left
+    out, except those for which `ends_block` is true.
+    """
+    numbered = number_rows(lines, "line_no", "source_key", "split_start", "serial", first_serial=1)
+    return numbered.drop("split_start", "serial", "ends_block")
 
-def listed_files(lines: DataFrame, root: str) -> DataFrame:
-    """The `source_key` of every file that Spark listed for `read_lines`, empty ones included."""
-    return storage.input_files(lines).select(_source_key(lines.sparkSession, root, F.col("uri")))
 
+def measure_contents(files: DataFrame, root: str) -> DataFrame:
+    """Each listed file's `stored_bytes`, and its `content_bytes` and `content_sha256` unpacked."""
+    total, count = files.agg(F.zeroifnull(F.sum("size_bytes")), F.count("*")).first()
+    measure = partial(file_reading.measure_contents, storage.qualify(files.sparkSession, root))
+    dealt = files.repartition(_task_count(files.sparkSession, total, count), "source_key")
+    return dealt.mapInArrow(measure, file_reading.CONTENTS)
 
-def read_csv_records(spark: SparkSession, root: str, folder: str, line_end: str) -> DataFrame:
-    """The records of CSV files as written: `source_key`, `record_no` from 1 and `record_text`.
 
-    A quoted field may hold line ends, for which Spark's CSV reader needs one task per file. Here
-    files stay splittable: a line starts a record if an even number of quotes comes before it.
-    """
-    text = F.col("line_text")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    lines = read_lines(spark, root, folder, line_end=line_end)
-    lines = materialize(lines.withColumn("quotes", quotes))
-    in_file_order = {"group": "source_key", "block": "split_start", "order": "serial"}
-    counted = running_total(lines, "quotes_so_far", F.col("quotes"), **in_file_order)
-    starts_record = 1 - (F.col("quotes_so_far") - F.col("quotes")) % 2
-    pieces = F.sort_array(F.collect_list(F.struct("split_start", "serial", text)))
-    return (
-        running_total(counted, "record_no", starts_record, **in_file_order)
-        .groupBy("source_key", "record_no")
-        .agg(F.array_join(pieces["line_text"], line_end).alias("record_text"))
-    )
+def split_bytes(spark: SparkSession) -> int:
+    """The most that one task should read: `spark.sql.files.maxPartitionBytes`."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
-def _if_present(spark: SparkSession, path: str) -> list[str]:
-    return [path] if storage.exists(spark, path) else []
+def _task_count(spark: SparkSession, total_bytes: int, files: int) -> int:
+    opening_bytes = min(_OPENING_BYTES, split_bytes(spark) // 16)
+    load = total_bytes + files * opening_bytes
+    cores_worth_using = min(spark.sparkContext.defaultParallelism, load // opening_bytes)
+    return max(math.ceil(load / split_bytes(spark)), cores_worth_using, 1)
 
 
-def _source_key(spark: SparkSession, root: str, uri: Column) -> Column:
-    return key_under(storage.qualify(spark, root), uri).alias("source_key")
+def _read(files: DataFrame, root: str, total_bytes: int, count: int) -> DataFrame:
+    spark, size = files.sparkSession, F.col("size_bytes")
+    tasks = _task_count(spark, total_bytes, count)
+    # With several splits for each task, dealing them out at random is even enough.
+    plain_step = max(total_bytes // (4 * tasks), 1024)
+    step = F.when(F.col("source_key").endswith(".gz"), size).otherwise(plain_step)
+    splits = (
+        files.where(size > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), step)))
+        .select("source_key", "start", F.least(F.col("start") + step, size).alias("end"))
+    )
+    lines = splits.repartition(tasks, "source_key", "start").mapInArrow(
+        partial(file_reading.read_splits, storage.qualify(spark, root)), file_reading.LINES
+    )
+    return lines.withColumn("line_text", F.col("line").cast("string")).drop("line")

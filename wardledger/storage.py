@@ -1,10 +1,13 @@
 """Folder bookkeeping on any file system that the session is configured for."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from posixpath import basename
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-_SUCCESS_MARKER = "_SUCCESS"
+SUCCESS_MARKER = "_SUCCESS"
 
 
 def join(root: str, *parts: str) -> str:
@@ -44,14 +47,6 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
 
-def input_files(scan: DataFrame) -> DataFrame:
-    """The `uri` of each file behind `scan`. Unlike `inputFiles`, this leaves them in the JVM."""
-    spark = scan.sparkSession
-    uris = _as_sequence(spark, scan._jdf.inputFiles())
-    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless there is one."""
     system, located = _locate(spark, path)
@@ -60,14 +55,33 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write into `folder` has run to its end."""
-    return exists(spark, join(folder, _SUCCESS_MARKER))
+    return exists(spark, join(folder, SUCCESS_MARKER))
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Leave the marker that Spark leaves after a successful write."""
-    touch(spark, join(folder, _SUCCESS_MARKER))
+    touch(spark, join(folder, SUCCESS_MARKER))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, at which there must be nothing yet."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"can't move {source} to {target}")
 
 
-def sql_text(path: str) -> str:
-    """A path as a SQL string literal, for the DDL statements that take no parameters."""
-    return "'" + path.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+def move_into(spark: SparkSession, source: str, target: str) -> None:
+    """Move all that is visible in one folder into another, merging folders of the same name."""
+    present = set(children(spark, target))
+    for name in children(spark, source):
+        (move_into if name in present else move)(spark, join(source, name), join(target, name))
+
+
+@contextmanager
+def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder in `parent`. It is removed if the block ends well, and otherwise stays."""
+    folder = join(parent, uuid.uuid4().hex)
+    yield folder
+    system, located = _locate(spark, folder)
+    system.delete(located, True)
