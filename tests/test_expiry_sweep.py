@@ -5,6 +5,7 @@ import json
 import pytest
 
 from tests.support import TODAY, august, land, line, place, term, values, visible_files
+from wardledger.plans import expiry_sweep
 from wardledger.plans.expiry_sweep import SweepSummary, report_table, run_expiry_sweep
 from wardledger.plans.report_changes import report_changes
 
@@ -76,6 +77,31 @@ def test_a_rerun_replaces_its_own_day_and_keeps_others(spark, tmp_path, sweep):
     assert changes == [("FAC1", "withdrawn"), ("FAC2", "newly_reported")]
 
 
+def test_a_rerun_sets_aside_the_outputs_that_it_no_longer_makes(tmp_path, sweep):
+    raw, out = tmp_path / "raw", tmp_path / "out"
+    land(raw, "batch/d/a.jsonl", line(), "{cut")
+    land(raw, "batch/d/b.jsonl", "{cut")
+    sweep()
+    first = visible_files(out)
+    land(raw, "batch/d/a.jsonl", line(accreditations=[term("2030-01-01")]))
+    assert sweep() == SweepSummary(2, 0, 1, ["d"], None, None)
+    second = visible_files(out)
+    assert [key for key in second if "superseded/" not in key] == ["quarantine/d/b_rejects.jsonl"]
+    assert sorted(second.values()) == sorted(first.values())
+
+
+def test_lines_without_findings_are_not_stored_but_counted(tmp_path, sweep, monkeypatch):
+    stored, number = [], expiry_sweep.with_line_numbers
+    monkeypatch.setattr(
+        expiry_sweep, "with_line_numbers", lambda rows: stored.append(rows.count()) or number(rows)
+    )
+    quiet = [line(accreditations=[term("2030-01-01")]), ""] * 500
+    land(tmp_path / "raw", "batch/d/a.jsonl", *quiet, "{cut", *quiet)
+    assert sweep().rejected == 1 and stored[0] < 50
+    reject = json.loads((tmp_path / "out/quarantine/d/a_rejects.jsonl").read_text())
+    assert reject["line_no"] == 1001
+
+
 def test_windows_line_ends_and_bad_bytes_do_no_harm(tmp_path, sweep):
     content = line(facility_name="Caf\xe9").encode("latin-1") + b"\r\n\r\n\xff\xfe\r\n"
     land(tmp_path / "raw", "batch/d/a.jsonl").write_bytes(content)

@@ -67,6 +67,12 @@ def judge_lines(lines: DataFrame, run_date: date, window_days: int) -> DataFrame
     return checked.select(*others, F.when(F.col("line_text") != "", finding).alias("finding"))
 
 
+def has_finding() -> Column:
+    """Whether a judged line gives any row of the report or of the quarantine."""
+    elements = F.array_size("finding.expiring") + F.array_size("finding.undated")
+    return F.isnotnull("finding.reject_reason") | (elements > 0)
+
+
 def expiring_rows(judged: DataFrame, run_date: date) -> DataFrame:
     """One row per expiring accreditation: the report's columns and `SOURCE_ORDER`."""
     return as_report(expiring_terms(judged), run_date)
@@ -134,7 +140,7 @@ def _tags_if_in_doubt() -> Column:
         | F.col("record.employee_count").rlike("[.eE]")
         | F.exists("record.accreditations.valid_until", lambda text: F.octet_length(text) == 8)
     )
-    return F.when(in_doubt, leaf_tags(F.col("line_text"), StructType.fromDDL(_TYPE_CHECKED)))
+    return F.when(in_doubt, leaf_tags("line_text", StructType.fromDDL(_TYPE_CHECKED)))
 
 
 def _is_string(tag: Column) -> Column:

@@ -1,6 +1,7 @@
 """The expiry sweep: report the accreditations about to expire, and quarantine what is unusable."""
 
 import logging
+import uuid
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,22 +12,25 @@ from wardledger import storage
 from wardledger.defaults import WINDOW_DAYS
 from wardledger.functions.arrays import length_or_zero
 from wardledger.functions.dates import utc_today
-from wardledger.functions.file_keys import BATCH_FOLDER, file_stem
+from wardledger.functions.file_keys import BATCH_FOLDER, file_stem, is_batch_file
 from wardledger.functions.json_text import json_line
 from wardledger.functions.text import csv_record
+from wardledger.operators.projection import with_costly_column
 from wardledger.plans import expiry_rules
 from wardledger.plans.expiry_rules import BAD_DATE, BAD_JSON, SOURCE_ORDER
 from wardledger.session import in_parallel
-from wardledger.sinks.named_files import write_sorted_files
+from wardledger.sinks.named_files import move_files, write_sorted_files
 from wardledger.sinks.parquet_table import ParquetTable, RunTable
-from wardledger.sources.text_files import listed_files, read_lines, with_line_numbers
+from wardledger.sources.text_files import list_files, read_lines, with_line_numbers
 
 log = logging.getLogger(__name__)
 
 CSV_FOLDER = "expiring_csv"
 PARQUET_FOLDER = "expiring_parquet"
 QUARANTINE_FOLDER = "quarantine"
+SUPERSEDED_FOLDER = "superseded"
 CSV_LINE_END = "\r\n"
+_REJECTS_SUFFIX = "_rejects.jsonl"
 
 REPORT = (
     "facility_id string, facility_name string, address string, city string, state string,"
@@ -61,29 +65,32 @@ def run_expiry_sweep(
 ) -> SweepSummary:
     """Sweep all JSON-lines files under `batch/`, reading and parsing each line once.
 
-    A rerun on the same day replaces the outputs, and an output without rows isn't written. Leave
-    out the single CSV file when the report has outgrown a spreadsheet.
+    An output without rows isn't written. A rerun on the same day replaces the outputs, and moves
+    those that it no longer makes to the folder `superseded`. Leave out the single CSV file when the
+    report has outgrown a spreadsheet.
     """
     run_date = run_date or utc_today()
-    lines = read_lines(spark, raw_root, BATCH_FOLDER, "*.{jsonl,jsonl.gz}")
-    judged = with_line_numbers(expiry_rules.judge_lines(lines, run_date, window_days))
+    files = list_files(spark, raw_root, BATCH_FOLDER).where(is_batch_file(F.col("source_key")))
+    findings = _findings(read_lines(files, raw_root), run_date, window_days)
 
-    files = listed_files(lines, raw_root).groupBy(expiry_rules.snapshot_label(run_date)).count()
-    totals = judged.agg(
+    snapshots = files.groupBy(expiry_rules.snapshot_label(run_date)).count()
+    totals = findings.agg(
         F.zeroifnull(F.sum(length_or_zero("finding.expiring"))),
         F.zeroifnull(F.sum(length_or_zero("finding.undated"))) + F.count("finding.reject_reason"),
     )
-    files_per_snapshot, (expiring, rejected) = in_parallel(spark, files.collect, totals.first)
+    files_per_snapshot, (expiring, rejected) = in_parallel(spark, snapshots.collect, totals.first)
 
-    report = expiry_rules.expiring_rows(judged, run_date)
-    rejects = expiry_rules.quarantine_rows(judged, run_date)
-    writes = []
+    report = expiry_rules.expiring_rows(findings, run_date)
+    rejects = expiry_rules.quarantine_rows(findings, run_date)
+    writes = [lambda: write_quarantine_files(rejects, output_root)]
     if expiring:
-        writes.append(lambda: write_report_parquet(report, output_root))
+        writes.append(lambda: write_report_parquet(report, output_root, run_date))
+    else:
+        _retire(spark, output_root, parquet_path(run_date))
     if expiring and with_csv:
         writes.append(lambda: write_report_csv(report, output_root, run_date))
-    if rejected:
-        writes.append(lambda: write_quarantine_files(rejects, output_root))
+    else:
+        _retire(spark, output_root, csv_key(run_date))
     in_parallel(spark, *writes)
 
     summary = SweepSummary(
@@ -92,7 +99,7 @@ def run_expiry_sweep(
         rejected=rejected,
         snapshots=sorted(snapshot for snapshot, _ in files_per_snapshot),
         csv_key=csv_key(run_date) if expiring and with_csv else None,
-        parquet_path=f"{PARQUET_FOLDER}/run_date={run_date}/" if expiring else None,
+        parquet_path=parquet_path(run_date) if expiring else None,
     )
     log.info("swept %s: %s", raw_root, summary)
     return summary
@@ -103,6 +110,11 @@ def csv_key(run_date: date) -> str:
     return f"{CSV_FOLDER}/run_date={run_date}/expiring_soon.csv"
 
 
+def parquet_path(run_date: date) -> str:
+    """Where the Parquet copy of a day's report lies under the output root."""
+    return f"{PARQUET_FOLDER}/run_date={run_date}/"
+
+
 def report_table(spark: SparkSession, output_root: str) -> ParquetTable:
     """The Parquet copies of the report, one partition per run date."""
     return RunTable(spark, storage.join(output_root, PARQUET_FOLDER), REPORT, "run_date")
@@ -113,13 +125,20 @@ def quarantine_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, QUARANTINE, "snapshot_date")
 
 
-def write_report_parquet(report: DataFrame, output_root: str) -> None:
-    """Replace the Parquet copy of the report's run date, and keep those of other days."""
-    report_table(report.sparkSession, output_root).replace_partitions(report)
+def write_report_parquet(report: DataFrame, output_root: str, run_date: date) -> None:
+    """Replace the Parquet copy of a day's report, even by nothing, and keep those of other days."""
+    spark, folder = report.sparkSession, storage.join(output_root, parquet_path(run_date))
+    old_files = storage.children(spark, folder)
+    report_table(spark, output_root).replace_partitions(report)
+    if storage.children(spark, folder) == old_files:
+        _retire(spark, output_root, parquet_path(run_date))
 
 
 def write_report_csv(report: DataFrame, output_root: str, run_date: date) -> None:
-    """Write the report as one CSV file with a header, in source order. No rows give no file."""
+    """Write the report as one CSV file with a header, in source order. No rows leave no file."""
+    spark = report.sparkSession
+    if storage.exists(spark, storage.join(output_root, csv_key(run_date))) and report.isEmpty():
+        _retire(spark, output_root, csv_key(run_date))
     columns = [name for name in report.columns if name not in SOURCE_ORDER]
     write_sorted_files(
         report,
@@ -135,7 +154,8 @@ def write_report_csv(report: DataFrame, output_root: str, run_date: date) -> Non
 def write_quarantine_files(rejects: DataFrame, output_root: str) -> None:
     """Write each input file's rejects to `<snapshot>/<stem>_rejects.jsonl`, for its sender.
 
-    A line has only the keys that apply to its kind of reject.
+    A line has only the keys that apply to its kind of reject. The files of inputs that no longer
+    have rejects are moved to the folder `superseded`.
     """
     reason, origin = F.col("reject_reason"), ("source_key", "snapshot_date")
     element = ("facility_id", "accreditation_id", "accreditation_body", "raw_valid_until")
@@ -145,6 +165,28 @@ def write_quarantine_files(rejects: DataFrame, output_root: str) -> None:
         .otherwise(json_line(reason, "facility_id", *origin))
     )
     stem = file_stem(F.col("source_key"))
-    key = F.concat("snapshot_date", F.lit("/"), stem, F.lit("_rejects.jsonl"))
-    folder = storage.join(output_root, QUARANTINE_FOLDER)
+    key = F.concat("snapshot_date", F.lit("/"), stem, F.lit(_REJECTS_SUFFIX))
+    spark, folder = rejects.sparkSession, storage.join(output_root, QUARANTINE_FOLDER)
+    if storage.exists(spark, folder):
+        earlier = list_files(spark, folder).where(F.col("source_key").endswith(_REJECTS_SUFFIX))
+        current = rejects.select(key.alias("source_key")).distinct()
+        stale = earlier.join(current, "source_key", "left_anti")
+        move_files(stale, folder, _resting_place(output_root, QUARANTINE_FOLDER))
     write_sorted_files(rejects, folder, key, line, SOURCE_ORDER)
+
+
+def _findings(lines: DataFrame, run_date: date, window_days: int) -> DataFrame:
+    """Store the judged lines that give any row, and one more per block of lines to number them."""
+    judged = expiry_rules.judge_lines(lines, run_date, window_days)
+    judged = with_costly_column(judged, "finding", F.col("finding"))
+    return with_line_numbers(judged.where(expiry_rules.has_finding() | F.col("ends_block")))
+
+
+def _retire(spark: SparkSession, output_root: str, key: str) -> None:
+    """Move an earlier run's output out of the readers' way, if there is one. Nothing is deleted."""
+    if storage.exists(spark, storage.join(output_root, key)):
+        storage.move(spark, storage.join(output_root, key), _resting_place(output_root, key))
+
+
+def _resting_place(output_root: str, key: str) -> str:
+    return storage.join(output_root, SUPERSEDED_FOLDER, uuid.uuid4().hex, key)
