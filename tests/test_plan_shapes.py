@@ -4,11 +4,13 @@ import re
 
 import pytest
 
-from tests.support import TODAY, plan
+from tests.support import TODAY, august, frame, plan
 from wardledger.facilities.records import latest_records
 from wardledger.facilities.states import US_STATES
 from wardledger.insights import outlook
+from wardledger.operators.joins import on_new_dates
 from wardledger.plans import curation, expiry_rules, state_rows
+from wardledger.session import materialize
 from wardledger.sources.tables import read_archived_lines, read_records
 
 
@@ -41,6 +43,21 @@ def test_each_state_output_reads_only_the_fields_that_it_needs(records):
     assert shuffles(state_rows.state_rejects(*run)) == 1
 
 
+def test_an_incremental_load_skips_loaded_dates_in_the_scan(spark, records):
+    loaded = frame(spark, "snapshot_date date", [(august(day),) for day in (1, 2, 3, 9)])
+    news = plan(on_new_dates(records, loaded, "snapshot_date"))
+    assert "Or(LessThan(snapshot_date,2025-08-01),GreaterThan(snapshot_date,2025-08-03))" in news
+
+
+def test_stored_state_counts_are_dropped_before_ids_are_counted(spark, records):
+    tallied = state_rows.tally(records, TODAY, US_STATES)
+    stored = materialize(state_rows.state_counts(tallied, "run", US_STATES))
+    again = state_rows.tally(records, TODAY, US_STATES, stored)
+    steps = re.findall(r"^\(\d+\) (BroadcastHashJoin|Exchange)", plan(again), re.MULTILINE)
+    assert steps[0] == "BroadcastHashJoin"
+    assert again.count() == tallied.count() - stored.count()
+
+
 def test_the_sweep_parses_each_line_once_in_the_jvm_without_a_shuffle(spark, sample_dir):
     judged = expiry_rules.judge_lines(read_archived_lines(spark, sample_dir), TODAY, 180)
     for output in (expiry_rules.expiring_rows, expiry_rules.quarantine_rows):

@@ -17,7 +17,7 @@ from wardledger.operators.joins import balanced_join, on_new_dates
 from wardledger.operators.rules import reject_with_reason
 from wardledger.plans.file_ledger import uncovered_records
 from wardledger.session import cached, in_parallel, materialize
-from wardledger.sinks.parquet_table import ParquetTable
+from wardledger.sinks.parquet_table import DateTable
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +28,9 @@ _MEASURES = (
 METRICS = f"{_MEASURES}, snapshot_date date"
 REJECTS = f"{_MEASURES}, reject_reason string, snapshot_date date"
 
+# What the metrics and the rejects table are called in a database.
+TABLE_NAMES = ("facility_metrics", "facility_metric_rejects")
+
 # The values in which duplicates can differ, in the order in which they decide between them.
 VALUES = (
     "facility_name",
@@ -80,29 +83,38 @@ def reject(measured: DataFrame, reject_null_id: bool = True) -> DataFrame:
     return trimmed(reject_with_reason(measured, quality.basic_rules(reject_null_id)))
 
 
-def metrics_table(spark: SparkSession, path: str, name: str | None = None) -> ParquetTable:
+def metrics_table(spark: SparkSession, path: str, name: str | None = None) -> DateTable:
     """The curated table at `path`."""
-    return ParquetTable(spark, path, METRICS, "snapshot_date", name)
+    return DateTable(spark, path, METRICS, "snapshot_date", name)
 
 
-def rejects_table(spark: SparkSession, path: str, name: str | None = None) -> ParquetTable:
+def rejects_table(spark: SparkSession, path: str, name: str | None = None) -> DateTable:
     """The table of curation's rejects at `path`."""
-    return ParquetTable(spark, path, REJECTS, "snapshot_date", name)
+    return DateTable(spark, path, REJECTS, "snapshot_date", name)
+
+
+def both_tables(
+    spark: SparkSession, metrics_path: str, rejects_path: str, database: str | None = None
+) -> tuple[DateTable, DateTable]:
+    """The metrics and the rejects table, which have names if there is a `database`."""
+    metrics_name, rejects_name = (database and f"{database}.{name}" for name in TABLE_NAMES)
+    metrics = metrics_table(spark, metrics_path, metrics_name)
+    return metrics, rejects_table(spark, rejects_path, rejects_name)
 
 
-def read_both(metrics: ParquetTable, rejects: ParquetTable) -> DataFrame:
+def read_both(metrics: DateTable, rejects: DateTable) -> DataFrame:
     """The rows of both tables, told apart by `target`."""
     curated = metrics.read().withColumn("target", F.lit("metrics"))
     rejected = rejects.read().select(F.lit("rejects").alias("target"), "*")
     return rejected.unionByName(curated, allowMissingColumns=True)
 
 
-def create_metrics(table: ParquetTable, measured: DataFrame) -> None:
+def create_metrics(table: DateTable, measured: DataFrame) -> None:
     """Full load of a curated table that must not exist yet."""
     table.create(curate(measured))
 
 
-def create_rejects(table: ParquetTable, measured: DataFrame) -> None:
+def create_rejects(table: DateTable, measured: DataFrame) -> None:
     """Full load of a rejects table that must not exist yet.
 
     Unlike later loads, it keeps rejects without a date and doesn't reject for a null id alone.
@@ -110,26 +122,36 @@ def create_rejects(table: ParquetTable, measured: DataFrame) -> None:
     table.create(reject(measured, reject_null_id=False))
 
 
-def append_metrics(table: ParquetTable, measured: DataFrame) -> None:
+def append_metrics(table: DateTable, measured: DataFrame) -> None:
     """Load the dates that the curated table lacks. Late records never change a loaded date."""
+    table.recover()
     table.append(curate(on_new_dates(measured, table.read(), "snapshot_date")))
 
 
-def append_rejects(table: ParquetTable, measured: DataFrame) -> None:
+def append_rejects(table: DateTable, measured: DataFrame) -> None:
     """Load the dates for which the rejects table holds no reject yet."""
+    table.recover()
     table.append(reject(on_new_dates(measured, table.read(), "snapshot_date")))
 
 
 def run_curation(
-    spark: SparkSession, raw_root: str, metrics_path: str, rejects_path: str, rescan: bool = False
+    spark: SparkSession,
+    raw_root: str,
+    metrics_path: str,
+    rejects_path: str,
+    rescan: bool = False,
+    database: str | None = None,
 ) -> None:
     """The daily job: create both tables from the raw files, or append the dates that they lack.
 
     Each table is its own record of what is loaded. So after a stop the job is simply run again, and
     a date whose folder is taken out of a table is loaded afresh. Otherwise, and without `rescan`,
-    the files that earlier runs have covered are not read again.
+    the files that earlier runs have covered are not read again. With a `database`, the tables are
+    kept there under `TABLE_NAMES`.
     """
-    metrics, rejects = metrics_table(spark, metrics_path), rejects_table(spark, rejects_path)
+    metrics, rejects = both_tables(spark, metrics_path, rejects_path, database)
+    for table in (metrics, rejects):
+        table.recover()
     load_metrics = append_metrics if metrics.exists() else create_metrics
 
     def load_rejects(measured: DataFrame) -> None:
@@ -147,7 +169,7 @@ def run_curation(
 
 
 def reload_dates(
-    metrics: ParquetTable, rejects: ParquetTable, measured: DataFrame, dates: Collection[date]
+    metrics: DateTable, rejects: DateTable, measured: DataFrame, dates: Collection[date]
 ) -> None:
     """Replace `dates` in both tables by what the records give for them now, be it nothing."""
     with cached(measured.where(is_among(F.col("snapshot_date"), dates))) as wanted:
@@ -160,7 +182,7 @@ def reload_dates(
 
 
 def refresh_snapshots(
-    metrics: ParquetTable, rejects: ParquetTable, records: DataFrame, resent: DataFrame
+    metrics: DateTable, rejects: DateTable, records: DataFrame, resent: DataFrame
 ) -> list[date]:
     """Load again, in both tables, the dates that corrected files touch, and return those dates.
 

@@ -6,9 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from wardledger.defaults import FIRST_LOAD_AT, REPORT_DATE
+from wardledger.facilities.quality import basic_rules
 from wardledger.facilities.records import landed_before
 from wardledger.facilities.states import States
-from wardledger.plans.state_report import Output, run_name
+from wardledger.operators.rules import keep_valid
+from wardledger.plans.state_report import PROCESSED, Output, run_name
 from wardledger.plans.state_rows import tally
 
 
@@ -42,4 +44,9 @@ def replayed_runs(
 def append_runs(runs: list[Run], output: Output, states: States, output_root: str) -> None:
     """Let each run in turn append to one of the report's tables."""
     for run in runs:
-        output.append(tally(run.records, run.today, states), output_root, run.name, states)
+        records, stored = run.records, None
+        if output is PROCESSED:
+            # When only counts are wanted, the rules can filter in the scan.
+            records = keep_valid(records, basic_rules())
+            stored = output.table(records.sparkSession, output_root).read()
+        output.append(tally(records, run.today, states, stored), output_root, run.name, states)

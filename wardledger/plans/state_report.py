@@ -44,15 +44,17 @@ class Output:
     """One of the report's two outputs: a table, partitioned by run, and a CSV export per run."""
 
     name: str
+    table_name: str
     rows: Callable[[DataFrame, str, States], DataFrame]
     schema: str
     keys: tuple[str, ...]
     export_fields: tuple[str, ...]
 
-    def table(self, spark: SparkSession, output_root: str) -> RunTable:
-        """The table of all runs."""
+    def table(self, spark: SparkSession, output_root: str, database: str | None = None) -> RunTable:
+        """The table of all runs, which has a name if there is a `database`."""
         path = storage.join(output_root, "tables", self.name)
-        return RunTable(spark, path, self.schema, "run_ts")
+        name = database and f"{database}.{self.table_name}"
+        return RunTable(spark, path, self.schema, "run_ts", name)
 
     def export_prefix(self, run_ts: str, area: str = STAGING) -> str:
         """The folder of a run's export, relative to the output root."""
@@ -77,6 +79,7 @@ class Output:
 
 PROCESSED = Output(
     name="processed",
+    table_name="state_counts",
     rows=state_counts,
     schema=(
         "state_name string, state_code string, facilities_currently_accredited bigint,"
@@ -93,6 +96,7 @@ PROCESSED = Output(
 )
 REJECTED = Output(
     name="rejected",
+    table_name="state_rejects",
     rows=state_rejects,
     schema=(
         "state_name string, state_code string, facility_id string, reject_reason string,"
@@ -128,21 +132,25 @@ def run_state_report(
     today: date | None = None,
     run_ts: str | None = None,
     states: States = US_STATES,
+    database: str | None = None,
 ) -> RunSummary:
     """Append the counts and rejects that the tables lack, and export this run's rows.
 
     To resume a run that stopped at any point, call this again with the same `run_ts`: exports are
     made from the stored rows, not from what one attempt happened to append. A table whose export is
     complete gains no more rows under that name; records that came since are left to the next run.
+    With a `database`, the tables are kept there as `state_counts` and `state_rejects`.
     """
     spark = records.sparkSession
     run_ts = run_ts or run_name()
     prefixes = [output.export_prefix(run_ts) for output in OUTPUTS]
-    tallied = materialize(tally(records, today or utc_today(), states))
+    tables = {output: output.table(spark, output_root, database) for output in OUTPUTS}
+    tallied = materialize(tally(records, today or utc_today(), states, tables[PROCESSED].read()))
 
     def deliver(output: Output) -> int:
         if not storage.is_complete(spark, storage.join(output_root, output.export_prefix(run_ts))):
             output.append(tallied, output_root, run_ts, states)
+        tables[output].register()
         return output.export(spark, output_root, run_ts)
 
     inserted = in_parallel(spark, *(partial(deliver, output) for output in OUTPUTS))

@@ -1,5 +1,6 @@
 """The rows of the state report: accredited facilities per state, and the records left out."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,15 +10,24 @@ from wardledger.facilities import quality
 from wardledger.facilities.records import is_accredited_on, state_code
 from wardledger.facilities.states import States
 from wardledger.functions.text import lookup, strip
+from wardledger.operators.joins import with_new_keys
 from wardledger.operators.rules import first_failure
 
 COUNT = "facilities_currently_accredited"
 
 
-def tally(records: DataFrame, today: date, states: States) -> DataFrame:
+def tally(
+    records: DataFrame,
+    today: date | Column,
+    states: States,
+    stored_counts: DataFrame | None = None,
+    by: Sequence[str] = (),
+) -> DataFrame:
     """Both outputs from one aggregation: a row per count, and a row per distinct reject.
 
-    Where only one of them is used, Spark drops the columns and rows that serve the other.
+    Where only one of them is used, Spark drops the columns and rows that serve the other. Groups
+    that `stored_counts` has are dropped before their ids are shuffled; states and calendar bound
+    that broadcast. The columns `by` split the groups further.
     """
     reason, facility = F.col("reject_reason"), F.col("facility_id")
     assessed = records.select(
@@ -26,22 +36,27 @@ def tally(records: DataFrame, today: date, states: States) -> DataFrame:
         first_failure(quality.state_rules(states)).alias("reject_reason"),
         strip(facility).alias("facility_id"),
         is_accredited_on(today).alias("accredited"),
+        *by,
     )
+    if stored_counts is not None:
+        day, no_reason = F.col("snapshot_date").cast("date"), F.lit(None).cast("string")
+        stored = stored_counts.select("state_code", day, no_reason.alias("reject_reason"))
+        assessed = with_new_keys(assessed, F.broadcast(stored), stored.columns)
     # Unaccredited records stay in their group, so that a state without any other gets a count of 0.
     counted = F.when(reason.isNull() & F.col("accredited"), F.upper(facility))
     rejected = F.when(reason.isNotNull(), facility).alias("rejected_id")
-    return assessed.groupBy("state_code", "snapshot_date", reason, rejected).agg(
+    return assessed.groupBy("state_code", "snapshot_date", reason, rejected, *by).agg(
         F.count_distinct(counted).alias(COUNT)
     )
 
 
-def state_counts(tallied: DataFrame, run_ts: str, states: States) -> DataFrame:
+def state_counts(tallied: DataFrame, run_ts: str | Column, states: States) -> DataFrame:
     """The number of distinct accredited facilities per state and snapshot."""
     eligible = tallied.where(F.isnull("reject_reason") & F.isnotnull("state_code"))
     return eligible.select(state_name(states), "state_code", COUNT, *_labels(run_ts))
 
 
-def state_rejects(tallied: DataFrame, run_ts: str, states: States) -> DataFrame:
+def state_rejects(tallied: DataFrame, run_ts: str | Column, states: States) -> DataFrame:
     """Each rejected id once per state, snapshot and reason. Ids keep their case."""
     return tallied.where(F.isnotnull("reject_reason")).select(
         state_name(states),
@@ -57,5 +72,5 @@ def state_name(states: States) -> Column:
     return lookup("state_code", states).alias("state_name")
 
 
-def _labels(run_ts: str) -> list[Column]:
+def _labels(run_ts: str | Column) -> list[Column]:
     return [F.col("snapshot_date").cast("string"), F.lit(run_ts).alias("run_ts")]
