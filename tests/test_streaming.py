@@ -1,16 +1,31 @@
 """Streams give the same tables whatever the batches, stops and replays on the way."""
 
+import os
 import re
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial
 from pathlib import Path
 
 import pytest
 
-from tests.support import add_part, assert_matches_sql, assert_same_rows, plan, write_tables
+from tests.support import (
+    add_part,
+    assert_matches_sql,
+    assert_same_rows,
+    august,
+    land,
+    line,
+    plan,
+    values,
+    visible_files,
+    write_tables,
+)
 from wardledger.plans.queries import expiring_accreditations
+from wardledger.plans.state_rows import COUNT
+from wardledger.session import ON_A_CLUSTER, changed_settings
+from wardledger.sources.tables import stream_table
 from wardledger.sql import statement
-from wardledger.streaming import queries
+from wardledger.streaming import notice_runs, queries
 
 STREAMED_TABLES = {
     "arrival_trigger_filter": "arrival_notices",
@@ -24,6 +39,12 @@ STREAMED_TABLES = {
 }
 
 
+def notice(number: int, key: str | None = None) -> dict:
+    """A notice that is sent `number` minutes after midnight. Without a key it is a manual call."""
+    sent_at = datetime(2025, 8, 10, 0, number, tzinfo=UTC)
+    return {"notice_id": number, "sent_at": sent_at, "records": key and [{"source_key": key}]}
+
+
 def forget_last_commit(output: Path) -> None:
     """Leave the checkpoints as a stop between writing a batch and noting that down would."""
     logs = list(output.rglob("commits"))
@@ -47,9 +68,55 @@ def test_three_deliveries_and_a_replay(spark, tmp_path, odd_rows, name, table):
     assert_matches_sql(result, statement("streaming", name), data_dir)
 
 
-def test_the_expiry_index_answers_a_later_day_from_a_few_partitions(spark, tmp_path, odd_dir):
-    later = {"run_date": date(2025, 11, 15), "window_days": 92}
+def test_stream_state_survives_a_replay_in_rocksdb(spark, tmp_path, odd_rows):
+    with changed_settings(spark, ON_A_CLUSTER):
+        name = "stream_state_counts_refresh"
+        test_three_deliveries_and_a_replay(spark, tmp_path, odd_rows, name, STREAMED_TABLES[name])
+    assert list(tmp_path.rglob("*.changelog"))
+
+
+def test_the_expiry_index_answers_any_day_from_a_few_partitions(spark, tmp_path, odd_dir):
     queries.stream_expiry_index(spark, odd_dir, output=str(tmp_path))
-    indexed = queries.stream_expiry_index(spark, odd_dir, output=str(tmp_path), **later)
-    assert_same_rows(indexed.collect(), expiring_accreditations(spark, odd_dir, **later).collect())
+    for day in (date(2025, 7, 15), date(2025, 11, 15)):
+        asked = {"run_date": day, "window_days": 92}
+        indexed = queries.stream_expiry_index(spark, odd_dir, output=str(tmp_path), **asked)
+        swept = expiring_accreditations(spark, odd_dir, **asked)
+        assert_same_rows(indexed.collect(), swept.collect())
     assert re.search(r"PartitionFilters: .*>= 2025-10-01.*<= 2026-02-15", plan(indexed))
+
+
+def test_a_batch_of_notices_reads_back_only_its_own_folders(spark, tmp_path):
+    data_dir, output = write_tables(tmp_path / "data"), tmp_path / "output"
+    for number, folder in enumerate("ab"):
+        for stored in output.glob("_checkpoint/announced/**/*.parquet"):
+            stored.write_bytes(b"made-up damage, so that reading this file fails")
+        add_part(Path(data_dir), "arrival_notices", [notice(number, f"batch/{folder}/x.jsonl")])
+        sessions = queries.stream_delivery_sessions(spark, data_dir, str(output))
+    assert values(sessions, "folder", "files") == [("a", 1), ("b", 1)]
+
+
+def test_notices_start_runs_and_a_restart_loses_no_export(spark, tmp_path, monkeypatch):
+    raw, out = tmp_path / "raw", tmp_path / "out"
+    data_dir = write_tables(tmp_path / "data")
+
+    def catch_up(*notices: dict) -> list:
+        add_part(Path(data_dir), "arrival_notices", list(notices))
+        stream = stream_table(spark, data_dir, "arrival_notices")
+        notice_runs.report_on_notice(stream, str(raw), str(out))
+        stored = notice_runs.read_both_by_notice(spark, str(out))
+        return values(stored, "notice_id", "snapshot_date", COUNT)
+
+    for minute, day in enumerate((10, 10, 11, 12)):
+        text = line(facility_id=f"FAC{minute}", snapshot_date=august(day))
+        os.utime(land(raw, f"{minute}.gz", text), (0, notice(minute)["sent_at"].timestamp()))
+    assert catch_up(notice(9, "batch/a/skipped.txt")) == []
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(notice_runs, "write_sorted_files", lambda *_: 1 / 0)
+        catch_up(notice(2, "batch/a/unlisted.jsonl"), notice(0))
+    assert catch_up(notice(0)) == [(0, "2025-08-10", 1), (2, "2025-08-11", 1)]
+    runs = ["2025-08-10-00-00-00-notice0", "2025-08-10-00-02-00-notice2"]
+    assert visible_files(out / "staging") == {
+        f"processed/run_ts={run}/part-0.csv": f"Michigan,MI,1,{august(day)},{run}\n".encode()
+        for run, day in zip(runs, (10, 11))
+    }
+    assert len(list(out.glob("staging/*/*/_SUCCESS"))) == 2

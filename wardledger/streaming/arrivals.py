@@ -1,34 +1,48 @@
 """The event-driven state report: run it whenever a new JSON-lines file lands under `batch/`."""
 
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wardledger import storage
 from wardledger.facilities.schema import RECORD
 from wardledger.facilities.states import US_STATES, States
-from wardledger.functions.file_keys import BATCH_FOLDER
-from wardledger.plans.file_ledger import uncovered_records
+from wardledger.functions.file_keys import is_trigger_file
+from wardledger.plans.file_ledger import FileLedger
 from wardledger.plans.promotion import run_and_promote
 from wardledger.plans.state_report import OUTPUTS, RAW_FIELDS, run_name, run_state_report
-from wardledger.session import changed_settings
-from wardledger.sources.tables import ANY_FILE_AGE, literal_table
+from wardledger.session import scratch_folder
+from wardledger.sinks.parquet_table import ParquetTable
+from wardledger.sources.bronze import read_bronze
+from wardledger.sources.tables import literal_table
+from wardledger.sources.text_files import list_files
 from wardledger.streaming import runner
 
-_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+def on_arrival(
+    raw_root: str,
+    tables: Sequence[ParquetTable],
+    job: Callable[[FileLedger], None],
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Watch `raw_root`, and call `job` in each micro-batch in which a trigger file has arrived.
+
+    Spark's file stream would miss hidden names, and list the folder once more on the driver. So the
+    stream only keeps the time. A micro-batch is one distributed listing, less the files that the
+    ledger of `tables` has, and that ledger is the stream's durable position.
+    """
+    spark = tables[0].spark
 
-def stream_arrivals(spark: SparkSession, raw_root: str) -> DataFrame:
-    """The `path` of each new `.jsonl` file under `batch/`. No file is opened."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
-    # As a pattern, the folder need not exist yet.
-    return reader.load(
-        storage.join(raw_root, f"{{{BATCH_FOLDER}}}"),
-        recursiveFileLookup=True,
-        pathGlobFilter="*.jsonl",
-        maxFileAge=ANY_FILE_AGE,
-    ).select("path")
+    def look(_tick: DataFrame, _batch_id: int) -> None:
+        ledger = FileLedger(tables, list_files(spark, raw_root))
+        if not ledger.news.where(is_trigger_file(F.col("source_key"))).isEmpty():
+            job(ledger)
+
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1).writeStream
+    return runner.start(ticks.foreachBatch(look), scratch_folder(spark, "ticks"), interval)
 
 
 def report_on_arrival(
@@ -42,10 +56,9 @@ def report_on_arrival(
 ) -> None:
     """Run the state report for the files that are new, and with an `interval` keep doing so.
 
-    The arrivals are only the signal. A run covers all files under `raw_root`, since those of other
-    names count although they start no run. It need not read the files of earlier runs again.
+    A run covers all files under `raw_root`, since those of other names count although they start
+    no run. It doesn't read the files of earlier runs again.
     """
-    tables = [output.table(spark, output_root) for output in OUTPUTS]
 
     def report(records: DataFrame, run_ts: str) -> None:
         if promote:
@@ -53,17 +66,16 @@ def report_on_arrival(
         else:
             run_state_report(records, output_root, today, run_ts, states)
 
-    def run(_arrivals: DataFrame, batch_id: int) -> None:
-        # Run names are noted down first, so that a replay can export what a stopped run stored.
-        attempts = storage.join(output_root, runner.CHECKPOINT_FOLDER, "runs", str(batch_id))
+    def run(ledger: FileLedger) -> None:
+        # Run names are noted down first, so that a restart can export what a stopped run stored.
+        turn = str(ledger.finished_runs())
+        attempts = storage.join(output_root, runner.CHECKPOINT_FOLDER, "runs", turn)
         for stopped in storage.children(spark, attempts):
             report(literal_table(spark, [], RECORD), stopped)
         run_ts = run_name()
         storage.touch(spark, storage.join(attempts, run_ts))
-        with uncovered_records(raw_root, tables, RAW_FIELDS) as records:
-            report(records, run_ts)
+        with ledger.covering() as files:
+            report(read_bronze(spark, raw_root, RAW_FIELDS, files), run_ts)
 
-    writer = stream_arrivals(spark, raw_root).writeStream.foreachBatch(run)
-    # By default Spark looks up each new file of a batch in a task of its own.
-    with changed_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-        runner.await_all([runner.start(writer, output_root, interval)])
+    tables = [output.table(spark, output_root) for output in OUTPUTS]
+    runner.await_all([on_arrival(raw_root, tables, run, interval)])

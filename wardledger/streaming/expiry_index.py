@@ -22,12 +22,10 @@ _INDEX = (
 )
 
 
-def index_lines(
-    lines: DataFrame, path: str, since: date, interval: str | None = None
-) -> StreamingQuery:
-    """Store, exactly once, each accreditation that a report dated `since` or later could list."""
-    swept, for_ever = lines.where(is_batch_file(F.col("source_key"))), (date.max - since).days
-    terms = expiry_rules.expiring_terms(expiry_rules.judge_lines(swept, since, for_ever))
+def index_lines(lines: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
+    """Store, exactly once, each accreditation that the report of any day could list."""
+    swept, for_ever = lines.where(is_batch_file(F.col("source_key"))), (date.max - date.min).days
+    terms = expiry_rules.expiring_terms(expiry_rules.judge_lines(swept, date.min, for_ever))
     writer = terms.withColumn("quarter", _quarter(F.col("valid_until"))).writeStream
     return runner.start_parquet(writer.partitionBy("quarter"), path, interval)
 

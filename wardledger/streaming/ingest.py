@@ -1,39 +1,46 @@
 """Turn a stream of raw lines into a typed Parquet table, and set unreadable lines aside."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardledger import storage
-from wardledger.facilities.schema import LANDED_RECORD, RECORD
-from wardledger.sources.bronze import malformed_lines, parse_records
+from wardledger.facilities.schema import LANDED_RECORD, RECORD, RECORD_FIELDS
+from wardledger.session import cached, in_parallel
+from wardledger.sinks.parquet_table import StreamedTable
+from wardledger.sources.bronze import typed_fields, with_text_record
 from wardledger.sources.tables import SCHEMAS
 from wardledger.streaming import runner
 
-_RECORDS, _QUARANTINE = "records", "quarantine"
 _INGESTED_RECORD = StructType([*RECORD, LANDED_RECORD["source_key"], LANDED_RECORD["line_no"]])
 
 
-def ingest_lines(
-    lines: DataFrame, output_root: str, interval: str | None = None
-) -> list[StreamingQuery]:
-    """Start one stream for each table. Neither shuffles nor keeps state."""
-    writers = {
-        _RECORDS: parse_records(lines).writeStream.partitionBy("snapshot_date"),
-        _QUARANTINE: malformed_lines(lines).writeStream,
-    }
-    return [
-        runner.start_parquet(writer, storage.join(output_root, table), interval)
-        for table, writer in writers.items()
-    ]
+def records_table(spark: SparkSession, output_root: str) -> StreamedTable:
+    """The whole records, with their file and line, partitioned by snapshot date."""
+    path = storage.join(output_root, "records")
+    return StreamedTable(spark, path, _INGESTED_RECORD, "snapshot_date")
 
 
-def read_ingested_records(spark: SparkSession, output_root: str) -> DataFrame:
-    """The whole records of all finished batches, with their file and line."""
-    return spark.read.schema(_INGESTED_RECORD).parquet(storage.join(output_root, _RECORDS))
+def quarantine_table(spark: SparkSession, output_root: str) -> StreamedTable:
+    """The unreadable lines, with their text."""
+    return StreamedTable(spark, storage.join(output_root, "quarantine"), SCHEMAS["facility_lines"])
 
 
-def read_quarantined_lines(spark: SparkSession, output_root: str) -> DataFrame:
-    """The unreadable lines of all finished batches, with their text."""
-    schema = SCHEMAS["facility_lines"]
-    return spark.read.schema(schema).parquet(storage.join(output_root, _QUARANTINE))
+def ingest_lines(lines: DataFrame, output_root: str, interval: str | None = None) -> StreamingQuery:
+    """Start the stream that fills both tables. It reads and parses each line once."""
+    spark = lines.sparkSession
+    records, quarantine = records_table(spark, output_root), quarantine_table(spark, output_root)
+    parsed = with_text_record(lines.where(F.col("line_text") != ""), RECORD_FIELDS).selectExpr(
+        *typed_fields(), "source_key", "line_no", "if(record IS NULL, line_text, NULL) AS line_text"
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as rows:
+            in_parallel(
+                spark,
+                lambda: records.write_batch(rows.where(F.isnull("line_text")), batch_id),
+                lambda: quarantine.write_batch(rows.where(F.isnotnull("line_text")), batch_id),
+            )
+
+    return runner.start(parsed.writeStream.foreachBatch(write), output_root, interval)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,8 +11,21 @@ from wardledger.functions.arrays import first_element, length_or_zero
 from wardledger.functions.file_keys import batch_segment, is_batch_file, is_trigger_file
 from wardledger.operators.timelines import with_session_start
 from wardledger.sinks.batch_tables import UpsertTable
+from wardledger.sinks.parquet_table import StreamedTable
 from wardledger.streaming import runner
 
+RUN, MANUAL, SKIP = "run", "manual", "skip"
+
+# Folders may have any name, so their announcements are partitioned by a hash of it.
+_FOLDER_SLOTS = 1 << 16
+
+
+def notice_action() -> Column:
+    """A notice's first file decides between `run` and `skip`. Without a list it is `manual`."""
+    keys = F.col("records.source_key")
+    starts_run = is_trigger_file(first_element(keys))
+    return F.when(keys.isNull(), MANUAL).when(starts_run, RUN).otherwise(SKIP)
+
 
 def decisions_table(spark: SparkSession, path: str) -> UpsertTable:
     """The table that `decide_triggers` writes."""
@@ -26,21 +39,15 @@ def decisions_table(spark: SparkSession, path: str) -> UpsertTable:
 def decide_triggers(notices: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Keep for each notice whether it starts the state report, and how often it was delivered.
 
-    Only a notice's first file decides between `run` and `skip`; `ignored_triggers` counts the
-    others that would have started a run. A notice without a list is a `manual` call.
+    `ignored_triggers` counts the files after the first that would have started a run.
     """
     keys = F.col("records.source_key")
-    action = (
-        F.when(keys.isNull(), "manual")
-        .when(is_trigger_file(first_element(keys)), "run")
-        .otherwise("skip")
-    )
     ignored = F.filter(keys, lambda key, index: (index > 0) & is_trigger_file(key))
     decided = notices.select(
         "notice_id",
         "sent_at",
         first_element(keys).alias("source_key"),
-        action.alias("action"),
+        notice_action().alias("action"),
         length_or_zero(ignored).alias("ignored_triggers"),
     )
     counted = decided.groupBy(*decided.columns).agg(F.count("*").alias("deliveries"))
@@ -65,30 +72,30 @@ def track_delivery_sessions(
     """Keep each snapshot folder's bursts of arrivals, which silences longer than `quiet` divide.
 
     Exact distinct counts would put a whole session's files into one row of stream state. Instead
-    the announcements are stored, and a batch works out the sessions of its own folders afresh, so
-    that a late notice can extend or join any of them.
+    the announcements are stored by folder. A batch reads back only its own folders and works out
+    their sessions afresh, so that a late notice can extend or join any of them.
     """
     spark = notices.sparkSession
     sessions = sessions_table(spark, path)
-    announced = UpsertTable(
+    announced = StreamedTable(
         spark,
         storage.join(path, runner.CHECKPOINT_FOLDER, "announced"),
-        "folder string, source_key string, notice_id bigint, sent_at timestamp",
-        ["notice_id", "source_key"],
+        "folder string, source_key string, notice_id bigint, sent_at timestamp, slot bigint",
+        "slot",
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if batch_id >= announced.batch_count():
-            announced.write(batch.distinct())
         if batch_id >= sessions.batch_count():
-            touched = batch.select("folder").distinct()
-            sessions.write(_sessions(announced.read().join(touched, "folder", "left_semi"), quiet))
+            announced.write_batch(batch.distinct(), batch_id)
+            slots = [slot for (slot,) in batch.select("slot").distinct().collect()]
+            sessions.write(_sessions(announced.read_partitions(slots) if slots else batch, quiet))
 
     key = F.col("source_key")
     announcements = (
         notices.select("notice_id", "sent_at", F.explode("records.source_key").alias("source_key"))
         .where(is_batch_file(key))
         .withColumn("folder", batch_segment(key))
+        .withColumn("slot", F.crc32("folder") % _FOLDER_SLOTS)
     )
     return runner.start(announcements.writeStream.foreachBatch(update), path, interval)
 

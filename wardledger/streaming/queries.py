@@ -17,9 +17,14 @@ from wardledger.plans import state_report
 from wardledger.plans.expiry_rules import SOURCE_ORDER
 from wardledger.session import scratch_folder
 from wardledger.sinks.named_files import restore_raw_files
-from wardledger.sources.tables import read_archived_lines, read_states, read_table, stream_table
-from wardledger.streaming import arrivals, expiry_index, ingest, monitors, notices
-from wardledger.streaming.runner import await_all
+from wardledger.sources.tables import (
+    read_archived_lines,
+    read_states,
+    read_table,
+    stream_table,
+    table_path,
+)
+from wardledger.streaming import arrivals, expiry_index, ingest, monitors, notice_runs, notices
 
 
 def state_report_on_arrival(
@@ -38,11 +43,27 @@ def state_report_on_arrival(
     return state_report.read_both(spark, output_root)
 
 
+def state_report_on_notice(
+    spark: SparkSession, data_dir: str, first_load_at: datetime = FIRST_LOAD_AT
+) -> DataFrame:
+    """Both state report tables after the notices have come in two waves, with a restart between."""
+    raw_root, inbox, root = (scratch_folder(spark, name) for name in ("raw", "inbox", "report"))
+    files, states = read_table(spark, data_dir, "landed_files"), read_states(spark, data_dir)
+    restore_raw_files(read_archived_lines(spark, data_dir), raw_root, files)
+    sent = read_table(spark, data_dir, "arrival_notices")
+    is_early = F.col("sent_at") < first_load_at
+    for wave in (sent.where(is_early), sent.where(~is_early)):
+        wave.write.parquet(table_path(inbox, "arrival_notices"), "append")
+        stream = stream_table(spark, inbox, "arrival_notices")
+        notice_runs.report_on_notice(stream, raw_root, root, states, landing_times=files)
+    return notice_runs.read_both_by_notice(spark, root)
+
+
 def stream_bronze_ingest(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Every streamed line, as found in the typed records table or in the quarantine."""
     root = output or scratch_folder(spark, "ingest")
-    await_all(ingest.ingest_lines(stream_table(spark, data_dir, "facility_lines"), root))
-    records = ingest.read_ingested_records(spark, root).select(
+    ingest.ingest_lines(stream_table(spark, data_dir, "facility_lines"), root).awaitTermination()
+    records = ingest.records_table(spark, root).read().select(
         "source_key",
         "line_no",
         F.lit("records").alias("target"),
@@ -52,7 +73,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str, output: str = "") -
         "snapshot_date",
         length_or_null("accreditations").alias("accreditation_count"),
     )
-    quarantined = ingest.read_quarantined_lines(spark, root).select(
+    quarantined = ingest.quarantine_table(spark, root).read().select(
         "source_key", "line_no", F.lit("quarantine").alias("target")
     )
     return records.unionByName(quarantined, allowMissingColumns=True)
@@ -68,7 +89,7 @@ def stream_expiry_index(
     """The expiry report, answered from an index to which only new lines have to be added."""
     path = output or scratch_folder(spark, "expiry-index")
     lines = stream_table(spark, data_dir, "facility_lines")
-    expiry_index.index_lines(lines, path, since=run_date).awaitTermination()
+    expiry_index.index_lines(lines, path).awaitTermination()
     return expiry_index.indexed_report(spark, path, run_date, window_days).drop(*SOURCE_ORDER)
 
 
