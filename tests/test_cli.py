@@ -48,6 +48,12 @@ def test_sql_sees_both_tables(run):
     assert "|625|" in run("sql @raw", statement)
 
 
+def test_sql_joins_the_raw_files_with_loaded_results(run):
+    run("load @raw @lake demo --today 2025-08-15")
+    joined = "SELECT count(*) AS nn FROM bronze JOIN demo.facility_metrics USING (facility_id)"
+    assert "| 25|" in run("sql --results @lake demo @raw", joined)
+
+
 def test_named_queries_run_on_an_archive_with_their_options(spark, tmp_path, run):
     run("archive @raw @tables")
     run("query accreditation_runoff @tables --set today=2025-09-01 --set days=1 --save @result")

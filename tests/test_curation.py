@@ -6,8 +6,11 @@ import shutil
 import pytest
 
 from tests.support import august, land, line, record, records_frame, spoil, values, visible_files
+from wardledger import storage
 from wardledger.plans import curation
+from wardledger.plans.change_feed import correction_changes
 from wardledger.plans.current_facilities import merge_delivery, read_current_facilities
+from wardledger.session import changed_settings
 
 
 class Lake:
@@ -57,8 +60,29 @@ def test_covered_files_are_not_opened_again(lake):
     covered = lake.land("a.jsonl.gz", 10, "FAC1")
     lake.run()
     spoil(covered)
-    lake.land("a.jsonl", 11, "FAC2")
+    os.utime(lake.land("moved in.jsonl", 11, "FAC2"), (1000, 1000))
     assert lake.run() == (["FAC1", "FAC2"], [])
+    assert lake.run(rescan=True) == (["FAC", "FAC1", "FAC2"], [])
+
+
+def test_an_append_that_is_killed_between_two_files_of_a_date_is_made_whole(lake, monkeypatch):
+    ids, move = [f"FAC{number}" for number in range(4)], storage.move
+
+    def move_one_file(spark, source: str, target: str) -> None:
+        name = storage.children(spark, source)[0]
+        move(spark, f"{source}/{name}", f"{target}/{name}")
+        raise ZeroDivisionError
+
+    lake.land("a.jsonl", 10, *ids)
+    with (
+        changed_settings(lake.spark, {"spark.sql.files.maxRecordsPerFile": "1"}),
+        monkeypatch.context() as patch,
+        pytest.raises(ZeroDivisionError),
+    ):
+        patch.setattr(storage, "move", move_one_file)
+        lake.run()
+    assert lake.metrics.read().count() == 1
+    assert lake.run() == lake.run() == (ids, [])
 
 
 def test_backdated_and_rewritten_files_are_not_missed(lake):
@@ -118,3 +142,18 @@ def test_merges_keep_the_newest_record_in_any_order(spark, tmp_path):
     current = read_current_facilities(spark, str(tmp_path))
     found = values(current, "facility_name", "snapshot_date", "first_snapshot_date")
     assert found == [("corrected", august(10), august(1))]
+
+
+def test_the_change_feed_has_only_keys_whose_curated_row_differs(spark):
+    def rows(file: str, **staff) -> list[dict]:
+        return [record(facility_id=k, employee_count=n, source_key=file) for k, n in staff.items()]
+
+    before = rows("fixed", FAC1=1, FAC2=1, FAC3=1, FAC4=1, FAC5=1) + rows("other", FAC4=1, FAC5=9)
+    resent = rows("fixed", FAC1=1, FAC2=2, FAC3=-1) + rows("new", FAC6=6)
+    changes = correction_changes(records_frame(spark, *before), records_frame(spark, *resent))
+    assert values(changes, "facility_id", "change", "old_employee_count", "new_employee_count") == [
+        ("FAC2", "update", 1, 2),
+        ("FAC3", "delete", 1, None),
+        ("FAC5", "update", 1, 9),
+        ("FAC6", "insert", None, 6),
+    ]

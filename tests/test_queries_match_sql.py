@@ -26,16 +26,29 @@ def with_runs_named_after_waves(stored):
     return stored.withColumn("run_ts", wave)
 
 
+def compare(spark, name: str, data_dir: str) -> None:
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan(result))
+    if name == "state_report_on_arrival":
+        result = with_runs_named_after_waves(result)
+    assert_matches_sql(result, statement(PACKAGES[name], name), data_dir)
+
+
 @pytest.mark.parametrize("name", PACKAGES)
 def test_on_sample_odd_and_empty_tables(spark, sample_dir, odd_dir, empty_dir, name):
-    def compare(data_dir: str) -> None:
-        result = QUERIES[name](spark, data_dir)
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan(result))
-        if name == "state_report_on_arrival":
-            result = with_runs_named_after_waves(result)
-        assert_matches_sql(result, statement(PACKAGES[name], name), data_dir)
+    folders = sample_dir, odd_dir, empty_dir
+    in_parallel(spark, *(partial(compare, spark, name, folder) for folder in folders))
+
+
+@pytest.mark.parametrize("names", [list(QUERIES)[first::14] for first in range(14)], ids="+".join)
+def test_with_every_size_switch_on_its_large_side(spark, odd_dir, large_sides, names):
+    def run(name: str) -> None:
+        if name in PACKAGES:
+            compare(spark, name, odd_dir)
+        else:
+            assert QUERIES[name](spark, odd_dir).collect(), name
 
-    in_parallel(spark, *(partial(compare, folder) for folder in (sample_dir, odd_dir, empty_dir)))
+    in_parallel(spark, *(partial(run, name) for name in names))
 
 
 def test_only_queries_with_tests_of_their_own_lack_a_statement():
@@ -47,6 +60,6 @@ def test_only_queries_with_tests_of_their_own_lack_a_statement():
         "frequent_facility_ids",
         "lapse_risk_model",
         "malformed_line_salvage",
+        "raw_file_inventory",
         "similar_facility_names",
-        "synthetic_feed",
     }

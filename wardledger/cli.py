@@ -13,16 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from wardledger.catalog import QUERIES
 from wardledger.defaults import WINDOW_DAYS
 from wardledger.functions.dates import utc_today
-from wardledger.plans import curation
+from wardledger.plans import curation, warehouse
 from wardledger.plans.archive import archive_raw_files
 from wardledger.plans.chunk_export import CHUNK_SIZE, write_snapshots
 from wardledger.plans.expiry_sweep import run_expiry_sweep
+from wardledger.plans.inventory import update_inventory
 from wardledger.plans.promotion import run_and_promote
 from wardledger.plans.state_report import RAW_FIELDS, run_state_report
 from wardledger.session import build_session
 from wardledger.sources import bronze
 from wardledger.sources.synthetic import SEED, generate_facilities
+from wardledger.sources.tables import stream_table
 from wardledger.streaming.arrivals import report_on_arrival
+from wardledger.streaming.notice_runs import report_on_notice
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -79,10 +82,29 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     report_on_arrival(spark, args.raw_root, args.output_root, **options)
 
 
+def _answer(spark: SparkSession, args: Namespace) -> None:
+    """Run the state report for each notice in the table `arrival_notices` that calls for it."""
+    notices = stream_table(spark, args.data_dir, "arrival_notices")
+    report_on_notice(notices, args.raw_root, args.output_root, interval=args.every)
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Curate and report, and keep the raw files and all results as named tables of a database."""
+    places = args.raw_root, args.output_root, args.database
+    print(json.dumps(asdict(warehouse.load_warehouse(spark, *places, args.today))))
+
+
+def _inventory(spark: SparkSession, args: Namespace) -> None:
+    """Add the size and checksum of every new raw file to an inventory table."""
+    update_inventory(spark, args.raw_root, args.inventory)
+
+
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run Spark SQL on the raw files, as the tables `bronze` and, by date folder, `snapshots`."""
     bronze.register_bronze_table(spark, "bronze", args.raw_root)
     bronze.register_snapshot_table(spark, "snapshots", args.raw_root)
+    if args.results:
+        warehouse.declare_warehouse(spark, args.raw_root, *args.results)
     _deliver(spark.sql(args.statement), args.save)
 
 
@@ -171,12 +193,21 @@ def _parser() -> ArgumentParser:
 
     report, watch = (command(run, "raw_root", "output_root") for run in (_report, _watch))
     report.add_argument("--run-ts", help="the name of an interrupted run to resume")
-    watch.add_argument("--every", help="such as '1 minute'; default: catch up and end")
     for reporting in (report, watch):
         reporting.add_argument("--today", **_DATE, help="default: today in UTC")
         reporting.add_argument("--promote", action="store_true", help="copy exports to production")
 
+    answer = command(_answer, "data_dir", "raw_root", "output_root")
+    for polling in (watch, answer):
+        polling.add_argument("--every", help="such as '1 minute'; default: catch up and end")
+
+    load = command(_load, "raw_root", "output_root", "database")
+    load.add_argument("--today", **_DATE, help="default: today in UTC")
     sql = command(_sql, "raw_root", "statement")
+    sql.add_argument(
+        "--results", nargs=2, metavar=("OUTPUT_ROOT", "DATABASE"), help="also the tables of `load`"
+    )
+    command(_inventory, "raw_root", "inventory")
     command(_archive, "raw_root", "data_dir")
     query = command(_query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the command `list`")

@@ -6,6 +6,7 @@ the job wrote. Incremental jobs are replayed as they ran: once on what had lande
 """
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import asdict
 from datetime import date, datetime
 
@@ -26,20 +27,24 @@ from wardledger.plans import (
     current_facilities,
     expiry_rules,
     expiry_sweep,
+    inventory,
     promotion,
     repair,
     salvage,
     state_report,
     suggestions,
+    warehouse,
 )
 from wardledger.plans.archive import archive_raw_files
+from wardledger.plans.change_feed import correction_changes
 from wardledger.plans.replay import Run, append_runs, replayed_runs, scheduled_run_name
 from wardledger.plans.report_changes import report_changes
 from wardledger.plans.state_report import PROCESSED, REJECTED, STAGING, Output
 from wardledger.session import in_parallel, materialize, scratch_folder
 from wardledger.sinks.exports import EXPORT_LINE_END
 from wardledger.sinks.named_files import restore_raw_files
-from wardledger.sources import bronze, synthetic
+from wardledger.sources import bronze
+from wardledger.sources.csv_records import read_csv_records
 from wardledger.sources.tables import (
     literal_table,
     read_archived_lines,
@@ -47,7 +52,7 @@ from wardledger.sources.tables import (
     read_states,
     read_table,
 )
-from wardledger.sources.text_files import read_csv_records, read_lines, with_line_numbers
+from wardledger.sources.text_files import list_files, read_lines, with_line_numbers
 
 
 def bronze_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,27 +104,51 @@ def ndjson_chunk_export(
     return chunk_export.file_inventory(spark, raw_root)
 
 
-def raw_file_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the raw files after they are compacted into tables, with its record if any."""
+def raw_file_archive(
+    spark: SparkSession, data_dir: str, first_load_at: datetime = FIRST_LOAD_AT
+) -> DataFrame:
+    """Every file and line of two deliveries once compacted into tables, with its record if any."""
     raw_root, archive = scratch_folder(spark, "raw"), scratch_folder(spark, "archive")
-    restore_raw_files(read_archived_lines(spark, data_dir), raw_root)
-    archive_raw_files(spark, raw_root, archive)
+    for _ in _deliveries(spark, data_dir, raw_root, first_load_at):
+        archive_raw_files(spark, raw_root, archive)
     lines, records = read_archived_lines(spark, archive), read_records(spark, archive)
-    return lines.join(records, ["source_key", "line_no"], "left").select(
+    files = read_table(spark, archive, "landed_files").select("source_key")
+    empty = files.join(lines.select("source_key").distinct(), "source_key", "left_anti")
+    found = lines.join(records, ["source_key", "line_no"], "left")
+    return found.unionByName(empty, allowMissingColumns=True).select(
         *lines.columns, F.isnotnull("landed_at").alias("has_record"), "facility_id", "snapshot_date"
     )
 
 
-def synthetic_feed(spark: SparkSession, data_dir: str, seed: int = synthetic.SEED) -> DataFrame:
-    """Invented records in the daily volume of the real ones, to share or to run load tests on."""
-    return synthetic.imitate_feed(read_records(spark, data_dir), seed).select(
-        "facility_id",
-        "facility_name",
-        "location.*",
-        "employee_count",
-        *(F.to_json(name).alias(name) for name in ("services", "labs", "accreditations")),
-        "snapshot_date",
-    )
+def raw_file_inventory(
+    spark: SparkSession, data_dir: str, first_load_at: datetime = FIRST_LOAD_AT
+) -> DataFrame:
+    """Every raw file with its size, its checksum and the first of two listings that found it."""
+    raw_root, path = scratch_folder(spark, "raw"), scratch_folder(spark, "inventory")
+    for _ in _deliveries(spark, data_dir, raw_root, first_load_at):
+        inventory.update_inventory(spark, raw_root, path)
+    return inventory.inventory_table(spark, path).read()
+
+
+def named_tables_run(
+    spark: SparkSession,
+    data_dir: str,
+    first_load_at: datetime = FIRST_LOAD_AT,
+    today: date = REPORT_DATE,
+) -> DataFrame:
+    """What another session finds in the five named tables after each of two deliveries."""
+    raw_root, root, found = (scratch_folder(spark, name) for name in ("raw", "warehouse", "found"))
+    database, states = _unused_name("facilities"), read_states(spark, data_dir)
+    warehouse.declare_warehouse(spark, raw_root, root, database)
+    analyst = spark.newSession()
+    bronze.enable_raw_tables(analyst)
+    deliveries = _deliveries(spark, data_dir, raw_root, first_load_at)
+    for number, day in zip(deliveries, (first_load_at.date(), today)):
+        warehouse.load_warehouse(spark, raw_root, root, database, day, states)
+        delivery = F.lit(number).cast("bigint").alias("delivery")
+        summary = warehouse.load_summary(analyst, database)
+        summary.select(delivery, "*").write.parquet(found, "append")
+    return spark.read.parquet(found)
 
 
 def facility_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,9 +194,7 @@ def curation_daily_run(
 ) -> DataFrame:
     """Both curation tables after the daily job has run on the raw files of two days."""
     raw_root, metrics, rejects = (scratch_folder(spark, n) for n in ("raw", "metrics", "rejects"))
-    lines, files = read_archived_lines(spark, data_dir), read_table(spark, data_dir, "landed_files")
-    for arrivals in split_by_landing(files, first_load_at):
-        restore_raw_files(lines, raw_root, arrivals)
+    for _ in _deliveries(spark, data_dir, raw_root, first_load_at):
         curation.run_curation(spark, raw_root, metrics, rejects)
     return curation.read_both(
         curation.metrics_table(spark, metrics), curation.rejects_table(spark, rejects)
@@ -189,6 +216,12 @@ def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.read_both(metrics, rejects)
 
 
+def correction_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated rows that the files sent again insert, update or delete, with both versions."""
+    resent = read_table(spark, data_dir, "resent_records")
+    return correction_changes(read_records(spark, data_dir), resent)
+
+
 def facility_current_upsert(
     spark: SparkSession, data_dir: str, first_load_at: datetime = FIRST_LOAD_AT
 ) -> DataFrame:
@@ -232,7 +265,7 @@ def expiry_date_suggestions(
 def malformed_line_salvage(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """The records recovered from unreadable lines, how, and whether they can be loaded."""
     salvaged = materialize(salvage.salvage_records(read_archived_lines(spark, data_dir)))
-    salvage.write_for_reload(salvaged, output or scratch_folder(spark, "salvaged"))
+    salvage.write_salvage(salvaged, output or scratch_folder(spark, "salvaged"))
     return salvaged.select(
         "source_key",
         "line_no",
@@ -255,7 +288,7 @@ def expiring_accreditations(
     """The Parquet report of every accreditation in the raw lines that ends within the window."""
     root = scratch_folder(spark, "sweep")
     judged = _judge_archive(spark, data_dir, run_date, window_days)
-    expiry_sweep.write_report_parquet(expiry_rules.expiring_rows(judged, run_date), root)
+    expiry_sweep.write_report_parquet(expiry_rules.expiring_rows(judged, run_date), root, run_date)
     return expiry_sweep.report_table(spark, root).read()
 
 
@@ -272,7 +305,7 @@ def expiring_report_changes(
     for day, seen in ((earlier, landed_before(files, first_load_at)), (run_date, files)):
         swept = balanced_join(lines, seen.select("source_key"), ["source_key"], "left_semi")
         judged = expiry_rules.judge_lines(swept, day, window_days)
-        expiry_sweep.write_report_parquet(expiry_rules.expiring_rows(judged, day), root)
+        expiry_sweep.write_report_parquet(expiry_rules.expiring_rows(judged, day), root, day)
     reports = expiry_sweep.report_table(spark, root).read()
     return report_changes(reports, earlier, run_date, window_days)
 
@@ -305,7 +338,8 @@ def quarantine_file_export(
     root = scratch_folder(spark, "sweep")
     rejects = expiry_rules.quarantine_rows(_judge_archive(spark, data_dir, run_date), run_date)
     expiry_sweep.write_quarantine_files(materialize(rejects), root)
-    lines = read_lines(spark, storage.join(root, expiry_sweep.QUARANTINE_FOLDER))
+    folder = storage.join(root, expiry_sweep.QUARANTINE_FOLDER)
+    lines = read_lines(list_files(spark, folder), folder)
     fields = ("source_key", "reject_reason", "facility_id")
     return with_line_numbers(lines).select(
         F.col("source_key").alias("quarantine_key"),
@@ -385,8 +419,9 @@ def state_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
         output.export(spark, root, full.name)
 
     in_parallel(spark, lambda: deliver(PROCESSED), lambda: deliver(REJECTED))
-    written = read_csv_records(spark, storage.join(root, STAGING), "", EXPORT_LINE_END)
-    return written.select(F.substring_index("source_key", "/", 1).alias("export"), "record_text")
+    written = read_csv_records(spark, storage.join(root, STAGING), EXPORT_LINE_END)
+    export = F.split_part("file", F.lit("/"), F.lit(-3))
+    return written.select(export.alias("export"), "record_text")
 
 
 def state_report_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,6 +432,16 @@ def state_report_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotion.production_inventory(spark, root)
 
 
+def _deliveries(
+    spark: SparkSession, data_dir: str, raw_root: str, first_load_at: datetime
+) -> Iterator[int]:
+    """Lay out the files that landed before `first_load_at` and yield 1; then the rest, and 2."""
+    lines, files = read_archived_lines(spark, data_dir), read_table(spark, data_dir, "landed_files")
+    for number, arrivals in enumerate(split_by_landing(files, first_load_at), 1):
+        restore_raw_files(lines, raw_root, arrivals)
+        yield number
+
+
 def _table_after(runs: list[Run], output: Output, states: States) -> DataFrame:
     spark = runs[0].records.sparkSession
     root = scratch_folder(spark, "state-report")
