@@ -80,6 +80,13 @@ def test_held_out_pages_give_exactly_their_article(assumed, learned, layout):
         assert main_text(source, learned) == main_text(source, assumed) == wanted
 
 
+def test_paragraphs_may_be_containers_of_their_own(learned):
+    parts = [made_up_text(random.Random(size), size) for size in (9, 70, 3, 50, 40, 12)]
+    notice, *paragraphs, footer = (f"<div>{part}</div>" for part in parts)
+    source = f"<div><h1>Site</h1></div>{notice}<div>{''.join(paragraphs)}</div>{footer}"
+    assert main_text(source, learned) == " ".join(parts[1:-1])
+
+
 def test_words_score_positive_and_tags_negative(learned):
     assert all((weight >= 0) == kind.endswith("word") for (kind, _), weight in learned.items())
 
@@ -87,7 +94,8 @@ def test_words_score_positive_and_tags_negative(learned):
 def test_labelled_pages_teach_that_an_article_goes_on_in_further_containers(spark, assumed):
     def page(seed: int) -> tuple[str, str]:
         parts = [made_up_text(random.Random(seed + size), size) for size in (60, 40, 30)]
-        return "".join(f"<div><p>{part}</p></div>" for part in parts), " ".join(parts)
+        containers = (f"<div><p>{part.replace(' ', '<p>', 1)}</div>" for part in parts)
+        return "".join(containers), " ".join(parts)
 
     taught = fit_weights(frame(spark, "html string, main_text string", map(page, range(1, 200))))
     assert all(taught[kind, SPARSE] > assumed[kind, SPARSE] for kind in (WORD, LAYOUT_TAG))

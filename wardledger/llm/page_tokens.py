@@ -64,6 +64,10 @@ _FURNITURE_WORDS = frozenset(
 )
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _NAMED, _MAIN, _ARTICLE = 1, 2, 3
+
+# A container of one block may be a paragraph or a notice, so its parent gets part of its words.
+_WRAPPED_SHARE = 0.6
+
 _MENU_LINKS = 3
 _LINK_SEPARATORS = frozenset("|/>-·•»›")
 
@@ -84,9 +88,11 @@ class _Element:
     furniture: bool = False
     claim: int = 0
     words: int = 0
-    own_words: int = 0
+    own_words: float = 0
+    blocks: int = 0
     links: int = 0
     has_headline: bool = False
+    has_own_headline: bool = False
     set_aside: bool = False
     zone: str = ""
     in_menu: bool = False
@@ -100,6 +106,7 @@ class Page:
         self._open_names = Counter()
         self._elements = self._open.copy()
         self._found: list[tuple[str, _Element, str, int]] = []
+        self._in_block = False
         done = 0
         for match in _MARKUP.finditer(source):
             if match.start() > done:
@@ -140,7 +147,9 @@ class Page:
     def _add_text(self, source: str) -> None:
         text, place = html.unescape(source), self._open[-1]
         kind = HEADLINE_WORD if self._open_names["h1"] else WORD
-        words = len(text.split())
+        if (words := len(text.split())) and not self._in_block:
+            place.blocks += 1
+            self._in_block = True
         if kind == WORD and (self._open_names["a"] or text.strip() in _LINK_SEPARATORS):
             kind = LINK_WORD
         else:
@@ -150,6 +159,7 @@ class Page:
 
     def _add_tag(self, name: str, closes: bool, attributes: str) -> None:
         kind = INLINE_TAG if name in _INLINE else BLOCK_TAG if name in _BLOCKS else LAYOUT_TAG
+        self._in_block &= kind == INLINE_TAG
         if closes:
             place = self._close(name) if self._open_names[name] else self._open[-1]
         else:
@@ -181,8 +191,12 @@ class Page:
             if not element.furniture:
                 element.parent.words += element.words
                 element.parent.links += element.links + (element.name == "a")
+                element.parent.blocks += element.blocks
                 if element.name in _INLINE or element.name in _BLOCKS:
                     element.parent.own_words += element.own_words
+                elif element.blocks == 1:
+                    element.parent.own_words += _WRAPPED_SHARE * element.words
+            element.parent.has_own_headline |= element.name == "h1"
             element.parent.has_headline |= element.has_headline or element.name == "h1"
         for element in self._elements[1:]:
             is_menu = element.links >= _MENU_LINKS and not element.words
@@ -200,7 +214,7 @@ class Page:
 
         return max(
             (one for one in self._elements if one.claim and is_credible(one)),
-            key=lambda one: (one.has_headline, one.claim, one.own_words, one.words),
+            key=lambda one: (one.has_headline, one.claim == _ARTICLE, one.own_words, one.words),
             default=None,
         )
 
@@ -209,9 +223,10 @@ class Page:
 
         def fullness(one: _Element) -> float:
             is_container = one.name not in _INLINE and one.name not in _BLOCKS
-            if not is_container or one.furniture and not one.has_headline:
+            if not is_container or one.furniture and not one.has_own_headline:
                 return 0
-            return one.own_words * (4 if one.has_headline else 1) / (100 if one.set_aside else 1)
+            words = one.own_words / 100 if one.set_aside else one.own_words
+            return 4 * words if one.has_own_headline else words
 
         return max(self._elements, key=fullness)
 
