@@ -37,7 +37,8 @@ def test_each_stage_takes_out_its_own_cases_and_no_clean_document(spark, tmp_pat
         for row in planted.get(name, []):
             expected.remove(row)
         if name == "personal_data":
-            expected = [row for row in expected if row[0] != 76] + [(76, f"{private} <EMAIL>", "aa")]
+            redacted = 76, f"{private} <EMAIL>", "aa"
+            expected = [redacted if row[0] == 76 else row for row in expected]
         whole = [(*row, len(row[1]), 1, "kept as it is") for row in expected]
         assert_same_rows(docs.collect(), whole, about=name)
 

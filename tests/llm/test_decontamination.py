@@ -39,7 +39,8 @@ def awkward_inputs():
     dice = random.Random(2)
     vocabulary = ["a", "A", "b", "\xe9", "\xc9", "c9", "d\xa0e"]
     items = [(n, " ".join(dice.choices(vocabulary, k=n))) for n in (2, 3, 5, 9, 10, 11, 16, 25)]
-    items += [(30, "solo"), (31, None), (32, "?!"), (None, "no name here"), items[4], (4, items[6][1])]
+    items += [(30, "solo"), (31, None), (32, "?!"), (None, "no name here")]
+    items += [items[4], (4, items[6][1])]
     texts = [None, "", "...", "SOLO", "no-name_HERE"]
     for _ in range(60):
         passage = dice.choice(items[:8])[1].split(" ")[dice.randint(0, 3) :]
@@ -52,7 +53,8 @@ def awkward_inputs():
 @pytest.mark.parametrize("wrong_words", [0, 2])
 def test_equals_brute_force(spark, wrong_words):
     texts, items = awkward_inputs()
-    found = find_contamination(docs_frame(spark, texts), frame(spark, ITEMS, items), 10, wrong_words)
+    docs, benchmark = docs_frame(spark, texts), frame(spark, ITEMS, items)
+    found = find_contamination(docs, benchmark, wrong_words=wrong_words)
     assert_same_rows(found.collect(), brute_force(texts, items, wrong_words))
 
 

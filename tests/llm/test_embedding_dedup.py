@@ -36,7 +36,9 @@ def test_list_decoding_finds_exactly_the_codewords_above_the_threshold():
     assert expected and list(zip(*list_decode(scores, 2.5))) == expected
 
 
-@pytest.mark.parametrize(("dimension", "vectors"), [(2, 10), (64, 10**4), (64, 10**9), (300, 10**6)])
+@pytest.mark.parametrize(
+    ("dimension", "vectors"), [(2, 10), (64, 10**4), (64, 10**9), (300, 10**6)]
+)
 def test_pairs_at_the_threshold_meet_in_filters_for_any_corpus_size(dimension, vectors):
     dice = np.random.default_rng(9)
     ones, away = units(dice.normal(size=(400, dimension)) ** 3), dice.normal(size=(400, dimension))
@@ -69,8 +71,8 @@ def test_the_query_equals_brute_force(spark, sample_dir):
 
 def test_unusable_vectors_odd_ids_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]] * 2
-    usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (None, [1.0, 1.01]), (22, [1.0, 1.0, 0.0])]
-    rows = [*enumerate(unusable), *usable, (23, [-1.0]), (23, [-1.0])]
+    usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (None, [1.0, 1.01])]
+    rows = [*enumerate(unusable), *usable, (22, [1.0, 1.0, 0.0]), (23, [-1.0]), (23, [-1.0])]
     vectors = frame(spark, f"{VECTORS}, key int, kept int", [(*row, 1, 2) for row in rows])
     assert values(link_embeddings(vectors), "vec_id", "n_links", "component_id", "kept") == [
         (None, 2, 20, False),

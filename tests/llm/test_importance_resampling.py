@@ -31,7 +31,8 @@ def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     log_ratios = math.log(3) * count_ngrams(docs.limit(1))
     drawn = values(resample(docs, log_ratios, 2000).where("selected"), "doc_id")
     assert len(drawn) == 2000 and np.mean(np.array(drawn) % 2 == 0) == pytest.approx(0.75, abs=0.03)
-    assert values(resample(docs.repartition(7), log_ratios, 2000).where("selected"), "doc_id") == drawn
+    again = resample(docs.repartition(7), log_ratios, 2000)
+    assert values(again.where("selected"), "doc_id") == drawn
 
 
 def test_the_sample_is_the_top_of_the_keys(spark, as_if_large):

@@ -37,7 +37,8 @@ def brute_force(texts, width: int, percent: int):
 
 def awkward_texts() -> list:
     dice = random.Random(6)
-    texts = [None, "", " \n", "a", "A\t", "a b", "b a", "\xc9", "\xe9", "a\xa0b", "x x x x", "x " * 9]
+    texts = [None, "", " \n", "a", "A\t", "a b", "b a", "\xc9", "\xe9", "a\xa0b"]
+    texts += ["x x x x", "x " * 9]
     passage = made_up_words(dice, 60)
     for size in (8, 20, 50, 120, 300):
         origin = made_up_words(dice, size)
@@ -63,7 +64,8 @@ def test_equals_brute_force(spark, width, percent):
 def test_no_link_is_lost_between_tiny_groups(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(join, "GROUP_MEMBERS", 2)
     texts = awkward_texts()
-    assert_same_rows(join.jaccard_join(docs_frame(spark, texts)).collect(), brute_force(texts, 5, 80))
+    found = join.jaccard_join(docs_frame(spark, texts))
+    assert_same_rows(found.collect(), brute_force(texts, 5, 80))
 
 
 def test_the_query_equals_its_sql(spark, sample_dir):
@@ -83,10 +85,9 @@ def test_one_row_of_each_component_stays_whatever_the_ids_and_columns(spark):
     docs = frame(spark, "doc_id bigint, text string, key int, row int", [(*r, 1, 2) for r in rows])
     kept = values(join.drop_near_duplicates(docs), *docs.columns)
     assert kept == [(*row, 1, 2) for row in [(None, "c"), (4, "a"), (4, "b"), (7, None), (8, None)]]
-    assert_same_rows(
-        join.jaccard_join(docs).drop("n_shingles").collect(),
-        [(4, 4, 3)] * 2 + [(4, 4, 0), (None, 4, 3), (9, 4, 3), (None, None, 0), (7, 7, 0), (8, 8, 0)],
-    )
+    linked = [(doc_id, 4, 3) for doc_id in (4, 4, None, 9)]
+    alone = [(doc_id, doc_id, 0) for doc_id in (4, None, 7, 8)]
+    assert_same_rows(join.jaccard_join(docs).drop("n_shingles").collect(), linked + alone)
 
 
 def test_no_rows(spark):

@@ -54,7 +54,7 @@ def test_rare_languages_short_texts_and_any_case(spark, model):
 def test_texts_without_letters_and_unknown_scripts_are_rejected(spark, model):
     unknown = "καλημέρα 世界"
     *letterless, (language, score, rejected) = predictions(
-        spark, model, None, "", "12 ?!", "́\U0001f600", unknown
+        spark, model, None, "", "12 ?!", "\N{COMBINING ACUTE ACCENT}\U0001f600", unknown
     )
     assert letterless == [("und", 0.0, True)] * 4
     assert language in SYLLABLES and 0 < score < 0.5 and rejected

@@ -40,7 +40,8 @@ def count_gapless_sequences(rows, capacity: int) -> int:
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cached_words_give_the_tokenizer_s_own_ids(file, monkeypatch):
     monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 20_000)
-    parts = [*"    \n\n\t\r..,!&'\"-7\xa0\xad\x85 \x1c\x00\xe9\xd7Ж中\U0001f600"]
+    parts = [*"    \n\n\t\r..,!&'\"-7\xa0\xad\x85\N{EM SPACE}\x1c\x00"]
+    parts += [*"\xe9\xd7Ж中\U0001f600"]
     parts += ["the", "A", "'s", "'ll", "42", "na\xefve", "<|endoftext|>"]
     dice = random.Random(4)
     texts = [None, *("".join(dice.choices(parts, k=dice.randint(0, 25))) for _ in range(4000))]

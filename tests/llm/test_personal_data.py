@@ -114,7 +114,8 @@ def test_redaction_replaces_spans_and_nothing_else(spark):
         None: None,
         "": "",
         "clean 12 text": "clean 12 text",
-        f"\U0001f600 a@b.org﻿, {CARD}.": "\U0001f600 <EMAIL>﻿, <CARD>.",
+        f"\U0001f600 a@b.org, {CARD}.": "\U0001f600 <EMAIL>, <CARD>.",
+        "a@b.org\N{BYTE ORDER MARK}": "<EMAIL>\N{BYTE ORDER MARK}",
         "me@1.2.3.4": "<EMAIL>",
         "10.0.0.7 4111111111111111": "<IP> <CARD>",
     }

@@ -31,7 +31,8 @@ def outcomes(*members: bytes) -> list:
 
 
 def test_pages_come_back_exactly_also_after_retries(spark, tmp_path, as_if_large):
-    tricky, long = "\r\n\r\nWARC/1.1\r\n\x00" + "\xe9" * 50, random.Random(15).randbytes(2 << 20).hex()
+    tricky = "\r\n\r\nWARC/1.1\r\n\x00" + "\xe9" * 50
+    long = random.Random(15).randbytes(2 << 20).hex()
     sources = [tricky, "x" * 99, None, "x" * 100, long, tricky, "x" * 99, "", "x" * 100, tricky]
     rows = [(number, f"http://a.example/{number}", text) for number, text in enumerate(sources)]
     folder = str(tmp_path / "a b%20+")
@@ -53,7 +54,8 @@ def test_odd_ids_and_urls_repeated_rows_and_clashing_columns(spark, tmp_path):
     pages = frame(spark, f"{PAGES}, digest int", [(*row, "x" * 100, 0) for row in rows])
     write_warc(pages, str(tmp_path))
     found = values(describe_pages(read_warc(spark, str(tmp_path))), "page_id", "url", "refers_to")
-    assert found == [(None, "about:blank", None), *[(1, "a%0D%0APage-ID: 9", None)] * 2, (2, "b", 1)]
+    repeated = [(1, "a%0D%0APage-ID: 9", None)] * 2
+    assert found == [(None, "about:blank", None), *repeated, (2, "b", 1)]
     with pytest.raises(FileExistsError):
         write_warc(pages, str(tmp_path))
 

@@ -29,6 +29,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.array_join(F.col("spans.score").cast("array<string>"), ",").alias("scores"),
     )
 
 
@@ -82,7 +83,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     model = language_id.fit_language_model(docs.where(remainder != 0))
     return language_id.identify_languages(docs, model).select(
-        "doc_id", (remainder == 0).alias("held_out"), "lang_pred", "score", "rejected"
+        "doc_id", remainder.eqNullSafe(0).alias("held_out"), "lang_pred", "score", "rejected"
     )
 
 
