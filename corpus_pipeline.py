@@ -39,8 +39,12 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put placeholders for personal data. All documents stay, and `n_chars` is counted anew."""
-    return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Put placeholders for personal data. All documents stay; a changed one gets new `n_chars`."""
+    rows = redact_personal_data(docs.select("text", F.struct("*").alias("row")))
+    row, text = F.col("row"), F.col("text")
+    n_chars = F.when(text != row["text"], F.length(text)).otherwise(row["n_chars"])
+    updated = row.withField("text", text).withField("n_chars", n_chars)
+    return rows.select(updated.alias("row")).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
