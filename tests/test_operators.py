@@ -78,7 +78,7 @@ def test_copies_of_one_row_are_joined_by_many_tasks(spark, as_if_large):
 
 
 def test_a_hot_key_within_one_partition_is_spread_too(spark, as_if_large):
-    rows = spark.range(8000, numPartitions=1).withColumn("key", F.col("id") * 0)
+    rows = spark.range(32_000, numPartitions=4).where("id < 8000").selectExpr("id", "0 * id AS key")
     joined = joins.balanced_join(rows, rows.groupBy("key").count(), ["key"])
     per_task = Counter(values(joined.withColumn("task", F.spark_partition_id()), "task"))
     assert per_task.total() == 8000 and max(per_task.values()) <= 4500

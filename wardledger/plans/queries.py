@@ -327,7 +327,8 @@ def expiring_report_csv(
     root = scratch_folder(spark, "sweep")
     judged = materialize(_judge_archive(spark, data_dir, run_date, window_days))
     expiry_sweep.write_report_csv(expiry_rules.expiring_rows(judged, run_date), root, run_date)
-    written = read_csv_records(spark, root, expiry_sweep.CSV_FOLDER, expiry_sweep.CSV_LINE_END)
+    folder = storage.join(root, expiry_sweep.CSV_FOLDER)
+    written = read_csv_records(spark, folder, expiry_sweep.CSV_LINE_END)
     return written.select((F.col("record_no") - 1).alias("position"), "record_text")
 
 
