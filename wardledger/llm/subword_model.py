@@ -88,7 +88,7 @@ def train(
 
     Every fifth text of a label is kept from the descent. Those texts set the softmax temperature,
     and the score below which only `false_rejection` of the right answers fall. That score is kept
-    between 0.5 and 0.9, so a toss-up is always rejected and a clear case never.
+    between 0.5 and 0.7, so a toss-up is always rejected and a clear case never.
     """
     names, targets = np.unique(np.array(labels, object), return_inverse=True)
     spared = np.zeros(len(targets), bool)
@@ -107,7 +107,7 @@ def train(
     sharpness = _best_sharpness(logits, targets[spared])
     right = _softmax(sharpness * logits).max(axis=1)[logits.argmax(axis=1) == targets[spared]]
     lowest = np.quantile(right, false_rejection, method="lower") if len(right) else 0
-    return replace(model, weights=sharpness * weights, min_score=float(np.clip(lowest, 0.5, 0.9)))
+    return replace(model, weights=sharpness * weights, min_score=float(np.clip(lowest, 0.5, 0.7)))
 
 
 def _descend(
