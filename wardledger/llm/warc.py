@@ -65,7 +65,7 @@ def write_warc(
     if storage.children(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     folder = storage.qualify(spark, folder)
-    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
+    payload = F.coalesce(F.col("html").cast("string").cast("binary"), F.lit(b""))
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumn(
         "digest", F.unhex(F.sha2("payload", 256))
     )
