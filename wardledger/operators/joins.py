@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 from wardledger.functions.dates import date_literal, is_among
+from wardledger.session import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -41,7 +42,32 @@ def balanced_join(
     Adaptive execution alone won't do: it can't split a key when one side is an aggregate by that
     key, and it turns to a broadcast only after it has begun to shuffle the large side.
     """
-    if fits_a_broadcast(other):
+    (size,) = other.agg(_total_bytes(other)).first()
+    return _join_by_size(rows, other, size, keys, how, spread_by)
+
+
+def join_stored(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """`balanced_join` with a costly `other`, which is stored and measured in one go."""
+    measure = Observation()
+    stored = materialize(other.observe(measure, _total_bytes(other).alias("size")))
+    return _join_by_size(rows, stored, measure.get["size"], keys, how, spread_by)
+
+
+def _join_by_size(
+    rows: DataFrame,
+    other: DataFrame,
+    size: int,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+) -> DataFrame:
+    if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(other), list(keys), how)
 
     types = {key: rows.schema[key].dataType.simpleString() for key in keys}
@@ -57,11 +83,9 @@ def balanced_join(
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def fits_a_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are measured to be small enough for every executor to hold them."""
+def _total_bytes(rows: DataFrame) -> Column:
     sizes = (_bytes(rows[index], field.dataType) for index, field in enumerate(rows.schema))
-    (size,) = rows.agg(F.sum(sum(sizes, F.lit(_ROW_BYTES).cast("bigint")))).first()
-    return (size or 0) <= MAX_BROADCAST_BYTES
+    return F.coalesce(F.sum(sum(sizes, F.lit(_ROW_BYTES).cast("bigint"))), F.lit(0))
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

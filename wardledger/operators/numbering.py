@@ -7,7 +7,7 @@ blocks: only one total per block passes through that window, and comes back as t
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardledger.operators.joins import balanced_join
+from wardledger.operators.joins import join_stored
 from wardledger.session import materialize
 from wardledger.sources.tables import literal_table
 
@@ -46,8 +46,8 @@ def number_rows(
         (F.max(serial) - first + 1).alias("_total"), first.alias("_first")
     )
     shift = _total_of_earlier_blocks(group, block) - F.col("_first") + 1
-    shifts = materialize(blocks.select(group, block, shift.alias("_shift")))
-    return balanced_join(rows, shifts, [group, block], spread_by=[serial]).select(
+    shifts = blocks.select(group, block, shift.alias("_shift"))
+    return join_stored(rows, shifts, [group, block], spread_by=[serial]).select(
         *rows.columns, (F.col(serial) + F.col("_shift")).alias(name)
     )
 

@@ -5,7 +5,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger import storage
@@ -71,14 +71,12 @@ def run_expiry_sweep(
     """
     run_date = run_date or utc_today()
     files = list_files(spark, raw_root, BATCH_FOLDER).where(is_batch_file(F.col("source_key")))
-    findings = _findings(read_lines(files, raw_root), run_date, window_days)
-
     snapshots = files.groupBy(expiry_rules.snapshot_label(run_date)).count()
-    totals = findings.agg(
-        F.zeroifnull(F.sum(length_or_zero("finding.expiring"))),
-        F.zeroifnull(F.sum(length_or_zero("finding.undated"))) + F.count("finding.reject_reason"),
+    files_per_snapshot, (findings, expiring, rejected) = in_parallel(
+        spark,
+        snapshots.collect,
+        lambda: _store_findings(read_lines(files, raw_root), run_date, window_days),
     )
-    files_per_snapshot, (expiring, rejected) = in_parallel(spark, snapshots.collect, totals.first)
 
     report = expiry_rules.expiring_rows(findings, run_date)
     rejects = expiry_rules.quarantine_rows(findings, run_date)
@@ -175,11 +173,25 @@ def write_quarantine_files(rejects: DataFrame, output_root: str) -> None:
     write_sorted_files(rejects, folder, key, line, SOURCE_ORDER)
 
 
-def _findings(lines: DataFrame, run_date: date, window_days: int) -> DataFrame:
-    """Store the judged lines that give any row, and one more per block of lines to number them."""
+def _store_findings(
+    lines: DataFrame, run_date: date, window_days: int
+) -> tuple[DataFrame, int, int]:
+    """The judged lines that give any row, and how many rows of report and of quarantine they give.
+
+    Besides those, one line per block is stored, by which the others are numbered.
+    """
     judged = expiry_rules.judge_lines(lines, run_date, window_days)
     judged = with_costly_column(judged, "finding", F.col("finding"))
-    return with_line_numbers(judged.where(expiry_rules.has_finding() | F.col("ends_block")))
+    rejects = length_or_zero("finding.undated") + F.isnotnull("finding.reject_reason").cast("int")
+    totals = Observation()
+    findings = with_line_numbers(
+        judged.where(expiry_rules.has_finding() | F.col("ends_block")).observe(
+            totals,
+            F.sum(length_or_zero("finding.expiring")).alias("expiring"),
+            F.sum(rejects).alias("rejected"),
+        )
+    )
+    return findings, totals.get["expiring"] or 0, totals.get["rejected"] or 0
 
 
 def _retire(spark: SparkSession, output_root: str, key: str) -> None:
