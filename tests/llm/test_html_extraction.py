@@ -34,6 +34,8 @@ LAYOUTS = {
     "<label>{N}</label><textarea><p>{N}</textarea></form>",
     "teasers": "<article><a href=x>{N}</a></article><article>{A}<article>{N}</article></article>"
     "<article><p>{N}</p></article>",
+    "column": "<main><div class=c1>{A}</div><div class=c2><div><p>{N}</p></div>"
+    "<div><p>{N}</p></div></div></main>",
     "bare": "{M}{A}<form><p>{N}</p></form>",
 }
 
@@ -44,6 +46,7 @@ def made_up_page(layout: str, seed: int) -> tuple[str, str]:
     article = (
         f"<h1>{title}</h1>\n<p>{first} <a href='/x'>in<b>line</b></a>&nbsp;&amp;\n&#233;"
         f"<div class='ad-slot'><p>{made_up_text(dice, 20)}</p></div><!-- <p>no</p> -->"
+        "<div class=c9><a href=x>Buy now</a></div><a name=anchor>"
         f"<ul><li>{item}<li>1 < 2</ul><script>a = '</p>no';</script><p hidden>no</p>"
         f"<table><tr><td>{cell}</td></tr></table><p>{second}<br>x</p><p>End.</p>"
     )
@@ -87,8 +90,22 @@ def test_paragraphs_may_be_containers_of_their_own(learned):
     assert main_text(source, learned) == " ".join(parts[1:-1])
 
 
+def test_like_sections_under_one_headline_belong_together(learned):
+    title, *parts = (made_up_text(random.Random(size), size) for size in (4, 30, 20, 50, 40, 5, 6))
+    sections = (f"<div class=s><p>{a}<p>{b}</div>" for a, b in zip(parts[::2], parts[1::2]))
+    remarks = f"<div><p>{made_up_text(random.Random(0), 60)}</p></div>" * 3
+    source = f"<body><div><h1>{title}</h1>{''.join(sections)}<div class=r>{remarks}</div></div>"
+    assert main_text(source, learned) == " ".join([title, *parts])
+
+
+def test_text_without_spaces_outweighs_a_short_notice(learned):
+    paragraph = "\N{CJK UNIFIED IDEOGRAPH-4E2D}" * 200
+    source = f"<div><p>We use<p>some cookies</div><div><p>{paragraph}<p>{paragraph}</div>"
+    assert main_text(source, learned) == f"{paragraph} {paragraph}"
+
+
 def test_words_score_positive_and_tags_negative(learned):
-    assert all((weight >= 0) == kind.endswith("word") for (kind, _), weight in learned.items())
+    assert all((weight > 0) == kind.endswith("word") for (kind, _), weight in learned.items())
 
 
 def test_labelled_pages_teach_that_an_article_goes_on_in_further_containers(spark, assumed):

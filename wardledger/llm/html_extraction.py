@@ -24,7 +24,6 @@ from wardledger.llm.page_tokens import (
     LAYOUT_TAG,
     LINK_WORD,
     MARKED,
-    MENU_WORD,
     SPARSE,
     UNMARKED,
     WORD,
@@ -37,7 +36,7 @@ from wardledger.llm.text_batches import Batches, slices
 Weights = Mapping[tuple[str, str], float]
 
 # What a word earns if its like is always content, and what a tag costs if its like never is.
-_WORD_STAKES = {HEADLINE_WORD: 2, WORD: 1, LINK_WORD: 0.1, MENU_WORD: 0}
+_WORD_STAKES = {HEADLINE_WORD: 2, WORD: 1, LINK_WORD: 0.1}
 _TAG_STAKES = {INLINE_TAG: -1, BLOCK_TAG: -1, LAYOUT_TAG: -8}
 
 # The share of content that is assumed for a zone, with the weight of so many labelled tokens.

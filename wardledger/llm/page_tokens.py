@@ -1,8 +1,10 @@
 """A web page as a row of tags and texts, each with the zone of the page that it lies in."""
 
 import html
+import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,8 +12,8 @@ from typing import NamedTuple
 # container of a page that marks none, and in anything marked as a menu, advert or the like.
 MARKED, UNMARKED, DENSE, SPARSE, FURNITURE = "marked", "unmarked", "dense", "sparse", "furniture"
 
-# Kinds of tokens: four of text, and three of tags. A menu word is one in a list of only links.
-WORD, LINK_WORD, MENU_WORD, HEADLINE_WORD = "word", "link word", "menu word", "headline word"
+# Kinds of tokens: three of text, and three of tags.
+WORD, LINK_WORD, HEADLINE_WORD = "word", "link word", "headline word"
 INLINE_TAG, BLOCK_TAG, LAYOUT_TAG = "inline tag", "block tag", "layout tag"
 
 _MARKUP = re.compile(
@@ -68,6 +70,12 @@ _NAMED, _MAIN, _ARTICLE = 1, 2, 3
 # A container of one block may be a paragraph or a notice, so its parent gets part of its words.
 _WRAPPED_SHARE = 0.6
 
+# A container that begins within so many words of a headline counts as led by it.
+_BYLINE_WORDS = 15
+
+# In scripts that use no spaces, so many characters count as a word.
+_WORD_CHARACTERS = 8
+
 _MENU_LINKS = 3
 _LINK_SEPARATORS = frozenset("|/>-·•»›")
 
@@ -84,29 +92,53 @@ class Token(NamedTuple):
 @dataclass(slots=True, eq=False)
 class _Element:
     name: str
+    attributes: str
     parent: "_Element | None"
     furniture: bool = False
     claim: int = 0
+    led_by_headline: bool = False
+    # Sums over all that lies below, but for furniture. Links have no words.
     words: int = 0
-    own_words: float = 0
     blocks: int = 0
     links: int = 0
     has_headline: bool = False
-    has_own_headline: bool = False
+    # The words of its own paragraphs, and whether it lies in furniture.
+    own_words: float = 0
     set_aside: bool = False
     zone: str = ""
-    in_menu: bool = False
+
+    @property
+    def is_container(self) -> bool:
+        return self.name not in _INLINE and self.name not in _BLOCKS
+
+    def fullness(self) -> float:
+        """How much it looks like an article, judging by text alone."""
+        if not self.is_container or self.furniture and not self.has_headline:
+            return 0
+        words = self.own_words / 100 if self.set_aside else self.own_words
+        return 4 * words if self.led_by_headline and self.blocks > 1 else words
+
+    def belongs_to(self, core: "_Element") -> bool:
+        """Whether this is the headline of an article, or a further section just like its `core`."""
+        above = self.parent, self.parent.parent
+        if core.has_headline or core.parent is None or core.parent.name in ("", "body", "html"):
+            return self.name == "h1" and core in above
+        if self.name == "h1":
+            return core.parent in above and not self.set_aside
+        if (self.parent, self.name, self.attributes) != (core.parent, core.name, core.attributes):
+            return False
+        return self.name == "section" or self.name == "div" and "class" in self.attributes
 
 
 class Page:
     """One pass over any text, however broken as HTML, that forgives tags left open."""
 
     def __init__(self, source: str):
-        self._open = [_Element("", None)]
+        self._open = [_Element("", "", None)]
         self._open_names = Counter()
         self._elements = self._open.copy()
         self._found: list[tuple[str, _Element, str, int]] = []
-        self._in_block = False
+        self._in_block, self._words_since_headline = False, math.inf
         done = 0
         for match in _MARKUP.finditer(source):
             if match.start() > done:
@@ -116,6 +148,7 @@ class Page:
                 self._add_tag(match[3].lower(), bool(match[2]), match[4])
         self._add_text(source[done:])
         self._add_up()
+        self._fullest = max(self._elements, key=_Element.fullness)
         self._article = self._find_article()
 
     @property
@@ -126,33 +159,34 @@ class Page:
     def tokens(self, use_marks: bool = True) -> list[Token]:
         """All tokens in page order. Without `use_marks`, as if the page marked no article."""
         marked = use_marks and self.marks_its_article
-        core = self._article if marked else self._find_fullest()
+        core = self._article if marked else self._fullest
         inside, outside = (MARKED, UNMARKED) if marked else (DENSE, SPARSE)
         # What wraps the article is no furniture, even if it is a form or named "sidebar-layout".
-        wrappers, wrapper = set(), core
-        while wrapper := wrapper.parent:
-            wrappers.add(wrapper)
+        wrappers = set(_ancestors(core))
         for element in self._elements:
-            if element is core or element.name == "h1" and _heads(element, core):
-                element.zone = inside
-            elif element in wrappers:
+            if element in wrappers:
                 element.zone = outside
+            elif element is core or element.belongs_to(core):
+                element.zone = inside
             else:
                 element.zone = FURNITURE if element.furniture else element.parent.zone
-        return [
-            Token(MENU_WORD if kind == LINK_WORD and place.in_menu else kind, place.zone, *content)
-            for kind, place, *content in self._found
-        ]
+        return [Token(kind, place.zone, text, words) for kind, place, text, words in self._found]
 
     def _add_text(self, source: str) -> None:
         text, place = html.unescape(source), self._open[-1]
-        kind = HEADLINE_WORD if self._open_names["h1"] else WORD
-        if (words := len(text.split())) and not self._in_block:
+        parts = text.split()
+        words = max(len(parts), sum(map(len, parts)) // _WORD_CHARACTERS)
+        if words and not self._in_block:
             place.blocks += 1
             self._in_block = True
-        if kind == WORD and (self._open_names["a"] or text.strip() in _LINK_SEPARATORS):
+        if self._open_names["h1"]:
+            kind, self._words_since_headline = HEADLINE_WORD, 0
+        elif self._open_names["a"] or text.strip() in _LINK_SEPARATORS:
             kind = LINK_WORD
         else:
+            kind = WORD
+            self._words_since_headline += words
+        if kind != LINK_WORD:
             place.words += words
             place.own_words += words
         self._found.append((kind, place, text, words))
@@ -160,24 +194,32 @@ class Page:
     def _add_tag(self, name: str, closes: bool, attributes: str) -> None:
         kind = INLINE_TAG if name in _INLINE else BLOCK_TAG if name in _BLOCKS else LAYOUT_TAG
         self._in_block &= kind == INLINE_TAG
-        if closes:
-            place = self._close(name) if self._open_names[name] else self._open[-1]
+        if closes and self._open_names[name]:
+            place = self._close(name)
+        elif closes or name == "a" and "href" not in attributes.lower():
+            place = self._open[-1]
         else:
-            if kind != INLINE_TAG and name not in _EMPTY and self._open_names["p"]:
-                self._close("p")
-            while self._open[-1].name in _CLOSED_BY_OPENING.get(name, ()):
-                self._close(self._open[-1].name)
-            # The names of headings and of the parts of a code listing say nothing about the layout.
-            names_count = name not in _NAMED_FREELY and not self._open_names["pre"]
-            place = _Element(name, self._open[-1], *_role(name, attributes, names_count))
-            # An article within an article is a reader's comment on it.
-            place.furniture |= name == "article" and self._open_names[name] > 0
-            self._elements.append(place)
-            if name not in _EMPTY and not f" {attributes}".endswith((" /", '"/', "'/")):
-                self._open.append(place)
-                self._open_names[name] += 1
+            place = self._begin(name, attributes)
         self._found.append((kind, place, "", 0))
 
+    def _begin(self, name: str, attributes: str) -> _Element:
+        if self._open_names["p"] and name not in _INLINE and name not in _EMPTY:
+            self._close("p")
+        while self._open[-1].name in _CLOSED_BY_OPENING.get(name, ()):
+            self._close(self._open[-1].name)
+        # The names of headings and of the parts of a code listing say nothing about the layout.
+        names_count = name not in _NAMED_FREELY and not self._open_names["pre"]
+        element = _Element(name, attributes, self._open[-1], *_role(name, attributes, names_count))
+        # An article within an article is a reader's comment on it.
+        element.furniture |= name == "article" and self._open_names[name] > 0
+        element.led_by_headline = self._words_since_headline <= _BYLINE_WORDS
+        element.parent.led_by_headline |= name == "h1"
+        self._elements.append(element)
+        if name not in _EMPTY and not f" {attributes}".endswith((" /", '"/', "'/")):
+            self._open.append(element)
+            self._open_names[name] += 1
+        return element
+
     def _close(self, name: str) -> _Element:
         while True:
             element = self._open.pop()
@@ -186,53 +228,46 @@ class Page:
                 return element
 
     def _add_up(self) -> None:
-        """Give each element the words below it, and each container those of its own blocks."""
+        """Pass the sums upwards. A box or list that holds nothing but links is furniture too."""
         for element in self._elements[:0:-1]:
-            if not element.furniture:
-                element.parent.words += element.words
-                element.parent.links += element.links + (element.name == "a")
-                element.parent.blocks += element.blocks
-                if element.name in _INLINE or element.name in _BLOCKS:
-                    element.parent.own_words += element.own_words
-                elif element.blocks == 1:
-                    element.parent.own_words += _WRAPPED_SHARE * element.words
-            element.parent.has_own_headline |= element.name == "h1"
-            element.parent.has_headline |= element.has_headline or element.name == "h1"
+            parent, least_links = element.parent, 1 if element.name == "div" else _MENU_LINKS
+            element.furniture |= element.links >= least_links and not element.words
+            parent.has_headline |= element.has_headline or element.name == "h1"
+            if element.furniture:
+                continue
+            parent.words += element.words
+            parent.blocks += element.blocks
+            parent.links += element.links + (element.name == "a")
+            if not element.is_container:
+                parent.own_words += element.own_words
+            elif element.blocks == 1:
+                parent.own_words += _WRAPPED_SHARE * element.words
         for element in self._elements[1:]:
-            is_menu = element.links >= _MENU_LINKS and not element.words
-            element.in_menu = is_menu or element.parent.in_menu
             element.set_aside = element.furniture or element.parent.set_aside
 
     def _find_article(self) -> _Element | None:
         """The element that claims to be the article and has a headline or much of the text."""
-        in_page = self._elements[0].words
+        in_page, fullest = self._elements[0].words, self._fullest
 
         def is_credible(one: _Element) -> bool:
             if one.set_aside:
                 return one.words > in_page and (one.has_headline or not in_page)
             return 2 * one.words > (0 if one.has_headline and one.claim > _NAMED else in_page)
 
-        return max(
+        best = max(
             (one for one in self._elements if one.claim and is_credible(one)),
             key=lambda one: (one.has_headline, one.claim == _ARTICLE, one.own_words, one.words),
             default=None,
         )
-
-    def _find_fullest(self) -> _Element:
-        """The container whose own blocks have the most words. A headline in it counts for much."""
-
-        def fullness(one: _Element) -> float:
-            is_container = one.name not in _INLINE and one.name not in _BLOCKS
-            if not is_container or one.furniture and not one.has_own_headline:
-                return 0
-            words = one.own_words / 100 if one.set_aside else one.own_words
-            return 4 * words if one.has_own_headline else words
-
-        return max(self._elements, key=fullness)
+        # A main column may hold more than the article, if that is a container of its own in it.
+        is_column = best in _ancestors(fullest) and best.claim != _ARTICLE
+        is_whole = fullest.has_headline and fullest.blocks > 2
+        return None if is_column and is_whole and 3 * fullest.words > best.words else best
 
 
-def _heads(headline: _Element, article: _Element) -> bool:
-    return article in (headline.parent, headline.parent.parent)
+def _ancestors(element: _Element) -> Iterator[_Element]:
+    while element := element.parent:
+        yield element
 
 
 def _role(name: str, attributes: str, names_count: bool) -> tuple[bool, int]:
