@@ -18,11 +18,12 @@ from tests.support import (
     values,
     visible_files,
 )
+from wardledger import storage
 from wardledger.facilities.schema import RECORD_FIELDS
 from wardledger.plans.chunk_export import write_snapshots
 from wardledger.sinks import exports, file_tasks, named_files
 from wardledger.sinks.batch_tables import AppendTable, UpsertTable
-from wardledger.sinks.parquet_table import ParquetTable
+from wardledger.sinks.parquet_table import ParquetTable, StreamedTable
 from wardledger.sources.bronze import read_bronze
 from wardledger.sources.tables import read_records
 
@@ -78,6 +79,19 @@ def test_a_failed_batch_leaves_the_table_as_it_was(spark, tmp_path):
     assert (table.batch_count(), values(table.read(), "id")) == (2, [0, 1, 2, 3])
 
 
+def test_a_micro_batch_is_added_once_wherever_its_attempts_stop(spark, tmp_path, monkeypatch):
+    table, move = StreamedTable(spark, str(tmp_path), DATED, "day"), storage.move
+    rows = frame(spark, DATED, [(1, august(1)), (2, august(2))])
+    with pytest.raises(Exception, match="made-up failure"):
+        table.write_batch(failing(rows), 0)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(storage, "move", lambda *places: move(*places) or 1 / 0)
+        table.write_batch(rows, 0)
+    for batch_id in (0, 0, 1):
+        table.write_batch(rows, batch_id)
+    assert values(table.read(), "id") == [1, 1, 2, 2]
+
+
 def test_upserts_replace_all_rows_of_a_key_across_full_copies(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(UpsertTable, "FULL_COPY_EVERY", 3)
     table, expected = UpsertTable(spark, str(tmp_path), "key string, n int", ["key"]), {}

@@ -85,8 +85,24 @@ class ParquetTable:
         return [self.partition_by] if self.partition_by else []
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        arranged = self._arranged(rows.selectExpr(*self.schema.names))
-        return _snappy_writer(arranged).partitionBy(self._partition_columns())
+        # Under the default attempt id, a write also commits the files that a killed one left.
+        attempt = secrets.randbelow(2**31 - 1) + 1
+        return (
+            self._arranged(rows.selectExpr(*self.schema.names))
+            .write.format("parquet")
+            .partitionBy(self._partition_columns())
+            .option("compression", "snappy")
+            .option("mapreduce.job.application.attempt.id", attempt)
+        )
+
+    def _write_aside(self, rows: DataFrame, folder: str) -> None:
+        self._writer(rows).save(folder)
+        storage.mark_complete(self.spark, folder)
+
+    def _move_in(self, folder: str) -> None:
+        storage.move_into(self.spark, folder, self.path)
+        storage.mark_complete(self.spark, self.path)
+        self.register()
 
     def _location_of_name(self) -> str | None:
         if not self.spark.catalog.tableExists(self.name):
@@ -126,8 +142,7 @@ class DateTable(ParquetTable):
 
     def append(self, rows: DataFrame) -> None:
         with storage.working_folder(self.spark, self._pending) as folder:
-            self._writer(rows).save(folder)
-            storage.mark_complete(self.spark, folder)
+            self._write_aside(rows, folder)
             self._move_in(folder)
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
@@ -144,31 +159,22 @@ class DateTable(ParquetTable):
     def _pending(self) -> str:
         return storage.join(self.path, "_pending")
 
-    def _move_in(self, folder: str) -> None:
-        storage.move_into(self.spark, folder, self.path)
-        storage.mark_complete(self.spark, self.path)
-        self.register()
-
 
 class StreamedTable(ParquetTable):
-    """A table that a stream fills. Within each partition, every micro-batch has its own folder."""
+    """A table that a stream fills, with each micro-batch exactly once."""
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch. If it is replayed, it takes the place of its earlier attempt."""
-        arranged = self._arranged(rows.selectExpr(*self.schema.names))
-        writer = _snappy_writer(arranged.withColumn("batch_id", F.lit(batch_id)))
-        writer = writer.partitionBy(*self._partition_columns(), "batch_id")
-        writer.mode("overwrite").save(self.path, partitionOverwriteMode="dynamic")
+        """Write a micro-batch aside and move it in. A replay only moves in what is still left."""
+        attempts = storage.join(self.path, "_batches", str(batch_id))
+        earlier = (storage.join(attempts, name) for name in storage.children(self.spark, attempts))
+        folder = next((one for one in earlier if storage.is_complete(self.spark, one)), None)
+        if folder is None:
+            folder = storage.join(attempts, secrets.token_hex(8))
+            self._write_aside(rows, folder)
+        self._move_in(folder)
 
     def read_partitions(self, numbers: Collection[int]) -> DataFrame:
         """The rows of some numbered partitions, which must exist. No other folder is listed."""
         folders = [storage.join(self.path, f"{self.partition_by}={number}") for number in numbers]
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         return rows.selectExpr(*self.schema.names)
-
-
-def _snappy_writer(rows: DataFrame) -> DataFrameWriter:
-    # Under the default attempt id, a write also commits the files that a killed one left.
-    attempt = secrets.randbelow(2**31 - 1) + 1
-    writer = rows.write.format("parquet").option("compression", "snappy")
-    return writer.option("mapreduce.job.application.attempt.id", attempt)

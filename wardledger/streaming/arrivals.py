@@ -30,7 +30,7 @@ def on_arrival(
 ) -> StreamingQuery:
     """Watch `raw_root`, and call `job` in each micro-batch in which a trigger file has arrived.
 
-    Spark's file stream would miss hidden names, and list the folder once more on the driver. So the
+    Spark's file stream would miss hidden names, and would list the folder a second time. So the
     stream only keeps the time. A micro-batch is one distributed listing, less the files that the
     ledger of `tables` has, and that ledger is the stream's durable position.
     """
