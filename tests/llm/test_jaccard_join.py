@@ -63,6 +63,7 @@ def test_equals_brute_force(spark, width, percent):
 
 def test_no_link_is_lost_between_tiny_groups(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(join, "GROUP_MEMBERS", 2)
+    monkeypatch.setattr(join, "_GROUPS_PER_BLOCK", 3)
     texts = awkward_texts()
     found = join.jaccard_join(docs_frame(spark, texts))
     assert_same_rows(found.collect(), brute_force(texts, 5, 80))

@@ -33,6 +33,9 @@ GROUP_TOKENS = 1 << 18
 # The first bound probes this much more of the tokens than a set may miss.
 _EXTRA_PROBED_SHARE = 0.15
 
+# The groups that share a prefix token are paired by many tasks, each of which takes so many.
+_GROUPS_PER_BLOCK = 64
+
 
 def jaccard_join(
     docs: DataFrame,
@@ -166,8 +169,8 @@ def _leading_token(votes: Column) -> Column:
     return F.array_min(typical["token"])
 
 
-def _pairs_to_open(groups: DataFrame, percent: int) -> DataFrame:
-    """The contents of each group of several sets, and of each two groups that qualify."""
+def _prefix_postings(groups: DataFrame, percent: int) -> DataFrame:
+    """Each `group` that may link with another, its members' sizes, and each of its rare tokens."""
     matrix = groups.select("group", F.explode("content.tokens").alias("token"))
     holders = materialize(matrix.groupBy("token").count().where(F.col("count") > 1))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
@@ -178,22 +181,35 @@ def _pairs_to_open(groups: DataFrame, percent: int) -> DataFrame:
         partial(token_groups.group_prefixes, percent),
         "group bigint, smallest bigint, largest bigint, prefix array<bigint>",
     )
-    postings = materialize(prefixes).withColumn("prefix", F.explode("prefix"))
-    a, b = (
-        postings.toDF(f"{side}_group", f"{side}_smallest", f"{side}_largest", "token")
-        for side in "ab"
-    )
-    needed = percent * F.greatest("a_smallest", "b_smallest")
-    qualifying = (
-        a.join(b, "token")
-        .where(F.col("a_group") < F.col("b_group"))
-        .where(100 * F.least("a_largest", "b_largest") >= needed)
-        .groupBy("a_group", "b_group", needed.alias("needed"))
+    return materialize(prefixes).withColumn("token", F.explode("prefix")).drop("prefix")
+
+
+def _qualifying_pairs(postings: DataFrame, percent: int) -> DataFrame:
+    """Each two groups that have members of like size and enough rare tokens in common."""
+    sharers = materialize(postings.groupBy("token").count().where(F.col("count") > 1))
+    postings = join_counted(postings, sharers, "token", "count")
+    blocks = F.ceil(F.col("count") / _GROUPS_PER_BLOCK)
+    side = F.struct("group", "smallest", "largest")
+    own, every = F.pmod(F.xxhash64("group"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    needed = percent * F.greatest("a.smallest", "b.smallest")
+    return (
+        postings.select("token", own.alias("block"), side.alias("a"))
+        .join(postings.select("token", every.alias("block"), side.alias("b")), ["token", "block"])
+        .where(F.col("a.group") < F.col("b.group"))
+        .where(100 * F.least("a.largest", "b.largest") >= needed)
+        .withColumns({"a_group": F.col("a.group"), "b_group": F.col("b.group"), "needed": needed})
+        .groupBy("a_group", "b_group", "needed")
         .count()
         .where(100 * F.col("count") >= F.least("needed", F.lit(100 * token_groups.PREFIX_HITS)))
     )
-    across = qualifying.join(groups.toDF("a_group", "one"), "a_group").join(
-        groups.toDF("b_group", "other"), "b_group"
+
+
+def _pairs_to_open(groups: DataFrame, percent: int) -> DataFrame:
+    """The contents of each group of several sets, and of each two groups that qualify."""
+    across = (
+        _qualifying_pairs(_prefix_postings(groups, percent), percent)
+        .join(groups.toDF("a_group", "one"), "a_group")
+        .join(groups.toDF("b_group", "other"), "b_group")
     )
     within = groups.where(F.size("content.nodes") > 1).select(F.col("content").alias("one"))
     return across.select("one", "other").unionByName(within, allowMissingColumns=True)
