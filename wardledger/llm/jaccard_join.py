@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from wardledger.llm import token_groups
 from wardledger.llm.corpus import row_key, type_of
+from wardledger.llm.grouping import for_each_group
 from wardledger.llm.links import TILE_SUMMARY, classes_of, resolve_links
-from wardledger.operators.joins import balanced_join, join_counted
+from wardledger.operators.joins import balanced_join, join_counted, join_stored
 from wardledger.session import materialize
 
 SHINGLE_WORDS = 5
@@ -145,17 +146,14 @@ def _build_groups(contenders: DataFrame, texts: DataFrame, width: int) -> DataFr
         "leader",
         F.pmod(F.xxhash64("first"), "parts").alias("part"),
     )
-    return materialize(
-        balanced_join(texts, materialize(members), ["key"], spread_by=["key"])
-        .dropDuplicates(["node"])
-        .drop("key")
-        .groupBy("leader", "part")
-        .applyInArrow(
-            lambda members: token_groups.build_group(width, members),
-            f"group bigint, {token_groups.GROUP}",
-        )
-        .select("group", F.struct("nodes", "copies", "sets", "tokens").alias("content"))
+    groups = for_each_group(
+        join_stored(texts, members, ["key"], spread_by=["key"]).drop("key").distinct(),
+        ["leader", "part"],
+        partial(token_groups.build_group, width),
+        f"group bigint, {token_groups.GROUP}",
     )
+    content = F.struct("nodes", "copies", "sets", "tokens")
+    return materialize(groups.select("group", content.alias("content")))
 
 
 def _leading_token(votes: Column) -> Column:

@@ -63,15 +63,14 @@ def describe_sets(width: int, probed_share: float, batches: Batches) -> Batches:
         )
 
 
-def build_group(width: int, members: pa.Table) -> pa.Table:
+def build_group(width: int, members: pa.RecordBatch) -> pa.RecordBatch:
     """One row for a group: its members and the union of their tokens."""
-    batches = slices(members.to_batches(), "text")
-    sets = [one for batch in batches for one in shingle_sets(batch["text"], width)]
+    sets = [one for some in slices([members], "text") for one in shingle_sets(some["text"], width)]
     union = sorted_distinct(np.concatenate(sets))
     nodes = members["node"].to_numpy()
-    return pa.table(
+    return pa.record_batch(
         {
-            "group": [nodes.min()],
+            "group": nodes.min(keepdims=True),
             "nodes": as_lists([nodes]),
             "copies": as_lists([members["copies"].to_numpy()]),
             "sets": pa.ListArray.from_arrays(
