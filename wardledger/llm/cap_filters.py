@@ -14,7 +14,12 @@ import numpy as np
 # In fewer dimensions, caps that keep strangers apart would be too narrow for near copies.
 _LEAST_COORDINATES = 64
 _MOST_CODEWORDS = 256
-_FILTERS_PER_VECTOR = 64
+_FILTERS_PER_VECTOR = 256
+
+# The share of vectors that pass any filter under one rotation. Narrower caps take more rotations,
+# but wider ones let a lucky vector pass hundreds of filters, in which it meets strangers.
+_PASSING_SHARE = 0.25
+
 _TRIAL_PAIRS = 4000
 _LEAST_MEETING_RATE = 0.05
 
@@ -40,11 +45,11 @@ class CapFilters:
     def _block_scores(self, units: np.ndarray) -> Iterator[np.ndarray]:
         """For each rotation, the inner products by block, row and codeword."""
         blocks, width, _ = self.codewords.shape
-        turned = np.pad(units, [(0, 0), (0, blocks * width - units.shape[1])])
+        turned = np.pad(units.astype(np.float32), [(0, 0), (0, blocks * width - units.shape[1])])
         random = np.random.default_rng(self.seed)
         for _ in range(self.rotations):
             # Random signs and a Hartley transform, repeated, rotate without a matrix.
-            for signs in random.choice([-1.0, 1.0], (3, blocks * width)):
+            for signs in random.choice(np.float32([-1, 1]), (3, blocks * width)):
                 spectrum = np.fft.fft(turned * signs, norm="ortho")
                 turned = spectrum.real - spectrum.imag
             yield turned.reshape(-1, blocks, width).swapaxes(0, 1) @ self.codewords
@@ -85,10 +90,9 @@ def design_filters(
     while True:
         codewords = random.normal(size=(blocks, width, count))
         codewords /= np.linalg.norm(codewords, axis=1, keepdims=True) * math.sqrt(blocks)
-        trial = CapFilters(codewords, 0.0, 1, seed)
-        # Half of all vectors pass some filter under each rotation.
+        trial = CapFilters(codewords.astype(np.float32), 0.0, 1, seed)
         reach = next(trial._block_scores(ones)).max(axis=2).sum(axis=0)
-        trial = replace(trial, threshold=float(np.median(reach)))
+        trial = replace(trial, threshold=float(np.quantile(reach, 1 - _PASSING_SHARE)))
         met = set(zip(*trial.passed(ones))) & set(zip(*trial.passed(others)))
         rate = len({row for row, _ in met}) / _TRIAL_PAIRS
         if rate >= _LEAST_MEETING_RATE or count == 1:

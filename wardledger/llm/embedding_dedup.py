@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wardledger.llm.cap_filters import CapFilters, design_filters
 from wardledger.llm.corpus import row_key
+from wardledger.llm.grouping import for_each_group
 from wardledger.llm.links import TILE_SUMMARY, classes_of, resolve_links, summarize_tile
 from wardledger.llm.text_batches import Batches, mix
 from wardledger.operators.joins import join_counted
@@ -58,19 +59,17 @@ def link_embeddings(
         )
     )
     classes = materialize(classes_of(rows, "vector"))
+    lengths = classes.groupBy(F.size("vector")).count().where(F.col("count") > 1)
     filters = {
         dimension: design_filters(dimension, count, min_cosine, recall, seed)
-        for dimension, count in classes.groupBy(F.size("vector")).count().collect()
+        for dimension, count in lengths.collect()
     }
     postings = classes.select("node", "vector").mapInArrow(
         partial(_post, filters), "node bigint, filters array<bigint>"
     )
     postings = materialize(postings).select("node", F.explode("filters").alias("filter"))
-    summaries = (
-        _tiles(postings, classes)
-        .groupBy("filter", "low", "high")
-        .applyInArrow(lambda tile: _verify(min_cosine, tile), TILE_SUMMARY)
-    )
+    tiles, verify = _tiles(postings, classes), partial(_verify, min_cosine)
+    summaries = for_each_group(tiles, ["filter", "low", "high"], verify, TILE_SUMMARY)
     return resolve_links(rows.select("key", "fingerprint"), classes, summaries).select(
         F.col("key.id").alias(id_column),
         "n_links",
@@ -122,7 +121,7 @@ def _tiles(postings: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _matrix(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length as doubles, scaled by powers of two so that no square overflows."""
     matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
@@ -131,7 +130,7 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _post(filters: Mapping[int, CapFilters], batches: Batches) -> Batches:
     for batch in batches:
         dimensions = pc.list_value_length(batch["vector"]).to_numpy()
-        for dimension in np.unique(dimensions).tolist():
+        for dimension in filters.keys() & set(dimensions.tolist()):
             alike = batch.filter(dimensions == dimension)
             for first in range(0, len(alike), _VECTORS_AT_ONCE):
                 part = alike.slice(first, _VECTORS_AT_ONCE)
@@ -145,7 +144,7 @@ def _post(filters: Mapping[int, CapFilters], batches: Batches) -> Batches:
                 yield pa.record_batch({"node": part["node"], "filters": passed})
 
 
-def _verify(min_cosine: float, tile: pa.Table) -> pa.Table:
+def _verify(min_cosine: float, tile: pa.RecordBatch) -> pa.RecordBatch:
     """The links between a tile's two blocks, but for those that an earlier filter reports."""
     low, high, blocks = tile["low"][0].as_py(), tile["high"][0].as_py(), tile["block"].to_numpy()
     ours, theirs = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
@@ -155,11 +154,11 @@ def _verify(min_cosine: float, tile: pa.Table) -> pa.Table:
     if low == high:
         linked = np.triu(linked, 1)
     if linked.any():
-        earlier = tile["earlier"].combine_chunks()
+        earlier = tile["earlier"]
         names, columns = np.unique(earlier.flatten().to_numpy(), return_inverse=True)
         passes = np.zeros((len(tile), len(names)), np.float32)
         passes[earlier.value_parent_indices().to_numpy(), columns] = 1
         linked &= passes[ours] @ passes[theirs].T == 0
     left, right = np.nonzero(linked)
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    return pa.Table.from_batches([summarize_tile(nodes, copies, ours[left], theirs[right])])
+    return summarize_tile(nodes, copies, ours[left], theirs[right])
