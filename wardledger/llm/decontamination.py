@@ -20,7 +20,8 @@ from wardledger.session import materialize
 
 WINDOW_WORDS = 10
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java looks up single characters in a table, which is twice as fast as testing ranges.
+_WORD = "[^{}]+".format("".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()))
 _SHINGLE_WORDS = 3
 
 # Places are screened by this many bits of their shingle's hash, so the broadcast that screens
@@ -28,9 +29,9 @@ _SHINGLE_WORDS = 3
 _SCREEN_BITS = 22
 
 
-def words_of(text: Column | str) -> Column:
+def words_of(column: str) -> Column:
     """The runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case."""
-    text = F.coalesce(text, F.lit(""))
+    text = _text_or_empty(column)
     # `lower` is much faster, but would change letters beyond ASCII too.
     lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
         F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -58,11 +59,13 @@ def find_contamination(
     an item without an id hits words but isn't listed. An empty benchmark leaves every document
     clean. Other columns are ignored.
     """
-    keyed = docs.select(row_key(id_column, text).alias("key"), words_of(text).alias("words"))
+    key = row_key(id_column, text).alias("key")
+    keyed = docs.select(key, words_of(text).alias("words"))
     windows = materialize(_windows(benchmark, window_words))
     occurrences = materialize(_occurrences(keyed, windows, wrong_words))
     found = materialize(_hit_words(occurrences).join(_items(occurrences, windows), "key"))
-    counted = keyed.select("key", F.size("words").cast("bigint").alias("n_words"))
+    n_words = F.regexp_count(_text_or_empty(text), F.lit(_WORD)).cast("bigint")
+    counted = docs.select(key, n_words.alias("n_words"))
     return counted.join(found, "key", "left").select(
         F.col("key.id").alias(id_column),
         "n_words",
@@ -89,6 +92,10 @@ def drop_contaminated(
     return balanced_join(rows, contaminated, ["key"], "left_anti").select("row.*")
 
 
+def _text_or_empty(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Each item's windows: the words `wanted`, and a digest of them as the `window`'s id."""
     items = benchmark.select("item_id", words_of("text").alias("words")).where(F.size("words") > 0)
