@@ -1,4 +1,4 @@
-"""Importance resampling: the counts, the sampling law, and held-out junk."""
+"""Importance resampling: the counts, the sampling law, and held-out junk and abuse."""
 
 import math
 import random
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import docs_frame, made_up_text
 from tests.support import frame, values
 from wardledger.llm.importance_resampling import count_ngrams, fit_log_ratios, resample
+from wardledger.llm.marker_model import fit_marker_model
 from wardledger.llm.queries import quality_sample
 
 
@@ -41,13 +42,27 @@ def test_the_sample_is_the_top_of_the_keys(spark, as_if_large):
     assert [(row.rank, row.selected) for row in ordered] == [(n, n <= 40) for n in range(1, 301)]
 
 
-def test_held_out_junk_is_left_out_and_good_documents_are_drawn(spark, large_dir, tmp_path):
+def test_held_out_junk_and_abuse_are_left_out_and_clean_text_is_drawn(spark, large_dir, tmp_path):
     labels = spark.read.parquet(f"{large_dir}/labels.parquet")
     labels.where("doc_id % 4 <> 0").write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{large_dir}/documents.parquet")
-    held_out = quality_sample(spark, str(tmp_path)).join(labels.where("doc_id % 4 = 0"), "doc_id")
-    drawn = dict(held_out.groupBy("quality").agg(F.avg(F.col("selected").cast("int"))).collect())
-    assert drawn[1] >= 0.98 and drawn[0] <= 0.15
+    unseen = labels.where("doc_id % 4 = 0").withColumnRenamed("toxic", "label")
+    held_out = quality_sample(spark, str(tmp_path)).join(unseen, "doc_id").toPandas()
+    drawn, junk, toxic = held_out.selected, held_out.quality == 0, held_out.label == 1
+    assert drawn[~junk & ~toxic].mean() >= 0.98 and drawn[junk].mean() <= 0.15
+    assert held_out.toxic[toxic].mean() >= 0.9 and held_out.toxic[~toxic].mean() <= 0.005
+    assert not drawn[held_out.toxic].any()
+
+
+def test_barred_documents_rank_last_and_are_not_drawn_even_to_fill_the_sample(spark):
+    dice = random.Random(19)
+    # "zorkish" is an insult made up for the test.
+    abusive = [f"{made_up_text(dice, 20)} zorkish {made_up_text(dice, 20)}" for _ in range(60)]
+    clean = [made_up_text(dice, 40) for _ in range(60)]
+    markers = fit_marker_model(docs_frame(spark, abusive), docs_frame(spark, clean))
+    docs = docs_frame(spark, ["you zorkish one", "a fine day", None])
+    found = sorted(resample(docs, np.zeros(4), 3, markers=markers).collect())
+    assert [row.selected for row in found] == [False, True, True] and found[0].rank == 3
 
 
 def test_odd_texts_odd_ids_clashing_columns_and_no_rows(spark):

@@ -3,7 +3,8 @@
 This follows Xie and others, "Data selection for language models via importance resampling" (2023).
 One bag-of-n-grams model is counted over all target text and one over all raw text. A document's
 importance is the ratio of its likelihoods, and the k highest log ratios, each with Gumbel noise
-added, are a sample without replacement in proportion to importance.
+added, are a sample without replacement in proportion to importance. A second ratio, that of
+`marker_model`, can bar documents that read well but hold unwanted words.
 """
 
 from collections.abc import Iterator
@@ -11,10 +12,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardledger.llm.bucket_counts import count_buckets
 from wardledger.llm.corpus import type_of, uniform_draw
+from wardledger.llm.marker_model import MarkerModel
 from wardledger.llm.text_batches import Batches, hash_words, mix, slices, utf8
 from wardledger.operators.numbering import number_in_order
 from wardledger.session import materialize
@@ -31,15 +34,10 @@ _KINDS = bytes(
 def count_ngrams(docs: DataFrame, buckets: int = BUCKETS, text: str = "text") -> np.ndarray:
     """How often the tokens and token pairs of all texts fall into each bucket.
 
-    A token is a run of letters and digits, or of punctuation, and case matters. Every task adds up
-    its own texts first, so at most `buckets` rows leave it, and that many are collected.
+    A token is a run of letters and digits, or of punctuation, and case matters.
     """
     texts = docs.select(F.col(text).cast("string").alias("text"))
-    partial_counts = texts.mapInArrow(partial(_count, buckets), "bucket bigint, uses bigint")
-    totals = partial_counts.groupBy("bucket").agg(F.sum("uses").alias("uses")).toArrow()
-    counts = np.zeros(buckets, np.int64)
-    counts[totals["bucket"].to_numpy()] = totals["uses"].to_numpy()
-    return counts
+    return count_buckets(texts, partial(_buckets, buckets), buckets)
 
 
 def fit_log_ratios(
@@ -63,28 +61,58 @@ def resample(
     id_column: str = "doc_id",
     text: str = "text",
     seed: int = 0,
+    markers: MarkerModel | None = None,
 ) -> DataFrame:
-    """For each row its id, `n_ngrams`, `log_weight`, `sampling_key`, `rank` and `selected`.
-
-    The key is the log weight plus Gumbel noise that depends on the seed and the id alone. Ranks
-    count from 1 by falling key, then by id, and exactly the first `size` rows are selected. They
-    come from a distributed sort, so `size` may be any share of the corpus.
+    """A sample of `size` documents: the columns of `weigh`, and `rank` and `selected` of `draw`.
 
     A null or empty text has no n-grams and weight 0, and long texts count whole. Rows with a null
     or repeated id share their noise but get ranks of their own. No rows give no rows, and other
     columns are ignored.
     """
+    return draw(weigh(docs, log_ratios, id_column, text, seed, markers), size, id_column)
+
+
+def weigh(
+    docs: DataFrame,
+    log_ratios: np.ndarray,
+    id_column: str = "doc_id",
+    text: str = "text",
+    seed: int = 0,
+    markers: MarkerModel | None = None,
+) -> DataFrame:
+    """Store each row's id, `n_ngrams`, `log_weight`, `unwanted_log_odds` and `sampling_key`.
+
+    The key is the log weight plus Gumbel noise that depends on the seed and the id alone. The odds
+    are those of `markers`, and even without that model. Samples of any size can then be drawn
+    without reading the texts again.
+    """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).cast("string").alias("text"))
     weighed = texts.mapInArrow(
-        partial(_weigh, log_ratios),
-        f"id {type_of(docs, id_column)}, n_ngrams bigint, log_weight double",
+        partial(_weigh, log_ratios, markers),
+        f"id {type_of(docs, id_column)}, n_ngrams bigint, log_weight double,"
+        " unwanted_log_odds double",
     )
     noise = -F.log(-F.log(uniform_draw(seed, "id")))
-    keyed = materialize(weighed.withColumn("sampling_key", F.col("log_weight") + noise))
-    ranked = number_in_order(keyed, "rank", F.desc("sampling_key"), "id")
+    keyed = weighed.withColumn("sampling_key", F.col("log_weight") + noise)
+    return materialize(keyed.withColumnRenamed("id", id_column))
+
+
+def is_barred() -> Column:
+    """Whether a row of `weigh` is more likely unwanted than not."""
+    return F.col("unwanted_log_odds") > 0
+
+
+def draw(weighed: DataFrame, size: int, id_column: str = "doc_id") -> DataFrame:
+    """Add `rank` and `selected` to the rows of `weigh`.
+
+    Ranks count from 1 by falling key, then by id, with barred rows last. The first `size` rows are
+    selected, but never a barred one. Ranks come from a distributed sort, so `size` may be any
+    share of the corpus.
+    """
+    ranked = number_in_order(weighed, "rank", is_barred(), F.desc("sampling_key"), id_column)
     return ranked.withColumns(
-        {"rank": F.col("rank") + 1, "selected": F.col("rank") < size}
-    ).withColumnRenamed("id", id_column)
+        {"rank": F.col("rank") + 1, "selected": (F.col("rank") < size) & ~is_barred()}
+    )
 
 
 def _ngrams(texts: pa.Array, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -97,18 +125,19 @@ def _ngrams(texts: pa.Array, buckets: int) -> Iterator[tuple[np.ndarray, np.ndar
     yield owners[1:][adjacent], (pairs % buckets).view(np.int64)
 
 
-def _count(buckets: int, batches: Batches) -> Batches:
-    counts = np.zeros(buckets, np.int64)
+def _buckets(buckets: int, batches: Batches) -> Iterator[np.ndarray]:
     for batch in slices(batches, "text"):
-        for _, found in _ngrams(batch["text"], buckets):
-            counts += np.bincount(found, minlength=buckets)
-    yield pa.record_batch({"bucket": np.flatnonzero(counts), "uses": counts[counts > 0]})
+        yield from (found for _, found in _ngrams(batch["text"], buckets))
 
 
-def _weigh(log_ratios: np.ndarray, batches: Batches) -> Batches:
+def _weigh(log_ratios: np.ndarray, markers: MarkerModel | None, batches: Batches) -> Batches:
     for batch in slices(batches, "text"):
         counts, weights = np.zeros(len(batch), np.int64), np.zeros(len(batch))
         for owners, found in _ngrams(batch["text"], len(log_ratios)):
             counts += np.bincount(owners, minlength=len(batch))
             weights += np.bincount(owners, log_ratios[found], len(batch))
-        yield pa.record_batch({"id": batch["id"], "n_ngrams": counts, "log_weight": weights})
+        odds = markers.log_odds(batch["text"]) if markers else np.zeros(len(batch))
+        yield pa.record_batch(
+            [batch["id"], counts, weights, odds],
+            ["id", "n_ngrams", "log_weight", "unwanted_log_odds"],
+        )

@@ -8,6 +8,7 @@ from wardledger.llm.corpus import read_corpus_table, type_of
 from wardledger.llm.decontamination import find_contamination
 from wardledger.llm.embedding_dedup import link_embeddings
 from wardledger.llm.jaccard_join import jaccard_join
+from wardledger.llm.marker_model import fit_marker_model
 from wardledger.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
 from wardledger.operators.joins import balanced_join
 from wardledger.session import scratch_folder
@@ -64,17 +65,25 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeness to those labelled good and not toxic, and whether it is drawn.
 
-    The sample is as large a share of the corpus as the good ones are of the labelled documents,
-    so that what it leaves out is the junk. Without any labels, everything is drawn.
+    Documents whose words mark them as toxic are never drawn. Of the others, the sample is as large
+    a share as the good ones are of the labelled documents, so that what it leaves out is the junk.
+    Without any labels, everything is drawn.
     """
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_corpus_table(spark, data_dir, "labels")
-    is_good = F.col("quality") == 1
+    is_good, is_toxic = F.col("quality") == 1, F.col("toxic").eqNullSafe(1)
+
+    def labelled(condition: Column) -> DataFrame:
+        ids = labels.where(condition).select("doc_id")
+        return balanced_join(docs, ids, ["doc_id"], "left_semi")
+
+    log_ratios = importance_resampling.fit_log_ratios(labelled(is_good & ~is_toxic), docs)
+    markers = fit_marker_model(labelled(is_toxic), labelled(~is_toxic))
+    weighed = importance_resampling.weigh(docs, log_ratios, markers=markers)
+    barred = importance_resampling.is_barred()
     (share,) = labels.agg(F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))).first()
-    wanted = labels.where(is_good & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
-    target = balanced_join(docs, wanted, ["doc_id"], "left_semi")
-    log_ratios = importance_resampling.fit_log_ratios(target, docs)
-    return importance_resampling.resample(docs, log_ratios, round(share * docs.count()))
+    size = round(share * weighed.where(~barred).count())
+    return importance_resampling.draw(weighed, size).withColumn("toxic", barred)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

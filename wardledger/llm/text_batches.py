@@ -36,7 +36,15 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 def hash_words(
     data: np.ndarray, bounds: np.ndarray, kinds: bytes
 ) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, and the bounds of each text among those hashes.
+    """A 64-bit hash of each of `word_spans`, and the bounds of each text among those hashes."""
+    starts, ends = word_spans(data, bounds, kinds)
+    return hash_spans(data, starts, ends), np.searchsorted(starts, bounds)
+
+
+def word_spans(
+    data: np.ndarray, bounds: np.ndarray, kinds: bytes
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where every word starts, and where it ends.
 
     `kinds` gives each of the 256 byte values a kind. A word is a longest run of one kind within
     one text, and kind 0 only separates words.
@@ -47,11 +55,10 @@ def hash_words(
     changes[bounds] = True
     cuts = np.flatnonzero(changes)
     is_word = kind[cuts[:-1]] != 0
-    starts, ends = cuts[:-1][is_word], cuts[1:][is_word]
-    return _hash_spans(data, starts, ends), np.searchsorted(starts, bounds)
+    return cuts[:-1][is_word], cuts[1:][is_word]
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Each span's hash: the sum over its eight-byte limbs, each mixed with the bytes left."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     limb_at = np.ndarray(len(data), "<u8", padded, strides=1)
