@@ -92,6 +92,17 @@ def test_a_micro_batch_is_added_once_wherever_its_attempts_stop(spark, tmp_path,
     assert values(table.read(), "id") == [1, 1, 2, 2]
 
 
+def test_appended_batches_are_merged_and_keep_every_row_once(spark, tmp_path, monkeypatch):
+    table, opened = AppendTable(spark, str(tmp_path), "id bigint"), []
+    for number in range(8):
+        # The first folders are left unmerged, and must still count after the setting has changed.
+        monkeypatch.setattr(AppendTable, "MERGE_EVERY", 16 if number < 2 else 2)
+        table.write(frame(spark, "id bigint", [(number,)] * 2))
+        opened.append(len({uri.split("/")[-2] for uri in table.read().inputFiles()}))
+        assert values(table.read(), "id") == sorted([*range(number + 1)] * 2)
+    assert opened == [1, 2, 3, 1, 2, 2, 3, 1] and table.batch_count() == 8
+
+
 def test_upserts_replace_all_rows_of_a_key_across_full_copies(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(UpsertTable, "FULL_COPY_EVERY", 3)
     table, expected = UpsertTable(spark, str(tmp_path), "key string, n int", ["key"]), {}

@@ -18,9 +18,20 @@ from wardledger.sources.tables import literal_table
 _BATCH = "batch_no"
 _MARKERS = "_finished"
 
+# A folder's name ends in this and the number of batches that it holds. Without it, it holds one.
+_SPAN = "-x"
+
 
 class AppendTable:
-    """A table to which every batch adds rows."""
+    """A table to which every batch adds rows.
+
+    Folders are merged like the digits of a counter: the batch that would make `MERGE_EVERY` of one
+    size stores all their rows with its own. So the folders that a reader opens, and the times that
+    a row is copied, grow with the logarithm of the number of batches. Merged folders stay, for
+    readers that are still at work.
+    """
+
+    MERGE_EVERY = 16
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -33,19 +44,36 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The table as of its last finished batch. A missing table is empty."""
-        return self._read_batches(self._finished()).drop(_BATCH)
+        return self._read_batches(self._in_use(self._finished())).drop(_BATCH)
 
     def write(self, rows: DataFrame) -> None:
         """Write the next batch."""
         finished = self._finished()
         number = F.lit(len(finished)).cast("bigint").alias(_BATCH)
-        stored = self._to_store(rows.select(*self.schema.names, number), finished)
-        folder = f"{len(finished):010d}-{uuid.uuid4().hex[:8]}"
+        stored = rows.select(*self.schema.names, number)
+        folder = f"{len(finished):010d}-{uuid.uuid4().hex[:8]}{_SPAN}{self._span(len(finished))}"
+        if absorbed := set(self._in_use(finished)) - set(self._in_use([*finished, folder])):
+            stored = self._merged(stored.union(self._read_batches(sorted(absorbed))))
         stored.write.parquet(storage.join(self.path, folder), compression="snappy")
         storage.touch(self.spark, storage.join(self.path, _MARKERS, folder))
 
-    def _to_store(self, batch: DataFrame, finished: list[str]) -> DataFrame:
-        return batch
+    def _in_use(self, finished: list[str]) -> list[str]:
+        """The folders that no later one has absorbed."""
+        folders, left = [], len(finished)
+        while left > 0:
+            folders.append(finished[left - 1])
+            left -= int(folders[-1].partition(_SPAN)[2] or 1)
+        return folders
+
+    def _span(self, number: int) -> int:
+        """How many batches the folder of this one holds, itself included."""
+        span = 1
+        while (number + 1) % (span * self.MERGE_EVERY) == 0:
+            span *= self.MERGE_EVERY
+        return span
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance")
 
     def _finished(self) -> list[str]:
         return storage.children(self.spark, storage.join(self.path, _MARKERS))
@@ -72,20 +100,17 @@ class UpsertTable(AppendTable):
         self.keys = keys
 
     def read(self) -> DataFrame:
-        folders = self._since_full_copy(self._finished())
+        folders = self._in_use(self._finished())
         rows = self._read_batches(folders)
-        return (self._newest(rows) if len(folders) > 1 else rows).drop(_BATCH)
+        return (self._merged(rows) if len(folders) > 1 else rows).drop(_BATCH)
 
-    def _to_store(self, batch: DataFrame, finished: list[str]) -> DataFrame:
-        folders = self._since_full_copy(finished)
-        if len(folders) < self.FULL_COPY_EVERY:
-            return batch
-        return self._newest(batch.union(self._read_batches(folders)))
-
-    def _since_full_copy(self, finished: list[str]) -> list[str]:
+    def _in_use(self, finished: list[str]) -> list[str]:
         last = max(len(finished) - 1, 0)
         return finished[last - last % self.FULL_COPY_EVERY :]
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def _span(self, number: int) -> int:
+        return 1 if number % self.FULL_COPY_EVERY else number + 1
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
