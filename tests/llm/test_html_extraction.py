@@ -98,6 +98,32 @@ def test_like_sections_under_one_headline_belong_together(learned):
     assert main_text(source, learned) == " ".join([title, *parts])
 
 
+@pytest.mark.parametrize("container", ["article", "div"])
+@pytest.mark.parametrize(
+    ("insert", "kept"),
+    [
+        ("<div><span>Advertisement</span><p>Buy shoes now</p></div>", ""),
+        ('<div aria-label="Advertisement">Buy</div><div data-ad-slot=1>shoes</div>', ""),
+        ("<section><h2> 3 Comments </h2><p>Nice post</p><p>Thank you</p></section>", ""),
+        ("<div><p><b>Comments</b> came late</p></div>", "Comments came late"),
+        ("<div><p>They had</p><p>comments</p></div>", "They had comments"),
+        ("<section><header><h2>Part two</h2>by Ka</header><p>More</p></section>", "Part two More"),
+        ("<p>See <a class=legal-link href=x>the law</a><span class=ad> buy</span>", "See the law"),
+    ],
+)
+def test_boxes_within_an_article_are_told_from_its_own_text(learned, container, insert, kept):
+    title, first, last = (made_up_text(random.Random(size), size) for size in (4, 50, 40))
+    source = f"<nav>menu</nav><{container}><h1>{title}</h1><p>{first}</p>{insert}<p>{last}</p>"
+    assert main_text(source, learned) == " ".join(filter(None, [title, first, kept, last]))
+
+
+def test_a_headline_deep_in_the_header_of_the_article_stays(learned):
+    text = made_up_text(random.Random(1), 50)
+    header = "<header><div><h1>{}</h1></div></header>".format
+    source = f"{header('Site')}<article>{header('Comments')}<p>{text}</p></article>"
+    assert main_text(source, learned) == f"Comments {text}"
+
+
 def test_text_without_spaces_outweighs_a_short_notice(learned):
     paragraph = "\N{CJK UNIFIED IDEOGRAPH-4E2D}" * 200
     source = f"<div><p>We use<p>some cookies</div><div><p>{paragraph}<p>{paragraph}</div>"

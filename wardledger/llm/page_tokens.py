@@ -39,7 +39,8 @@ _BLOCKS = frozenset(
     " ul".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_NAMED_FREELY = frozenset("body html h1 h2 h3 h4 h5 h6".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_NAMED_FREELY = _HEADINGS | {"body", "html"}
 _CLOSED_BY_OPENING = {
     "a": ("a",),
     "dd": ("dd", "dt"),
@@ -56,17 +57,29 @@ _FURNITURE_TAGS = frozenset(
 )
 
 # Words in the class, id or role of an element that say what it holds.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs"
+_ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising promo sponsor sponsored".split()
+)
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs"
     " comment comments complementary consent contentinfo cookie cookies copyright dialog"
     " discussion disqus foot footer gdpr header legal login masthead menu modal nav navbar"
-    " navigation newsletter notice pager pagination popup promo recommended related replies reply"
-    " responses search share sharing side sidebar signup social sponsor sponsored subscribe"
+    " navigation newsletter notice pager pagination popup recommended related replies reply"
+    " responses search share sharing side sidebar signup social subscribe"
     " toolbar topbar widget".split()
 )
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _NAMED, _MAIN, _ARTICLE = 1, 2, 3
 
+# Captions by which a box tells its readers that it is no part of the article.
+_CAPTION = re.compile(
+    r"""\s*+(?: advert(?:isement)?s? | anzeige | publicidad | publicité | sponsored(?:\ content)?
+    | (?:\d++\ )?(?:comentarios | commentaires | comments | kommentare) | \d++\ (?:comment|replies)
+    | leave\ a\ (?:comment|reply) | related\ (?:articles|posts|stories) | share\ this
+    )(?:\ \(\d++\))?:?\s*+""",
+    re.IGNORECASE | re.VERBOSE,
+)
+
 # A container of one block may be a paragraph or a notice, so its parent gets part of its words.
 _WRAPPED_SHARE = 0.6
 
@@ -97,6 +110,10 @@ class _Element:
     furniture: bool = False
     claim: int = 0
     led_by_headline: bool = False
+    # The innermost container and furniture that it lies in, and the page's words before it.
+    box: "_Element | None" = None
+    fixture: "_Element | None" = None
+    words_before: int = 0
     # Sums over all that lies below, but for furniture. Links have no words.
     words: int = 0
     blocks: int = 0
@@ -118,6 +135,13 @@ class _Element:
         words = self.own_words / 100 if self.set_aside else self.own_words
         return 4 * words if self.led_by_headline and self.blocks > 1 else words
 
+    def heads_a_part_of(self, zone: str) -> bool:
+        """Whether this is a heading in the header of an article or section that lies in `zone`."""
+        if self.name not in _HEADINGS or self.fixture is None or self.fixture.name != "header":
+            return False
+        part = self.fixture.parent
+        return part.name in ("article", "section") and part.zone == zone and not self.furniture
+
     def belongs_to(self, core: "_Element") -> bool:
         """Whether this is the headline of an article, or a further section just like its `core`."""
         above = self.parent, self.parent.parent
@@ -139,6 +163,7 @@ class Page:
         self._elements = self._open.copy()
         self._found: list[tuple[str, _Element, str, int]] = []
         self._in_block, self._words_since_headline = False, math.inf
+        self._words, self._captioned = 0, None
         done = 0
         for match in _MARKUP.finditer(source):
             if match.start() > done:
@@ -166,7 +191,7 @@ class Page:
         for element in self._elements:
             if element in wrappers:
                 element.zone = outside
-            elif element is core or element.belongs_to(core):
+            elif element is core or element.belongs_to(core) or element.heads_a_part_of(inside):
                 element.zone = inside
             else:
                 element.zone = FURNITURE if element.furniture else element.parent.zone
@@ -176,6 +201,10 @@ class Page:
         text, place = html.unescape(source), self._open[-1]
         parts = text.split()
         words = max(len(parts), sum(map(len, parts)) // _WORD_CHARACTERS)
+        if words:
+            box = place if place.is_container else place.box
+            self._captioned = box if self._is_caption(text, box) else None
+            self._words += words
         if words and not self._in_block:
             place.blocks += 1
             self._in_block = True
@@ -191,9 +220,16 @@ class Page:
             place.own_words += words
         self._found.append((kind, place, text, words))
 
+    def _is_caption(self, text: str, box: _Element) -> bool:
+        """Whether the first text of a box calls it furniture. It counts if its block ends here."""
+        is_first = box.name in ("div", "section") and box.words_before == self._words
+        return bool(is_first and not self._open_names["h1"] and _CAPTION.fullmatch(text))
+
     def _add_tag(self, name: str, closes: bool, attributes: str) -> None:
         kind = INLINE_TAG if name in _INLINE else BLOCK_TAG if name in _BLOCKS else LAYOUT_TAG
         self._in_block &= kind == INLINE_TAG
+        if self._captioned and not self._in_block:
+            self._captioned.furniture, self._captioned = True, None
         if closes and self._open_names[name]:
             place = self._close(name)
         elif closes or name == "a" and "href" not in attributes.lower():
@@ -209,9 +245,15 @@ class Page:
             self._close(self._open[-1].name)
         # The names of headings and of the parts of a code listing say nothing about the layout.
         names_count = name not in _NAMED_FREELY and not self._open_names["pre"]
-        element = _Element(name, attributes, self._open[-1], *_role(name, attributes, names_count))
+        # Nor does a name such as "legal-link" take words out of a sentence.
+        telling = _ADVERT_WORDS if name in _INLINE and self._open_names["p"] else _FURNITURE_WORDS
+        parent = self._open[-1]
+        element = _Element(name, attributes, parent, *_role(name, attributes, names_count, telling))
         # An article within an article is a reader's comment on it.
         element.furniture |= name == "article" and self._open_names[name] > 0
+        element.box = parent if parent.is_container else parent.box
+        element.fixture = parent if parent.furniture else parent.fixture
+        element.words_before = self._words
         element.led_by_headline = self._words_since_headline <= _BYLINE_WORDS
         element.parent.led_by_headline |= name == "h1"
         self._elements.append(element)
@@ -270,14 +312,18 @@ def _ancestors(element: _Element) -> Iterator[_Element]:
         yield element
 
 
-def _role(name: str, attributes: str, names_count: bool) -> tuple[bool, int]:
+def _role(
+    name: str, attributes: str, names_count: bool, furniture_words: frozenset[str]
+) -> tuple[bool, int]:
     """Whether an element is furniture, and how strongly it claims to be the article."""
-    words, hidden = set(), False
+    words, hidden, declared = set(), False, name in _FURNITURE_TAGS
     for attribute, value in _ATTRIBUTE.findall(attributes):
         attribute = attribute.lower()
         if attribute in ("class", "id", "role", "itemprop") and names_count:
             words.update(part.lower() for part in _NAME_PART.findall(_QUALITY.sub("", value)))
         hidden |= attribute == "hidden" or attribute == "style" and bool(_INVISIBLE.search(value))
-    furniture = hidden or name in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
+        declared |= attribute.startswith("data-ad-")
+        declared |= attribute == "aria-label" and bool(_CAPTION.fullmatch(value.strip("\"'")))
+    furniture = hidden or declared or not words.isdisjoint(furniture_words)
     is_named = name not in _INLINE and name not in _BLOCKS and not words.isdisjoint(_ARTICLE_WORDS)
     return furniture, {"article": _ARTICLE, "main": _MAIN}.get(name, _NAMED * is_named)
