@@ -65,6 +65,15 @@ def test_barred_documents_rank_last_and_are_not_drawn_even_to_fill_the_sample(sp
     assert [row.selected for row in found] == [False, True, True] and found[0].rank == 3
 
 
+def test_the_query_takes_null_and_repeated_labels_and_texts(spark, tmp_path):
+    docs_frame(spark, ["a b", "a b", None, ""]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = [(0, 1, None), (0, 1, None), (2, None, 1), (None, 1, 1)]
+    labels = frame(spark, "doc_id bigint, quality int, toxic int", rows)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    found = values(quality_sample(spark, str(tmp_path)), "doc_id", "selected", "toxic")
+    assert found == [(number, True, False) for number in range(4)]
+
+
 def test_odd_texts_odd_ids_clashing_columns_and_no_rows(spark):
     long = made_up_text(random.Random(18), 300_000)
     rows = [(None, None, 1), (1, "", 1), (2, long, 1), (2, long, 1)]
