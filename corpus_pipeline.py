@@ -5,9 +5,12 @@ but the last return the columns that they were given, whatever those are named.
 nulls, repeated rows, texts of any length and empty tables, as its operator describes.
 """
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardledger import storage
 from wardledger.llm.corpus import read_corpus_table
 from wardledger.llm.decontamination import drop_contaminated
 from wardledger.llm.jaccard_join import drop_near_duplicates
@@ -63,8 +66,25 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written to the shared folder and reread."""
-    docs, folder = read_corpus_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+    *_, last = run_stages(spark, sf_dir, scratch_folder(spark, "corpus")).values()
+    return last
+
+
+def run_stages(spark: SparkSession, sf_dir: str, output_root: str) -> dict[str, DataFrame]:
+    """Apply all stages to `documents`, and give each one's stored result under the stage's name.
+
+    To resume a run that stopped, call this again with the same `output_root`: finished stages are
+    read, not computed, so new input needs a new root. Every attempt at a stage writes a folder of
+    its own, and an unfinished one is left where it is and never read.
+    """
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), {}
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+        attempts = storage.join(output_root, name)
+        earlier = (storage.join(attempts, one) for one in storage.children(spark, attempts))
+        folder = next((one for one in earlier if storage.is_complete(spark, one)), None)
+        if folder is None:
+            folder = storage.join(attempts, secrets.token_hex(8))
+            stage(spark, docs, sf_dir).write.parquet(folder)
+            storage.mark_complete(spark, folder)
+        docs = results[name] = spark.read.parquet(folder)
+    return results

@@ -2,9 +2,11 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import made_up_text
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, values
 
 DOCUMENTS = "doc_id bigint, text string, lang string, n_chars bigint, row int, rejected string"
 BENCHMARK = "item_id bigint, text string"
@@ -47,5 +49,27 @@ def test_each_stage_takes_out_its_own_cases_and_no_clean_document(spark, tmp_pat
     assert {piece.doc_id for piece in pieces} == {row[0] for row in expected}
 
 
+def test_a_stopped_run_resumes_at_its_first_unfinished_stage(spark, tmp_path, monkeypatch):
+    data_dir = write_corpus(spark, tmp_path, [(number, "ka", "aa") for number in range(4)], [])
+    output, calls = tmp_path / "output", []
+
+    def drop_next(spark, docs, data_dir):
+        calls.append(min(values(docs, "doc_id")))
+        if len(calls) == 2:
+            raise InterruptedError
+        return docs.where(docs.doc_id > calls[-1])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_next), ("second", drop_next)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_stages(spark, data_dir, str(output))
+    # Made up for the test: what a write leaves when it is killed.
+    (output / "second" / "0").mkdir(parents=True)
+    (output / "second" / "0" / "part-0.parquet").write_bytes(b"PAR1")
+
+    results = corpus_pipeline.run_stages(spark, data_dir, str(output))
+    kept = {name: values(docs, "doc_id") for name, docs in results.items()}
+    assert kept == {"first": [1, 2, 3], "second": [2, 3]} and calls == [0, 1, 1]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
