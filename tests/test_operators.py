@@ -70,6 +70,18 @@ def test_a_balanced_join_equals_a_plain_one(spark, monkeypatch, how, limit, is_b
     assert_same_rows(joined.collect(), rows.join(other, "key", how).collect())
 
 
+@pytest.mark.parametrize(("keys", "is_broadcast"), [(0, True), (10, True), (100, False)])
+def test_a_stored_side_is_broadcast_only_if_small(
+    spark, as_if_large, monkeypatch, keys, is_broadcast
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    rows = frame(spark, "key int", zip([7] * 300 + [None] * 20 + list(range(200))))
+    other = rows.where(F.col("key") < keys).groupBy("key").count()
+    joined = joins.join_stored(rows, other, ["key"], "left")
+    assert ("BroadcastHashJoin" in plan(joined)) == is_broadcast
+    assert_same_rows(joined.collect(), rows.join(other, "key", "left").collect())
+
+
 def test_copies_of_one_row_are_joined_by_many_tasks(spark, as_if_large):
     copies = spark.range(8000, numPartitions=16).select((F.col("id") * 0).alias("key"))
     joined = joins.balanced_join(copies, copies.groupBy("key").count(), ["key"])

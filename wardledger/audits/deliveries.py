@@ -10,7 +10,7 @@ from wardledger.functions.arrays import length_or_zero
 from wardledger.functions.dates import days_between, in_micros, micros_between, utc_date
 from wardledger.functions.file_keys import BATCH_FOLDER, is_batch_file
 from wardledger.operators.file_contents import files_with_equal_content
-from wardledger.operators.joins import balanced_join
+from wardledger.operators.joins import join_stored
 from wardledger.plans.expiry_rules import BAD_JSON, judge_lines
 from wardledger.session import materialize
 
@@ -75,7 +75,7 @@ def redelivered_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
     delay = micros_between("original.landed_at", "landed_at")
     return (
-        balanced_join(listed, materialize(originals), ["content"])
+        join_stored(listed, originals, ["content"])
         .where(F.col("source_key") != F.col("original.source_key"))
         .select(
             "source_key",

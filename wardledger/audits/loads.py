@@ -16,7 +16,7 @@ from wardledger.facilities.states import States
 from wardledger.functions.arrays import length_or_null
 from wardledger.functions.file_keys import is_trigger_file
 from wardledger.functions.text import blank_to_null, strip, upper_key
-from wardledger.operators.joins import balanced_join
+from wardledger.operators.joins import join_stored
 from wardledger.operators.rules import Rule, all_pass, verdict
 from wardledger.operators.timelines import next_marks
 from wardledger.plans.curation import VALUES, measure, trimmed
@@ -155,10 +155,10 @@ def frozen_count_drift(records: DataFrame, states: States, today: date) -> DataF
     growth = growth.select(F.struct(*group).alias("group"), landed, "gained")
     openings = growth.groupBy("group").agg(F.min(landed).alias("opened_at"))
     freezes = next_marks(openings.select("opened_at"), triggers, "frozen_at")
-    frozen = materialize(openings.join(freezes, "opened_at"))
+    frozen = openings.join(freezes, "opened_at")
     in_time = (landed <= F.col("frozen_at")).cast("bigint")
     return (
-        balanced_join(growth, frozen, ["group"])
+        join_stored(growth, frozen, ["group"])
         .groupBy("group", "frozen_at")
         .agg(
             F.sum(in_time * F.col("gained")).alias("frozen_count"),

@@ -14,7 +14,7 @@ from wardledger.functions.dates import leading_date, strict_date
 from wardledger.functions.file_keys import parent_folder
 from wardledger.functions.json_text import object_shape, shape_members
 from wardledger.functions.text import lookup, strip
-from wardledger.operators.joins import balanced_join
+from wardledger.operators.joins import join_stored
 from wardledger.session import materialize
 
 _TEXT_FIELDS = {
@@ -116,7 +116,7 @@ def json_schema_drift(lines: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("occurrences"))
     )
     share = F.col("occurrences") / F.col("objects")
-    return balanced_join(members, folders, ["folder"]).select(
+    return join_stored(members, folders, ["folder"]).select(
         *members.columns, share.alias("share"), finding.alias("finding")
     )
 
@@ -159,7 +159,7 @@ def employee_count_outliers(records: DataFrame, factor: int = 5, min_reports: in
     """
     facility, count = Window.partitionBy("facility_id"), F.col("employee_count")
     is_middle = F.row_number().over(facility.orderBy(count)) == F.ceil(F.col("reports") / 2)
-    medians = materialize(
+    medians = (
         daily_reports(records, count)
         .withColumn("reports", F.count("*").over(facility))
         .withColumn("is_middle", is_middle)
@@ -170,7 +170,7 @@ def employee_count_outliers(records: DataFrame, factor: int = 5, min_reports: in
     stated = valid_records(records).select("facility_id", "snapshot_date", *origin, count)
     smaller = F.greatest(F.least(count, "usual_count"), F.lit(1))
     return (
-        balanced_join(stated, medians, ["facility_id"], spread_by=origin)
+        join_stored(stated, medians, ["facility_id"], spread_by=origin)
         .where(F.greatest(count, "usual_count") > F.try_multiply(smaller, F.lit(factor)))
         .distinct()
     )

@@ -7,7 +7,7 @@ from wardledger.facilities import records as views
 from wardledger.facilities.quality import ID_DIGITS, ID_PREFIX
 from wardledger.functions.text import padded_label, strip, upper_key
 from wardledger.operators.components import connected_components
-from wardledger.operators.joins import balanced_join
+from wardledger.operators.joins import join_stored
 from wardledger.operators.similarity import similar_texts
 from wardledger.session import materialize
 
@@ -22,8 +22,8 @@ def canonical_facility_ids(records: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("records"))
         .withColumn("canonical_id", canonical)
     )
-    spellings = materialize(ids.groupBy("canonical_id").agg(F.count("*").alias("spellings")))
-    return balanced_join(ids, spellings, ["canonical_id"], "left").select(
+    spellings = ids.groupBy("canonical_id").agg(F.count("*").alias("spellings"))
+    return join_stored(ids, spellings, ["canonical_id"], "left").select(
         "raw_id", "canonical_id", "records", "spellings"
     )
 
@@ -84,12 +84,12 @@ def facility_identity_clusters(records: DataFrame) -> DataFrame:
     facts = materialize(reported.select("facility_id", F.inline(all_facts)))
     shareable = ["kind", "first", "second"]
     usable = facts.where((F.col("first") != "") & (F.col("second") != ""))
-    hubs = materialize(
+    hubs = (
         usable.groupBy(*shareable)
         .agg(F.min("facility_id").alias("hub"), F.max("facility_id").alias("last"))
         .where(F.col("hub") != F.col("last"))
     )
-    links = balanced_join(usable, hubs, shareable).select("facility_id", "hub")
+    links = join_stored(usable, hubs, shareable).select("facility_id", "hub")
     linked = connected_components(links)
     return (
         facts.select("facility_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.operators.joins import balanced_join
+from wardledger.operators.joins import balanced_join, join_stored
 from wardledger.operators.numbering import running_total
 from wardledger.session import materialize
 
@@ -44,4 +44,4 @@ def _files_with_equal_lines(lines: DataFrame) -> DataFrame:
     checksum = F.sum(F.xxhash64("line_text").cast(_SUM_TYPE)).alias("checksum")
     files = materialize(lines.groupBy("source_key").agg(checksum))
     shared = files.groupBy("checksum").count().where(F.col("count") > 1)
-    return balanced_join(files, materialize(shared), ["checksum"], "left_semi").select("source_key")
+    return join_stored(files, shared, ["checksum"], "left_semi").select("source_key")

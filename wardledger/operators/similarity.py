@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.operators.balancing import over_all_cores
-from wardledger.operators.joins import balanced_join
+from wardledger.operators.joins import balanced_join, join_stored
 from wardledger.session import materialize
 
 # A bucket is compared as it is once either side of it has at most this many texts.
@@ -119,8 +119,8 @@ def _with_partners(members: DataFrame, max_edits: int) -> DataFrame:
         .where((F.col("offers") > 0) & (F.col("seekers") > 1))
     )
     crowded = (F.least("offers", "seekers") > _FEW) & (F.col("size") > max_edits)
-    verdicts = materialize(buckets.select("bucket", crowded.alias("crowded")))
-    return balanced_join(members, verdicts, ["bucket"])
+    verdicts = buckets.select("bucket", crowded.alias("crowded"))
+    return join_stored(members, verdicts, ["bucket"])
 
 
 def _without_common_ends(members: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def _without_common_ends(members: DataFrame) -> DataFrame:
     cut = F.least(head + tail, "shortest")
     cuts = extremes.select("bucket", head.alias("head"), cut.alias("cut"))
     middle = F.substr(rest, F.col("head") + 1, F.length(rest) - F.col("cut"))
-    with_cuts = balanced_join(members, materialize(cuts), ["bucket"])
+    with_cuts = join_stored(members, cuts, ["bucket"])
     return with_cuts.withColumn("rest", middle).select(*members.columns)
 
 

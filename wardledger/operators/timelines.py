@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.dates import in_micros, micros_between
-from wardledger.operators.joins import balanced_join
-from wardledger.session import materialize
+from wardledger.operators.joins import join_stored
 
 
 def with_session_start(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
@@ -26,7 +25,7 @@ def with_session_start(events: DataFrame, key: str, time: str, gap: timedelta) -
     starts = slots.withColumn("_opened", opened).select(
         key, "_slot", F.max("_opened").over(in_order).alias("session_start")
     )
-    in_sessions = balanced_join(slotted, materialize(starts), [key, "_slot"])
+    in_sessions = join_stored(slotted, starts, [key, "_slot"])
     return in_sessions.select(*events.columns, "session_start")
 
 

@@ -7,7 +7,7 @@ from wardledger import storage
 from wardledger.facilities.quality import has_employee_count, has_name
 from wardledger.facilities.records import attributable_records, daily_reports, facility_name
 from wardledger.facilities.schema import LANDED_RECORD
-from wardledger.operators.joins import balanced_join
+from wardledger.operators.joins import join_stored
 from wardledger.session import in_parallel, materialize
 from wardledger.sinks.parquet_table import ParquetTable
 
@@ -32,14 +32,14 @@ def repair_rejects(records: DataFrame) -> DataFrame:
     needs = rejects.select(*_FACILITY_DAY).distinct()
     timeline = donors.unionByName(needs, allowMissingColumns=True)
     so_far = Window.partitionBy("facility_id").orderBy("snapshot_date")
-    matches = materialize(
+    matches = (
         timeline.withColumn("match", F.last("donor", ignorenulls=True).over(so_far))
         .where(F.col("donor").isNull())
         .drop("donor")
     )
     match = F.col("match")
     return (
-        balanced_join(rejects, matches, _FACILITY_DAY)
+        join_stored(rejects, matches, _FACILITY_DAY)
         .withColumns(
             {
                 "facility_name": F.when(has_name(), facility_name()).otherwise(match.facility_name),

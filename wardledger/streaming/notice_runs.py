@@ -15,7 +15,7 @@ from wardledger import storage
 from wardledger.facilities.states import US_STATES, States
 from wardledger.functions.dates import utc_date, utc_label
 from wardledger.functions.text import csv_record
-from wardledger.operators.joins import balanced_join, with_new_keys
+from wardledger.operators.joins import balanced_join, join_stored, with_new_keys
 from wardledger.operators.timelines import next_marks
 from wardledger.plans import state_report
 from wardledger.plans.file_ledger import FileLedger
@@ -102,7 +102,7 @@ def _make_runs(
     tables = [output.table(spark, output_root) for output in OUTPUTS]
     with FileLedger(tables, landed).covering() as wanted:
         records = read_bronze(spark, raw_root, RAW_FIELDS, wanted)
-        seen = balanced_join(records, materialize(_first_runs(wanted, runs)), ["source_key"])
+        seen = join_stored(records, _first_runs(wanted, runs), ["source_key"])
         tallied = materialize(tally(seen, utc_date("run.sent_at"), states, by=["run"]))
         deliver = partial(_deliver, tallied, runs, output_root, states)
         in_parallel(spark, *(partial(deliver, output) for output in OUTPUTS))
@@ -112,8 +112,8 @@ def _first_runs(files: DataFrame, runs: DataFrame) -> DataFrame:
     """Each file's key with the first `run` that is called at or after its landing."""
     firsts = runs.groupBy("run.sent_at").agg(F.min("run").alias("run"))
     next_calls = next_marks(files.select("landed_at"), firsts.select("sent_at"), "sent_at")
-    by_landing = materialize(next_calls.join(firsts, "sent_at").select("landed_at", "run"))
-    return balanced_join(files, by_landing, ["landed_at"]).select("source_key", "run")
+    by_landing = next_calls.join(firsts, "sent_at").select("landed_at", "run")
+    return join_stored(files, by_landing, ["landed_at"]).select("source_key", "run")
 
 
 def _deliver(
