@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, august, record, records_frame, run_sql, term
@@ -72,6 +73,12 @@ def test_staff_estimates_beat_the_median_on_held_out_facilities(spark, scaled_di
     assert len(test) >= 100 and error(test.estimate) <= 0.6 * error(train.employee_count.median())
 
 
+@pytest.mark.parametrize("query", [queries.lapse_risk_model, queries.employee_count_estimates])
+def test_a_model_scores_in_a_session_that_has_observed_another_job(spark, sample_dir, query):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert query(spark, sample_dir).collect()
+
+
 def test_held_out_counts_do_not_move_the_staff_estimates(spark, sample_dir):
     records, count = read_records(spark, sample_dir), F.col("employee_count")
     changed = F.when(F.col("facility_id").endswith("0"), 7).otherwise(count)

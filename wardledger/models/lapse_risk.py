@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wardledger.facilities import records as views
 from wardledger.functions.arrays import length_or_zero
 from wardledger.models.features import tagged, with_features
+from wardledger.models.fitting import fit_stored
 from wardledger.operators.dedup import first_per_key
 from wardledger.session import materialize
 
@@ -46,7 +47,7 @@ def lapse_risk(records: DataFrame, splits: Mapping[str, tuple[date, date]]) -> D
         examples = with_features(terms, _NUMBERS)
         regression = LogisticRegression(regParam=_PENALTY / total, standardization=False, tol=1e-4)
         labelled = examples.where(training).withColumn("label", F.col("lapsed").cast("double"))
-        scored = regression.fit(labelled).transform(examples)
+        scored = fit_stored(regression, labelled).transform(examples)
         scored = scored.withColumn("prediction", vector_to_array("probability")[1])
     else:
         # With only one outcome to learn from, Laplace's rule of succession is all that can be said.
