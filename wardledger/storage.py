@@ -15,8 +15,13 @@ def join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def _path(spark: SparkSession, path: str):
+    # Looked up by its whole name, a class takes one call to the JVM instead of one per package.
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = _path(spark, path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -65,7 +70,7 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path, at which there must be nothing yet."""
-    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    (system, old), new = _locate(spark, source), _path(spark, target)
     system.mkdirs(new.getParent())
     if system.exists(new) or not system.rename(old, new):
         raise OSError(f"can't move {source} to {target}")
