@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import (
+    TODAY,
     add_part,
     assert_matches_sql,
     assert_same_rows,
@@ -16,11 +17,14 @@ from tests.support import (
     land,
     line,
     plan,
+    record,
+    records_frame,
     values,
     visible_files,
     write_tables,
 )
 from wardledger.plans.queries import expiring_accreditations
+from wardledger.plans.state_report import REJECTED, run_state_report
 from wardledger.plans.state_rows import COUNT
 from wardledger.session import ON_A_CLUSTER, changed_settings
 from wardledger.sources.tables import stream_table
@@ -120,3 +124,40 @@ def test_notices_start_runs_and_a_restart_loses_no_export(spark, tmp_path, monke
         for run, day in zip(runs, (10, 11))
     }
     assert len(list(out.glob("staging/*/*/_SUCCESS"))) == 2
+
+
+def answer_one_reject_each(spark, folder: Path, numbers: range) -> None:
+    """Before each of the numbered notices, land a file with the bad id `X<number>`."""
+    raw = folder / "raw"
+    for number in numbers:
+        file = land(raw, f"{number}.jsonl", line(facility_id=f"X{number}"))
+        os.utime(file, (0, notice(number)["sent_at"].timestamp()))
+    data_dir = write_tables(folder / "data", arrival_notices=list(map(notice, numbers)))
+    stream = stream_table(spark, data_dir, "arrival_notices")
+    notice_runs.report_on_notice(stream, str(raw), str(folder / "out"))
+
+
+def test_a_backlog_of_runs_shares_table_files_but_not_exports(spark, tmp_path):
+    answer_one_reject_each(spark, tmp_path, range(40))
+    stored = REJECTED.table(spark, str(tmp_path / "out")).read()
+    assert len(stored.inputFiles()) == 1
+    runs = [(f"2025-08-10-00-{number:02d}-00-notice{number}", f"X{number}") for number in range(40)]
+    assert values(stored, "run_ts", "facility_id") == runs
+    reject = "MI,facility_id_does_not_start_with_FAC,2025-08-10"
+    assert visible_files(tmp_path / "out/staging") == {
+        f"rejected/run_ts={run}/part-0.csv": f"{facility},{reject},{run}\n".encode()
+        for run, facility in runs
+    }
+
+
+@pytest.mark.parametrize("notices_first", [True, False])
+def test_notices_and_runs_by_hand_share_their_tables(spark, tmp_path, notices_first):
+    out = str(tmp_path / "out")
+    records = records_frame(spark, record(facility_id="X1"), record(facility_id="X2"))
+    by_hand = partial(run_state_report, records, out, TODAY, "by-hand")
+    by_notice = partial(answer_one_reject_each, spark, tmp_path, range(2))
+    for job in (by_notice, by_hand) if notices_first else (by_hand, by_notice):
+        job()
+    stored = values(notice_runs.read_both_by_notice(spark, out), "facility_id", "notice_id")
+    assert stored == [("X0", 0), ("X1", 1 if notices_first else None), ("X2", None)]
+    assert b"".join(visible_files(tmp_path / "out/staging").values()).count(b"\n") == 3

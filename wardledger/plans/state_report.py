@@ -22,7 +22,7 @@ from wardledger.operators.joins import with_new_keys
 from wardledger.plans.state_rows import state_counts, state_rejects, tally
 from wardledger.session import in_parallel, materialize
 from wardledger.sinks.exports import export_csv_once
-from wardledger.sinks.parquet_table import RunTable
+from wardledger.sinks.parquet_table import ParquetTable, RunTable
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ RAW_FIELDS = (
 
 @dataclass(frozen=True)
 class Output:
-    """One of the report's two outputs: a table, partitioned by run, and a CSV export per run."""
+    """One of the report's two outputs: a table of all runs, and a CSV export per run."""
 
     name: str
     table_name: str
@@ -50,11 +50,26 @@ class Output:
     keys: tuple[str, ...]
     export_fields: tuple[str, ...]
 
-    def table(self, spark: SparkSession, output_root: str, database: str | None = None) -> RunTable:
-        """The table of all runs, which has a name if there is a `database`."""
+    def table(
+        self,
+        spark: SparkSession,
+        output_root: str,
+        database: str | None = None,
+        by_run: bool = True,
+    ) -> ParquetTable:
+        """The table of all runs, which has a name if there is a `database`.
+
+        A new table is partitioned by run if `by_run` is set; otherwise runs share its files. One
+        that exists keeps its layout, so that any job can go on where another has begun.
+        """
         path = storage.join(output_root, "tables", self.name)
         name = database and f"{database}.{self.table_name}"
-        return RunTable(spark, path, self.schema, "run_ts", name)
+        stored = storage.children(spark, path)
+        if stored or storage.is_complete(spark, path):
+            by_run = not any(child.startswith("part-") for child in stored)
+        if by_run:
+            return RunTable(spark, path, self.schema, "run_ts", name)
+        return ParquetTable(spark, path, self.schema, name=name)
 
     def export_prefix(self, run_ts: str, area: str = STAGING) -> str:
         """The folder of a run's export, relative to the output root."""

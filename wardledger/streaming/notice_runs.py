@@ -4,6 +4,9 @@ A run covers the files that had landed when its notice was sent, and appends the
 tables lack. So a key belongs to the first run that sees any of its records, and its row comes from
 the files that this run was the first to see. That lets a backlog of thousands of notices be worked
 off in one pass over the new files, with the very rows that one run after the other would give.
+
+There are about as many runs as raw files, and most add only a few rows. So the tables that this job
+creates hold `run_ts` as a plain column, and only the exports have a folder per run.
 """
 
 from functools import partial
@@ -25,6 +28,7 @@ from wardledger.session import in_parallel, materialize
 from wardledger.sinks.batch_tables import UpsertTable
 from wardledger.sinks.exports import EXPORT_LINE_END
 from wardledger.sinks.named_files import write_named_files, write_sorted_files
+from wardledger.sinks.parquet_table import ParquetTable
 from wardledger.sources.bronze import read_bronze
 from wardledger.sources.text_files import list_files
 from wardledger.streaming import runner
@@ -99,13 +103,13 @@ def _make_runs(
     landed = files.where(F.unix_micros("landed_at") <= last_call)
     runs = calls.select(F.struct("sent_at", "notice_id").alias("run"))
 
-    tables = [output.table(spark, output_root) for output in OUTPUTS]
+    tables = [output.table(spark, output_root, by_run=False) for output in OUTPUTS]
     with FileLedger(tables, landed).covering() as wanted:
         records = read_bronze(spark, raw_root, RAW_FIELDS, wanted)
         seen = join_stored(records, _first_runs(wanted, runs), ["source_key"])
         tallied = materialize(tally(seen, utc_date("run.sent_at"), states, by=["run"]))
         deliver = partial(_deliver, tallied, runs, output_root, states)
-        in_parallel(spark, *(partial(deliver, output) for output in OUTPUTS))
+        in_parallel(spark, *(partial(deliver, *pair) for pair in zip(OUTPUTS, tables, strict=True)))
 
 
 def _first_runs(files: DataFrame, runs: DataFrame) -> DataFrame:
@@ -117,10 +121,15 @@ def _first_runs(files: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _deliver(
-    tallied: DataFrame, runs: DataFrame, output_root: str, states: States, output: Output
+    tallied: DataFrame,
+    runs: DataFrame,
+    output_root: str,
+    states: States,
+    output: Output,
+    table: ParquetTable,
 ) -> None:
     """Store the keys that the table lacks, each as its first run saw it, and export by run."""
-    table, run_ts = output.table(tallied.sparkSession, output_root), _run_name(F.col("run"))
+    run_ts = _run_name(F.col("run"))
     by_key = Window.partitionBy("state_code", "snapshot_date", "reject_reason", "rejected_id")
     turn = F.row_number().over(by_key.orderBy("run"))
     earliest = tallied.withColumn("turn", turn).where(F.col("turn") == 1)
