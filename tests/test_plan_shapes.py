@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from tests.support import TODAY, august, frame, plan
+from tests.support import TODAY, august, frame, plan, record, records_frame, term
 from wardledger.facilities.records import latest_records
 from wardledger.facilities.states import US_STATES
-from wardledger.insights import outlook
+from wardledger.insights import identity, outlook
 from wardledger.operators.joins import on_new_dates
 from wardledger.plans import curation, expiry_rules, state_rows
 from wardledger.session import materialize
@@ -19,6 +19,35 @@ def records(spark, sample_dir):
     return read_records(spark, sample_dir)
 
 
+@pytest.fixture
+def stored_frames(spark, monkeypatch) -> list:
+    """Collects the DataFrames that are materialized, whose plans a result no longer shows."""
+    frames, kind = [], type(spark.range(0))
+
+    def noted(rows, checkpoint=kind.checkpoint):
+        frames.append(rows)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(kind, "checkpoint", noted)
+    return frames
+
+
+def executed_steps(frames, name: str) -> list:
+    """The steps whose names end in `name`, in the plans by which the DataFrames were computed."""
+
+    def below(step):
+        yield step
+        if step.nodeName() == "AdaptiveSparkPlan":
+            yield from below(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            yield from below(step.plan())
+        for index in range(step.children().size()):
+            yield from below(step.children().apply(index))
+
+    plans = (rows._jdf.queryExecution().executedPlan() for rows in frames)
+    return [step for top in plans for step in below(top) if step.nodeName().endswith(name)]
+
+
 def shuffles(rows) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan(rows), re.MULTILINE))
 
@@ -72,3 +101,19 @@ def test_hot_keys_are_reduced_before_they_are_shuffled(records):
     assert not fields_read(latest) & {"address", "services", "labs", "accreditations"}
     urgent = plan(outlook.most_urgent_per_state(records, US_STATES, TODAY, 180))
     assert "row_number(), 10, Partial" in urgent
+
+
+def test_claims_that_repeat_daily_are_not_held_day_by_day(spark, stored_frames):
+    reports = [
+        record(
+            facility_id=f"FAC{number}",
+            snapshot_date=august(day),
+            accreditations=[term(None, accreditation_id=f"B-{max(number, 1)}")],
+        )
+        for number in range(10)
+        for day in range(1, 32)
+    ]
+    shared = identity.shared_accreditation_ids(records_frame(spark, *reports).coalesce(1))
+    assert shared.collect() == [("Board", "B-1", 2, "FAC0", "FAC1", august(1), august(31), 31)]
+    aggregates = executed_steps([*stored_frames, shared], "Aggregate")
+    assert max(step.metrics().apply("numOutputRows").value() for step in aggregates) == 10

@@ -156,3 +156,20 @@ def test_an_outlier_is_not_hidden_by_a_later_record_of_its_day(spark):
     records = records_frame(spark, *reports)
     outliers = profiles.employee_count_outliers(records.union(records))
     assert values(outliers, "line_no", "employee_count", "usual_count") == [(1, 1, 100)]
+
+
+def test_claims_overlap_only_on_the_very_same_date(spark):
+    together = [date(1969, 12, 31), date(2024, 2, 29), date(2025, 7, 31), august(1)]
+    claims = {
+        "FAC1": [*together, date(2025, 7, 5), august(9), august(9), august(20)],
+        "FAC2": [*together, august(5), date(2024, 8, 20)],
+        "FAC3": [august(1), date(2026, 1, 1)],
+    }
+    reports = (
+        record(facility_id=facility, snapshot_date=day, accreditations=[term(None)] * 2)
+        for facility, days in claims.items()
+        for day in days
+    )
+    assert identity.shared_accreditation_ids(records_frame(spark, *reports)).collect() == [
+        ("Board", "B-1", 3, "FAC1", "FAC3", date(1969, 12, 31), date(2026, 1, 1), 4)
+    ]

@@ -11,6 +11,8 @@ from wardledger.operators.joins import join_stored
 from wardledger.operators.similarity import similar_texts
 from wardledger.session import materialize
 
+_LONGEST_MONTH = 31
+
 
 def canonical_facility_ids(records: DataFrame) -> DataFrame:
     """Each spelling of an id with its standard form, such as `FAC00042` for ` fac-42`, or null."""
@@ -29,34 +31,43 @@ def canonical_facility_ids(records: DataFrame) -> DataFrame:
 
 
 def shared_accreditation_ids(records: DataFrame) -> DataFrame:
-    """The accreditations that several facilities claim, and on how many days claims overlap."""
+    """The accreditations that several facilities claim, and on how many days claims overlap.
+
+    Snapshots mostly repeat each other, so a facility's claim is reduced to one row per month, with
+    a bit for each day. Days are counted only for the accreditations that turn out to be shared.
+    """
     claimed = views.ACCREDITATION
-    claims = (
+    claims = materialize(
         views.accreditation_terms(records)
         .where(views.names_accreditation())
-        .drop("valid_until")
-        .distinct()
-    )
-    by_facility_and_by_day = claims.groupingSets(
-        [[*claimed, "facility_id"], [*claimed, "snapshot_date"]], *claims.columns
-    ).agg(
-        F.count("*").alias("claims"),
-        F.min("snapshot_date").alias("first_seen"),
-        F.max("snapshot_date").alias("last_seen"),
+        .groupBy(*claimed, "facility_id", F.trunc("snapshot_date", "month").alias("month"))
+        .agg(
+            F.bit_or(F.expr("shiftleft(1, dayofmonth(snapshot_date) - 1)")).alias("days"),
+            F.min("snapshot_date").alias("first_seen"),
+            F.max("snapshot_date").alias("last_seen"),
+        )
     )
-    return (
-        by_facility_and_by_day.where(F.isnotnull("facility_id") | (F.col("claims") > 1))
+    seen = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    shared = (
+        claims.groupBy(*claimed, "facility_id")
+        .agg(*seen)
         .groupBy(*claimed)
         .agg(
-            F.count("facility_id").alias("facilities"),
+            F.count("*").alias("facilities"),
             F.min("facility_id").alias("lowest_facility_id"),
             F.max("facility_id").alias("highest_facility_id"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.count("snapshot_date").alias("overlap_days"),
+            *seen,
         )
         .where(F.col("facilities") > 1)
     )
+    claimants = F.array(*(F.sum(F.getbit("days", F.lit(day))) for day in range(_LONGEST_MONTH)))
+    return (
+        join_stored(claims.select(*claimed, "month", "days"), shared, claimed)
+        .groupBy(*shared.columns, "month")
+        .agg(F.size(F.filter(claimants, lambda count: count > 1)).alias("overlap_days"))
+        .groupBy(*shared.columns)
+        .agg(F.sum("overlap_days").alias("overlap_days"))
+    )
 
 
 def facility_identity_clusters(records: DataFrame) -> DataFrame:
