@@ -9,7 +9,7 @@ from wardledger.facilities.records import latest_records
 from wardledger.facilities.states import US_STATES
 from wardledger.insights import identity, outlook
 from wardledger.operators.joins import on_new_dates
-from wardledger.plans import curation, expiry_rules, state_rows
+from wardledger.plans import chunk_export, curation, expiry_rules, state_rows
 from wardledger.session import materialize
 from wardledger.sources.tables import read_archived_lines, read_records
 
@@ -117,3 +117,11 @@ def test_claims_that_repeat_daily_are_not_held_day_by_day(spark, stored_frames):
     assert shared.collect() == [("Board", "B-1", 2, "FAC0", "FAC1", august(1), august(31), 31)]
     aggregates = executed_steps([*stored_frames, shared], "Aggregate")
     assert max(step.metrics().apply("numOutputRows").value() for step in aggregates) == 10
+
+
+def test_a_snapshot_export_sorts_no_partition_of_lines(records, tmp_path, stored_frames):
+    chunk_export.write_snapshots(records, str(tmp_path))
+    assert any("line_text" in rows.columns for rows in stored_frames)
+    for name in ("Sort", "Exchange"):
+        held = [step.schema().simpleString() for step in executed_steps(stored_frames, name)]
+        assert not [schema for schema in held if "line_text" in schema]

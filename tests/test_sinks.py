@@ -20,6 +20,7 @@ from tests.support import (
 )
 from wardledger import storage
 from wardledger.facilities.schema import RECORD_FIELDS
+from wardledger.operators import numbering
 from wardledger.plans.chunk_export import write_snapshots
 from wardledger.sinks import exports, file_tasks, named_files
 from wardledger.sinks.batch_tables import AppendTable, UpsertTable
@@ -171,6 +172,22 @@ def test_written_snapshots_read_back_as_the_same_records(spark, tmp_path, odd_di
         assert set(full) <= {7} and 1 <= last <= 7
 
 
+def test_chunks_are_full_across_the_blocks_of_a_task(spark, tmp_path, monkeypatch, as_if_large):
+    monkeypatch.setattr(numbering, "BLOCK_BYTES", 4096)
+    mixed = [record(facility_id=f"FAC{n}", snapshot_date=august(1 + n % 3)) for n in range(204)]
+    records = records_frame(spark, *mixed).coalesce(2)
+    sizes = numbering.in_sorted_blocks(records, "snapshot_date").groupBy("block").count()
+    assert max(values(sizes, "count")) <= 21
+
+    write_snapshots(records, str(tmp_path), chunk_size=10)
+    lengths = [content.count(b"\n") for content in visible_files(tmp_path).values()]
+    assert lengths == ([10] * 6 + [8]) * 3
+    read_back = read_bronze(spark, str(tmp_path))
+    assert_same_rows(*(rows.select(*RECORD_FIELDS).collect() for rows in (read_back, records)))
+    places = values(read_back, "source_key", "snapshot_date")
+    assert all(key.startswith(f"batch/{day}/") for key, day in places)
+
+
 def test_a_chunk_holds_at_least_one_record(spark, tmp_path):
     with pytest.raises(ValueError):
         write_snapshots(records_frame(spark, record()), str(tmp_path), chunk_size=0)

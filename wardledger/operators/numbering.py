@@ -4,13 +4,21 @@ A window over a group sends the whole group through one task. Here a group is cu
 blocks: only one total per block passes through that window, and comes back as the block's offset.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from wardledger.operators.joins import join_stored
 from wardledger.session import materialize
 from wardledger.sources.tables import literal_table
 
+# A task sorts about this much of its rows at a time.
+BLOCK_BYTES = 16 * 1024 * 1024
+
 # `monotonically_increasing_id` counts within a partition in this many low bits.
 _SERIAL_BITS = 33
 
@@ -31,6 +39,34 @@ def number_in_order(rows: DataFrame, name: str, *order: Column | str) -> DataFra
     return shifted.drop("_block", "_shift")
 
 
+def in_sorted_blocks(rows: DataFrame, group: str) -> DataFrame:
+    """Add a `block` and a `serial` for `number_rows`, where any order within a group will do.
+
+    Each partition is cut into blocks of about `BLOCK_BYTES`, and each block is sorted by `group`.
+    So a task holds one block at a time, however much it reads, and nothing is shuffled.
+    """
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if size >= BLOCK_BYTES:
+                yield held
+                held, size = [], 0
+        if held:
+            yield held
+
+    def sort_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in map(pa.concat_batches, blocks(batches)):
+            serials = pa.array(np.arange(len(block), dtype=np.int64))
+            yield block.sort_by(group).append_column("serial", serials)
+
+    schema = StructType([*rows.schema, StructField("serial", LongType())])
+    first_of_block = F.monotonically_increasing_id() - F.col("serial")
+    return rows.mapInArrow(sort_blocks, schema).withColumn("block", first_of_block)
+
+
 def number_rows(
     rows: DataFrame, name: str, group: str, block: str, serial: str, first_serial: int | None = None
 ) -> DataFrame:

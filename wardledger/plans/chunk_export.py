@@ -10,7 +10,7 @@ from wardledger.functions.dates import strict_date
 from wardledger.functions.file_keys import BATCH_FOLDER, batch_segment
 from wardledger.functions.json_text import json_line
 from wardledger.functions.text import padded_label
-from wardledger.operators.numbering import number_rows
+from wardledger.operators.numbering import in_sorted_blocks, number_rows
 from wardledger.sinks.named_files import write_named_files
 from wardledger.sources.text_files import list_files, read_lines
 
@@ -24,18 +24,15 @@ def write_snapshots(records: DataFrame, raw_root: str, chunk_size: int = CHUNK_S
     replaced. If a date's folder has more chunks than that, whose records would then be there twice,
     this raises `FileExistsError` and writes nothing.
 
-    Records are not shuffled. Each task writes its own, and only the files that lie across the
-    border between two tasks are put together from pieces.
+    Records are not shuffled. Each task writes its own, a block at a time, and only the files that
+    lie across the border between two blocks are put together from pieces.
     """
     if chunk_size < 1:
         raise ValueError("chunk_size must be at least 1")
-    lines = (
-        records.where(has_snapshot_date())
-        .select("snapshot_date", json_line(*RECORD_FIELDS).alias("line_text"))
-        .sortWithinPartitions("snapshot_date")
-        .withColumns({"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
-    )
-    numbered = number_rows(lines, "record_no", "snapshot_date", "task", "serial")
+    dated = records.where(has_snapshot_date())
+    lines = dated.select("snapshot_date", json_line(*RECORD_FIELDS).alias("line_text"))
+    blocks = in_sorted_blocks(lines, "snapshot_date")
+    numbered = number_rows(blocks, "record_no", "snapshot_date", "block", "serial")
     file_no = F.expr(f"(record_no - 1) div {chunk_size:d} + 1")
     name = F.concat(padded_label("facilities_", file_no, 4), F.lit(".jsonl"))
     key = F.concat_ws("/", F.lit(BATCH_FOLDER), "snapshot_date", name)
@@ -44,7 +41,7 @@ def write_snapshots(records: DataFrame, raw_root: str, chunk_size: int = CHUNK_S
     for (surplus,) in beyond.select(key).collect():
         if storage.exists(records.sparkSession, storage.join(raw_root, surplus)):
             raise FileExistsError(f"{surplus} of an earlier, longer export is in the way")
-    write_named_files(numbered, raw_root, key, F.col("line_text"), F.col("task"))
+    write_named_files(numbered, raw_root, key, F.col("line_text"), F.col("block"))
 
 
 def file_inventory(spark: SparkSession, raw_root: str) -> DataFrame:
