@@ -5,12 +5,13 @@ import re
 import pytest
 
 from tests.support import TODAY, august, frame, plan, record, records_frame, term
+from wardledger.audits import loads
 from wardledger.facilities.records import latest_records
 from wardledger.facilities.states import US_STATES
 from wardledger.insights import identity, outlook
 from wardledger.operators.joins import on_new_dates
 from wardledger.plans import chunk_export, curation, expiry_rules, state_rows
-from wardledger.session import materialize
+from wardledger.session import changed_settings, materialize
 from wardledger.sources.tables import read_archived_lines, read_records
 
 
@@ -48,6 +49,11 @@ def executed_steps(frames, name: str) -> list:
     return [step for top in plans for step in below(top) if step.nodeName().endswith(name)]
 
 
+def rows_out(rows, name: str) -> list[int]:
+    """How many rows each of the `executed_steps` of one DataFrame gave."""
+    return [step.metrics().apply("numOutputRows").value() for step in executed_steps([rows], name)]
+
+
 def shuffles(rows) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan(rows), re.MULTILINE))
 
@@ -125,3 +131,24 @@ def test_a_snapshot_export_sorts_no_partition_of_lines(records, tmp_path, stored
     for name in ("Sort", "Exchange"):
         held = [step.schema().simpleString() for step in executed_steps(stored_frames, name)]
         assert not [schema for schema in held if "line_text" in schema]
+
+
+def test_lone_records_are_dropped_before_variants_are_counted(spark):
+    lone = [record(facility_id=f"FAC{number}") for number in range(100)]
+    records = records_frame(spark, *lone, record(), record(employee_count=13))
+    conflicts = loads.conflicting_duplicates(records)
+    assert conflicts.collect() == [(august(10), "FAC00007", 2, 2, 1, 1, 12, 13)]
+    assert sum(rows_out(conflicts, "Expand")) <= 2 * 4
+
+
+def test_the_duplicates_of_a_hot_id_are_split_over_tasks(spark):
+    sites = [record(facility_name=f"Site {number}") for number in range(2000)]
+    records = materialize(records_frame(spark, *sites).repartition(8))
+    sizes = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    }
+    with changed_settings(spark, sizes):
+        conflicts = loads.conflicting_duplicates(records)
+        assert conflicts.collect() == [(august(10), "FAC00007", 2000, 2000, 2000, 1, 12, 12)]
+    assert executed_steps([conflicts], "Join(skew=true)")

@@ -173,3 +173,27 @@ def test_claims_overlap_only_on_the_very_same_date(spark):
     assert identity.shared_accreditation_ids(records_frame(spark, *reports)).collect() == [
         ("Board", "B-1", 3, "FAC1", "FAC3", date(1969, 12, 31), date(2026, 1, 1), 4)
     ]
+
+
+def test_only_valid_records_that_differ_within_a_snapshot_conflict(spark):
+    pairs = [
+        record(employee_count=count, **changes)
+        for changes in ({"facility_id": None}, {"snapshot_date": None}, {"facility_name": None})
+        for count in (1, 2)
+    ]
+    records = records_frame(
+        spark,
+        *pairs,
+        record(facility_id="FAC1", services=None, accreditations=None),
+        record(facility_id="FAC1", services=[], accreditations=[term("soon")]),
+        record(facility_id="FAC2"),
+        record(facility_id="FAC2", employee_count=-1),
+        record(facility_id="fac2", employee_count=1),
+        record(facility_id="FAC2", employee_count=1, snapshot_date=august(11)),
+        record(facility_id="FAC3", facility_name=" Elmton Clinic"),
+        record(facility_id="\u3000FAC3\t", accreditations=[None], source_key=None),
+    )
+    conflicts = loads.conflicting_duplicates
+    assert conflicts(records).collect() == [(august(10), "FAC3", 2, 2, 1, 1, 12, 12)]
+    assert conflicts(records.union(records)).collect() == [(august(10), "FAC3", 4, 2, 1, 1, 12, 12)]
+    assert conflicts(records_frame(spark)).collect() == []

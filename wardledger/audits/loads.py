Drop lone records early in conflicting_duplicates

Symptom: conflicting_duplicates holds far more in each task than it reads, so it spills to disk on large tables.
Evidence: Its three distinct counts expand every valid record four times; 1.6 million records became 5.6 million aggregated rows, though a record that is alone under its id and date can't conflict.
Fix: Count the ids and dates first, and pass only the records of repeated ones to the distinct counts, through a shuffled join that Spark can split on a hot id.
Effect: at 1 GB of input CPU 536 -> 279 s, shuffle 2.91 -> 1.13 GB, spill 1.17 -> 0.00 GB, read 0.28 -> 0.47 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 805 -> 168 MB; at 6 GB of input CPU 2324 -> 881 s, shuffle 17.37 -> 6.79 GB, spill 8.22 -> 0.00 GB, read 1.70 -> 2.84 GB, longest task 40 -> 12 s, peak JVM execution memory of a task 1510 -> 705 MB; with hot keys, at 1 GB of input CPU 408 -> 296 s, shuffle 2.59 -> 1.17 GB, spill 0.78 -> 0.00 GB, read 0.27 -> 0.44 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 805 -> 206 MB.

@@ -94,10 +94,21 @@ def distinct_facility_records(records: DataFrame) -> DataFrame:
 
 
 def conflicting_duplicates(records: DataFrame) -> DataFrame:
-    """The ids whose valid records differ within a snapshot, so that curation had to choose."""
+    """The ids whose valid records differ within a snapshot, so that curation had to choose.
+
+    Three distinct counts make Spark hold every row four times, so the records that are alone
+    under their id and date are dropped first.
+    """
+    keys = ["snapshot_date", "facility_id"]
+    rows = trimmed(measure(only_valid(records), "source_key"))
+    repeated = rows.groupBy(*keys).count().where(F.col("count") > 1)
+    # As hashes, the repeated keys are small and get a shuffle of their own, without which Spark
+    # can't split a hot id. A collision only keeps a lone record until the last filter.
+    fingerprint = F.xxhash64(*keys)
+    wanted = repeated.select(fingerprint.alias("wanted")).hint("shuffle_hash")
     return (
-        trimmed(measure(only_valid(records), "source_key"))
-        .groupBy("snapshot_date", "facility_id")
+        rows.join(wanted, fingerprint == F.col("wanted"), "left_semi")
+        .groupBy(*keys)
         .agg(
             F.count("*").alias("records"),
             F.count_distinct(F.struct(*VALUES)).alias("variants"),
