@@ -14,6 +14,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     august,
+    file_lines,
     land,
     line,
     plan,
@@ -29,7 +30,7 @@ from wardledger.plans.state_rows import COUNT
 from wardledger.session import ON_A_CLUSTER, changed_settings
 from wardledger.sources.tables import stream_table
 from wardledger.sql import statement
-from wardledger.streaming import notice_runs, queries
+from wardledger.streaming import ingest, notice_runs, queries
 
 STREAMED_TABLES = {
     "arrival_trigger_filter": "arrival_notices",
@@ -79,6 +80,37 @@ def test_stream_state_survives_a_replay_in_rocksdb(spark, tmp_path, odd_rows):
     assert list(tmp_path.rglob("*.changelog"))
 
 
+def test_lines_are_read_before_writes_overlap_and_not_in_a_replay(spark, tmp_path, monkeypatch):
+    # The cut-off line and the blank ones are made up for the test.
+    texts = [line(), line(), line(snapshot_date=None), '{"facility_id": ', " ", "", None]
+    data_dir = write_tables(tmp_path / "data", facility_lines=file_lines(None, texts))
+    output, read, read_at_overlap = tmp_path / "output", spark.sparkContext.accumulator(0), []
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def noted(*jobs, in_parallel=ingest.in_parallel):
+        read_at_overlap.append(read.value)
+        return in_parallel(*jobs)
+
+    def catch_up() -> None:
+        lines = stream_table(spark, data_dir, "facility_lines")
+        ingest.ingest_lines(lines.mapInArrow(counted, lines.schema), str(output)).awaitTermination()
+
+    monkeypatch.setattr(ingest, "in_parallel", noted)
+    catch_up()
+    forget_last_commit(output)
+    catch_up()
+    assert read_at_overlap == [len(texts)] * 2 and read.value == len(texts)
+    records = ingest.records_table(spark, str(output)).read()
+    dates = values(records, "line_no", "snapshot_date")
+    assert dates == [(1, august(10)), (2, august(10)), (3, None)]
+    quarantined = ingest.quarantine_table(spark, str(output)).read()
+    assert values(quarantined, *quarantined.columns) == [(None, 4, texts[3]), (None, 5, " ")]
+
+
 def test_the_expiry_index_answers_any_day_from_a_few_partitions(spark, tmp_path, odd_dir):
     queries.stream_expiry_index(spark, odd_dir, output=str(tmp_path))
     for day in (date(2025, 7, 15), date(2025, 11, 15)):

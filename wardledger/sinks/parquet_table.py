@@ -165,13 +165,17 @@ class StreamedTable(ParquetTable):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Write a micro-batch aside and move it in. A replay only moves in what is still left."""
+        self._move_in(self.stage_batch(rows, batch_id))
+
+    def stage_batch(self, rows: DataFrame, batch_id: int) -> str:
+        """Write a micro-batch aside, unless that was done in full before, and return its folder."""
         attempts = storage.join(self.path, "_batches", str(batch_id))
         earlier = (storage.join(attempts, name) for name in storage.children(self.spark, attempts))
         folder = next((one for one in earlier if storage.is_complete(self.spark, one)), None)
         if folder is None:
             folder = storage.join(attempts, secrets.token_hex(8))
             self._write_aside(rows, folder)
-        self._move_in(folder)
+        return folder
 
     def read_partitions(self, numbers: Collection[int]) -> DataFrame:
         """The rows of some numbered partitions, which must exist. No other folder is listed."""

@@ -37,10 +37,14 @@ def ingest_lines(lines: DataFrame, output_root: str, interval: str | None = None
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as rows:
+            unreadable = rows.where(F.isnotnull("line_text"))
+            # This small write fills the cache. Two writes that start on an empty one would each
+            # read and parse the same lines, on different executors.
+            quarantine.stage_batch(unreadable, batch_id)
             in_parallel(
                 spark,
                 lambda: records.write_batch(rows.where(F.isnull("line_text")), batch_id),
-                lambda: quarantine.write_batch(rows.where(F.isnotnull("line_text")), batch_id),
+                lambda: quarantine.write_batch(unreadable, batch_id),
             )
 
     return runner.start(parsed.writeStream.foreachBatch(write), output_root, interval)
