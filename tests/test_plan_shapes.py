@@ -4,11 +4,12 @@ import re
 
 import pytest
 
-from tests.support import TODAY, august, frame, plan, record, records_frame, term
-from wardledger.audits import loads
+from tests.support import TODAY, august, frame, place, plan, record, records_frame, term
+from wardledger.audits import loads, profiles
 from wardledger.facilities.records import latest_records
 from wardledger.facilities.states import US_STATES
 from wardledger.insights import identity, outlook
+from wardledger.operators import balancing
 from wardledger.operators.joins import on_new_dates
 from wardledger.plans import chunk_export, curation, expiry_rules, state_rows
 from wardledger.session import changed_settings, materialize
@@ -152,3 +153,32 @@ def test_the_duplicates_of_a_hot_id_are_split_over_tasks(spark):
         conflicts = loads.conflicting_duplicates(records)
         assert conflicts.collect() == [(august(10), "FAC00007", 2000, 2000, 2000, 1, 12, 12)]
     assert executed_steps([conflicts], "Join(skew=true)")
+
+
+@pytest.mark.parametrize(("splits", "small_bytes"), [(1, balancing.SMALL_BYTES), (10, -1)])
+def test_daily_repeats_are_not_profiled_day_by_day(spark, monkeypatch, splits, small_bytes):
+    monkeypatch.setattr(balancing, "SMALL_BYTES", small_bytes)
+    reports = [
+        record(
+            facility_id=f"FAC{number}",
+            facility_name=f"Clinic {number}",
+            location=place(address=f"{number} Elm St", zip_code=f"{number:05d}"),
+            snapshot_date=august(day),
+        )
+        for day in range(1, 11)
+        for number in range(200)
+    ]
+    by_day = materialize(records_frame(spark, *reports).repartition(splits, "snapshot_date"))
+    profile = profiles.bronze_column_profile(by_day)
+    assert [row.distinct_values for row in profile.collect() if row.field == "zip"] == [200] * 10
+    assert max(rows_out(profile, "Aggregate")) < len(reports)
+    assert ("REBALANCE" in plan(profile)) == (small_bytes < 0)
+
+
+def test_the_profile_splits_records_without_a_zip_code_over_tasks(spark, large_sides):
+    reports = [record(facility_id=f"FAC{number}", location=None) for number in range(2000)]
+    records = materialize(records_frame(spark, *reports).repartition(8))
+    with changed_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
+        profile = profiles.bronze_column_profile(records)
+        assert (august(10), "facility_id", 2000, 0, 0, 2000, 4, 7) in profile.collect()
+    assert any(step.hasSkewedPartition() for step in executed_steps([profile], "ShuffleRead"))

@@ -197,3 +197,36 @@ def test_only_valid_records_that_differ_within_a_snapshot_conflict(spark):
     assert conflicts(records).collect() == [(august(10), "FAC3", 2, 2, 1, 1, 12, 12)]
     assert conflicts(records.union(records)).collect() == [(august(10), "FAC3", 4, 2, 1, 1, 12, 12)]
     assert conflicts(records_frame(spark)).collect() == []
+
+
+def test_a_profile_keeps_the_values_of_near_far_and_missing_dates_apart(spark):
+    days = [None, date(1600, 1, 1), *(date(1969, 10, 25) + timedelta(n) for n in range(140))]
+    days.append(date(9999, 12, 31))
+    names = ["Elm", "Elm", "elm", "Elm ", None, "", "\u3000", "\u3000", "\U0001f3e5"]
+    sent = {day: names[number % 4 : 4 + number % 6] for number, day in enumerate(days)}
+    reports = (record(snapshot_date=day, facility_name=name) for day in days for name in sent[day])
+    profile = profiles.bronze_column_profile(records_frame(spark, *reports)).collect()
+    found = {row.snapshot_date: row[2:] for row in profile if row.field == "facility_name"}
+    assert len(profile) == 10 * len(days)
+    for day, all_names in sent.items():
+        texts = [name for name in all_names if name is not None]
+        counts = len(all_names), all_names.count(None), sum(not text.strip() for text in texts)
+        assert found[day] == (*counts, len(set(texts)), min(map(len, texts)), max(map(len, texts)))
+
+
+def test_a_profile_counts_null_fields_empty_lists_and_repeats(spark):
+    records = records_frame(
+        spark,
+        record(employee_count=-(2**63), location=None, services=[], labs=None),
+        record(employee_count=2**63 - 1, location=None, services=[None], labs=None),
+        record(employee_count=0, location=place(zip_code="0"), services=None, labs=None),
+        record(employee_count=None, location=place(zip_code="00"), services=[], labs=None),
+    )
+    profile = profiles.bronze_column_profile(records.union(records))
+    found = {row.field: row[2:] for row in profile.collect()}
+    assert found["facility_id"] == (8, 0, 0, 1, 8, 8)
+    assert found["zip"] == (8, 4, 0, 2, 1, 2)
+    assert found["employee_count"] == (8, 2, 0, 3, -(2**63), 2**63 - 1)
+    assert found["services"] == (8, 2, 4, None, 0, 1)
+    assert found["labs"] == (8, 8, 0, None, None, None)
+    assert profiles.bronze_column_profile(records_frame(spark)).collect() == []

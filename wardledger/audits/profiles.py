Hold values per period, not per day, in bronze_column_profile

Symptom: bronze_column_profile outgrows a task's memory on large tables, and spills before and after its shuffle.
Evidence: Each id, name and address was held once per snapshot date, so 1.6 million records became 5.7 million aggregated rows.
Fix: Hold a value once per 64 days together with the days on which it occurs, and first rebalance input splits of over 32 MB by zip code, so that a task meets fewer values; all counts stay exact.
Effect: at 1 GB of input CPU 277 -> 236 s, shuffle 1.18 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 805 -> 118 MB; at 6 GB of input CPU 1996 -> 786 s, shuffle 5.44 -> 8.56 GB, spill 4.10 -> 0.00 GB, read 2.87 -> 2.87 GB, longest task 48 -> 12 s, peak JVM execution memory of a task 1007 -> 235 MB; with hot keys, at 1 GB of input CPU 317 -> 258 s, shuffle 1.10 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 738 -> 118 MB.

@@ -14,8 +14,11 @@ from wardledger.functions.dates import leading_date, strict_date
 from wardledger.functions.file_keys import parent_folder
 from wardledger.functions.json_text import object_shape, shape_members
 from wardledger.functions.text import lookup, strip
+from wardledger.operators import balancing
 from wardledger.operators.joins import join_stored
+from wardledger.operators.rules import is_not_blank
 from wardledger.session import materialize
+from wardledger.sources.text_files import split_bytes
 
 _TEXT_FIELDS = {
     "facility_id": "facility_id",
@@ -31,6 +34,10 @@ _LIST_FIELDS = {
     "labs": "labs.lab_name",
     "accreditations": "accreditations.accreditation_body",
 }
+_FIELDS = [*_TEXT_FIELDS, "employee_count", *_LIST_FIELDS]
+
+# As many days as a bigint has bits.
+_PERIOD_DAYS = 64
 
 _JSON_TYPES = {LongType: "number", StructType: "object", ArrayType: "array"}
 _EXPECTED_TYPES = {field.name: _JSON_TYPES.get(type(field.dataType), "string") for field in RECORD}
@@ -39,31 +46,31 @@ _EXPECTED_TYPES = {field.name: _JSON_TYPES.get(type(field.dataType), "string") f
 def bronze_column_profile(records: DataFrame) -> DataFrame:
     """Nulls, blanks, distinct values and extreme sizes of each field, per snapshot.
 
-    Size is a text's length, a list's length or the staff count itself. Equal values are counted
+    Size is a text's length, a list's length or the staff count itself. Equal values are merged
     first, so that each is examined only once.
     """
-
-    def cell(field: str, text: Column | None = None, size: Column | None = None) -> Column:
-        return F.struct(
-            F.lit(field).alias("field"),
-            F.lit(text).cast("string").alias("text"),
-            F.lit(size).cast("bigint").alias("size"),
-        )
-
-    cells = F.array(
-        *(cell(field, text=F.col(path)) for field, path in _TEXT_FIELDS.items()),
-        cell("employee_count", size=F.col("employee_count")),
-        *(cell(field, size=length_or_null(path)) for field, path in _LIST_FIELDS.items()),
+    fields = records.select(
+        "snapshot_date",
+        *(F.col(path).alias(field) for field, path in _TEXT_FIELDS.items()),
+        "employee_count",
+        *(length_or_null(path).alias(field) for field, path in _LIST_FIELDS.items()),
     )
+    if _has_large_splits(records):
+        # A task that has all snapshots of a few places meets far fewer values than one that has a
+        # whole day. Rebalancing also limits its size, and splits a hot or missing zip code.
+        fields = fields.hint("rebalance", "zip")
+    texts = F.array(*(F.col(field).cast("string") for field in _FIELDS))
+    cells = fields.select("snapshot_date", F.posexplode(texts).alias("field_no", "text"))
+    field, text, size = F.col("field"), F.col("text"), F.col("size")
+    is_text, is_list = field.isin(*_TEXT_FIELDS), field.isin(*_LIST_FIELDS)
     values = (
-        records.select("snapshot_date", F.inline(cells))
-        .groupBy("snapshot_date", "field", "text", "size")
-        .count()
-        .withColumn("size", F.coalesce("size", F.length("text")))
+        _distinct_cells(cells)
+        .withColumn("field", F.lit(_FIELDS)[F.col("field_no")])
+        .withColumn("size", F.when(is_text, F.length(text)).otherwise(text.try_cast("bigint")))
     )
-    is_list, size = F.col("field").isin(*_LIST_FIELDS), F.col("size")
     return values.groupBy("snapshot_date", "field").agg(
-        F.sum("count").alias("records"),
+        # Every cell of a list field is counted, so those fields tell the size of the snapshot.
+        F.max(F.sum("count")).over(Window.partitionBy("snapshot_date")).alias("records"),
         _count_where(size.isNull()).alias("null_values"),
         _count_where((strip("text") == "") | (is_list & (size == 0))).alias("empty_values"),
         F.when(~is_list, F.count(size)).alias("distinct_values"),
@@ -176,6 +183,35 @@ def employee_count_outliers(records: DataFrame, factor: int = 5, min_reports: in
     )
 
 
+def _has_large_splits(rows: DataFrame) -> bool:
+    """Whether one task reads so much of the files behind `rows` that it may not hold its values."""
+    spark = rows.sparkSession
+    per_core = balancing.estimated_bytes(rows) // spark.sparkContext.defaultParallelism
+    return min(per_core, split_bytes(spark)) > balancing.SMALL_BYTES
+
+
+def _distinct_cells(cells: DataFrame) -> DataFrame:
+    """Each value once per snapshot and field. Only nulls, blanks and list lengths get a `count`.
+
+    The other values are many, and snapshots mostly repeat them. So each is held and shuffled once
+    per period, with a bit for each day on which it occurs, instead of once per day.
+    """
+    is_list = F.col("field_no").isin(*map(_FIELDS.index, _LIST_FIELDS))
+    is_counted = is_list | ~is_not_blank(F.col("text"))
+    day = F.pmod(F.unix_date("snapshot_date"), F.lit(_PERIOD_DAYS))
+    return (
+        cells.withColumn("day", F.when(~is_counted & has_snapshot_date(), day).otherwise(0))
+        .groupBy(F.date_sub("snapshot_date", "day").alias("start"), "field_no", "text")
+        .agg(
+            F.when(is_counted, F.count("*")).alias("count"),
+            F.bit_or(F.expr("shiftleft(1L, day)")).alias("days"),
+        )
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(_PERIOD_DAYS - 1))))
+        .where(F.getbit("days", "day") == 1)
+        .select(F.date_add("start", "day").alias("snapshot_date"), "field_no", "text", "count")
+    )
+
+
 def _count_where(condition: Column) -> Column:
     """The number of input rows behind the counted values that meet `condition`."""
     return F.sum(F.when(condition, F.col("count")).otherwise(0))
